@@ -1,0 +1,169 @@
+"""Batch upkeep of stored tables: backfill, compaction, refresh, bulk loads and reconciliation.
+
+Where a function takes both exported rows and a stored table, a new table first takes over the
+export. Later runs work on the table alone, and the export is never changed.
+"""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.prices import CANDLE_PARTS_SCHEMA
+from tickloom.functions.times import HOUR, utc
+from tickloom.operators.candles import candles, merge_candles, with_revision_status
+from tickloom.operators.lookups import absent_from
+from tickloom.operators.ordered import first_per, salt
+from tickloom.sources.folders import staged
+from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
+from tickloom.sources.tables import CHANGE_KEY, HOLDING_SCHEMA, QUOTE_SCHEMA, RECORD_KEY, ROW_KEY
+
+
+def backfill(table: TickTable, exported: DataFrame, feed_ticks: DataFrame) -> DataFrame:
+    """Append the decoded ticks that the table lacks, and return them.
+
+    A tick is identified by server, time and lsn. Ticks without a server are skipped.
+    """
+    if table.is_new():
+        table.add(exported)
+    named = feed_ticks.where(F.col("server_name").isNotNull())
+    candidates = staged(first_per(named, CHANGE_KEY, RECORD_KEY, ["price", "volume"]))
+    missing = absent_from(candidates, table.read(), "datetime_created", ["server_name", "lsn"])
+    return table.add(missing).drop("tick_date")
+
+
+def compact(table: TickTable, ticks: DataFrame) -> DataFrame:
+    """Replace the table by the distinct ticks in time order, and report on each day.
+
+    ``ticks`` may be the table's own rows. Files are cut by sampled ranges rather than by day, so
+    they are of even size however busy a day or an instant is.
+    """
+    time, columns = F.col("datetime_created"), [*CHANGE_KEY, "price", "volume"]
+    written = table.replace(ticks.select(*columns).distinct().repartitionByRange(*columns))
+    before = ticks.groupBy(time.cast("date").alias("tick_date")).agg(F.count("*").alias("rows_in"))
+    after = written.groupBy("tick_date").agg(
+        F.count("*").alias("rows_out"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        F.sum("price").alias("price_sum"),
+    )
+    return before.join(after, "tick_date")
+
+
+def candle_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table of hourly candles into which further candles merge."""
+    schema = f"period_start timestamp_ntz, {CANDLE_PARTS_SCHEMA}"
+    return StoredTable(spark, path, schema, merge_candles)
+
+
+def refresh_candles(table: StoredTable, exported: DataFrame, new_ticks: DataFrame) -> DataFrame:
+    """Upsert the hours of ``new_ticks`` into a :func:`candle_table`, and say what that changed."""
+    if table.is_new():
+        table.add(candles(exported, HOUR))
+    earlier = table.read()
+    table.add(candles(new_ticks, HOUR))
+    return with_revision_status(table.read(), earlier)
+
+
+def judge_quotes(quotes: DataFrame, holding: DataFrame, load_time: Column) -> DataFrame:
+    """What inserting the quotes in order of quote_id would do to each: its status and values.
+
+    Prices round half away from zero, and a quote without a time gets ``load_time``. The struct
+    ``sent`` keeps the quote as it came.
+    """
+    amounts = {"price": F.round("price"), "volume": F.col("volume")}
+    too_large = [each.isNotNull() & each.try_cast("int").isNull() for each in amounts.values()]
+    prepared = quotes.select(
+        "quote_id",
+        "server_name",
+        F.coalesce("datetime_created", load_time).alias("datetime_created"),
+        *(amount.try_cast("int").alias(name) for name, amount in amounts.items()),
+        (too_large[0] | too_large[1]).alias("out_of_range"),
+        F.struct(*quotes.columns).alias("sent"),
+        salt("quote_id").alias("salt"),
+    )
+
+    # Retries and undated quotes pile up on one key, so the key is settled on one claim per salt.
+    # Stored rows take part as claims without a salt, and only from the quotes' span of time.
+    claims = prepared.where(~F.col("out_of_range")).groupBy(*ROW_KEY, "salt")
+    claims = claims.agg(F.min("quote_id").alias("claim"))
+    earliest = prepared.agg(F.min("datetime_created")).scalar()
+    taken = holding.where(F.col("datetime_created") >= earliest).select(*ROW_KEY)
+    same_key = Window.partitionBy(*ROW_KEY)
+    verdicts = claims.unionByName(taken, allowMissingColumns=True).select(
+        *ROW_KEY,
+        "salt",
+        F.min("claim").over(same_key).alias("winner"),
+        F.bool_or(F.col("salt").isNull()).over(same_key).alias("is_taken"),
+    )
+
+    status = (
+        F.when(F.col("out_of_range"), "out_of_range")
+        .when(F.col("is_taken"), "exists")
+        .when(F.col("quote_id") > F.col("winner"), "duplicate")
+        .otherwise("inserted")
+    )
+    return prepared.join(verdicts, [*ROW_KEY, "salt"], "left").select(
+        "quote_id",
+        "server_name",
+        "datetime_created",
+        *(F.when(status == "inserted", F.col(name)).alias(name) for name in amounts),
+        status.alias("status"),
+        "sent",
+    )
+
+
+def holding_table(spark: SparkSession, path: str) -> StoredTable:
+    """A source table that quotes are loaded into."""
+    return StoredTable(spark, path, HOLDING_SCHEMA)
+
+
+def reject_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of rejected quotes as they were sent, each with its latest status."""
+    return KeyedTable(spark, path, f"{QUOTE_SCHEMA}, status string", ["quote_id"])
+
+
+def load_quotes(
+    table: StoredTable,
+    rejects: KeyedTable,
+    exported: DataFrame,
+    quotes: DataFrame,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Insert the acceptable quotes, set the others aside, and return every quote's outcome.
+
+    To repeat a load, pass its ``load_time`` again: it is the key of the undated quotes.
+    """
+    if table.is_new():
+        table.add(exported)
+    outcomes = staged(judge_quotes(quotes, table.read(), utc(load_time or datetime.now(UTC))))
+    inserted = F.col("status") == "inserted"
+    # Rejects go first: if the run then fails, its retry still reaches the same verdicts.
+    rejects.add(outcomes.where(~inserted).select("sent.*", "status"))
+    table.add(outcomes.where(inserted))
+    return outcomes.drop("sent")
+
+
+def disagreements(ticks: DataFrame, holding: DataFrame) -> DataFrame:
+    """The keys whose latest tick and source row differ, or that only one of the tables has."""
+    source, tick = F.col("source"), F.col("tick")
+    latest = F.max(F.struct("lsn", "price", "volume")).dropFields("lsn")
+    current = ticks.groupBy(*ROW_KEY).agg(latest.alias("tick"))
+    rows = holding.select(*ROW_KEY, F.struct("price", "volume").alias("source"))
+    status = (
+        F.when(tick.isNull(), "missing_tick")
+        .when(source.isNull(), "not_in_source")
+        .otherwise("different")
+    )
+    differing = rows.join(current, list(ROW_KEY), "full").where(~source.eqNullSafe(tick))
+    return differing.select(
+        "server_name",
+        "datetime_created",
+        status.alias("status"),
+        source["price"].alias("source_price"),
+        source["volume"].alias("source_volume"),
+        tick["price"].alias("tick_price"),
+        tick["volume"].alias("tick_volume"),
+    )
