@@ -95,6 +95,7 @@ class CandlesAndDrawdown(StreamJob):
     """
 
     lateness: timedelta = HOUR
+    keeps_state = True
 
     def __post_init__(self) -> None:
         spark, target = self.spark, self.target

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -46,6 +46,9 @@ class StreamJob(ABC):
     target: str
     progress: str
 
+    # Whether the job keeps an aggregate in Spark's state store.
+    keeps_state: ClassVar[bool] = False
+
     @abstractmethod
     def outputs(self) -> dict[str, DataStreamWriter]:
         """The job's streaming writes by name. Each keeps its own progress under that name."""
@@ -56,15 +59,7 @@ class StreamJob(ABC):
 
     def start(self, drain: bool = False) -> list[StreamingQuery]:
         """Start all outputs in the background. With ``drain`` they end with the waiting input."""
-        queries: list[StreamingQuery] = []
-        try:
-            for name, writer in self.outputs().items():
-                writer = writer.option("checkpointLocation", f"{self.progress}/{name}")
-                queries.append((writer.trigger(availableNow=True) if drain else writer).start())
-        except BaseException:
-            stop(queries)
-            raise
-        return queries
+        return self._launch(self.outputs(), drain)
 
     def run(self, drain: bool = False) -> Self:
         """Run until stopped or, with ``drain``, until the waiting input is used up."""
@@ -83,6 +78,18 @@ class StreamJob(ABC):
         """The feed's row changes as a stream."""
         return decode_changes(self.records(), self.feed.wrapped)
 
+    def _launch(self, outputs: dict[str, DataStreamWriter], drain: bool) -> list[StreamingQuery]:
+        queries: list[StreamingQuery] = []
+        try:
+            with _few_state_partitions(self.spark) if self.keeps_state else nullcontext():
+                for name, writer in outputs.items():
+                    writer = writer.option("checkpointLocation", f"{self.progress}/{name}")
+                    queries.append((writer.trigger(availableNow=True) if drain else writer).start())
+        except BaseException:
+            stop(queries)
+            raise
+        return queries
+
 
 class DeclaredJob(StreamJob):
     """A job that is a single streaming DataFrame, which it can print as well as store."""
@@ -100,8 +107,7 @@ class DeclaredJob(StreamJob):
     def show(self, drain: bool = False) -> None:
         """Run like :meth:`run`, but print each batch's first rows, unshortened, and store none."""
         writer = self._rows.writeStream.format("console").outputMode(self.output_mode)
-        writer = writer.options(truncate=False, checkpointLocation=f"{self.progress}/console")
-        wait_for([(writer.trigger(availableNow=True) if drain else writer).start()])
+        wait_for(self._launch({"console": writer.option("truncate", False)}, drain))
 
 
 class AppendJob(DeclaredJob):
@@ -122,6 +128,7 @@ class UpdateJob(DeclaredJob):
     """Keeps a streaming aggregate in Spark's state and upserts each row that a batch changes."""
 
     output_mode = "update"
+    keeps_state = True
     key: ClassVar[Sequence[str]]
 
     @cached_property
@@ -136,6 +143,22 @@ class UpdateJob(DeclaredJob):
         return self.table.read()
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let the streams started in this block spread their state over one partition per 8 cores.
+
+    Every state partition writes files in every batch. The jobs' state is a row per period or
+    topic, far too little for a number of partitions that suits shuffling ticks.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // 8))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def each_batch(rows: DataFrame, apply: Callable[[Batch], object]) -> DataStreamWriter:
     """A write that hands every micro-batch of the stream to ``apply``."""
 

@@ -62,6 +62,7 @@ class ClosedHours(AppendJob):
     """Publish each hour's candle once, as final, after waiting ``lateness`` of tick time."""
 
     lateness: timedelta = HOUR
+    keeps_state = True
 
     def rows(self) -> DataFrame:
         return watermarked_hourly_candles(self.ticks(), self.lateness)
@@ -151,6 +152,7 @@ class LatestPrices(StreamJob):
 
     other_feeds: Sequence[Feed] = ()
     stale_after: timedelta = HOUR
+    keeps_state = True
 
     def __post_init__(self) -> None:
         schema = "topic string, price int, volume int, datetime_created timestamp_ntz, is_stale boolean"
