@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,16 +11,54 @@ from tests import awkward
 from tests.support import write_export
 from tickloom.session import build_session
 
+CORES = min(8, os.cpu_count())
+OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with summer time shows up any result that depends on the session's time zone.
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
-    session = build_session(min(8, os.cpu_count()), settings)
+    settings = {
+        # A zone with summer time shows up any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.memory": "4g",
+        # On small tables, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
+    session = build_session(CORES, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def threads():
+    pool = ThreadPoolExecutor(CORES)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, threads):
+    """Run ``check(session, **parameters)`` for all selected cases of a test at the same time.
+
+    A query over small tables keeps only one core busy. The first case therefore starts them all,
+    each in a session of its own, and every case then reports its own outcome.
+    """
+
+    def run(check):
+        if OUTCOME not in request.node.stash:
+            for case in request.session.items:
+                if case.function is request.function:
+                    parameters = case.callspec.params
+                    case.stash[OUTCOME] = threads.submit(check, spark.newSession(), **parameters)
+        request.node.stash[OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample export at scale 0.01."""

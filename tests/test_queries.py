@@ -12,12 +12,17 @@ STATED = [name for name in QUERIES if statement_of(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("export", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, export, name):
-    data_dir = request.getfixturevalue(export)
-    expected = run_sql(statement_of(name), data_dir)
-    assert expected.num_rows or export == "empty_dir"
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+def test_query_matches_its_statement(
+    side_by_side, sample_dir, awkward_dir, empty_dir, export, name
+):
+    def check(spark, export, name):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}[export]
+        expected = run_sql(statement_of(name), data_dir)
+        assert expected.num_rows or export == "empty"
+        assert_rows(QUERIES[name](spark, data_dir), expected)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, "drawdown_per_batch"}))
