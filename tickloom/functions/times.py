@@ -25,6 +25,9 @@ EPOCH = datetime(1970, 1, 1)
 # The market's home time zone. Its clock hours start at half past in UTC.
 MARKET_ZONE = "Asia/Tehran"
 
+# Since this date every time zone has been a whole number of minutes away from UTC.
+WHOLE_MINUTE_ZONES_SINCE = datetime(1973, 1, 1)
+
 
 def _column(name: Column | str) -> Column:
     return F.col(name) if isinstance(name, str) else name
@@ -46,7 +49,7 @@ def utc(moment: datetime) -> Column:
     """A literal UTC time. A moment without a zone is taken to be in UTC already."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def current_time() -> Column:
@@ -98,6 +101,16 @@ def period_start(time: Column | str, width: timedelta) -> Column:
     return F.window(time, f"{micros(width)} microseconds")["start"]
 
 
+def clock_minute(time: Column | str) -> Column:
+    """A time that stands for all those with the same date, hour and minute in every zone.
+
+    Zone rules are costly to look up, so ticks are grouped by this before the rules are applied.
+    It counts as a :func:`period_start`.
+    """
+    time = _column(time)
+    return F.when(time < utc(WHOLE_MINUTE_ZONES_SINCE), time).otherwise(period_start(time, MINUTE))
+
+
 def wall_clock(time: Column | str, zone: Column | str) -> Column:
     """What clocks in ``zone`` (a name, or a column of names) show at a UTC time."""
     return from_instant(F.from_utc_timestamp(to_instant(time), zone))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import share_below
 from tickloom.functions.times import DAY, HOUR, micros, to_micros, utc
-from tickloom.operators.drawdown import price_ranges
+from tickloom.operators.ranges import price_ranges
 from tickloom.sources.folders import staged
 
 # The series' range an hour ago, all series' mean range then, and its own mean over the week before.

@@ -8,7 +8,7 @@ many ticks the period holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,17 +21,15 @@ from tickloom.functions.times import (
     HOUR,
     MARKET_ZONE,
     MINUTE,
+    clock_minute,
     elapsed,
     is_zone_name,
     past_the_hour,
     period_start,
     steps_in,
-    utc,
     wall_clock,
 )
-
-# Since this date every time zone has been a whole number of minutes away from UTC.
-_WHOLE_MINUTE_ZONES_SINCE = datetime(1973, 1, 1)
+from tickloom.sources.folders import staged
 
 
 def as_ticks(rows: DataFrame, time: str, price: str, sequence: str, by: Sequence[str]) -> DataFrame:
@@ -80,10 +78,8 @@ def local_hour_candles(
     A server without a valid zone in ``connectors`` gets ``default_zone``. When summer time ends,
     the repeated clock hour gives two candles with one local_hour and different hour_start.
     """
-    # Zone rules are costly to look up, so they are applied to minutes rather than to ticks.
-    time = F.col("datetime_created")
-    moment = F.when(time >= utc(_WHOLE_MINUTE_ZONES_SINCE), period_start(time, MINUTE))
-    parts = ticks.groupBy(moment.otherwise(time).alias("moment"), "server_name").agg(*candle_parts())
+    moment = clock_minute("datetime_created").alias("moment")
+    parts = ticks.groupBy(moment, "server_name").agg(*candle_parts())
 
     zone = F.col("zone_name")
     zones = connectors.where(is_zone_name(zone)).select("server_name", zone)
@@ -110,9 +106,8 @@ def rolled_up_candles(ticks: DataFrame, series: str = "server_name") -> DataFram
         return parts.groupBy(period, *by).agg(*merged_candle_parts(), *totals)
 
     counted = [F.count("*").alias("tick_count"), F.sum("volume").alias("total_volume")]
-    minutes = candles(ticks, MINUTE, [series], counted)
-    hours = roll_up(minutes, HOUR, series)
-    days = roll_up(hours, DAY, series)
+    minutes = staged(candles(ticks, MINUTE, [series], counted))
+    hours = staged(roll_up(minutes, HOUR, series))
     grains = [
         parts.unionByName(roll_up(parts, width), allowMissingColumns=True).select(
             F.lit(grain).alias("grain"),
@@ -121,7 +116,7 @@ def rolled_up_candles(ticks: DataFrame, series: str = "server_name") -> DataFram
         for grain, parts, width in (
             ("minute", minutes, MINUTE),
             ("hour", hours, HOUR),
-            ("day", days, DAY),
+            ("day", roll_up(hours, DAY, series), DAY),
         )
     ]
     return reduce(DataFrame.unionByName, grains)
@@ -147,7 +142,8 @@ def gapless_hourly_candles(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(age == 0, F.col(name)).otherwise(F.col("close_price")).alias(name)
         for name in ("open_price", "close_price", "min_price", "max_price")
     ]
-    return spread.select(*by, (F.col("period_start") + age * HOUR).alias("hour_start"), *prices, age)
+    hour_start = (F.col("period_start") + age * HOUR).alias("hour_start")
+    return spread.select(*by, hour_start, *prices, age)
 
 
 def sliding_candles(

@@ -26,65 +26,23 @@ from tickloom.functions.times import (
     HOUR,
     MARKET_ZONE,
     MINUTE,
-    micros,
+    clock_minute,
     period_start,
     steps_in,
-    to_micros,
     wall_clock,
 )
 from tickloom.operators.lookups import join_null_safe, within_periods
-from tickloom.operators.ordered import earlier_rows
-from tickloom.sources.folders import staged
-
-RANGE_SCHEMA = (
-    "period_start timestamp_ntz, min_price int, max_price int, "
-    "first_time timestamp_ntz, last_time timestamp_ntz"
+from tickloom.operators.ranges import (
+    dated_minutes,
+    extremes,
+    fall,
+    instant_ranges,
+    merge_price_ranges,
+    price_ranges,
+    sets_new_high,
+    with_peak,
 )
-
-
-def _extremes(low: str = "min_price", high: str = "max_price") -> list[Column]:
-    return [F.min(low).alias("min_price"), F.max(high).alias("max_price")]
-
-
-def _fall(high: str = "peak") -> Column:
-    return wide(high) - F.col("min_price")
-
-
-def price_ranges(
-    ticks: DataFrame, width: timedelta, by: Sequence[str] = (), extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Per series and period: its lowest and highest price and its first and last tick time."""
-    time = F.col("datetime_created")
-    return ticks.groupBy(*by, period_start(time, width).alias("period_start")).agg(
-        *_extremes("price", "price"),
-        F.min(time).alias("first_time"),
-        F.max(time).alias("last_time"),
-        *extra,
-    )
-
-
-def merge_price_ranges(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge ranges of the same series and period. Their order and repeats do not matter."""
-    return ranges.groupBy(*by, "period_start").agg(
-        *_extremes(),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
-
-
-def _with_peak(ranges: DataFrame, by: Sequence[str], order: str = "period_start") -> DataFrame:
-    """Add ``peak``, the highest earlier price, and for dated ranges when it was first reached."""
-    earlier = earlier_rows(by, order)
-    peaks = {"peak": F.max("max_price").over(earlier)}
-    if "high_at" in ranges.columns:
-        high = F.when(F.col("max_price").isNotNull(), F.struct(-wide("max_price"), "high_at"))
-        peaks["peak_at"] = F.min(high).over(earlier)["high_at"]
-    return ranges.withColumns(peaks)
-
-
-def _sets_new_high() -> Column:
-    high, peak = F.col("max_price"), F.col("peak")
-    return high.isNotNull() & (peak.isNull() | (high > peak))
+from tickloom.sources.folders import staged
 
 
 def _candidate_falls(
@@ -94,21 +52,15 @@ def _candidate_falls(
 
     ``with_ties`` also looks into minutes that can at best equal the greatest fall.
     """
-    across = _with_peak(minutes, by)
-    bound, spread = F.col("bound"), _fall("max_price")
-    suspects = across.withColumn("bound", F.max(_fall()).over(Window.partitionBy(*by))).where(
-        _sets_new_high()
+    across = with_peak(minutes, by)
+    bound, spread = F.col("bound"), fall("max_price")
+    suspects = across.withColumn("bound", F.max(fall()).over(Window.partitionBy(*by))).where(
+        sets_new_high()
         & (F.col("first_time") < F.col("last_time"))
         & (bound.isNull() | (spread >= bound if with_ties else spread > bound))
     )
-    time = F.col("datetime_created")
-    instants = (
-        within_periods(ticks, suspects, MINUTE, by)
-        .groupBy(time, *by)
-        .agg(*_extremes("price", "price"))
-        .withColumns({"period_start": period_start(time, MINUTE), "high_at": time, "low_at": time})
-    )
-    inside = _with_peak(instants, ["period_start", *by], "datetime_created")
+    instants = instant_ranges(within_periods(ticks, suspects, MINUTE, by), by)
+    inside = with_peak(instants, ["period_start", *by], "datetime_created")
     return across.unionByName(inside, allowMissingColumns=True)
 
 
@@ -118,11 +70,11 @@ def max_drawdown(
     """Each series' maxdrawdown (null without a pair), min_price and max_price.
 
     Prices may be of any numeric type. A caller that already keeps the ticks' one-minute
-    :func:`price_ranges` passes them as ``minutes``, which saves the scan of the history.
+    price ranges passes them as ``minutes``, which saves the scan of the history.
     """
     minutes = minutes or staged(price_ranges(ticks, MINUTE, by))
     falls = _candidate_falls(ticks, minutes, by)
-    return falls.groupBy(*by).agg(F.max(_fall()).alias("maxdrawdown"), *_extremes())
+    return falls.groupBy(*by).agg(F.max(fall()).alias("maxdrawdown"), *extremes())
 
 
 def dated_max_drawdown(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -130,31 +82,22 @@ def dated_max_drawdown(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Of equal falls, the one with the earliest low, and then the earliest high, is reported.
     """
-    # One number orders a minute's ticks by price, then time, which keeps the aggregate hashed.
-    time = F.col("datetime_created")
-    level, offset = wide("price") * micros(MINUTE), F.pmod(to_micros(time), F.lit(micros(MINUTE)))
-    dates = [
-        F.min_by(time, offset - level).alias("high_at"),
-        F.min_by(time, offset + level).alias("low_at"),
-    ]
-    minutes = staged(price_ranges(ticks, MINUTE, by, dates))
-
     pair = F.struct(
-        _fall().alias("maxdrawdown"),
+        fall().alias("maxdrawdown"),
         F.col("peak_at").alias("highdate"),
         F.col("peak").alias("high_price"),
         F.col("low_at").alias("lowdate"),
         F.col("min_price").alias("low_price"),
     )
-    rank = F.when(_fall().isNotNull(), F.struct(-_fall(), "low_at", "peak_at"))
-    falls = _candidate_falls(ticks, minutes, by, with_ties=True)
+    rank = F.when(fall().isNotNull(), F.struct(-fall(), "low_at", "peak_at"))
+    falls = _candidate_falls(ticks, staged(dated_minutes(ticks, by)), by, with_ties=True)
     return falls.groupBy(*by).agg(F.min_by(pair, rank).alias("pair")).select(*by, "pair.*")
 
 
-def _chain(spans: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def chain_spans(spans: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Join consecutive spans, each with its own drawdown and extremes, into one span per key."""
-    best = F.max(F.greatest("maxdrawdown", _fall())).alias("maxdrawdown")
-    return _with_peak(spans, key, order).groupBy(*key).agg(best, *_extremes())
+    best = F.max(F.greatest("maxdrawdown", fall())).alias("maxdrawdown")
+    return with_peak(spans, key, order).groupBy(*key).agg(best, *extremes())
 
 
 def drawdown_between_periods(ranges: DataFrame) -> DataFrame:
@@ -162,8 +105,9 @@ def drawdown_between_periods(ranges: DataFrame) -> DataFrame:
 
     With one-second ``ranges`` this is the drawdown of a clock that shows whole seconds.
     """
-    spans = ranges.withColumns({"day": period_start("period_start", DAY), "maxdrawdown": F.lit(None)})
-    return _chain(_chain(spans, ["day"], "period_start"), [], "day").select("maxdrawdown")
+    spans = ranges.withColumn("day", period_start("period_start", DAY))
+    days = chain_spans(spans.withColumn("maxdrawdown", F.lit(None)), ["day"], "period_start")
+    return chain_spans(days, [], "day").select("maxdrawdown")
 
 
 def rolling_drawdown(ticks: DataFrame, by: Sequence[str] = (), span: timedelta = DAY) -> DataFrame:
@@ -176,7 +120,7 @@ def rolling_drawdown(ticks: DataFrame, by: Sequence[str] = (), span: timedelta =
         .withColumn("hours_ahead", hours_ahead)
         .withColumn("window_end", F.col("hour_start") + F.col("hours_ahead") * HOUR)
     )
-    return _chain(windows, ["window_end", *by], "hour_start").select(
+    return chain_spans(windows, ["window_end", *by], "hour_start").select(
         *by, "window_end", "maxdrawdown", "min_price", "max_price"
     )
 
@@ -191,22 +135,28 @@ def daily_summary(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def daily_swings(ticks: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """The largest fall, largest rise and price range within each calendar day of ``zone``."""
-    day = wall_clock("datetime_created", zone).cast("date")
+    priced = ticks.where(F.col("price").isNotNull())
+    placed = priced.withColumn("moment", clock_minute("datetime_created"))
+    key, sign = ["trade_date", "sign"], F.col("sign")
+
     # A rise is a fall of the negated price, so both come out of one computation.
-    mirrored = (
-        ticks.where(F.col("price").isNotNull())
-        .withColumn("trade_date", day)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("price", wide("price") * F.col("sign"))
-    )
-    swing, is_fall = F.col("maxdrawdown"), F.col("sign") == 1
+    def mirrored(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("trade_date", wall_clock("moment", zone).cast("date"))
+        return dated.withColumn("sign", F.explode(F.lit([1, -1])))
+
+    ends = [wide(name) * sign for name in ("min_price", "max_price")]
+    minutes = mirrored(price_ranges(placed, MINUTE, ["moment"]))
+    minutes = minutes.withColumns({"min_price": F.least(*ends), "max_price": F.greatest(*ends)})
+    signed = mirrored(placed).withColumn("price", wide("price") * sign)
+
+    swing, is_fall = F.col("maxdrawdown"), sign == 1
     return (
-        max_drawdown(mirrored, ["trade_date", "sign"])
+        max_drawdown(signed, key, staged(merge_price_ranges(minutes, key)))
         .groupBy("trade_date")
         .agg(
             F.max(F.when(is_fall, swing)).alias("maxdrawdown"),
             F.max(F.when(~is_fall, swing)).alias("maxrunup"),
-            F.max(_fall("max_price")).alias("price_range"),
+            F.max(fall("max_price")).alias("price_range"),
         )
     )
 
@@ -218,7 +168,7 @@ def max_relative_drawdown(ticks: DataFrame, minutes: DataFrame | None = None) ->
     positive. The single row also has the peak, price and time of the first tick that fell that
     far. ``minutes`` is as for :func:`max_drawdown`.
     """
-    across = _with_peak(minutes or staged(price_ranges(ticks, MINUTE)), [])
+    across = with_peak(minutes or staged(price_ranges(ticks, MINUTE)), [])
     low, top = F.col("min_price"), F.greatest("peak", "max_price")
 
     # A minute's low lies below a peak between the inherited one and the minute's own high. For

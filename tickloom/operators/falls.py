@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
 from tickloom.functions.times import DAY, MINUTE, SECOND, period_start, to_micros
-from tickloom.operators.drawdown import price_ranges
+from tickloom.operators.lookups import join_null_safe, within_periods
 from tickloom.operators.ordered import earlier_rows, with_running
+from tickloom.operators.ranges import (
+    dated_minutes,
+    fall,
+    instant_ranges,
+    price_ranges,
+    sets_new_high,
+    with_peak,
+)
 from tickloom.sources.folders import staged
 
 
@@ -18,30 +26,60 @@ def underwater(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each instant, its lowest price and how far that is below the highest earlier one.
 
     highdate is when that high was first reached. The first instant of a series has no high.
+
+    Most minutes set no new high, so all their instants share the peak that the minute inherits.
+    Only the instants of the other minutes are put in order.
     """
-    time, price = F.col("datetime_created"), F.col("price")
-    priced = ticks.where(price.isNotNull())
-    instants = priced.groupBy(time, *by).agg(
-        F.min(price).alias("low_price"), F.max(price).alias("price")
+    priced, key = ticks.where(F.col("price").isNotNull()), ["period_start", *by]
+    peaks = with_peak(dated_minutes(priced, by), by)
+    minutes = staged(peaks.select(*key, "peak", "peak_at", sets_new_high().alias("rises")))
+    level, rising = minutes.where("NOT rises").drop("rises"), minutes.where("rises")
+    inherited = join_null_safe(instant_ranges(priced, by), level, key, "inner")
+
+    # The inherited peak opens a rising minute as an extra row, which sorts first for lack of a time.
+    openings = rising.select(*key, F.expr("peak AS max_price"), F.expr("peak_at AS high_at"))
+    instants = instant_ranges(within_periods(priced, rising, MINUTE, by), by)
+    opened = instants.unionByName(openings, allowMissingColumns=True)
+    climbed = with_peak(opened, key, "datetime_created").where("datetime_created IS NOT NULL")
+
+    return inherited.unionByName(climbed).select(
+        *by,
+        F.col("low_at").alias("lowdate"),
+        F.col("min_price").alias("low_price"),
+        F.col("peak_at").alias("highdate"),
+        F.col("peak").alias("high_price"),
+        fall().alias("drawdown"),
     )
-    peaked = with_running(
-        instants,
-        "peak",
-        F.min,
-        F.struct((-wide(price)).alias("rank"), time, price),
-        position=to_micros(time),
-        block=period_start(time, MINUTE),
-        by=by,
-        source=priced,
+
+
+def _with_latest_peak(priced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ticks, each with the time and price of the latest ``peak`` before it.
+
+    A minute that stays below its peak is not read again: its low stands for all its ``ticks``.
+    """
+    time, price, key = F.col("datetime_created"), F.col("price"), ["period_start", *by]
+    high = F.struct(F.expr("max_price AS price"), F.expr("last_high_at AS datetime_created"))
+    peak = F.max(high).over(earlier_rows(by, "period_start"))
+    lows = dated_minutes(priced, by).select(
+        *key,
+        F.col("low_at").alias("datetime_created"),
+        F.col("min_price").alias("price"),
+        "ticks",
+        peak.alias("peak"),
+        F.coalesce(F.col("max_price") >= peak["price"], F.lit(True)).alias("has_peak"),
     )
-    return peaked.select(
-        *by,
-        time.alias("lowdate"),
-        "low_price",
-        F.col("peak.datetime_created").alias("highdate"),
-        F.col("peak.price").alias("high_price"),
-        (wide("peak.price") - F.col("low_price")).alias("drawdown"),
+    minutes = staged(lows)
+
+    # The inherited peak opens a minute that has peaks as an extra row, which counts no ticks.
+    peaking = minutes.where("has_peak")
+    single = (
+        within_periods(priced.select(*by, time, price), peaking, MINUTE, by)
+        .withColumns({"period_start": period_start(time, MINUTE), "ticks": F.lit(1)})
+        .unionByName(peaking.select(*key, "peak.*"), allowMissingColumns=True)
+        .withColumn("peak", F.max(F.struct(price, time)).over(earlier_rows(key, time)))
+        .where("ticks IS NOT NULL")
     )
+    return single.unionByName(minutes.where("NOT has_peak").drop("has_peak"))
 
 
 def episodes(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,25 +88,17 @@ def episodes(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A series must have one tick per instant. A price equal to the highest so far is a new peak.
     """
     time, price = F.col("datetime_created"), F.col("price")
-    peaked = with_running(
-        ticks.where(price.isNotNull()).select(*by, time, price),
-        "peak",
-        F.max,
-        F.struct(price, time),
-        position=to_micros(time),
-        block=period_start(time, MINUTE),
-        by=by,
-    )
     # The ticks that look back at one peak are its episode, and then at most the next peak.
     below = price < F.col("peak_price")
     runs = (
-        peaked.withColumns(
+        _with_latest_peak(ticks.where(price.isNotNull()), by)
+        .withColumns(
             {"peak_time": F.col("peak.datetime_created"), "peak_price": F.col("peak.price")}
         )
         .groupBy("peak_time", *by, "peak_price")
         .agg(
             F.min(F.struct(price, time)).alias("trough"),
-            F.count_if(below).alias("tick_count"),
+            F.sum(F.when(below, F.col("ticks"))).alias("tick_count"),
             F.min(F.when(~below, time)).alias("recovered_at"),
         )
     )

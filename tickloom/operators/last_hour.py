@@ -17,15 +17,19 @@ from tickloom.functions.times import (
     FIVE_MINUTES,
     HOUR,
     MARKET_ZONE,
+    MICROSECOND,
+    MINUTE,
     SECOND,
     clock_hour_start,
+    clock_minute,
     current_time,
     period_start,
     steps_in,
     utc,
 )
 from tickloom.operators.candles import merge_candles
-from tickloom.operators.drawdown import drawdown_between_periods, price_ranges
+from tickloom.operators.drawdown import drawdown_between_periods
+from tickloom.operators.ranges import price_ranges
 
 MIN_MAX_VIEW = "min_max_price_last_hour"
 OPEN_VIEW = "open_price_last_hour"
@@ -55,16 +59,42 @@ def last_hour_from_seconds(seconds: DataFrame, now: Column, zone: str = MARKET_Z
     return merge_candles(recent, [clock_hour_start("period_start", zone).alias("hour")])
 
 
+def _publish(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def _price_and_second(hours: DataFrame, tick: str, name: str) -> DataFrame:
+    second = period_start(f"{tick}.datetime_created", SECOND).alias("datetime_created")
+    return hours.select(F.col(f"{tick}.price").alias(name), "hour", second)
+
+
+def publish_min_max_view(hours: DataFrame) -> DataFrame:
+    """Register and return the view of the last-hour candles' lowest and highest price."""
+    return _publish(MIN_MAX_VIEW, hours.select("min_price", "max_price", "hour"))
+
+
+def publish_open_view(hours: DataFrame) -> DataFrame:
+    """Register and return the view of the last-hour candles' first price and its second."""
+    return _publish(OPEN_VIEW, _price_and_second(hours, "first_tick", "open_price"))
+
+
+def publish_close_view(hours: DataFrame) -> DataFrame:
+    """Register and return the view of the last-hour candles' last price and its second."""
+    return _publish(CLOSE_VIEW, _price_and_second(hours, "last_tick", "close_price"))
+
+
+def publish_drawdown_view(seconds: DataFrame) -> DataFrame:
+    """Register and return the view of the maximum drawdown over one-second price ranges."""
+    return _publish(DRAWDOWN_VIEW, drawdown_between_periods(seconds))
+
+
 def publish_views(hours: DataFrame, seconds: DataFrame) -> None:
     """Register the four views over last-hour candles and all history's one-second ranges."""
-    hours.select("min_price", "max_price", "hour").createOrReplaceTempView(MIN_MAX_VIEW)
-    for view, tick, price in (
-        (OPEN_VIEW, F.col("first_tick"), "open_price"),
-        (CLOSE_VIEW, F.col("last_tick"), "close_price"),
-    ):
-        second = period_start(tick["datetime_created"], SECOND).alias("datetime_created")
-        hours.select(tick["price"].alias(price), "hour", second).createOrReplaceTempView(view)
-    drawdown_between_periods(seconds).createOrReplaceTempView(DRAWDOWN_VIEW)
+    publish_min_max_view(hours)
+    publish_open_view(hours)
+    publish_close_view(hours)
+    publish_drawdown_view(seconds)
 
 
 def publish_tick_views(
@@ -80,18 +110,18 @@ def replay_last_hour(
     """The last hour's candles as of every multiple of ``step``, from the ticks dated up to then.
 
     Both ends of the hour are included, so a tick exactly on a mark is seen from one more mark
-    than the ticks after it.
+    than the ticks after it. ``step`` is a whole number of minutes that divides an hour.
     """
-    time = F.col("datetime_created")
-    slots = (
-        ticks.withColumn("mark", period_start(time, step))
-        .groupBy(
-            "mark",
-            F.when(time == F.col("mark"), 0).otherwise(1).alias("first_step"),
-            clock_hour_start(time, zone).alias("hour"),
-        )
+    steps_in(step, MINUTE)
+    time, moment = F.col("datetime_created"), F.col("moment")
+    # The ticks exactly on a minute are kept apart from the rest of that minute.
+    on_or_after = F.least(time, clock_minute(time) + MICROSECOND).alias("moment")
+    first_step = F.when(moment == F.col("mark"), 0).otherwise(1)
+    seen = (
+        ticks.groupBy(on_or_after)
         .agg(*candle_parts())
+        .withColumns({"mark": period_start(moment, step), "hour": clock_hour_start(moment, zone)})
+        .withColumn("step", F.explode(F.sequence(first_step, F.lit(steps_in(HOUR, step)))))
     )
-    seen = slots.withColumn("step", F.explode(F.sequence("first_step", F.lit(steps_in(HOUR, step)))))
     as_of = (F.col("mark") + F.col("step") * step).alias("as_of")
     return merge_candles(seen, [as_of, "hour"]).select("as_of", "hour", *ohlc())

@@ -61,17 +61,17 @@ def off_market(
     A period needs ``min_ticks`` ticks and a positive median to be judged.
     """
     price, median = F.col("price"), F.col("median_price")
-    quotes = ticks.where(price.isNotNull()).select("datetime_created", *by, price).distinct()
-    quotes = quotes.withColumn("period_start", period_start("datetime_created", width))
-    medians = median_prices(quotes, "period_start")
-    medians = medians.where((F.col("tick_count") >= min_ticks) & (median > 0))
+    period = period_start("datetime_created", width)
+    quotes = ticks.where(price.isNotNull()).select("datetime_created", *by, price)
+    medians = median_prices(quotes.distinct().withColumn("period", period), "period")
+    medians = staged(medians.where((F.col("tick_count") >= min_ticks) & (median > 0)))
 
     # Scaled to whole numbers, a price exactly at the tolerance is not flagged by rounding.
     limit = Fraction(str(tolerance))
     is_off = F.abs(price - median) * limit.denominator > median * limit.numerator
     deviation = ((price - median) / median).alias("deviation")
-    flagged = quotes.join(medians, "period_start").where(is_off)
-    return flagged.select(*by, "datetime_created", price, median, deviation)
+    flagged = quotes.withColumn("period", period).join(medians, "period").where(is_off)
+    return flagged.select(*by, "datetime_created", price, median, deviation).distinct()
 
 
 def hourly_price_quantiles(ticks: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import last_price, wide
-from tickloom.functions.times import DAY, FIVE_MINUTES, HOUR, MINUTE, period_start
+from tickloom.functions.times import FIVE_MINUTES, HOUR, MINUTE, period_start
 from tickloom.operators.ordered import earlier_rows
 
 
@@ -73,38 +73,31 @@ def smoothed_minute_closes(ticks: DataFrame, by: Sequence[str], weight: float =
 
     The average starts at the first close and moves towards each later one by ``weight``.
 
-    The recurrence is linear, so each block of a day or less is solved on its own as if it started
-    from its first close. What the earlier blocks hand over is then added, decayed to each row.
+    Unrolled, it is a running sum of the closes, each scaled up by the decay it has yet to undergo.
+    The scale would overflow, so the sum is taken in blocks of rows, and each block adds the end of
+    the one before it. A block is so long that anything older has decayed by 250 powers of ten,
+    beyond the last digit of a double.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
-    # A block must be so short that the decay over all its minutes stays within a double's range.
-    block_width = min(DAY, MINUTE * int(-250 / math.log10(1 - weight)))
-    minutes = closes(ticks, MINUTE, by).withColumn("block", period_start("period_start", block_width))
-
-    in_block = Window.partitionBy("block", *by).orderBy("period_start")
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base, decay = F.col("base"), F.col("decay")
-    pulls = F.sum(weight * (F.col("close_price") - base) / decay).over(in_block)
-    solved = minutes.withColumns(
-        {
-            "base": F.first("close_price").over(in_block).cast("double"),
-            "decay": F.pow(F.lit(1 - weight), F.row_number().over(in_block)),
-        }
-    ).withColumn("alone", base + decay * pulls)
-
-    def carry_over(handed, row):
-        return row["alone"] + row["decay"] * F.zeroifnull(handed - row["base"])
-
-    row = F.struct("base", "decay", "alone")
-    ends = solved.groupBy("block", *by).agg(F.max_by(row, "period_start").alias("end"))
-    earlier_ends = F.collect_list("end").over(earlier_rows(by, "block"))
-    handed_over = ends.withColumn("ends", earlier_ends).select(
-        "block", *by, F.aggregate("ends", F.lit(None).cast("double"), carry_over).alias("handed")
-    )
-    return solved.join(handed_over, ["block", *by]).select(
-        *by,
-        F.col("period_start").alias("minute_start"),
-        "close_price",
-        carry_over(F.col("handed"), row).alias("smoothed"),
+    block_rows = int(-250 / math.log10(1 - weight))
+    number, decay = F.col("number"), F.col("decay")
+    place = number % block_rows
+
+    in_order = Window.partitionBy(*by).orderBy("period_start")
+    in_block = Window.partitionBy(*by, number - place).orderBy(number)
+    share = F.when(number == 0, 1.0).otherwise(weight)
+    block_end = F.when(place == block_rows - 1, F.col("own"))
+    handed_over = F.last(block_end, ignorenulls=True).over(earlier_rows(by, number))
+    return (
+        closes(ticks, MINUTE, by)
+        .withColumn("number", F.row_number().over(in_order) - 1)
+        .withColumn("decay", F.pow(F.lit(1 - weight), place + 1))
+        .withColumn("own", decay * F.sum(share * F.col("close_price") / decay).over(in_block))
+        .select(
+            *by,
+            F.col("period_start").alias("minute_start"),
+            "close_price",
+            (F.col("own") + decay * F.zeroifnull(handed_over)).alias("smoothed"),
+        )
     )

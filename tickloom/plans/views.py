@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.times import MARKET_ZONE
+from tickloom.functions.times import MARKET_ZONE, SECOND
 from tickloom.operators import last_hour
+from tickloom.operators.ranges import price_ranges
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import EXPORTED_AT, drain, wrapped_feed
 from tickloom.sources.tables import read_table
@@ -17,16 +18,15 @@ _RECENT_TICKS = f"raw_ticks WHERE datetime_created >= TIMESTAMP '{EXPORTED_AT}'
 _SECOND = "date_trunc('second', datetime_created)"
 
 
-def _view(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    last_hour.publish_tick_views(read_table(spark, data_dir, "raw_ticks"), **options)
-    return spark.table(name)
+def _last_hour(spark: SparkSession, data_dir: str, now: datetime | None, zone: str) -> DataFrame:
+    return last_hour.last_hour_candles(read_table(spark, data_dir, "raw_ticks"), now, zone)
 
 
 def min_max_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """Lowest and highest price of the last sixty minutes, by local clock hour."""
-    return _view(spark, data_dir, last_hour.MIN_MAX_VIEW, now=now, zone=zone)
+    return last_hour.publish_min_max_view(_last_hour(spark, data_dir, now, zone))
 
 
 MIN_MAX_PRICE_LAST_HOUR_SQL = f"""
@@ -39,7 +39,7 @@ def open_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """First price of the last sixty minutes and its time, by local clock hour."""
-    return _view(spark, data_dir, last_hour.OPEN_VIEW, now=now, zone=zone)
+    return last_hour.publish_open_view(_last_hour(spark, data_dir, now, zone))
 
 
 OPEN_PRICE_LAST_HOUR_SQL = f"""
@@ -53,7 +53,7 @@ def close_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """Last price of the last sixty minutes and its time, by local clock hour."""
-    return _view(spark, data_dir, last_hour.CLOSE_VIEW, now=now, zone=zone)
+    return last_hour.publish_close_view(_last_hour(spark, data_dir, now, zone))
 
 
 CLOSE_PRICE_LAST_HOUR_SQL = f"""
@@ -64,7 +64,8 @@ FROM {_RECENT_TICKS} GROUP BY ALL
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest fall from a price to one in a later second, over all stored ticks."""
-    return _view(spark, data_dir, last_hour.DRAWDOWN_VIEW)
+    seconds = price_ranges(read_table(spark, data_dir, "raw_ticks"), SECOND)
+    return last_hour.publish_drawdown_view(seconds)
 
 
 MAX_DRAWDOWN_SQL = f"SELECT max(fall) AS maxdrawdown FROM {sql.falls('raw_ticks', time=_SECOND)}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,7 +13,8 @@ class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -23,10 +25,23 @@ class Location:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
-    def finished_writes(self) -> list[str]:
-        """Names of the subfolders that a Spark job has finished writing."""
-        markers = self._files.globStatus(self._path.suffix("/*/_SUCCESS")) or []
-        return [marker.getPath().getParent().getName() for marker in markers]
+    def names(self) -> list[str]:
+        """What lies in the folder; nothing if there is no folder."""
+        entries = self._files.globStatus(self._path.suffix("/*"))
+        if not entries:
+            return []
+        # The listing leaves the JVM as one string rather than in several calls per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
+        return re.findall(r"/([^/]+?)(?:, |]$)", listing)
+
+    def has(self, name: str) -> bool:
+        """Whether something lies at this relative path."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in all files below this relative path."""
+        return self._files.getContentSummary(self._path.suffix(f"/{name}")).getLength()
 
     def new_folder(self, prefix: str) -> OwnFolder:
         """Name a subfolder that nobody else has."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,13 @@ from tickloom.sources.tables import TICK_SCHEMA
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# This many versions of one size are folded into one, so n writes leave O(log n) to read.
+# Small versions are rewritten as one whenever this many of equal rank have piled up, so that
+# frequent writes do not leave countless small files.
 FOLD_AT = 8
 
+# Versions that together exceed this size stay as they are, which bounds the work of any write.
+FOLD_LIMIT_BYTES = 16 * 2**30
+
 # How long readers have to finish with a version after a newer one has taken its place.
 RETENTION_SECONDS = 3600
 
@@ -59,6 +62,7 @@ class StoredTable:
         self.spark, self.path, self.merge, self.time_column = spark, path, merge, time_column
         self.schema = StructType.fromDDL(schema)
         self._location = Location(spark, path)
+        self._known_finished: set[_Version] = set()
         self._written: list[OwnFolder] = []
         self._retired: list[tuple[float, OwnFolder]] = []
 
@@ -68,7 +72,7 @@ class StoredTable:
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._finished()
+        return not self._current()
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
@@ -82,8 +86,8 @@ class StoredTable:
 
         A write whose ``write_id`` has been stored before is skipped, so it can be retried.
         """
-        for version in self._finished() if write_id else []:
-            if version.write_id == write_id:
+        for version in self._versions() if write_id else []:
+            if version.write_id == write_id and self._is_finished(version):
                 return self._read([version])
         current = self._current()
         number = current[-1].last + 1 if current else 0
@@ -104,38 +108,43 @@ class StoredTable:
 
         A run removes only those that it wrote itself; the rest are for the table's owner.
         """
-        unused = set(self._finished()) - set(self._current())
+        unused = set(filter(self._is_finished, self._versions())) - set(self._current())
         return sorted(f"{self.path}/{version.name}" for version in unused)
 
     def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
         """Add the columns that the table keeps for itself to the rows of write ``number``."""
         return rows
 
-    def _finished(self) -> list[_Version]:
-        names = self._location.finished_writes()
+    def _versions(self) -> list[_Version]:
+        """All versions, finished or not."""
+        names = self._location.names()
         matches = filter(None, (re.fullmatch(r"v(\d+)-(\d+)-?(.*)-\w+", name) for name in names))
         return [_Version(int(found[1]), int(found[2]), found[3], found[0]) for found in matches]
 
+    def _is_finished(self, version: _Version) -> bool:
+        if version not in self._known_finished and self._location.has(f"{version.name}/_SUCCESS"):
+            self._known_finished.add(version)
+        return version in self._known_finished
+
     def _current(self) -> list[_Version]:
         """The finished versions that no other one covers, oldest first."""
         current: list[_Version] = []
-        for version in sorted(self._finished(), key=lambda each: (each.first, -each.last)):
-            if not current or version.first > current[-1].last:
+        for version in sorted(self._versions(), key=lambda each: (each.first, -each.last)):
+            next_write = current[-1].last + 1 if current else 0
+            if version.first == next_write and self._is_finished(version):
                 current.append(version)
         return current
 
     def _read(self, versions: list[_Version], narrow: Transform | None = None) -> DataFrame:
-        paths = [f"{self.path}/{version.name}" for version in versions]
-        reader = self.spark.read.schema(self.schema)
-        if not paths:
-            rows = self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema))))
-        elif self.partition_columns:
-            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        if versions:
+            # The option lets the partition folders of several versions make up one scan.
+            reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+            rows = reader.parquet(*(f"{self.path}/{version.name}" for version in versions))
         else:
-            rows = reader.parquet(*paths)
+            rows = self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema))))
         if narrow:
             rows = narrow(rows)
-        return self.merge(rows).to(self.schema) if self.merge and len(paths) > 1 else rows
+        return self.merge(rows).to(self.schema) if self.merge and len(versions) > 1 else rows
 
     def _write(self, rows: DataFrame, first: int, last: int, write_id: str = "") -> _Version:
         folder = self._location.new_folder(f"v{first:08d}-{last:08d}-{write_id}".rstrip("-"))
@@ -151,6 +160,8 @@ class StoredTable:
         newest = versions[-FOLD_AT:]
         if len(newest) < FOLD_AT or len({each.last - each.first for each in newest}) > 1:
             return versions
+        if sum(self._location.size_of(each.name) for each in newest) > FOLD_LIMIT_BYTES:
+            return versions
         folded = self._write(self._read(newest), newest[0].first, newest[-1].last)
         return self._fold([*versions[:-FOLD_AT], folded])
 

@@ -28,8 +28,8 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.averages import hourly_price_sums
 from tickloom.operators.candles import hour_bounds, hourly_candles, merge_candles, sliding_candles
-from tickloom.operators.drawdown import price_ranges
 from tickloom.operators.envelopes import TICK_MEMBERS, tick_columns, with_envelope
+from tickloom.operators.ranges import price_ranges
 from tickloom.sources.feeds import Feed
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.jobs import AppendJob, Batch, StreamJob, UpdateJob, each_batch
