@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -27,13 +26,8 @@ class Location:
 
     def names(self) -> list[str]:
         """What lies in the folder; nothing if there is no folder."""
-        entries = self._files.globStatus(self._path.suffix("/*"))
-        if not entries:
-            return []
-        # The listing leaves the JVM as one string rather than in several calls per entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
-        return re.findall(r"/([^/]+?)(?:, |]$)", listing)
+        entries = self._files.globStatus(self._path.suffix("/*")) or []
+        return [entry.getPath().getName() for entry in entries]
 
     def has(self, name: str) -> bool:
         """Whether something lies at this relative path."""

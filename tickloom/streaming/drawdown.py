@@ -16,14 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.prices import share_below
 from tickloom.functions.times import HOUR, MINUTE, period_start
-from tickloom.operators.drawdown import (
-    RANGE_SCHEMA,
-    max_drawdown,
-    max_relative_drawdown,
-    merge_price_ranges,
-    price_ranges,
-)
+from tickloom.operators.drawdown import max_drawdown, max_relative_drawdown
 from tickloom.operators.lookups import within_periods
+from tickloom.operators.ranges import RANGE_SCHEMA, merge_price_ranges, price_ranges
 from tickloom.operators.trailing import fall_alerts
 from tickloom.sources.stored import KeyedTable, StoredTable
 from tickloom.streaming.jobs import Batch, StreamJob, add_unseen, each_batch, upserts
