@@ -14,7 +14,7 @@ from tickloom import plans
 from tickloom.session import build_session
 from tickloom.sources.feeds import Feed, FileFeed, KafkaFeed, StartingPosition
 from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas
-from tickloom.streaming.jobs import DeclaredJob, StreamJob
+from tickloom.streaming.jobs import AT_ONCE, DeclaredJob, StreamJob
 
 JOBS: dict[str, type[StreamJob]] = {
     "ingest": ingest.TickIngest,
@@ -50,6 +50,10 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _time_or_now(text: str) -> datetime | None:
     return None if text == "now" else datetime.fromisoformat(text)
 
@@ -90,14 +94,21 @@ def _add_job_arguments(parser: argparse.ArgumentParser, can_print: bool) -> None
         source.add_argument(f"--{form}topics", nargs="+", metavar="TOPIC", help="Kafka topics")
     source.add_argument("--files-per-batch", type=int, metavar="N")
     source.add_argument("--brokers", metavar="HOST:PORT,...")
-    source.add_argument("--starting-offsets", choices=get_args(StartingPosition), default="earliest")
+    positions = get_args(StartingPosition)
+    source.add_argument("--starting-offsets", choices=positions, default="earliest")
 
     output = parser.add_mutually_exclusive_group(required=True)
     output.add_argument("--target", help="folder for the job's tables")
     if can_print:
         output.add_argument("--console", action="store_true", help="print rows instead")
     parser.add_argument("--progress", required=True, help="folder for offsets and state")
-    parser.add_argument("--drain", action="store_true", help="end when the input is used up")
+
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--drain", action="store_true", help="end when the input is used up")
+    mode.add_argument(
+        "--every", type=_seconds, default=AT_ONCE, metavar="SECONDS", help="time between batches"
+    )
+    mode.add_argument("--result", action="store_true", help="only print what has been published")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -140,24 +151,35 @@ def _feeds(args: argparse.Namespace) -> list[Feed]:
     return feeds
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command, in the given session or a new one."""
-    args = build_parser().parse_args(argv)
-    options = {option: getattr(args, option) for option in args.options}
+def _options(args: argparse.Namespace) -> dict[str, object]:
+    return {option: getattr(args, option) for option in args.options}
 
-    if args.kind == "query":
-        result = args.action(spark or build_session(args.local), args.data_dir, **options)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=False)
-        return
 
-    feed, *other_feeds = _feeds(args)
+def _run_query(args: argparse.Namespace, spark: SparkSession) -> None:
+    result = args.action(spark, args.data_dir, **_options(args))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _run_job(args: argparse.Namespace, spark: SparkSession) -> None:
+    if args.result and not args.target:
+        args.parser.error("--result needs --target")
+    (feed, *other_feeds), options = _feeds(args), _options(args)
     if other_feeds:
         options["other_feeds"] = other_feeds
-    job = args.action(spark or build_session(args.local), feed, args.target, args.progress, **options)
-    if args.target:
-        job.run(args.drain)
+    job = args.action(spark, feed, args.target, args.progress, **options)
+    if args.result:
+        job.result().show(truncate=False)
+    elif args.target:
+        job.run(args.drain, args.every)
     else:
-        job.show(args.drain)
+        job.show(args.drain, args.every)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command, in the given session or a new one."""
+    args = build_parser().parse_args(argv)
+    run = _run_query if args.kind == "query" else _run_job
+    run(args, spark or build_session(args.local))

@@ -9,6 +9,7 @@ _ORDERED_TICK = "struct<datetime_created: timestamp_ntz, lsn: bigint, price: int
 CANDLE_PARTS_SCHEMA = (
     f"first_tick {_ORDERED_TICK}, last_tick {_ORDERED_TICK}, min_price int, max_price int"
 )
+OHLC_SCHEMA = "open_price int, close_price int, min_price int, max_price int"
 
 
 def wide(price: Column | str) -> Column:

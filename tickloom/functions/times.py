@@ -77,6 +77,16 @@ def to_micros(time: Column | str) -> Column:
     return elapsed(utc(EPOCH), time)
 
 
+def micros_into_minute(time: Column | str) -> Column:
+    """The microseconds that have passed since the start of a time's minute."""
+    return F.pmod(to_micros(time), F.lit(micros(MINUTE)))
+
+
+def epoch_minute(time: Column | str) -> Column:
+    """Whole minutes since 1970, rounded down also for earlier times."""
+    return F.call_function("div", to_micros(time) - micros_into_minute(time), F.lit(micros(MINUTE)))
+
+
 def to_instant(time: Column | str) -> Column:
     """The same moment as a zoned ``timestamp``, the only type that watermarks accept."""
     return F.timestamp_micros(to_micros(time))

@@ -31,17 +31,17 @@ def range_examples(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     series = Window.partitionBy(*by).orderBy(to_micros("hour_start"))
     past_week = series.rangeBetween(-micros(7 * DAY), -1)
-    market = hours.withColumn("market", F.avg("actual_range").over(Window.partitionBy("hour_start")))
-    examples = market.select(
+    market = F.avg("actual_range").over(Window.partitionBy("hour_start"))
+    examples = hours.withColumn("market", market).select(
         *by,
         "hour_start",
         "actual_range",
-        F.lag("hour_start").over(series).alias("previous_hour"),
+        (F.lag("hour_start").over(series) == F.col("hour_start") - HOUR).alias("is_adjacent"),
         F.lag("actual_range").over(series).alias("previous_range"),
         F.lag("market").over(series).alias("market_range"),
         F.avg("actual_range").over(past_week).alias("usual_range"),
     )
-    return examples.where(F.col("previous_hour") == F.col("hour_start") - HOUR).drop("previous_hour")
+    return examples.where("is_adjacent").drop("is_adjacent")
 
 
 def fit_range_model(training: DataFrame) -> Column:

@@ -18,12 +18,14 @@ from tickloom.operators.ordered import first_per, with_neighbour
 from tickloom.sources.tables import CHANGE_KEY, RECORD_KEY, ROW_KEY
 
 IMAGE_VALUES = ("price", "volume", "old_price", "old_volume")
+NET_AMOUNTS = ("net_rows", "net_volume", "net_value")
+
+_COUNTS = {CREATE: "creates", UPDATE: "updates", DELETE: "deletes", SNAPSHOT_READ: "snapshot_reads"}
 
 
 def op_counts(op: Column) -> list[Column]:
     """Aggregates that count creates, updates, deletes and snapshot_reads."""
-    names = {CREATE: "creates", UPDATE: "updates", DELETE: "deletes", SNAPSHOT_READ: "snapshot_reads"}
-    return [F.count_if(op == code).alias(name) for code, name in names.items()]
+    return [F.count_if(op == code).alias(name) for code, name in _COUNTS.items()]
 
 
 def first_deliveries(changes: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -175,8 +177,8 @@ def transactions(changes: DataFrame) -> DataFrame:
     )
 
 
-def net_effect() -> list[Column]:
-    """Aggregates over distinct changes: the net_rows, net_volume and net_value that they add."""
+def net_effects(changes: DataFrame) -> DataFrame:
+    """The ``NET_AMOUNTS`` that each server's distinct changes add: rows, volume and value."""
     op = F.col("op")
 
     def net(new: Column, old: Column) -> Column:
@@ -184,8 +186,8 @@ def net_effect() -> list[Column]:
         return added - F.zeroifnull(F.when(op.isin(UPDATE, DELETE), old))
 
     value = net(wide("price") * F.col("volume"), wide("old_price") * F.col("old_volume"))
-    return [
+    return changes.groupBy("server_name").agg(
         F.sum(net(F.lit(1), F.lit(1))).alias("net_rows"),
         F.sum(net(wide("volume"), wide("old_volume"))).alias("net_volume"),
         F.sum(value.cast("decimal(38,0)")).alias("net_value"),
-    ]
+    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import candle_parts, ohlc, share_below, wide
@@ -72,7 +72,8 @@ def max_drawdown(
     Prices may be of any numeric type. A caller that already keeps the ticks' one-minute
     price ranges passes them as ``minutes``, which saves the scan of the history.
     """
-    minutes = minutes or staged(price_ranges(ticks, MINUTE, by))
+    if minutes is None:
+        minutes = staged(price_ranges(ticks, MINUTE, by))
     falls = _candidate_falls(ticks, minutes, by)
     return falls.groupBy(*by).agg(F.max(fall()).alias("maxdrawdown"), *extremes())
 
@@ -168,7 +169,9 @@ def max_relative_drawdown(ticks: DataFrame, minutes: DataFrame | None = None) ->
     positive. The single row also has the peak, price and time of the first tick that fell that
     far. ``minutes`` is as for :func:`max_drawdown`.
     """
-    across = with_peak(minutes or staged(price_ranges(ticks, MINUTE)), [])
+    if minutes is None:
+        minutes = staged(price_ranges(ticks, MINUTE))
+    across = with_peak(minutes, [])
     low, top = F.col("min_price"), F.greatest("peak", "max_price")
 
     # A minute's low lies below a peak between the inherited one and the minute's own high. For

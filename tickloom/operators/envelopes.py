@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_micros
-from tickloom.sources.tables import RECORD_KEY
+from tickloom.sources.tables import CHANGE_KEY, RECORD_KEY
 
 Members = Mapping[str, "str | Members"]
 
@@ -157,8 +157,7 @@ def decode_changes(records: DataFrame, wrapped: bool = True) -> DataFrame:
         envelope["source"]["txId"].alias("tx_id"),
         envelope["transaction"]["data_collection_order"].alias("tx_order"),
     )
-    complete = F.expr("server_name IS NOT NULL AND datetime_created IS NOT NULL AND lsn IS NOT NULL")
-    return changes.where(F.col("op").isin(*ROW_OPS) & complete)
+    return changes.where(F.col("op").isin(*ROW_OPS)).dropna(subset=CHANGE_KEY)
 
 
 def row_images(records: DataFrame, wrapped: bool = True) -> DataFrame:

@@ -36,7 +36,7 @@ def underwater(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     level, rising = minutes.where("NOT rises").drop("rises"), minutes.where("rises")
     inherited = join_null_safe(instant_ranges(priced, by), level, key, "inner")
 
-    # The inherited peak opens a rising minute as an extra row, which sorts first for lack of a time.
+    # The inherited peak opens a rising minute as an extra row without a time, which sorts first.
     openings = rising.select(*key, F.expr("peak AS max_price"), F.expr("peak_at AS high_at"))
     instants = instant_ranges(within_periods(priced, rising, MINUTE, by), by)
     opened = instants.unionByName(openings, allowMissingColumns=True)

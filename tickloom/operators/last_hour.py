@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import candle_parts, ohlc
@@ -29,6 +29,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.candles import merge_candles
 from tickloom.operators.drawdown import drawdown_between_periods
+from tickloom.operators.lookups import since
 from tickloom.operators.ranges import price_ranges
 
 MIN_MAX_VIEW = "min_max_price_last_hour"
@@ -45,17 +46,14 @@ def last_hour_candles(
     There is no upper bound, so ticks of a server whose clock runs ahead count. Without ``now``,
     the time is taken anew whenever the result is queried.
     """
-    since = (current_time() if now is None else utc(now)) - HOUR
-    recent = ticks.where(F.col("datetime_created") >= since)
-    if "tick_date" in ticks.columns:
-        recent = recent.where(F.col("tick_date") >= since.cast("date"))
+    start = (current_time() if now is None else utc(now)) - HOUR
     hour = clock_hour_start("datetime_created", zone).alias("hour")
-    return recent.groupBy(hour).agg(*candle_parts())
+    return since(ticks, "datetime_created", start).groupBy(hour).agg(*candle_parts())
 
 
-def last_hour_from_seconds(seconds: DataFrame, now: Column, zone: str = MARKET_ZONE) -> DataFrame:
+def last_hour_from_seconds(seconds: DataFrame, now: datetime, zone: str = MARKET_ZONE) -> DataFrame:
     """Like :func:`last_hour_candles`, from one-second candles, with ``now`` cut to its second."""
-    recent = seconds.where(F.col("period_start") > now - (HOUR + SECOND))
+    recent = since(seconds, "period_start", utc(now.replace(microsecond=0) - HOUR))
     return merge_candles(recent, [clock_hour_start("period_start", zone).alias("hour")])
 
 

@@ -1,4 +1,8 @@
-"""Finding a few rows in a large table without shuffling, or even reading, most of it."""
+"""Finding a few rows in a large table without shuffling, or even reading, most of it.
+
+Rows of a stored table that still carry its minute index are filtered on that, so Parquet skips
+the files and pages of other times. Any other rows are filtered on their time itself.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import EPOCH, HOUR, MICROSECOND, micros, period_start, to_micros, utc
+from tickloom.functions.times import EPOCH, HOUR, MINUTE, epoch_minute, period_start, steps_in, utc
+from tickloom.sources.tables import MINUTE_INDEX
 
 # The most rows of narrow keys that are sent to every executor. Larger sides are shuffled.
 BROADCAST_ROWS = 500_000
@@ -25,7 +30,7 @@ MAX_RANGES = 24
 
 @dataclass(frozen=True)
 class Coverage:
-    """A few ranges of epoch microseconds, ends included, that hold all times of some rows.
+    """A few ranges of minutes since 1970, ends included, that hold all times of some rows.
 
     Both fields are None if the rows were spread too widely to list.
     """
@@ -34,29 +39,35 @@ class Coverage:
     row_count: int | None
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str, width: timedelta = MICROSECOND) -> Coverage:
-        """Measure rows that each last for ``width`` from their ``time``. Runs a Spark job."""
+    def of(cls, rows: DataFrame, time: str) -> Coverage:
+        """Measure the rows. Runs a Spark job."""
         hours = rows.groupBy(period_start(time, HOUR).alias("hour")).agg(
-            to_micros(F.min(time)).alias("first"),
-            (to_micros(F.max(time)) + (micros(width) - 1)).alias("last"),
+            epoch_minute(F.min(time)).alias("first"),
+            epoch_minute(F.max(time)).alias("last"),
             F.count("*").alias("row_count"),
         )
-        listed = hours.orderBy("hour").take(MAX_LISTED_HOURS + 1)
+        listed = hours.drop("hour").orderBy("first").take(MAX_LISTED_HOURS + 1)
         if len(listed) > MAX_LISTED_HOURS:
             return cls(None, None)
         ranges = _join_ranges([(hour["first"], hour["last"]) for hour in listed])
         return cls(ranges, sum(hour["row_count"] for hour in listed))
 
-    def holds(self, time: str) -> Column:
-        """A filter for these ranges that Parquet can test against its statistics."""
+    def narrow(
+        self, rows: DataFrame, time: str, minutes_before: int = 0, minutes_after: int = 0
+    ) -> DataFrame:
+        """The rows that lie in one of the ranges, or within the given margins around it."""
         if self.ranges is None:
-            return F.lit(True)
-        epoch, column = utc(EPOCH), F.col(time)
+            return rows
+        if MINUTE_INDEX in rows.columns:
+            column, origin, unit = F.col(MINUTE_INDEX), 0, 1
+        else:
+            column, origin, unit = F.col(time), utc(EPOCH), MINUTE
         tests = (
-            column.between(epoch + first * MICROSECOND, epoch + last * MICROSECOND)
+            (column >= origin + (first - minutes_before) * unit)
+            & (column < origin + (last + minutes_after + 1) * unit)
             for first, last in self.ranges
         )
-        return reduce(operator.or_, tests, F.lit(False))
+        return rows.where(reduce(operator.or_, tests, F.lit(False)))
 
 
 def _join_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,9 +80,14 @@ def _join_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(ranges[start][0], ranges[end - 1][1]) for start, end in pieces]
 
 
+def fits_broadcast(row_count: int | None) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return row_count is not None and row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it."""
-    return F.broadcast(rows) if row_count is not None and row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -81,6 +97,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def since(rows: DataFrame, time: str, start: Column) -> DataFrame:
+    """The rows whose ``time`` is at or after ``start``."""
+    recent = rows.where(F.col(time) >= start)
+    if MINUTE_INDEX in rows.columns:
+        recent = recent.where(F.col(MINUTE_INDEX) >= epoch_minute(start))
+    if "tick_date" in rows.columns:
+        recent = recent.where(F.col("tick_date") >= start.cast("date"))
+    return recent
+
+
 def within_periods(
     rows: DataFrame,
     periods: DataFrame,
@@ -92,23 +118,35 @@ def within_periods(
 
     The periods are measured at once, so that the scan of ``rows`` can skip the other times.
     """
-    coverage = Coverage.of(periods, "period_start", width)
-    if coverage.row_count == 0:
-        return rows.limit(0)
+    coverage = Coverage.of(periods, "period_start")
+    nearby = coverage.narrow(rows, time, minutes_after=steps_in(width, MINUTE) - 1)
+    nearby = nearby.drop(MINUTE_INDEX).withColumn("_period", period_start(time, width))
     wanted = periods.select(*by, F.col("period_start").alias("_period"))
-    nearby = rows.where(coverage.holds(time)).withColumn("_period", period_start(time, width))
     wanted = broadcast_if_small(wanted, coverage.row_count)
     return join_null_safe(nearby, wanted, ["_period", *by], "left_semi").drop("_period")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, time: str, identity: Sequence[str]) -> DataFrame:
-    """The rows that no stored row equals in ``time`` and ``identity``, with null equal to null.
+def possible_matches(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The stored rows that share their ``time`` with one of ``rows``, and perhaps some more.
+
+    Nothing is shuffled, and stored rows of one time stay together. ``rows`` is measured at once
+    and read again, so it should be cached or staged.
+    """
+    coverage = Coverage.of(rows, time)
+    nearby = coverage.narrow(stored, time)
+    if fits_broadcast(coverage.row_count):
+        return nearby.join(F.broadcast(rows.select(time)), time, "left_semi")
+    return nearby
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, time: str, key: Sequence[str]) -> DataFrame:
+    """The rows that no stored row equals in ``time`` and ``key``, with null equal to null.
 
-    Only the times that ``rows`` cover are read from ``stored``. As ``rows`` is read twice, it
-    should be cached or staged.
+    ``rows`` must be unique in those columns, and should be cached or staged. The two sides meet
+    in an aggregate rather than a join, so copies of a stored row collapse before the shuffle.
     """
-    key = F.struct(*identity)
-    nearby = stored.where(Coverage.of(rows, time).holds(time))
-    known = nearby.select(time, key.alias("_identity")).distinct()
-    missing = rows.withColumn("_identity", key).join(known, [time, "_identity"], "left_anti")
-    return missing.select(*rows.columns)
+    identity = [time, *key]
+    known = possible_matches(stored, rows, time).select(*identity, F.lit(True).alias("_is_stored"))
+    both = rows.unionByName(known, allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in both.columns if name not in identity]
+    return both.groupBy(*identity).agg(*values).where("_is_stored IS NULL").select(*rows.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import broadcast_if_small
 from tickloom.operators.ordered import with_neighbour
+from tickloom.sources.folders import staged
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY
 
 
@@ -31,31 +32,38 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where("next_offset IS NULL OR msg_offset >= next_offset").select(*records.columns)
 
 
-def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every consumer group and partition: its position, the end, and what lies between.
+def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Sum up the records in stretches of offsets that none of the positions cuts through.
 
-    The committed positions cut a partition into a few stretches. Records are counted once per
-    stretch, and only those counts are repeated for each group.
+    A stretch is a word of 64 offsets, or a single offset of a word in which a position lies. Its
+    distinct records are counted in a bit mask, so they need not be shuffled to drop the repeats.
     """
-    entries = F.collect_list(F.struct("group_name", "next_offset"))
-    positions = committed_positions(commits).groupBy(*PARTITION_KEY).agg(entries.alias("positions"))
-    offset, position = F.col("msg_offset"), F.col("next_offset")
-    passed = F.array_size(F.filter("positions.next_offset", lambda start: start <= offset))
-    stretches = (
-        records.select(*RECORD_KEY, "broker_ts")
-        .distinct()
-        .join(positions, list(PARTITION_KEY), "left")
-        .groupBy(*PARTITION_KEY, "positions", passed)
-        .agg(F.max(offset).alias("last"), F.count("*").alias("size"), F.min("broker_ts").alias("since"))
+    offset, word = F.col("msg_offset"), [*PARTITION_KEY, "word"]
+    cuts = positions.withColumn("word", F.shiftright("next_offset", 6)).select(*word).distinct()
+    present = F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))"))
+    return (
+        records.withColumn("word", F.shiftright(offset, 6))
+        .join(cuts.withColumn("is_cut", F.lit(True)), word, "left")
+        .groupBy(*word, F.when(F.col("is_cut"), offset))
+        .agg(
+            F.max(offset).alias("last"),
+            F.bit_count(present).alias("size"),
+            F.min("broker_ts").alias("since"),
+        )
     )
 
-    groups = commits.agg(F.collect_set("group_name")).scalar()
+
+def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every consumer group and partition: its position, the end, and what lies between."""
+    positions, key = staged(committed_positions(commits)), ["group_name", *PARTITION_KEY]
+    position = F.col("next_offset")
     is_unread = position.isNull() | (F.col("last") >= position)
     return (
-        stretches.withColumn("groups", groups)
+        _stretches(records, positions)
+        .withColumn("groups", positions.agg(F.collect_set("group_name")).scalar())
         .withColumn("group_name", F.explode("groups"))
-        .withColumn("next_offset", F.try_element_at(F.map_from_entries("positions"), "group_name"))
-        .groupBy("group_name", *PARTITION_KEY, position)
+        .join(positions, key, "left")
+        .groupBy(*key, position)
         .agg(
             (F.max("last") + 1).alias("end_offset"),
             F.sum(F.when(is_unread, F.col("size")).otherwise(0)).alias("unread_records"),

@@ -57,8 +57,8 @@ def with_running(
     ``block`` must not decrease as it grows. If ``rows`` is itself a costly aggregate, give the
     rows it came from as ``source``: the blocks' extremes are then taken straight from those.
     """
-    held = F.col("_value")
-    totals = (source or rows).groupBy(*by, block.alias("_block")).agg(extreme(value).alias("_value"))
+    held, source = F.col("_value"), rows if source is None else source
+    totals = source.groupBy(*by, block.alias("_block")).agg(extreme(value).alias("_value"))
     carried = totals.withColumn("_value", extreme(held).over(earlier_rows(by, "_block")))
 
     # What a block inherits joins it as an extra row, which sorts first for lack of a position.

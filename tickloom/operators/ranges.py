@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
-from tickloom.functions.times import MINUTE, micros, period_start, to_micros
+from tickloom.functions.times import MINUTE, micros, micros_into_minute, period_start
 from tickloom.operators.ordered import earlier_rows
 
 RANGE_SCHEMA = (
@@ -52,8 +52,8 @@ def dated_minutes(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
     last stood at its high.
     """
     # One number orders a minute's ticks by price, then time. A struct would make Spark sort them.
-    time, length = F.col("datetime_created"), micros(MINUTE)
-    level, offset = wide("price") * length, F.pmod(to_micros(time), F.lit(length))
+    time = F.col("datetime_created")
+    level, offset = wide("price") * micros(MINUTE), micros_into_minute(time)
     dates = [
         F.min_by(time, offset + level).alias("low_at"),
         F.min_by(time, offset - level).alias("high_at"),

@@ -1,90 +1,137 @@
-"""Price extremes over a window that trails each tick, and alerts on falls from them."""
+"""Price extremes over a span that trails each tick, and alerts on falls from them.
+
+A sliding window would sort a whole series in one task and rescan the span for every tick.
+Instead, a tick's span is split in three: the rest of the minute that it starts in, the whole
+minutes after that (the *middle*), and the tick's own minute so far. Each part is a running
+aggregate, and a task holds two minutes of one series.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
-from tickloom.functions.times import HOUR, MINUTE, micros, steps_in, to_micros
+from tickloom.functions.times import HOUR, MINUTE, epoch_minute, micros_into_minute, steps_in
+from tickloom.operators.lookups import join_null_safe, within_periods
 
 
 def with_trailing_extremes(
-    ticks: DataFrame, by: Sequence[str] = (), span: timedelta = HOUR, include_now: bool = True
+    ticks: DataFrame, by: Sequence[str] = (), span: timedelta = HOUR
 ) -> DataFrame:
     """Add min_price, max_price and tick_count of the series over the ``span`` up to each tick.
 
-    The start of the span is included, and the tick's own instant if ``include_now``.
-
-    A sliding window would sort a whole series in one task and rescan the span for every tick.
-    Instead, the span is split into the rest of the minute it starts in, the whole minutes after
-    that, and the tick's own minute so far. Each part is a running aggregate, and a task holds
-    two minutes of one series.
+    Both ends of the span are included. A series must have one tick per instant.
     """
-    length, time = steps_in(span, MINUTE), to_micros("datetime_created")
-    offset = F.pmod(time, F.lit(micros(MINUTE)))
-    minute = F.call_function("div", time - offset, F.lit(micros(MINUTE)))
-    placed = ticks.withColumns({"_minute": minute, "_offset": offset})
-
-    between = Window.partitionBy(*by).orderBy("_minute").rangeBetween(1 - length, -1)
-    whole_minutes = placed.groupBy(*by, "_minute").agg(
-        F.min(F.min("price")).over(between).alias("_low"),
-        F.max(F.max("price")).over(between).alias("_high"),
-        F.sum(F.count("*")).over(between).alias("_ticks"),
-        F.lit(False).alias("_is_old"),
+    middle = _minutes_back(by, span - MINUTE, newest=MINUTE)
+    minutes = ticks.withColumn("_minute", epoch_minute("datetime_created")).groupBy(*by, "_minute")
+    middles = minutes.agg(
+        F.min(F.min("price")).over(middle).alias("_low"),
+        F.max(F.max("price")).over(middle).alias("_high"),
+        F.zeroifnull(F.sum(F.count("*")).over(middle)).alias("_ticks"),
     )
+    new_ticks, old_ticks = _over_span(F.sum, F.coalesce("_ticks", F.lit(1)), by)
+    extremes = {
+        "min_price": F.least(*_over_span(F.min, F.coalesce("price", "_low"), by)),
+        "max_price": F.greatest(*_over_span(F.max, F.coalesce("price", "_high"), by)),
+        "tick_count": new_ticks + F.zeroifnull(old_ticks),
+    }
+    parts = _span_parts(ticks, middles, span).withColumns(extremes)
+    return parts.where(_is_own_tick()).select(*ticks.columns, *extremes)
 
-    # Every tick appears in its own minute and, as an old tick, in the minute one span later.
-    # The whole minutes join as a row without an offset, which sorts first.
-    is_old = F.col("_is_old")
-    rows = placed.withColumn("_is_old", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_minute": F.col("_minute") + is_old.cast("int") * length,
-            "_low": F.col("price"),
-            "_high": F.col("price"),
-            "_ticks": F.lit(1),
-        }
+
+def suspect_minutes(
+    minutes: DataFrame, revised: DataFrame, by: Sequence[str], percent: int, span: timedelta = HOUR
+) -> DataFrame:
+    """The minutes in which new ticks may have raised or deepened an alert.
+
+    ``revised`` lists the minutes that got new ticks. ``minutes`` has the one-minute price ranges
+    from at least one ``span`` before those to one after.
+    """
+    key, reach = [*by, "period_start"], _minutes_back(by, span)
+    marks = revised.select(*key, F.lit(True).alias("is_revised"))
+    marked = join_null_safe(minutes, marks, key, "left")
+    may_fall = _is_fall(F.max("max_price").over(reach), F.col("min_price"), percent)
+    judged = marked.withColumn("_minute", epoch_minute("period_start")).select(
+        *key,
+        F.max("max_price").over(_minutes_back(by, span - MINUTE, MINUTE)).alias("middle_high"),
+        (F.bool_or("is_revised").over(reach) & may_fall).alias("is_suspect"),
     )
-    block = Window.partitionBy("_minute", *by)
-    last = Window.currentRow if include_now else -1
-    so_far = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, last)
-    still_inside = block.orderBy(F.desc("_offset"))
+    return judged.where("is_suspect").drop("is_suspect")
 
-    def both_parts(aggregate, name: str) -> list[Column]:
-        def part(among: Column, frame: WindowSpec) -> Column:
-            return aggregate(F.when(among, F.col(name))).over(frame)
 
-        return [part(~is_old, so_far), part(is_old, still_inside)]
+def fall_alerts(
+    ticks: DataFrame, suspects: DataFrame, by: Sequence[str], percent: int, span: timedelta = HOUR
+) -> DataFrame:
+    """The distinct ticks at least ``percent`` below their series' high of the ``span`` before.
 
-    new_ticks, old_ticks = (F.zeroifnull(count) for count in both_parts(F.sum, "_ticks"))
-    extremes = {
-        "min_price": F.least(*both_parts(F.min, "_low")),
-        "max_price": F.greatest(*both_parts(F.max, "_high")),
-        "tick_count": new_ticks + old_ticks,
-    }
+    Only ticks of the :func:`suspect_minutes` are judged. Prices must be positive.
+    """
+    start, price = F.col("period_start"), F.col("price")
+    ends = suspects.select(*by, F.explode(F.array(start, start - span)).alias("period_start"))
+    nearby = within_periods(ticks, ends.distinct(), MINUTE, by)
+    quotes = nearby.select("datetime_created", *by, price).distinct()
+    middles = suspects.select(
+        *by, epoch_minute(start).alias("_minute"), F.col("middle_high").alias("price")
+    )
+
+    is_suspect, _ = _over_span(F.bool_or, F.col("_offset").isNull(), by, include_now=False)
+    high = F.greatest(*_over_span(F.max, price, by, include_now=False))
+    drawdown = (wide("high_price") - price).alias("drawdown")
     return (
-        rows.unionByName(whole_minutes, allowMissingColumns=True)
-        .withColumns(extremes)
-        .where(~is_old & F.col("_offset").isNotNull())
-        .select(*ticks.columns, *extremes)
+        _span_parts(quotes, middles, span)
+        .withColumns({"high_price": high, "is_suspect": is_suspect})
+        .where(_is_own_tick() & F.col("is_suspect") & _is_fall(F.col("high_price"), price, percent))
+        .select(*by, "datetime_created", price, "high_price", drawdown)
     )
 
 
-def fall_alerts(
-    ticks: DataFrame, by: Sequence[str] = (), percent: int = 3, span: timedelta = HOUR
-) -> DataFrame:
-    """The ticks at least ``percent`` below their series' high of the ``span`` before them.
+def _is_fall(high: Column, price: Column, percent: int) -> Column:
+    return wide(price) * 100 <= wide(high) * (100 - percent)
+
+
+def _minutes_back(
+    by: Sequence[str], oldest: timedelta, newest: timedelta = timedelta(0)
+) -> WindowSpec:
+    """The window over a series' minutes that lie from ``oldest`` to ``newest`` back."""
+    in_order = Window.partitionBy(*by).orderBy("_minute")
+    return in_order.rangeBetween(-steps_in(oldest, MINUTE), -(newest // MINUTE))
+
+
+def _span_parts(ticks: DataFrame, middles: DataFrame, span: timedelta) -> DataFrame:
+    """Bring together, under each minute, all that the spans of its ticks consist of.
 
-    ``ticks`` must be distinct in series, time and price, and their prices positive.
+    Every tick appears in its own minute and, marked as old, in the minute one span later. The
+    middle joins as a row without an offset, which sorts first.
     """
-    trailed = with_trailing_extremes(ticks, by, span, include_now=False)
-    return trailed.where(wide("price") * 100 <= wide("max_price") * (100 - percent)).select(
-        *by,
-        "datetime_created",
-        "price",
-        F.col("max_price").alias("high_price"),
-        (wide("max_price") - F.col("price")).alias("drawdown"),
+    delay = F.col("_is_old").cast("int") * steps_in(span, MINUTE)
+    placed = ticks.withColumn("_is_old", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_minute": epoch_minute("datetime_created") + delay,
+            "_offset": micros_into_minute("datetime_created"),
+        }
     )
+    return placed.unionByName(middles.withColumn("_is_old", F.lit(False)), allowMissingColumns=True)
+
+
+def _is_own_tick() -> Column:
+    """Whether one of the :func:`_span_parts` is a tick in its own minute."""
+    return ~F.col("_is_old") & F.col("_offset").isNotNull()
+
+
+def _over_span(
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    by: Sequence[str],
+    include_now: bool = True,
+) -> tuple[Column, Column]:
+    """Aggregate the :func:`_span_parts`: from the middle up to a tick, and before the middle."""
+    is_old, minute = F.col("_is_old"), Window.partitionBy("_minute", *by)
+    last = Window.currentRow if include_now else -1
+    so_far = minute.orderBy("_offset").rangeBetween(Window.unboundedPreceding, last)
+    still_inside = minute.orderBy(F.desc("_offset"))
+    newer, older = aggregate(F.when(~is_old, value)), aggregate(F.when(is_old, value))
+    return newer.over(so_far), older.over(still_inside)

@@ -30,7 +30,7 @@ def backfill(table: TickTable, exported: DataFrame, feed_ticks: DataFrame) -> Da
         table.add(exported)
     named = feed_ticks.where(F.col("server_name").isNotNull())
     candidates = staged(first_per(named, CHANGE_KEY, RECORD_KEY, ["price", "volume"]))
-    missing = absent_from(candidates, table.read(), "datetime_created", ["server_name", "lsn"])
+    missing = absent_from(candidates, table.indexed(), "datetime_created", ["server_name", "lsn"])
     return table.add(missing).drop("tick_date")
 
 

@@ -17,6 +17,9 @@ from tickloom.sources.tables import RECORD_KEY
 _AMOUNTS = ("price", "volume")
 _SECTIONS = [name for name, members in ENVELOPE.items() if not isinstance(members, str)]
 
+# What shows that a number, as Spark prints it, was written with a fraction or an exponent.
+_FRACTION_MARKS = (".", "e", "E", "Infinity")
+
 
 def with_rejection_reason(records: DataFrame, wrapped: bool = True) -> DataFrame:
     """Add ``reason``: the first check that a record fails, or null. Tombstones are valid."""
@@ -28,8 +31,8 @@ def with_rejection_reason(records: DataFrame, wrapped: bool = True) -> DataFrame
     # amount are parsed again, as text, to tell the two apart.
     doubtful = F.when(image["price"].isNull() | image["volume"].isNull(), F.col("msg_value"))
     images = dict.fromkeys(("before", "after"), dict.fromkeys(_AMOUNTS, "string"))
-    members = {**images, "op": "string"}
-    decoded = with_json_object(decoded, "text", doubtful, {"payload": members} if wrapped else members)
+    body = {**images, "op": "string"}
+    decoded = with_json_object(decoded, "text", doubtful, {"payload": body} if wrapped else body)
     written = subject_image(F.col("text.payload" if wrapped else "text"))
     bad_price, bad_volume = (image[name].isNull() & written[name].isNotNull() for name in _AMOUNTS)
 
@@ -47,15 +50,14 @@ def with_rejection_reason(records: DataFrame, wrapped: bool = True) -> DataFrame
 
 def _json_type(text: Column) -> Column:
     """The JSON type of a member from its text, in which a string starts with a space."""
-    first = F.substring(text, 1, 1)
     return (
         F.when(text.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(text.rlike("^-?[0-9]+$"), "integer")
-        .otherwise("fraction")
+        .when(text.startswith(" "), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(F.greatest(*map(text.contains, _FRACTION_MARKS)), "fraction")
+        .otherwise("integer")
     )
 
 
@@ -68,8 +70,8 @@ def field_inventory(records: DataFrame, wrapped: bool = True) -> DataFrame:
     # Read as text, the string "7" and the number 7 look alike. A space after every quote is
     # harmless between tokens and marks each string, names included, by its first character.
     marked = F.replace(F.col("msg_value").cast("string"), F.lit('"'), F.lit('" '))
-    members = {f" {section}": "map<string, string>" for section in _SECTIONS}
-    parsed = with_json_object(records, "text", marked, {" payload": members} if wrapped else members)
+    body = {f" {section}": "map<string, string>" for section in _SECTIONS}
+    parsed = with_json_object(records, "text", marked, {" payload": body} if wrapped else body)
     envelope = F.col("text")[" payload"] if wrapped else F.col("text")
 
     def shape_of(section: str) -> Column:

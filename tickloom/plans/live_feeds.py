@@ -20,11 +20,12 @@ TAIL_STARTED_AT = datetime(2024, 11, 6)
 
 def _members_sql(section: str) -> str:
     """The declared members of one section of the envelope, each under its own name."""
-    return ", ".join(
-        f'"{name}": '
-        + (sql.text(f"{section}.{name}") if kind == "string" else sql.integer(f"{section}.{name}", kind))
-        for name, kind in ENVELOPE[section].items()
-    )
+
+    def member(name: str, kind: str) -> str:
+        path = f"{section}.{name}"
+        return sql.text(path) if kind == "string" else sql.integer(path, kind)
+
+    return ", ".join(f'"{name}": {member(name, kind)}' for name, kind in ENVELOPE[section].items())
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -33,9 +33,10 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_WEIGHTED_PRICE_SQL = """
 WITH spans AS (
-    SELECT *, least(lead(datetime_created) OVER (PARTITION BY server_name ORDER BY datetime_created),
-                    datetime_created + INTERVAL 1 HOUR) AS stood_until
-    FROM holding WHERE price IS NOT NULL),
+    SELECT *, least(lead(datetime_created) OVER in_order, datetime_created + INTERVAL 1 HOUR)
+              AS stood_until
+    FROM holding WHERE price IS NOT NULL
+    WINDOW in_order AS (PARTITION BY server_name ORDER BY datetime_created)),
 pieces AS (
     SELECT *, epoch_us(least(stood_until, hour_start + INTERVAL 1 HOUR))
               - epoch_us(greatest(datetime_created, hour_start)) AS stood

@@ -13,7 +13,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session that is one busy JVM: favour throughput, and take fresh memory in large pages.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=256m"
+)
+
 _LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     # On a local disk, the default manager starts several processes for each file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tickloom.functions.times import epoch_minute
 from tickloom.sources.folders import Location, OwnFolder
-from tickloom.sources.tables import TICK_SCHEMA
+from tickloom.sources.tables import MINUTE_INDEX, TICK_SCHEMA
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,6 +32,9 @@ FOLD_LIMIT_BYTES = 16 * 2**30
 # How long readers have to finish with a version after a newer one has taken its place.
 RETENTION_SECONDS = 3600
 
+# v<first write>-<last write>[-<write id>]-<unique suffix>
+_VERSION_NAME = re.compile(r"v(\d+)-(\d+)-?(.*)-\w+")
+
 
 class _Version(NamedTuple):
     """A folder with the outcome of the table's writes number ``first`` to ``last``."""
@@ -41,12 +45,16 @@ class _Version(NamedTuple):
     name: str
 
 
+def _next_write(current: list[_Version]) -> int:
+    return current[-1].last + 1 if current else 0
+
+
 class StoredTable:
     """A table at ``path`` with the columns of the DDL string ``schema``.
 
     ``merge`` reduces rows from different writes to one per key, which turns :meth:`add` into an
     upsert that costs no more than the rows it brings. Without it, rows are just appended.
-    Files are sorted by ``time_column``, so that filters on it skip most of them.
+    Files are sorted and indexed by ``time_column``, so that lookups by time skip most of them.
     """
 
     partition_columns: Sequence[str] = ()
@@ -61,8 +69,10 @@ class StoredTable:
     ) -> None:
         self.spark, self.path, self.merge, self.time_column = spark, path, merge, time_column
         self.schema = StructType.fromDDL(schema)
+        index = [StructField(MINUTE_INDEX, LongType())] if time_column else []
+        self._file_schema = StructType([*self.schema, *index])
         self._location = Location(spark, path)
-        self._known_finished: set[_Version] = set()
+        self._finished: dict[str, _Version] = {}
         self._written: list[OwnFolder] = []
         self._retired: list[tuple[float, OwnFolder]] = []
 
@@ -70,35 +80,43 @@ class StoredTable:
         """Make the table's folder unless it exists."""
         self._location.create()
 
+    def write_count(self) -> int:
+        """How many writes have finished."""
+        return _next_write(self._current(self._versions()))
+
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._current()
+        return self.write_count() == 0
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        ``narrow`` picks the keys of interest before their rows are merged.
+        ``narrow`` picks the keys of interest from :meth:`indexed` before their rows are merged.
         """
-        return self._read(self._current(), narrow)
+        return self._read(self._current(self._versions()), narrow)
+
+    def indexed(self) -> DataFrame:
+        """The rows as they lie in the files: unmerged, and with the index that lookups use."""
+        return self._scan(self._current(self._versions()))
 
     def add(self, rows: DataFrame, write_id: str = "") -> DataFrame:
         """Store rows, at most one per key if the table merges, and return them as stored.
 
         A write whose ``write_id`` has been stored before is skipped, so it can be retried.
         """
-        for version in self._versions() if write_id else []:
-            if version.write_id == write_id and self._is_finished(version):
+        versions = self._versions()
+        for version in versions:
+            if write_id and version.write_id == write_id:
                 return self._read([version])
-        current = self._current()
-        number = current[-1].last + 1 if current else 0
+        current = self._current(versions)
+        number = _next_write(current)
         added = self._write(self._prepare(rows, number), number, number, write_id)
         self._retire(self._fold([*current, added]))
         return self._read([added])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, all at once, and return them as stored."""
-        current = self._current()
-        number = current[-1].last + 1 if current else 0
+        number = self.write_count()
         whole = self._write(self._prepare(rows, number), 0, number)
         self._retire([whole])
         return self._read([whole])
@@ -108,7 +126,8 @@ class StoredTable:
 
         A run removes only those that it wrote itself; the rest are for the table's owner.
         """
-        unused = set(filter(self._is_finished, self._versions())) - set(self._current())
+        versions = self._versions()
+        unused = set(versions) - set(self._current(versions))
         return sorted(f"{self.path}/{version.name}" for version in unused)
 
     def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
@@ -116,34 +135,35 @@ class StoredTable:
         return rows
 
     def _versions(self) -> list[_Version]:
-        """All versions, finished or not."""
-        names = self._location.names()
-        matches = filter(None, (re.fullmatch(r"v(\d+)-(\d+)-?(.*)-\w+", name) for name in names))
-        return [_Version(int(found[1]), int(found[2]), found[3], found[0]) for found in matches]
-
-    def _is_finished(self, version: _Version) -> bool:
-        if version not in self._known_finished and self._location.has(f"{version.name}/_SUCCESS"):
-            self._known_finished.add(version)
-        return version in self._known_finished
-
-    def _current(self) -> list[_Version]:
-        """The finished versions that no other one covers, oldest first."""
+        """All finished versions. Only folders not seen finished before are looked into."""
+        listed = filter(None, map(_VERSION_NAME.fullmatch, self._location.names()))
+        self._finished = {
+            found[0]: _Version(int(found[1]), int(found[2]), found[3], found[0])
+            for found in listed
+            if found[0] in self._finished or self._location.has(f"{found[0]}/_SUCCESS")
+        }
+        return list(self._finished.values())
+
+    @staticmethod
+    def _current(versions: list[_Version]) -> list[_Version]:
+        """The versions that no other one covers, oldest first."""
         current: list[_Version] = []
-        for version in sorted(self._versions(), key=lambda each: (each.first, -each.last)):
-            next_write = current[-1].last + 1 if current else 0
-            if version.first == next_write and self._is_finished(version):
+        for version in sorted(versions, key=lambda each: (each.first, -each.last)):
+            if version.first == _next_write(current):
                 current.append(version)
         return current
 
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        # The option lets the partition folders of several versions make up one scan.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        paths = [f"{self.path}/{version.name}" for version in versions]
+        return reader.schema(self._file_schema).parquet(*paths)
+
     def _read(self, versions: list[_Version], narrow: Transform | None = None) -> DataFrame:
-        if versions:
-            # The option lets the partition folders of several versions make up one scan.
-            reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
-            rows = reader.parquet(*(f"{self.path}/{version.name}" for version in versions))
-        else:
-            rows = self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema))))
+        rows = self._scan(versions)
         if narrow:
             rows = narrow(rows)
+        rows = rows.select(*self.schema.names)
         return self.merge(rows).to(self.schema) if self.merge and len(versions) > 1 else rows
 
     def _write(self, rows: DataFrame, first: int, last: int, write_id: str = "") -> _Version:
@@ -151,6 +171,7 @@ class StoredTable:
         rows = rows.to(self.schema)
         if self.time_column:
             rows = rows.sortWithinPartitions(*self.partition_columns, self.time_column)
+            rows = rows.withColumn(MINUTE_INDEX, epoch_minute(self.time_column))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder.path, partitionBy=list(self.partition_columns) or None)
         self._written.append(folder)

@@ -36,6 +36,10 @@ RECORD_KEY = (*PARTITION_KEY, "msg_offset")
 ROW_KEY = ("datetime_created", "server_name")
 CHANGE_KEY = (*ROW_KEY, "lsn")
 
+# Spark does not test filters on a timestamp_ntz against Parquet's statistics. The tables that the
+# library writes therefore repeat their time in this column, as whole minutes since 1970.
+MINUTE_INDEX = "epoch_minute"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of a table in an export."""

@@ -14,16 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.prices import share_below
-from tickloom.functions.times import HOUR, MINUTE, period_start
-from tickloom.operators.drawdown import max_drawdown, max_relative_drawdown
-from tickloom.operators.lookups import within_periods
+from tickloom.functions.prices import OHLC_SCHEMA, share_below
+from tickloom.functions.times import DAY, HOUR, MINUTE, steps_in
+from tickloom.operators.drawdown import chain_spans, max_drawdown, max_relative_drawdown
+from tickloom.operators.lookups import Coverage
 from tickloom.operators.ranges import RANGE_SCHEMA, merge_price_ranges, price_ranges
-from tickloom.operators.trailing import fall_alerts
+from tickloom.operators.trailing import fall_alerts, suspect_minutes
 from tickloom.sources.stored import KeyedTable, StoredTable
-from tickloom.streaming.jobs import Batch, StreamJob, add_unseen, each_batch, upserts
+from tickloom.streaming.batches import (
+    Batch,
+    add_unseen,
+    cached,
+    each_batch,
+    recall_periods,
+    upserts,
+)
+from tickloom.streaming.jobs import StreamJob
 from tickloom.streaming.prices import watermarked_hourly_candles
 
+_ALERT_SCHEMA = (
+    "topic string, datetime_created timestamp_ntz, price int, high_price int, drawdown bigint"
+)
+
 
 class PriceHistory:
     """All priced ticks so far and their one-minute ranges. Adding a tick twice does no harm."""
@@ -53,29 +65,38 @@ class PriceHistory:
 
 @dataclass
 class MaxDrawdown(StreamJob):
-    """Publish the all-time maximum drawdown after every batch: per topic, and overall (null)."""
+    """Publish the all-time maximum drawdown after every batch: per topic, and overall (null).
+
+    A batch recomputes only the days that it touches. The rest of the history takes part as one
+    row per topic and day.
+    """
 
     def __post_init__(self) -> None:
-        self.history = PriceHistory(self.spark, self.target, per_topic=True)
-        schema = "topic string, maxdrawdown bigint"
-        self.current = StoredTable(self.spark, f"{self.target}/drawdown", schema)
+        spark, target = self.spark, self.target
+        self.history = PriceHistory(spark, target, per_topic=True)
+        drawdown = "topic string, maxdrawdown bigint"
+        day = f"{drawdown}, day date, min_price int, max_price int"
+        self.days = KeyedTable(spark, f"{target}/days", day, ["day", "topic"])
+        self.current = StoredTable(spark, f"{target}/drawdown", drawdown)
 
     def outputs(self) -> dict[str, DataStreamWriter]:
         return {"drawdown": each_batch(self.ticks(), self.apply)}
 
     def apply(self, batch: Batch) -> None:
         """Add a batch of ticks to the history and publish the drawdowns."""
-        self.history.add(batch.rows)
         no_topic = F.lit(None).cast("string")
-        ticks = self.history.ticks.read().withColumn("topic", F.explode(F.array("topic", no_topic)))
-        minutes = self.history.minutes.read()
+        minutes = recall_periods(self.history.minutes, self.history.add(batch.rows), DAY)
         minutes = minutes.unionByName(merge_price_ranges(minutes), allowMissingColumns=True)
-        found = max_drawdown(ticks, ["topic"], minutes)
+        minutes = minutes.withColumn("day", F.col("period_start").cast("date"))
+        ticks = self.history.ticks.indexed()
+        ticks = ticks.withColumn("topic", F.explode(F.array("topic", no_topic)))
+        ticks = ticks.withColumn("day", F.col("datetime_created").cast("date"))
+        self.days.add(max_drawdown(ticks, ["day", "topic"], minutes))
 
-        # The overall row is there even before the first price.
-        overall = self.spark.range(1, numPartitions=1).select(no_topic.alias("topic"))
-        rows = found.unionByName(overall, allowMissingColumns=True)
-        self.current.replace(rows.groupBy("topic").agg(F.max("maxdrawdown").alias("maxdrawdown")))
+        # A day without prices keeps the overall row in place until the first price arrives.
+        blank_day = self.spark.range(1, numPartitions=1).select(no_topic.alias("topic"))
+        days = self.days.read().unionByName(blank_day, allowMissingColumns=True)
+        self.current.replace(chain_spans(days, ["topic"], "day"))
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -94,11 +115,11 @@ class CandlesAndDrawdown(StreamJob):
 
     def __post_init__(self) -> None:
         spark, target = self.spark, self.target
-        schema = "hour_start timestamp_ntz, open_price int, close_price int, min_price int, max_price int"
-        self.candles = KeyedTable(spark, f"{target}/candles", schema, ["hour_start"])
+        candle = f"hour_start timestamp_ntz, {OHLC_SCHEMA}"
+        report = "batch_id bigint, mdd double, peak_price int, low_price int, lowdate timestamp_ntz"
+        self.candles = KeyedTable(spark, f"{target}/candles", candle, ["hour_start"])
         self.history = PriceHistory(spark, target, per_topic=False)
-        schema = "batch_id bigint, mdd double, peak_price int, low_price int, lowdate timestamp_ntz"
-        self.reports = KeyedTable(spark, f"{target}/drawdown", schema, ["batch_id"])
+        self.reports = KeyedTable(spark, f"{target}/drawdown", report, ["batch_id"])
 
     def outputs(self) -> dict[str, DataStreamWriter]:
         ticks = self.ticks()
@@ -110,7 +131,7 @@ class CandlesAndDrawdown(StreamJob):
     def apply(self, batch: Batch) -> None:
         """Add a batch of ticks to the history and report the drawdown as of this batch."""
         self.history.add(batch.rows)
-        found = max_relative_drawdown(self.history.ticks.read(), self.history.minutes.read())
+        found = max_relative_drawdown(self.history.ticks.indexed(), self.history.minutes.read())
         self.reports.add(found.withColumn("batch_id", F.lit(batch.number)))
 
     def result(self) -> DataFrame:
@@ -156,21 +177,20 @@ class BatchDrawdown(StreamJob):
 class FallAlerts(StreamJob):
     """Raise an alert for each price at least ``percent`` below its topic's high of the last hour.
 
-    A late tick can raise or deepen alerts for the hour after it, but never cancels one.
+    A late tick can raise or deepen alerts for the ``span`` after it, but never cancels one.
     """
 
     percent: int = 3
+    span: timedelta = HOUR
 
     def __post_init__(self) -> None:
-        tick = "topic string, datetime_created timestamp_ntz, price int"
-        time = "datetime_created"
-        self.prices = StoredTable(self.spark, f"{self.target}/prices", tick, time_column=time)
+        self.history = PriceHistory(self.spark, self.target, per_topic=True)
         self.alerts = StoredTable(
             self.spark,
             f"{self.target}/alerts",
-            f"{tick}, high_price int, drawdown bigint",
+            _ALERT_SCHEMA,
             merge=self._deepest,
-            time_column=time,
+            time_column="datetime_created",
         )
 
     @staticmethod
@@ -179,20 +199,19 @@ class FallAlerts(StreamJob):
         return alerts.groupBy("topic", "datetime_created", "price").agg(*deepest)
 
     def outputs(self) -> dict[str, DataStreamWriter]:
-        ticks = self.ticks().where(F.col("price") > 0).select("topic", "datetime_created", "price")
-        return {"alerts": each_batch(ticks, self.apply)}
+        return {"alerts": each_batch(self.ticks().where(F.col("price") > 0), self.apply)}
 
     def apply(self, batch: Batch) -> None:
-        """Store a batch of ticks and judge the hours that they can affect again."""
-        was_new = self.prices.is_new()
-        context = self.prices.add(batch.rows.distinct())
-        if not was_new:
-            hour = period_start("datetime_created", HOUR).alias("hour")
-            around = F.explode(F.array(F.col("hour") - HOUR, "hour", F.col("hour") + HOUR))
-            hours = context.select("topic", hour).distinct()
-            hours = hours.select("topic", around.alias("period_start")).distinct()
-            context = within_periods(self.prices.read(), hours, HOUR, ["topic"]).distinct()
-        add_unseen(self.alerts, fall_alerts(context, ["topic"], self.percent))
+        """Store a batch of ticks and judge the minutes that they can affect again."""
+        history, reach = self.history, steps_in(self.span, MINUTE)
+        revised = history.add(batch.rows)
+        touched = Coverage.of(revised, "period_start")
+        around = history.minutes.read(
+            lambda stored: touched.narrow(stored, "period_start", reach, reach)
+        )
+        rule = (history.by, self.percent, self.span)
+        with cached(suspect_minutes(around, revised, *rule)) as suspects:
+            add_unseen(self.alerts, fall_alerts(history.ticks.indexed(), suspects, *rule))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

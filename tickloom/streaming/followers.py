@@ -17,7 +17,8 @@ from tickloom.operators.offsets import committed_positions, end_positions, from_
 from tickloom.sources.feeds import StartingPosition
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY, SCHEMAS
-from tickloom.streaming.jobs import Batch, StreamJob, add_unseen, cached, each_batch
+from tickloom.streaming.batches import Batch, add_unseen, cached, each_batch
+from tickloom.streaming.jobs import StreamJob
 
 _POSITION_SCHEMA = "topic string, partition_no bigint, next_offset bigint"
 _DECODED_SCHEMA = (

@@ -6,16 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.prices import CANDLE_PARTS_SCHEMA, ohlc
-from tickloom.functions.times import MARKET_ZONE, SECOND, period_start
+from tickloom.functions.times import EPOCH, MARKET_ZONE, SECOND, period_start
 from tickloom.operators import last_hour
 from tickloom.operators.candles import candles, merge_candles
 from tickloom.operators.drawdown import drawdown_between_periods
 from tickloom.operators.envelopes import TICK_MEMBERS, tick_columns, with_envelope
 from tickloom.sources.stored import StoredTable, TickTable
-from tickloom.streaming.jobs import Batch, StreamJob, cached, each_batch
+from tickloom.streaming.batches import Batch, cached, each_batch
+from tickloom.streaming.jobs import StreamJob
 
 _BATCH_LOG_SCHEMA = (
     "batch_id bigint, records bigint, ticks bigint, malformed bigint, last_arrival timestamp_ntz"
@@ -34,9 +35,8 @@ class TickIngest(StreamJob):
         self.tick_table = TickTable(self.spark, f"{self.target}/ticks")
         self.batch_log = StoredTable(self.spark, f"{self.target}/batches", _BATCH_LOG_SCHEMA)
 
-    def start(self, drain: bool = False) -> list[StreamingQuery]:
+    def prepare(self) -> None:
         self.tick_table.create()
-        return super().start(drain)
 
     def outputs(self) -> dict[str, DataStreamWriter]:
         decoded = with_envelope(self.records(), *TICK_MEMBERS, wrapped=self.feed.wrapped)
@@ -70,8 +70,7 @@ class LivePriceViews(TickIngest):
 
     The views' clock is the latest arrival time in the feed, so a replay gives the same answers
     as the live run. They work in whole seconds, so a table of one-second candles is all they
-    need, and their cost does not grow with the number of ticks. The last hour is stored after
-    every batch; the all-time drawdown is computed when its view is read.
+    need, and the cost of reading them does not grow with the number of ticks.
     """
 
     zone: str = MARKET_ZONE
@@ -85,26 +84,27 @@ class LivePriceViews(TickIngest):
             merge=merge_candles,
             time_column="period_start",
         )
-        self.last_hour = StoredTable(
-            self.spark, f"{self.target}/last_hour", f"hour timestamp_ntz, {CANDLE_PARTS_SCHEMA}"
-        )
 
-    def start(self, drain: bool = False) -> list[StreamingQuery]:
+    def prepare(self) -> None:
+        super().prepare()
         self.publish_views()
-        return super().start(drain)
 
     def apply(self, batch: Batch) -> DataFrame:
         ticks = super().apply(batch)
         self.seconds.add(candles(ticks, SECOND))
-        now = self.batch_log.read().agg(F.max("last_arrival")).scalar()
-        self.last_hour.replace(last_hour.last_hour_from_seconds(self.seconds.read(), now, self.zone))
         self.publish_views()
         return ticks
 
     def publish_views(self) -> None:
         """Point this session's views at the job's latest tables. Other sessions can call it too."""
-        last_hour.publish_views(self.last_hour.read(), self.seconds.read())
+        last_hour.publish_views(self._last_hour(), self.seconds.read())
 
     def result(self) -> DataFrame:
         drawdown = drawdown_between_periods(self.seconds.read()).scalar()
-        return self.last_hour.read().select("hour", *ohlc(), drawdown.alias("maxdrawdown"))
+        return self._last_hour().select("hour", *ohlc(), drawdown.alias("maxdrawdown"))
+
+    def _last_hour(self) -> DataFrame:
+        arrivals = self.batch_log.read().select("last_arrival").dropna()
+        latest = arrivals.orderBy(F.desc("last_arrival")).first()
+        now = latest["last_arrival"] if latest else EPOCH
+        return last_hour.last_hour_from_seconds(self.seconds.indexed(), now, self.zone)

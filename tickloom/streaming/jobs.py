@@ -1,36 +1,26 @@
-"""What all streaming jobs share: where they read and write, and how they run.
-
-Spark repeats the last micro-batch after a failure. Every job therefore writes in a way that is
-harmless to repeat: through Spark's file sink, by upserts, by merges that ignore repeats, or under
-the batch's :meth:`Batch.write_id`.
-"""
+"""What all streaming jobs share: where they read and write, and how they run."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.functions.times import period_start
+from tickloom.functions.times import micros
 from tickloom.operators.envelopes import decode_changes, decode_ticks
-from tickloom.operators.lookups import absent_from, within_periods
 from tickloom.sources.feeds import Feed
-from tickloom.sources.stored import KeyedTable, StoredTable, ddl
-
-
-class Batch(NamedTuple):
-    """One micro-batch: its rows, its number, and a name that no other batch of any stream has."""
+from tickloom.sources.stored import KeyedTable, ddl
+from tickloom.streaming.batches import upserts
 
-    rows: DataFrame
-    number: int
-    write_id: str
+# The batch interval of a job that starts each batch as soon as the one before it is done.
+AT_ONCE = timedelta(0)
 
 
 @dataclass
@@ -57,13 +47,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far. Any session can ask, also while the job runs."""
 
-    def start(self, drain: bool = False) -> list[StreamingQuery]:
-        """Start all outputs in the background. With ``drain`` they end with the waiting input."""
-        return self._launch(self.outputs(), drain)
+    def prepare(self) -> None:
+        """Set up what should exist before the first batch. Repeating it does no harm."""
 
-    def run(self, drain: bool = False) -> Self:
+    def start(self, drain: bool = False, every: timedelta = AT_ONCE) -> list[StreamingQuery]:
+        """Start all outputs in the background, with at most one batch per ``every``.
+
+        With ``drain`` they do not pause between batches and end with the waiting input.
+        """
+        self.prepare()
+        return self._launch(self.outputs(), drain, every)
+
+    def run(self, drain: bool = False, every: timedelta = AT_ONCE) -> Self:
         """Run until stopped or, with ``drain``, until the waiting input is used up."""
-        wait_for(self.start(drain))
+        wait_for(self.start(drain, every))
         return self
 
     def records(self) -> DataFrame:
@@ -78,13 +75,17 @@ class StreamJob(ABC):
         """The feed's row changes as a stream."""
         return decode_changes(self.records(), self.feed.wrapped)
 
-    def _launch(self, outputs: dict[str, DataStreamWriter], drain: bool) -> list[StreamingQuery]:
+    def _launch(
+        self, outputs: dict[str, DataStreamWriter], drain: bool, every: timedelta
+    ) -> list[StreamingQuery]:
+        pause = f"{micros(every)} microseconds"
+        trigger = {"availableNow": True} if drain else {"processingTime": pause}
         queries: list[StreamingQuery] = []
         try:
             with _few_state_partitions(self.spark) if self.keeps_state else nullcontext():
                 for name, writer in outputs.items():
                     writer = writer.option("checkpointLocation", f"{self.progress}/{name}")
-                    queries.append((writer.trigger(availableNow=True) if drain else writer).start())
+                    queries.append(writer.trigger(**trigger).start())
         except BaseException:
             stop(queries)
             raise
@@ -104,10 +105,10 @@ class DeclaredJob(StreamJob):
     def _rows(self) -> DataFrame:
         return self.rows()
 
-    def show(self, drain: bool = False) -> None:
+    def show(self, drain: bool = False, every: timedelta = AT_ONCE) -> None:
         """Run like :meth:`run`, but print each batch's first rows, unshortened, and store none."""
         writer = self._rows.writeStream.format("console").outputMode(self.output_mode)
-        wait_for(self._launch({"console": writer.option("truncate", False)}, drain))
+        wait_for(self._launch({"console": writer.option("truncate", False)}, drain, every))
 
 
 class AppendJob(DeclaredJob):
@@ -159,21 +160,6 @@ def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, usual)
 
 
-def each_batch(rows: DataFrame, apply: Callable[[Batch], object]) -> DataStreamWriter:
-    """A write that hands every micro-batch of the stream to ``apply``."""
-
-    def handle(batch_rows: DataFrame, number: int) -> None:
-        stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(batch_rows, number, f"{stream_id}.{number}"))
-
-    return rows.writeStream.foreachBatch(handle)
-
-
-def upserts(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A write that stores each row of a streaming aggregate again whenever it changes."""
-    return each_batch(aggregate, lambda batch: table.add(batch.rows)).outputMode("update")
-
-
 def stop(queries: Sequence[StreamingQuery]) -> None:
     """Stop the queries that are still running."""
     for query in queries:
@@ -189,37 +175,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         stop(queries)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for the length of a block, so that its messages are parsed once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def add_unseen(table: StoredTable, rows: DataFrame) -> None:
-    """Append those of the distinct rows that the table lacks, reading only the times they cover."""
-    if table.is_new():
-        table.add(rows)
-        return
-    identity = [name for name in rows.columns if name != table.time_column]
-    with cached(rows):
-        table.add(absent_from(rows, table.read(), table.time_column, identity))
-
-
-def add_and_recall(
-    table: StoredTable, rows: DataFrame, width: timedelta, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add rows, and return all that the table now holds in the periods that they touch.
-
-    Whatever is recomputed from whole periods is right for any order of arrival and safe to repeat.
-    """
-    was_new = table.is_new()
-    added, time = table.add(rows), table.time_column
-    if was_new:
-        return added
-    touched = added.select(period_start(time, width).alias("period_start"), *by).distinct()
-    return table.read(lambda stored: within_periods(stored, touched, width, by, time))

@@ -32,7 +32,8 @@ from tickloom.operators.envelopes import TICK_MEMBERS, tick_columns, with_envelo
 from tickloom.operators.ranges import price_ranges
 from tickloom.sources.feeds import Feed
 from tickloom.sources.stored import StoredTable
-from tickloom.streaming.jobs import AppendJob, Batch, StreamJob, UpdateJob, each_batch
+from tickloom.streaming.batches import Batch, each_batch
+from tickloom.streaming.jobs import AppendJob, StreamJob, UpdateJob
 
 
 def watermarked_hourly_candles(ticks: DataFrame, lateness: timedelta) -> DataFrame:
@@ -40,7 +41,8 @@ def watermarked_hourly_candles(ticks: DataFrame, lateness: timedelta) -> DataFra
     # Spark's first watermark is 1970, and would drop older ticks before any hour has closed.
     event_time = to_instant(F.greatest("datetime_created", utc(EPOCH)))
     return (
-        ticks.withColumns({"event_time": event_time, "hour": period_start("datetime_created", HOUR)})
+        ticks.withColumn("hour", period_start("datetime_created", HOUR))
+        .withColumn("event_time", event_time)
         .withWatermark("event_time", f"{micros(lateness)} microseconds")
         .groupBy("hour", F.window("event_time", "1 hour"))
         .agg(*candle_parts())
@@ -155,15 +157,16 @@ class LatestPrices(StreamJob):
     keeps_state = True
 
     def __post_init__(self) -> None:
-        schema = "topic string, price int, volume int, datetime_created timestamp_ntz, is_stale boolean"
-        self.board = StoredTable(self.spark, self.target, schema)
+        quote = "topic string, price int, volume int, datetime_created timestamp_ntz"
+        self.board = StoredTable(self.spark, self.target, f"{quote}, is_stale boolean")
 
     def outputs(self) -> dict[str, DataStreamWriter]:
         streams = (
             with_envelope(feed.stream(self.spark), *TICK_MEMBERS, wrapped=feed.wrapped)
             for feed in (self.feed, *self.other_feeds)
         )
-        records = reduce(DataFrame.unionByName, streams).select("topic", "broker_ts", *tick_columns())
+        decoded = reduce(DataFrame.unionByName, streams)
+        records = decoded.select("topic", "broker_ts", *tick_columns())
         is_quote = F.col("price").isNotNull() & F.col("datetime_created").isNotNull()
         quote = F.when(is_quote, F.struct("datetime_created", "lsn", "price", "volume"))
         topics = records.groupBy("topic").agg(

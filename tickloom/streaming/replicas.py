@@ -17,15 +17,18 @@ from tickloom.functions.prices import CANDLE_PARTS_SCHEMA, candle_parts, merged_
 from tickloom.functions.times import HOUR, MINUTE, period_start
 from tickloom.operators.changes import (
     IMAGE_VALUES,
+    NET_AMOUNTS,
     first_deliveries,
     latest_changes,
-    net_effect,
+    net_effects,
     with_subject_values,
 )
 from tickloom.operators.envelopes import DELETE
+from tickloom.operators.lookups import possible_matches
 from tickloom.sources.stored import KeyedTable, StoredTable
 from tickloom.sources.tables import RECORD_KEY
-from tickloom.streaming.jobs import Batch, StreamJob, add_and_recall, add_unseen, each_batch
+from tickloom.streaming.batches import Batch, add_unseen, cached, each_batch, recall_periods
+from tickloom.streaming.jobs import StreamJob
 
 _CHANGE_SCHEMA = (
     "server_name string, datetime_created timestamp_ntz, lsn bigint, op string, "
@@ -97,9 +100,10 @@ class CorrectedCandles(StreamJob):
 
     def __post_init__(self) -> None:
         self.replica = _replica_table(self.spark, f"{self.target}/replica")
-        schema = f"period_start timestamp_ntz, {CANDLE_PARTS_SCHEMA}, row_count bigint"
+        time = "period_start"
+        schema = f"{time} timestamp_ntz, {CANDLE_PARTS_SCHEMA}, row_count bigint"
         self.minutes, self.hours = (
-            KeyedTable(self.spark, f"{self.target}/{name}", schema, ["period_start"], "period_start")
+            KeyedTable(self.spark, f"{self.target}/{name}", schema, [time], time_column=time)
             for name in ("minutes", "hours")
         )
 
@@ -108,13 +112,13 @@ class CorrectedCandles(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         """Upsert a batch of changes and revise the candles that they fall in."""
-        rows = add_and_recall(self.replica, _latest(batch.rows), MINUTE)
+        rows = recall_periods(self.replica, self.replica.add(_latest(batch.rows)), MINUTE)
         is_live = (F.col("op") != DELETE) & F.col("price").isNotNull()
         minute = period_start("datetime_created", MINUTE).alias("period_start")
         revised = rows.groupBy(minute).agg(
             *candle_parts(only=is_live), F.count_if(is_live).alias("row_count")
         )
-        minutes = add_and_recall(self.minutes, revised, HOUR)
+        minutes = recall_periods(self.minutes, self.minutes.add(revised), HOUR)
         hours = minutes.groupBy(period_start("period_start", HOUR).alias("period_start"))
         self.hours.add(hours.agg(*merged_candle_parts(), F.sum("row_count").alias("row_count")))
 
@@ -128,8 +132,8 @@ class CorrectedCandles(StreamJob):
 class NetPosition(StreamJob):
     """Publish each server's net change in rows, volume and value after every batch.
 
-    Totals are never incremented, as a repeated change would count twice. The minutes that a batch
-    touches are summed afresh from the distinct changes, and the totals from the minutes.
+    A batch adds the difference that it makes to the changes counted so far. A copy of a counted
+    change makes none, unless it has the earlier broker position and takes that change's place.
     """
 
     def __post_init__(self) -> None:
@@ -142,24 +146,34 @@ class NetPosition(StreamJob):
             time_column="datetime_created",
         )
         net = "server_name string, net_rows bigint, net_volume bigint, net_value decimal(38,0)"
-        key = ["minute", "server_name"]
-        self.minutes = KeyedTable(spark, f"{target}/minutes", f"minute timestamp_ntz, {net}", key)
-        self.totals = StoredTable(spark, f"{target}/totals", net)
+        self.totals = StoredTable(spark, f"{target}/totals", net, merge=self._summed)
 
     @staticmethod
     def _once(changes: DataFrame) -> DataFrame:
         return first_deliveries(changes, ["op", *IMAGE_VALUES, *RECORD_KEY])
 
+    @staticmethod
+    def _summed(amounts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in NET_AMOUNTS]
+        return amounts.groupBy("server_name").agg(*sums)
+
     def outputs(self) -> dict[str, DataStreamWriter]:
-        return {"totals": each_batch(self.changes(), self.apply)}
+        changes = self.changes().select(*self.counted.schema.names)
+        return {"totals": each_batch(changes, self.apply)}
 
     def apply(self, batch: Batch) -> None:
-        """Count a batch of changes and publish the totals."""
-        changes = add_and_recall(self.counted, self._once(batch.rows), MINUTE, ["server_name"])
-        minute = period_start("datetime_created", MINUTE).alias("minute")
-        self.minutes.add(changes.groupBy(minute, "server_name").agg(*net_effect()))
-        sums = [F.sum(name).alias(name) for name in ("net_rows", "net_volume", "net_value")]
-        self.totals.replace(self.minutes.read().groupBy("server_name").agg(*sums))
+        """Add a batch of changes to the totals, and then remember them as counted."""
+        with cached(self._once(batch.rows)) as arrived:
+            self.totals.add(self._difference(arrived), batch.write_id)
+            self.counted.add(arrived)
+
+    def _difference(self, arrived: DataFrame) -> DataFrame:
+        if self.counted.is_new():
+            return net_effects(arrived)
+        known = self.counted.read(lambda rows: possible_matches(rows, arrived, "datetime_created"))
+        withdrawn = net_effects(known).withColumns({name: -F.col(name) for name in NET_AMOUNTS})
+        recounted = net_effects(self._once(known.unionByName(arrived)))
+        return self._summed(recounted.unionByName(withdrawn))
 
     def result(self) -> DataFrame:
         return self.totals.read()
