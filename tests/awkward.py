@@ -10,11 +10,10 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.support import envelope, image
+from tests.support import INT_MAX, INT_MIN, Tick, at, envelope, image, record, tick, wrap
 from tickloom.functions.times import EPOCH, micros
 from tickloom.operators.ordered import POSITION_BLOCK_BITS
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 BLOCK = 2**POSITION_BLOCK_BITS
 
 ZONES = {
@@ -36,6 +35,7 @@ LANDMARKS = [
     datetime(2024, 11, 6),
 ]
 
+MISTYPED = [1.5, 100.0, "7", 2**33, 10**30, True, [1], {"price": 1}]
 DAMAGED = [b"", b"  ", b"plain text", b"null", b"[1, 2]", b"{}", b'{"payload": 5}', b"\xff\xfe\x00"]
 
 
@@ -74,13 +74,16 @@ class _Maker:
         return rows
 
     def ticks(self) -> list[tuple]:
-        rows = [(self.server(), self.price(), self.volume(), self.time(), self.lsn()) for _ in range(700)]
+        rows = [
+            (self.server(), self.price(), self.volume(), self.time(), self.lsn())
+            for _ in range(700)
+        ]
         rows += [("beta", None, None, EPOCH, 1), ("unpriced", None, 1, self.time(), 1)]
         rows += [("single", 100, 1, self.time(), 1)]
         return self.with_repeats(rows)
 
     def image(self, time: datetime) -> object:
-        price = self.sometimes(self.price(), 1.5, 100.0, "7", 2**33, 10**30, True, [1], {"price": 1})
+        price = self.sometimes(self.price(), *MISTYPED)
         row = image(time, price, self.sometimes(self.volume(), 2.5, "2 lots", chance=0.05))
         odd_rows = (
             {**row, "datetime_created": time.isoformat()},
@@ -90,7 +93,8 @@ class _Maker:
         return self.sometimes(row, None, "text", {}, *odd_rows, chance=0.1)
 
     def event(self) -> dict:
-        time = self.sometimes(self.time(), LANDMARKS[2], LANDMARKS[2], datetime(1969, 7, 20), chance=0.3)
+        hot_keys = (LANDMARKS[2], LANDMARKS[2], datetime(1969, 7, 20))
+        time = self.sometimes(self.time(), *hot_keys, chance=0.3)
         op = self.sometimes(self.pick("ccuudr"), "C", "m", None, chance=0.05)
         committed = micros(datetime(2024, 11, 4, 5) - EPOCH) // 1000 + self.pick([-1, 0, 1, 60_000])
         event = envelope(
@@ -148,14 +152,35 @@ class _Maker:
         ]
 
     def commits(self, feed: list[tuple]) -> list[tuple]:
+        groups = ["tick-store", "Tick-Store", "audit"]
         rows = [
-            (self.pick(["tick-store", "Tick-Store", "audit"]), *record[:3], self.pick(LANDMARKS[:2]))
+            (self.pick(groups), *record[:3], self.pick(LANDMARKS[:2]))
             for record in self.random.sample(feed, 30)
         ]
         beyond_the_end = ("audit", *feed[0][:2], 2**40, LANDMARKS[2])
         return [*rows, beyond_the_end, ("idle", "gone.bank.holding", 0, 5, LANDMARKS[0])]
 
 
+def series(seed: int, one_per_instant: bool = False) -> list[Tick]:
+    """A short series of server ``s<seed>`` that rises, falls or stays level, full of ties."""
+    make = _Maker(seed)
+    times = sorted(
+        at(make.pick([0, 0, 1, 2, 59, 60, 61, 1440]), make.pick([0, 0, 1, 59]), make.pick([0, 1]))
+        for _ in range(make.pick([1, 2, 6, 30, 30, 60]))
+    )
+    level, drift = make.pick([-4, 0, 100]), make.pick([-1, 0, 0, 1, 7])
+    ticks = [
+        tick(
+            time,
+            make.sometimes(level + drift * step + make.random.randint(-3, 3), None, chance=0.08),
+            make.sometimes(make.random.randint(1, 3), None),
+            server=f"s{seed}",
+        )
+        for step, time in enumerate(sorted(set(times)) if one_per_instant else times)
+    ]
+    return ticks if one_per_instant else make.with_repeats(ticks)
+
+
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every table."""
     make = _Maker(seed)
@@ -169,7 +194,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "holding": list(holding.values()),
         "pending_quotes": make.quotes(),
         "consumer_offsets": make.commits(feed),
-        "connectors": [(name, f"{name}.bank.holding", "main", zone) for name, zone in ZONES.items()],
+        "connectors": [(name, f"{name}.bank.holding", "db", zone) for name, zone in ZONES.items()],
         "events": [
             (
                 make.random.randint(1, 5),
@@ -180,3 +205,15 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             for _ in range(200)
         ],
     }
+
+
+def crowded_tables() -> dict[str, list[tuple]]:
+    """An hour of widely spread prices, and a topic with as many capture lags and row keys."""
+    draw = random.Random(1)
+    amounts = [int(draw.lognormvariate(8, 2)) - 100 for _ in range(30_000)]
+    events = [{**envelope(ts_ms=0), "ts_ms": lag} for lag in amounts]
+    feed = [
+        record(offset, wrap(event), at(offset / 100), key=b"%d" % draw.randrange(20_000))
+        for offset, event in enumerate(events)
+    ]
+    return {"raw_ticks": [tick(at(), price) for price in amounts], "change_feed": feed}

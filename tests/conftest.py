@@ -1,64 +1,48 @@
-"""The Spark session and the folders of tables that all tests share."""
+"""The Spark session and the folders of tables that all tests share.
+
+A query over small tables keeps only one core busy, so tests run side by side, each with a session
+and a folder of its own. Tests that ask for any other per-test fixture, such as ``monkeypatch``,
+run one by one afterwards.
+"""
 
 from __future__ import annotations
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests import awkward
 from tests.support import write_export
-from tickloom.session import build_session
+from tickloom.session import LOCAL_JVM_OPTIONS, build_session
+from tickloom.sources import stored
 
 CORES = min(8, os.cpu_count())
-OUTCOME = pytest.StashKey()
+EXPORTS = {"sample_dir", "large_sample_dir", "awkward_dir", "crowded_dir", "empty_dir"}
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with summer time shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Without isolation, the tests' sessions share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         # On small tables, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
     }
     session = build_session(CORES, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(scope="session")
-def threads():
-    pool = ThreadPoolExecutor(CORES)
-    yield pool
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def side_by_side(request, spark, threads):
-    """Run ``check(session, **parameters)`` for all selected cases of a test at the same time.
-
-    A query over small tables keeps only one core busy. The first case therefore starts them all,
-    each in a session of its own, and every case then reports its own outcome.
-    """
-
-    def run(check):
-        if OUTCOME not in request.node.stash:
-            for case in request.session.items:
-                if case.function is request.function:
-                    parameters = case.callspec.params
-                    case.stash[OUTCOME] = threads.submit(check, spark.newSession(), **parameters)
-        request.node.stash[OUTCOME].result()
-
-    return run
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample export at scale 0.01."""
@@ -77,7 +61,72 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    """An export whose groups are too large for a sketch to hold exactly."""
+    return write_export(tmp_path_factory.mktemp("crowded"), awkward.crowded_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """An export whose tables have no rows."""
     return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def exports(request) -> dict[str, str]:
+    """The folder of each export, by the name of its fixture without ``_dir``."""
+    return {name.removesuffix("_dir"): request.getfixturevalue(name) for name in EXPORTS}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_folding():
+    """Fold versions after three writes, so that tests with few batches go through that too."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored, "FOLD_AT", 3)
+        yield
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return set(inspect.signature(test.function).parameters) - set(_parameters(test))
+
+
+def _runs_alone(test: pytest.Function) -> bool:
+    shareable = {"spark", "tmp_path", "exports", *EXPORTS}
+    return "side_by_side" not in test.fixturenames or not _fixtures(test) <= shareable
+
+
+@pytest.fixture(scope="session", autouse=True)
+def side_by_side(request, spark, tmp_path_factory, early_folding):
+    """Start all selected tests that can share the machine."""
+
+    def value_of(fixture: str) -> object:
+        if fixture == "spark":
+            return spark.newSession()
+        if fixture == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(fixture)
+
+    pool = ThreadPoolExecutor(CORES)
+    for test in request.session.items:
+        if not _runs_alone(test):
+            arguments = {name: value_of(name) for name in _fixtures(test)} | _parameters(test)
+            test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_runs_alone)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started beforehand, instead of calling it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

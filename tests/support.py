@@ -5,9 +5,11 @@ from __future__ import annotations
 import inspect
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tickloom.sources.feeds import FileFeed
 from tickloom.sources.tables import RECORD_SCHEMA, SCHEMAS, TICK_SCHEMA, table_path
 
 START = datetime(2024, 11, 4, 10)
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -37,9 +40,36 @@ def at(minutes: float = 0, seconds: float = 0, microseconds: int = 0) -> datetim
     return START + timedelta(minutes=minutes, seconds=seconds, microseconds=microseconds)
 
 
-def tick(time: datetime, price: int | None, lsn: int | None = 1, server="alpha", volume=1) -> tuple:
+def floor(time: datetime, width: timedelta) -> datetime:
+    """The start of the UTC period that holds a time."""
+    return time - (time - EPOCH) % width
+
+
+class Tick(NamedTuple):
     """A row of the tick table."""
-    return (server, price, volume, time, lsn)
+
+    server: str
+    price: int | None
+    volume: int | None
+    time: datetime
+    lsn: int | None
+
+    def order(self) -> tuple:
+        """Ticks go by time, log position and price, with nulls first."""
+        return self.time, *((value is not None, value) for value in (self.lsn, self.price))
+
+
+def tick(time: datetime, price: int | None, lsn: int | None = 1, server="alpha", volume=1) -> Tick:
+    """A tick with defaults for what a test does not care about."""
+    return Tick(server, price, volume, time, lsn)
+
+
+def grouped(items: Iterable, key: Callable) -> dict[object, list]:
+    """The items of each key, in their given order."""
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return dict(groups)
 
 
 def image(time: datetime, price: object = 1000, volume: object = 1) -> dict:
@@ -49,7 +79,8 @@ def image(time: datetime, price: object = 1000, volume: object = 1) -> dict:
 
 def envelope(op="c", after=None, before=None, lsn=1, server="alpha", **source) -> dict:
     """A change event."""
-    return {"before": before, "after": after, "op": op, "source": {"name": server, "lsn": lsn, **source}}
+    source = {"name": server, "lsn": lsn, **source}
+    return {"before": before, "after": after, "op": op, "source": source}
 
 
 def wrap(event: dict) -> bytes:
@@ -62,9 +93,9 @@ def quote(time: datetime, price: object, lsn: int = 1) -> bytes:
     return wrap(envelope(after=image(time, price), lsn=lsn))
 
 
-def record(offset: int, value: bytes | None, arrived: datetime = START, topic="alpha") -> tuple:
+def record(offset: int, value: bytes | None, arrived=START, topic="alpha", key=None) -> tuple:
     """A broker record in partition 0."""
-    return (topic, 0, offset, arrived, None, value)
+    return (topic, 0, offset, arrived, key, value)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -86,6 +117,7 @@ def records(spark: SparkSession, values: Iterable[bytes | None]) -> DataFrame:
 
 def write_export(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write every table of an export, leaving those empty that are not given."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)
@@ -151,6 +183,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import assert_rows, run_sql, statement_of
+from tests.support import assert_rows, physical_plan, run_sql, statement_of
 from tickloom import plans
 
 QUERIES = plans.catalog()
 STATED = [name for name in QUERIES if statement_of(name)]
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
-@pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
-def test_query_matches_its_statement(
-    side_by_side, sample_dir, awkward_dir, empty_dir, export, name
-):
-    def check(spark, export, name):
-        data_dir = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}[export]
-        expected = run_sql(statement_of(name), data_dir)
-        assert expected.num_rows or export == "empty"
-        assert_rows(QUERIES[name](spark, data_dir), expected)
-
-    side_by_side(check)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, exports, name, export):
+    expected = run_sql(statement_of(name), exports[export])
+    assert expected.num_rows or export == "empty"
+    result = QUERIES[name](spark, exports[export])
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, "drawdown_per_batch"}))
 def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert_rows(QUERIES[name](spark, empty_dir), [])
+
+
+def test_hourly_candles_take_one_pruned_scan_and_one_shuffle(spark, sample_dir):
+    plan = physical_plan(QUERIES["hourly_ohlc"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "volume" not in plan and "server_name" not in plan
+
+
+@pytest.mark.parametrize("name", ["price_corrections", "before_image_breaks", "approx_capture_lag"])
+def test_messages_are_parsed_once(spark, sample_dir, name):
+    assert physical_plan(QUERIES[name](spark, sample_dir)).count("from_json(") == 1

@@ -7,7 +7,6 @@ import pytest
 from tests import awkward
 from tests.support import Landing, assert_rows, run_sql, statement_of
 from tickloom.plans.export import bare_feed
-from tickloom.sources import stored
 from tickloom.sources.tables import table_path
 from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas
 
@@ -34,16 +33,10 @@ JOBS = WRAPPED_JOBS | BARE_JOBS
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_restarts_and_a_repeated_batch(
-    spark, tmp_path, monkeypatch, awkward_dir, name
-):
-    # With so few batches, versions are folded only if that happens sooner than usual.
-    monkeypatch.setattr(stored, "FOLD_AT", 3)
+def test_result_survives_disorder_restarts_and_a_repeated_batch(spark, tmp_path, awkward_dir, name):
+    commits = table_path(awkward_dir, "consumer_offsets")
     options = {
-        "resume_from_offsets": {
-            "commits": table_path(awkward_dir, "consumer_offsets"),
-            "group": "tick-store",
-        },
+        "resume_from_offsets": {"commits": commits, "group": "tick-store"},
         "stream_latest_price": {"other_feeds": [bare_feed(awkward_dir)]},
     }.get(name, {})
     wrapped = name in WRAPPED_JOBS
