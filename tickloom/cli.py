@@ -96,6 +96,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, can_print: bool) -> None
     source.add_argument("--brokers", metavar="HOST:PORT,...")
     positions = get_args(StartingPosition)
     source.add_argument("--starting-offsets", choices=positions, default="earliest")
+    source.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
     output = parser.add_mutually_exclusive_group(required=True)
     output.add_argument("--target", help="folder for the job's tables")
@@ -143,7 +146,8 @@ def _feeds(args: argparse.Namespace) -> list[Feed]:
         if topics:
             if not args.brokers:
                 args.parser.error("topics need --brokers")
-            feeds.append(KafkaFeed(args.brokers, topics, wrapped, args.starting_offsets))
+            options = dict(args.kafka_option)
+            feeds.append(KafkaFeed(args.brokers, topics, wrapped, args.starting_offsets, options))
     if not feeds:
         args.parser.error("name a source: --files, --topics, --bare-files or --bare-topics")
     if len(feeds) > 1 and not hasattr(args.action, "other_feeds"):

@@ -45,36 +45,40 @@ from tickloom.operators.ranges import (
 from tickloom.sources.folders import staged
 
 
-def _candidate_falls(
-    ticks: DataFrame, minutes: DataFrame, by: Sequence[str], with_ties: bool = False
-) -> DataFrame:
-    """Every minute, and the instants of the minutes that need a closer look, each with its peak.
+def mark_for_drawdown(minutes: DataFrame, by: Sequence[str], with_ties: bool = False) -> DataFrame:
+    """Give one-minute ranges their ``peak``, and mark those whose ticks matter (is_suspect).
 
-    ``with_ties`` also looks into minutes that can at best equal the greatest fall.
+    ``with_ties`` also marks the minutes that can at best equal the greatest fall.
     """
-    across = with_peak(minutes, by)
     bound, spread = F.col("bound"), fall("max_price")
-    suspects = across.withColumn("bound", F.max(fall()).over(Window.partitionBy(*by))).where(
+    is_suspect = (
         sets_new_high()
         & (F.col("first_time") < F.col("last_time"))
         & (bound.isNull() | (spread >= bound if with_ties else spread > bound))
     )
-    instants = instant_ranges(within_periods(ticks, suspects, MINUTE, by), by)
+    best_across = F.max(fall()).over(Window.partitionBy(*by))
+    bounded = with_peak(minutes, by).withColumn("bound", best_across)
+    return bounded.withColumn("is_suspect", is_suspect).drop("bound", "first_time", "last_time")
+
+
+def _candidate_falls(ticks: DataFrame, marked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every minute, and the instants of the suspect ones, each with its peak."""
+    instants = instant_ranges(within_periods(ticks, marked.where("is_suspect"), MINUTE, by), by)
     inside = with_peak(instants, ["period_start", *by], "datetime_created")
-    return across.unionByName(inside, allowMissingColumns=True)
+    return marked.unionByName(inside, allowMissingColumns=True)
 
 
 def max_drawdown(
-    ticks: DataFrame, by: Sequence[str] = (), minutes: DataFrame | None = None
+    ticks: DataFrame, by: Sequence[str] = (), marked: DataFrame | None = None
 ) -> DataFrame:
     """Each series' maxdrawdown (null without a pair), min_price and max_price.
 
-    Prices may be of any numeric type. A caller that already keeps the ticks' one-minute
-    price ranges passes them as ``minutes``, which saves the scan of the history.
+    Prices may be of any numeric type. A caller that already keeps the ticks' one-minute ranges
+    passes them ``marked`` by :func:`mark_for_drawdown`, which saves the scan of the history.
     """
-    if minutes is None:
-        minutes = staged(price_ranges(ticks, MINUTE, by))
-    falls = _candidate_falls(ticks, minutes, by)
+    if marked is None:
+        marked = staged(mark_for_drawdown(price_ranges(ticks, MINUTE, by), by))
+    falls = _candidate_falls(ticks, marked, by)
     return falls.groupBy(*by).agg(F.max(fall()).alias("maxdrawdown"), *extremes())
 
 
@@ -91,7 +95,8 @@ def dated_max_drawdown(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("min_price").alias("low_price"),
     )
     rank = F.when(fall().isNotNull(), F.struct(-fall(), "low_at", "peak_at"))
-    falls = _candidate_falls(ticks, staged(dated_minutes(ticks, by)), by, with_ties=True)
+    marked = staged(mark_for_drawdown(dated_minutes(ticks, by), by, with_ties=True))
+    falls = _candidate_falls(ticks, marked, by)
     return falls.groupBy(*by).agg(F.min_by(pair, rank).alias("pair")).select(*by, "pair.*")
 
 
@@ -148,11 +153,12 @@ def daily_swings(ticks: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     ends = [wide(name) * sign for name in ("min_price", "max_price")]
     minutes = mirrored(price_ranges(placed, MINUTE, ["moment"]))
     minutes = minutes.withColumns({"min_price": F.least(*ends), "max_price": F.greatest(*ends)})
+    marked = staged(mark_for_drawdown(merge_price_ranges(minutes, key), key))
     signed = mirrored(placed).withColumn("price", wide("price") * sign)
 
     swing, is_fall = F.col("maxdrawdown"), sign == 1
     return (
-        max_drawdown(signed, key, staged(merge_price_ranges(minutes, key)))
+        max_drawdown(signed, key, marked)
         .groupBy("trade_date")
         .agg(
             F.max(F.when(is_fall, swing)).alias("maxdrawdown"),
@@ -162,16 +168,8 @@ def daily_swings(ticks: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
-def max_relative_drawdown(ticks: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
-    """The deepest fall of one series below its running peak, as a share of that peak (mdd).
-
-    Ticks are ordered by time, lsn and price; a tick's peak includes the tick and must be
-    positive. The single row also has the peak, price and time of the first tick that fell that
-    far. ``minutes`` is as for :func:`max_drawdown`.
-    """
-    if minutes is None:
-        minutes = staged(price_ranges(ticks, MINUTE))
-    across = with_peak(minutes, [])
+def mark_for_relative_drawdown(minutes: DataFrame) -> DataFrame:
+    """Like :func:`mark_for_drawdown`, for the falls of one series as shares of their peak."""
     low, top = F.col("min_price"), F.greatest("peak", "max_price")
 
     # A minute's low lies below a peak between the inherited one and the minute's own high. For
@@ -179,9 +177,20 @@ def max_relative_drawdown(ticks: DataFrame, minutes: DataFrame | None = None) ->
     inherited, own = share_below("peak", low), share_below(top, low)
     at_most = F.when(low >= 0, own).otherwise(F.coalesce(inherited, F.lit(float("inf"))))
     at_least = F.when(inherited.isNotNull(), F.least(inherited, own))
-    bounded = across.withColumn("bound", F.max(at_least).over(Window.partitionBy()))
-    suspects = bounded.where((top > 0) & (at_most >= F.coalesce("bound", F.lit(0))))
+    bound = F.coalesce(F.max(at_least).over(Window.partitionBy()), F.lit(0))
+    return with_peak(minutes, []).withColumn("is_suspect", (top > 0) & (at_most >= bound))
+
+
+def max_relative_drawdown(ticks: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """The deepest fall of one series below its running peak, as a share of that peak (mdd).
 
+    Ticks are ordered by time, lsn and price; a tick's peak includes the tick and must be
+    positive. The single row also has the peak, price and time of the first tick that fell that
+    far. ``marked`` is as for :func:`max_drawdown`, but from :func:`mark_for_relative_drawdown`.
+    """
+    if marked is None:
+        marked = staged(mark_for_relative_drawdown(price_ranges(ticks, MINUTE)))
+    suspects = marked.where("is_suspect")
     visits = _price_visits(within_periods(ticks, suspects, MINUTE))
     openings = suspects.select("period_start", F.col("peak").alias("price"))
     so_far = Window.partitionBy("period_start").orderBy("datetime_created", "position", "price")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import broadcast_if_small
-from tickloom.operators.ordered import with_neighbour
+from tickloom.operators.ordered import OFFSET_BLOCK_BITS, with_neighbour
 from tickloom.sources.folders import staged
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY
 
@@ -81,6 +81,7 @@ def missing_offsets(records: DataFrame) -> DataFrame:
         ["msg_offset", "broker_ts"],
         by=PARTITION_KEY,
         position="msg_offset",
+        block_bits=OFFSET_BLOCK_BITS,
         keep=offset > previous + 1,
     )
     return after_gaps.select(

@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Log positions and offsets are cut into blocks of 2**22 consecutive values.
+# A block holds 2**22 log positions, which count bytes, or 2**14 offsets, which count records.
 POSITION_BLOCK_BITS = 22
+OFFSET_BLOCK_BITS = 14
 
 # Into how many parts the rows of one key are split before a join on that key.
 SALTS = 1024
@@ -80,6 +81,7 @@ def with_neighbour(
     *,
     by: Sequence[str],
     position: str,
+    block_bits: int = POSITION_BLOCK_BITS,
     following: bool = False,
     keep: Column | None = None,
 ) -> DataFrame:
@@ -90,7 +92,7 @@ def with_neighbour(
     """
     keep = F.lit(True) if keep is None else keep
     order = F.desc(position) if following else F.asc(position)
-    block = F.shiftright(position, POSITION_BLOCK_BITS)
+    block = F.shiftright(position, block_bits)
     neighbour = F.lag(F.struct(*values))
 
     inside = Window.partitionBy(*by, block).orderBy(order)

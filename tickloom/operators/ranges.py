@@ -1,11 +1,11 @@
-"""Price ranges: what the drawdown operators know about a period without reading its ticks."""
+"""Price ranges: what other operators know about a period without reading its ticks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
@@ -36,12 +36,29 @@ def price_ranges(
     )
 
 
+def _merged_range() -> list[Column]:
+    times = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    return [*extremes(), *times]
+
+
 def merge_price_ranges(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge ranges of the same series and period. Their order and repeats do not matter."""
-    return ranges.groupBy(*by, "period_start").agg(
-        *extremes(),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
+    return ranges.groupBy(*by, "period_start").agg(*_merged_range())
+
+
+def sessions(ranges: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:
+    """Each series' spells of ticks, which end at a silence of more than ``gap``.
+
+    ``ranges`` must have a tick_count and be at most ``gap`` wide, so that no spell ends inside one.
+    """
+    in_order = Window.partitionBy(*by).orderBy("period_start")
+    silence = F.col("first_time") - F.lag("last_time").over(in_order)
+    return (
+        ranges.withColumn("is_start", silence > gap)
+        .withColumn("session", F.count_if("is_start").over(in_order))
+        .groupBy(*by, "session")
+        .agg(*_merged_range(), F.sum("tick_count").alias("tick_count"))
+        .select(*by, "first_time", "last_time", "tick_count", "min_price", "max_price")
     )
 
 

@@ -1,4 +1,8 @@
-"""The four named price views, over the stored tick table and live from the feed."""
+"""The four named price views, over the stored tick table and live from the feed.
+
+An export holds no recent ticks, so its queries look back from the time of the export. With
+``now=None``, as in :func:`~tickloom.operators.last_hour.publish_tick_views`, they follow the clock.
+"""
 
 from __future__ import annotations
 

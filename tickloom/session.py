@@ -21,6 +21,8 @@ LOCAL_JVM_OPTIONS = (
 
 _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    # Landed messages compress tenfold, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # On a local disk, the default manager starts several processes for each file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

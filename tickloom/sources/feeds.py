@@ -67,23 +67,24 @@ class KafkaFeed:
     starting: StartingPosition = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, starting: StartingPosition) -> dict[str, str]:
-        """The options of Spark's Kafka source for a read from the given position."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        options = self._source_options(spark, self.starting)
+        return kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        options = self._source_options(spark, "earliest")
+        return kafka_records(spark.read.format("kafka").options(**options).load())
+
+    def _source_options(self, spark: SparkSession, starting: StartingPosition) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": starting,
+            # Without this, a single task would parse all messages of a busy partition.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        options = self.source_options(self.starting)
-        return kafka_records(spark.readStream.format("kafka").options(**options).load())
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        options = self.source_options("earliest")
-        return kafka_records(spark.read.format("kafka").options(**options).load())
-
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Give rows of Spark's Kafka source the layout of landed records."""

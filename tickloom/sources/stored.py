@@ -154,6 +154,9 @@ class StoredTable:
         return current
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            blank_row = F.lit(None).cast(self._file_schema)
+            return self.spark.range(0).select(F.inline(F.array(blank_row)))
         # The option lets the partition folders of several versions make up one scan.
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
         paths = [f"{self.path}/{version.name}" for version in versions]

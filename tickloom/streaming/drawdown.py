@@ -16,7 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.prices import OHLC_SCHEMA, share_below
 from tickloom.functions.times import DAY, HOUR, MINUTE, steps_in
-from tickloom.operators.drawdown import chain_spans, max_drawdown, max_relative_drawdown
+from tickloom.operators.drawdown import (
+    chain_spans,
+    mark_for_drawdown,
+    mark_for_relative_drawdown,
+    max_drawdown,
+    max_relative_drawdown,
+)
 from tickloom.operators.lookups import Coverage
 from tickloom.operators.ranges import RANGE_SCHEMA, merge_price_ranges, price_ranges
 from tickloom.operators.trailing import fall_alerts, suspect_minutes
@@ -91,7 +97,8 @@ class MaxDrawdown(StreamJob):
         ticks = self.history.ticks.indexed()
         ticks = ticks.withColumn("topic", F.explode(F.array("topic", no_topic)))
         ticks = ticks.withColumn("day", F.col("datetime_created").cast("date"))
-        self.days.add(max_drawdown(ticks, ["day", "topic"], minutes))
+        with cached(mark_for_drawdown(minutes, self.days.key)) as marked:
+            self.days.add(max_drawdown(ticks, self.days.key, marked))
 
         # A day without prices keeps the overall row in place until the first price arrives.
         blank_day = self.spark.range(1, numPartitions=1).select(no_topic.alias("topic"))
@@ -131,8 +138,9 @@ class CandlesAndDrawdown(StreamJob):
     def apply(self, batch: Batch) -> None:
         """Add a batch of ticks to the history and report the drawdown as of this batch."""
         self.history.add(batch.rows)
-        found = max_relative_drawdown(self.history.ticks.indexed(), self.history.minutes.read())
-        self.reports.add(found.withColumn("batch_id", F.lit(batch.number)))
+        with cached(mark_for_relative_drawdown(self.history.minutes.read())) as marked:
+            found = max_relative_drawdown(self.history.ticks.indexed(), marked)
+            self.reports.add(found.withColumn("batch_id", F.lit(batch.number)))
 
     def result(self) -> DataFrame:
         latest = self.reports.read().agg(F.max_by("mdd", "batch_id"))

@@ -29,7 +29,7 @@ from tickloom.functions.times import (
 from tickloom.operators.averages import hourly_price_sums
 from tickloom.operators.candles import hour_bounds, hourly_candles, merge_candles, sliding_candles
 from tickloom.operators.envelopes import TICK_MEMBERS, tick_columns, with_envelope
-from tickloom.operators.ranges import price_ranges
+from tickloom.operators.ranges import price_ranges, sessions
 from tickloom.sources.feeds import Feed
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.batches import Batch, each_batch
@@ -127,22 +127,7 @@ class TopicSessions(UpdateJob):
         return price_ranges(self.ticks(), self.gap, ["topic"], [F.count("*").alias("tick_count")])
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("topic").orderBy("period_start")
-        silence = F.col("first_time") - F.lag("last_time").over(in_order)
-        return (
-            self.table.read()
-            .withColumn("is_start", silence > self.gap)
-            .withColumn("session", F.count_if("is_start").over(in_order))
-            .groupBy("topic", "session")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("tick_count").alias("tick_count"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-            )
-            .drop("session")
-        )
+        return sessions(self.table.read(), ["topic"], self.gap)
 
 
 @dataclass
