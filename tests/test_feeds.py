@@ -1,13 +1,17 @@
-"""The feeds that jobs read from."""
+"""The feeds that jobs read from, and the snapshots that seed them."""
 
 from __future__ import annotations
 
 from datetime import UTC
 from unittest.mock import Mock
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import START, assert_rows
+from tests.support import START, assert_rows, run_sql
+from tickloom.operators.envelopes import decode_any_form, decode_changes
+from tickloom.plans.feeds import snapshot_feed
 from tickloom.sources.feeds import KafkaFeed
 from tickloom.sources.tables import RECORD_SCHEMA
 
@@ -19,16 +23,31 @@ KAFKA_SCHEMA = (
 
 def test_kafka_messages_are_read_as_records_from_the_chosen_position(spark):
     # The broker's address is made up, and a mock stands in for Spark's Kafka source.
-    feed = KafkaFeed("broker:9092", ["a", "b"], starting="latest", options={"minPartitions": "64"})
+    feed = KafkaFeed("broker:9092", ["a", "b"], starting="latest", options={"groupIdPrefix": "x"})
     message = (b"key", b"value", "a", 3, 7, START.replace(tzinfo=UTC), 0)
     reader = Mock()
     configure = reader.format.return_value.options
     configure.return_value.load.return_value = spark.createDataFrame([message], KAFKA_SCHEMA)
-    options = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "minPartitions": "64"}
+    session = Mock(read=reader, readStream=reader, sparkContext=Mock(defaultParallelism=64))
+    options = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "groupIdPrefix": "x"}
 
     for read, position in [(feed.stream, "latest"), (feed.read, "earliest")]:
-        found = read(Mock(read=reader, readStream=reader))
+        found = read(session)
         reader.format.assert_called_with("kafka")
-        configure.assert_called_with(**options, startingOffsets=position)
+        configure.assert_called_with(**options, startingOffsets=position, minPartitions="64")
         assert found.schema == StructType.fromDDL(RECORD_SCHEMA)
         assert_rows(found, [("a", 3, 7, START, b"key", b"value")])
+
+
+@pytest.mark.parametrize("export", ["sample", "awkward"])
+def test_a_snapshot_decodes_to_the_source_table(spark, exports, export):
+    messages = snapshot_feed(spark, exports[export])
+    delivered = messages.withColumns({"partition_no": F.lit(0), "msg_offset": F.lit(0)})
+    expected = """
+        SELECT server_name || '.bank.holding' AS topic, holding.*, 'r' AS op,
+               coalesce((SELECT max(lsn) FROM raw_ticks
+                         WHERE server_name = holding.server_name), 0) AS lsn
+        FROM holding"""
+    source_rows = run_sql(expected, exports[export])
+    assert_rows(decode_changes(delivered).select(source_rows.column_names), source_rows)
+    assert_rows(decode_any_form(delivered).where("key_time IS DISTINCT FROM datetime_created"), [])

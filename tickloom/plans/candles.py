@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.times import HOUR
 from tickloom.operators import candles
 from tickloom.operators.drawdown import daily_summary
+from tickloom.operators.ranges import price_ranges
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import PER_SERVER
 from tickloom.sources.tables import read_table
@@ -19,6 +21,18 @@ def hourly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_OHLC_SQL = f"SELECT {sql.HOUR_BOUNDS}, {sql.OHLC} FROM raw_ticks GROUP BY ALL"
 
 
+def hourly_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest price of every UTC hour. Needs no order, so it is cheaper than candles."""
+    hours = price_ranges(read_table(spark, data_dir, "raw_ticks"), HOUR)
+    return hours.select(*candles.hour_bounds(hours["period_start"]), "min_price", "max_price")
+
+
+HOURLY_MIN_MAX_SQL = f"""
+SELECT {sql.HOUR_BOUNDS}, min(price) AS min_price, max(price) AS max_price
+FROM raw_ticks GROUP BY ALL
+"""
+
+
 def local_hour_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly candles by the clock of its own time zone."""
     ticks = read_table(spark, data_dir, "raw_ticks")

@@ -1,15 +1,18 @@
-"""Batch audits of the landed feeds."""
+"""Batch work on feeds: decoding them, seeding new ones and auditing what has landed."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import monitoring, offsets
+from tickloom.functions.times import utc
+from tickloom.operators import monitoring, offsets, snapshots
 from tickloom.operators.envelopes import ENVELOPE, decode_any_form
 from tickloom.operators.validation import field_inventory
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import feed_ticks
+from tickloom.plans.export import EXPORTED_AT, feed_ticks
 from tickloom.sources.tables import read_table
 
 
@@ -43,6 +46,16 @@ FROM formed
 """
 
 
+def snapshot_feed(
+    spark: SparkSession, data_dir: str, taken_at: datetime = EXPORTED_AT
+) -> DataFrame:
+    """The source table as snapshot-read messages, to seed a consumer that missed the history."""
+    ticks = read_table(spark, data_dir, "raw_ticks")
+    settings = snapshots.capture_settings(read_table(spark, data_dir, "connectors"), ticks)
+    holding = read_table(spark, data_dir, "holding")
+    return snapshots.snapshot_messages(holding, settings, utc(taken_at))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are missing from the landed feed and need fetching again."""
     return offsets.missing_offsets(read_table(spark, data_dir, "change_feed"))
