@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import Landing, assert_rows, at, quote
 from tickloom.cli import main
+from tickloom.streaming.ingest import TickIngest
 
 
 def test_a_query_takes_options_and_writes_its_result(spark, tmp_path, awkward_dir):
@@ -20,6 +21,16 @@ def test_the_time_of_a_view_can_be_the_present(spark, tmp_path, awkward_dir):
     assert_rows(spark.read.parquet(output), [])
 
 
+def test_queries_run_over_what_an_ingest_job_has_stored(spark, tmp_path):
+    landing, target, output = Landing(spark, tmp_path), tmp_path / "target", tmp_path / "result"
+    landing.send(quote(at(), 50), quote(at(), 50), quote(at(1), 20))
+    job = landing.drain(TickIngest)
+    main(["query", "compact_tick_table", str(target), "--target", job.tick_table.path], spark)
+    assert_rows(job.result().select("price"), [(50,), (20,)])
+    main(["query", "max_drawdown", str(target), "--output", str(output)], spark)
+    assert_rows(spark.read.parquet(str(output)), [(30,)])
+
+
 def test_a_job_drains_its_feed_and_prints_its_result_on_request(spark, tmp_path, capsys):
     landing = Landing(spark, tmp_path)
     landing.send(quote(at(), 4321))

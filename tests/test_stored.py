@@ -69,6 +69,14 @@ def test_a_write_that_died_before_its_mark_is_done_again(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_table_that_has_lost_a_write_is_not_read_in_part(spark, tmp_path):
+    for number in (0, 1):
+        StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=number))
+    min(tmp_path.glob("*/_SUCCESS")).unlink()
+    with pytest.raises(FileNotFoundError, match="write 0"):
+        StoredTable(spark, str(tmp_path), PAIRS).read()
+
+
 def test_a_repeated_write_is_skipped_even_after_folding(spark, tmp_path):
     for number in [*range(stored.FOLD_AT), stored.FOLD_AT - 1]:
         StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=number), f"batch-{number}")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import FIVE_MINUTES, HOUR, period_start, utc
+from tickloom.operators.lookups import lookup_table
 from tickloom.operators.outliers import median_prices
 from tickloom.sources.folders import staged
 
@@ -18,8 +19,8 @@ from tickloom.sources.folders import staged
 # larger of the two. It lies between 0 and 1 however wild the price is.
 FEATURE_PERIODS = {"off_hour": HOUR, "off_five_minutes": FIVE_MINUTES}
 
-# Examples whose features agree to this many decimals are trained on as one weighted row.
-TRAINING_DECIMALS = 3
+# Examples whose features agree when rounded to this step are trained on as one weighted row.
+GRID_STEP = 0.001
 
 
 def correction_examples(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def correction_examples(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
     examples = first_prices = staged(rows)
     for feature, width in FEATURE_PERIODS.items():
         period, median = period_start("datetime_created", width), F.col("median_price")
-        medians = staged(median_prices(first_prices.withColumn("period", period), "period"))
+        medians = lookup_table(median_prices(first_prices.withColumn("period", period), "period"))
         distance = (F.abs(price - median) / F.greatest(price, median)).alias(feature)
         placed = examples.withColumn("period", period).join(medians, "period")
         examples = placed.select(*examples.columns, distance)
@@ -53,7 +54,7 @@ def fit_risk_model(training: DataFrame) -> Column:
     Unless both outcomes occur, the result is the smoothed rate of correction.
     """
     features = list(FEATURE_PERIODS)
-    cells = [F.round(name, TRAINING_DECIMALS).alias(name) for name in features]
+    cells = [(F.rint(F.col(name) / GRID_STEP) * GRID_STEP).alias(name) for name in features]
     grid = staged(training.groupBy(*cells, F.col("corrected").cast("int").alias("label")).count())
     total, corrected = grid.agg(
         F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(F.col("count") * F.col("label")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
 from tickloom.functions.times import DAY, MINUTE, SECOND, period_start, to_micros
-from tickloom.operators.lookups import join_null_safe, within_periods
+from tickloom.operators.lookups import broadcast_if_small, join_null_safe, within_periods
 from tickloom.operators.ordered import earlier_rows, with_running
 from tickloom.operators.ranges import (
     dated_minutes,
@@ -34,6 +34,7 @@ def underwater(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     peaks = with_peak(dated_minutes(priced, by), by)
     minutes = staged(peaks.select(*key, "peak", "peak_at", sets_new_high().alias("rises")))
     level, rising = minutes.where("NOT rises").drop("rises"), minutes.where("rises")
+    level = broadcast_if_small(level, minutes.count())
     inherited = join_null_safe(instant_ranges(priced, by), level, key, "inner")
 
     # The inherited peak opens a rising minute as an extra row without a time, which sorts first.

@@ -6,16 +6,15 @@ the files and pages of other times. Any other rows are filtered on their time it
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import EPOCH, HOUR, MINUTE, epoch_minute, period_start, steps_in, utc
+from tickloom.functions.times import HOUR, MINUTE, epoch_minute, period_start, steps_in
+from tickloom.sources.folders import staged
 from tickloom.sources.tables import MINUTE_INDEX
 
 # The most rows of narrow keys that are sent to every executor. Larger sides are shuffled.
@@ -59,15 +58,15 @@ class Coverage:
         if self.ranges is None:
             return rows
         if MINUTE_INDEX in rows.columns:
-            column, origin, unit = F.col(MINUTE_INDEX), 0, 1
+            column, bound = MINUTE_INDEX, "{}"
         else:
-            column, origin, unit = F.col(time), utc(EPOCH), MINUTE
-        tests = (
-            (column >= origin + (first - minutes_before) * unit)
-            & (column < origin + (last + minutes_after + 1) * unit)
+            column, bound = time, "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '{}' MINUTE"
+        tests = [
+            f"{column} >= {bound.format(first - minutes_before)} "
+            f"AND {column} < {bound.format(last + minutes_after + 1)}"
             for first, last in self.ranges
-        )
-        return rows.where(reduce(operator.or_, tests, F.lit(False)))
+        ]
+        return rows.where(" OR ".join(tests) or "false")
 
 
 def _join_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -90,6 +89,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Stage and count narrow rows that a large table is to be joined with, and mark them if few."""
+    kept = staged(rows)
+    return broadcast_if_small(kept, kept.count())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on the named columns, in which null equals null."""
     aliases = {name: f"_right_{name}" for name in on}

@@ -55,12 +55,14 @@ def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition: its position, the end, and what lies between."""
-    positions, key = staged(committed_positions(commits)), ["group_name", *PARTITION_KEY]
-    position = F.col("next_offset")
+    committed = staged(committed_positions(commits))
+    groups = committed.agg(F.collect_set("group_name")).scalar()
+    positions = broadcast_if_small(committed, committed.count())
+    key, position = ["group_name", *PARTITION_KEY], F.col("next_offset")
     is_unread = position.isNull() | (F.col("last") >= position)
     return (
         _stretches(records, positions)
-        .withColumn("groups", positions.agg(F.collect_set("group_name")).scalar())
+        .withColumn("groups", groups)
         .withColumn("group_name", F.explode("groups"))
         .join(positions, key, "left")
         .groupBy(*key, position)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
 from tickloom.functions.times import FIVE_MINUTES, HOUR, period_start
+from tickloom.operators.lookups import lookup_table
 from tickloom.sources.folders import staged
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -64,7 +65,7 @@ def off_market(
     period = period_start("datetime_created", width)
     quotes = ticks.where(price.isNotNull()).select("datetime_created", *by, price)
     medians = median_prices(quotes.distinct().withColumn("period", period), "period")
-    medians = staged(medians.where((F.col("tick_count") >= min_ticks) & (median > 0)))
+    medians = lookup_table(medians.where((F.col("tick_count") >= min_ticks) & (median > 0)))
 
     # Scaled to whole numbers, a price exactly at the tolerance is not flagged by rounding.
     limit = Fraction(str(tolerance))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import to_instant, to_micros
 from tickloom.operators.envelopes import SNAPSHOT_READ
-from tickloom.sources.folders import staged
+from tickloom.operators.lookups import lookup_table
 
 # Where each server keeps its source table. Its topic is <server>.<schema>.<table> by default.
 SOURCE_SCHEMA, SOURCE_TABLE = "bank", "holding"
@@ -17,7 +17,7 @@ def capture_settings(connectors: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each server's topic and db_name, and the log position (lsn) that its ticks have reached."""
     positions = ticks.groupBy("server_name").agg(F.max("lsn").alias("lsn"))
     settings = connectors.select("server_name", "topic", "db_name")
-    return staged(settings.join(positions, "server_name", "full"))
+    return lookup_table(settings.join(positions, "server_name", "full"))
 
 
 def snapshot_messages(holding: DataFrame, settings: DataFrame, taken_at: Column) -> DataFrame:

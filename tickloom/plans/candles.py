@@ -9,13 +9,13 @@ from tickloom.operators import candles
 from tickloom.operators.drawdown import daily_summary
 from tickloom.operators.ranges import price_ranges
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import PER_SERVER
+from tickloom.plans.export import PER_SERVER, stored_ticks
 from tickloom.sources.tables import read_table
 
 
 def hourly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, close, lowest and highest price of every UTC hour, all servers as one series."""
-    return candles.hourly_candles(read_table(spark, data_dir, "raw_ticks"))
+    return candles.hourly_candles(stored_ticks(spark, data_dir))
 
 
 HOURLY_OHLC_SQL = f"SELECT {sql.HOUR_BOUNDS}, {sql.OHLC} FROM raw_ticks GROUP BY ALL"
@@ -23,7 +23,7 @@ HOURLY_OHLC_SQL = f"SELECT {sql.HOUR_BOUNDS}, {sql.OHLC} FROM raw_ticks GROUP BY
 
 def hourly_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest price of every UTC hour. Needs no order, so it is cheaper than candles."""
-    hours = price_ranges(read_table(spark, data_dir, "raw_ticks"), HOUR)
+    hours = price_ranges(stored_ticks(spark, data_dir), HOUR)
     return hours.select(*candles.hour_bounds(hours["period_start"]), "min_price", "max_price")
 
 
@@ -35,7 +35,7 @@ FROM raw_ticks GROUP BY ALL
 
 def local_hour_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly candles by the clock of its own time zone."""
-    ticks = read_table(spark, data_dir, "raw_ticks")
+    ticks = stored_ticks(spark, data_dir)
     return candles.local_hour_candles(ticks, read_table(spark, data_dir, "connectors"))
 
 
@@ -51,7 +51,7 @@ GROUP BY ALL
 
 def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day candles with volume, per server and over all servers."""
-    return candles.rolled_up_candles(read_table(spark, data_dir, "raw_ticks"))
+    return candles.rolled_up_candles(stored_ticks(spark, data_dir))
 
 
 CANDLE_ROLLUPS_SQL = f"""
@@ -65,7 +65,7 @@ GROUP BY grain, period_start, ROLLUP (server_name)
 
 def filled_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly candles without gaps: a silent hour repeats the latest close."""
-    return candles.gapless_hourly_candles(read_table(spark, data_dir, "raw_ticks"), PER_SERVER)
+    return candles.gapless_hourly_candles(stored_ticks(spark, data_dir), PER_SERVER)
 
 
 FILLED_HOURLY_CANDLES_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.times import MARKET_ZONE
 from tickloom.operators import drawdown, falls
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import PER_SERVER
+from tickloom.plans.export import PER_SERVER, stored_ticks
 from tickloom.sources.tables import read_table
 
 _PRICED_TICKS = "(FROM raw_ticks WHERE price IS NOT NULL)"
@@ -15,7 +15,7 @@ _PRICED_TICKS = "(FROM raw_ticks WHERE price IS NOT NULL)"
 
 def max_drawdown_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest fall below the running peak, as a share of that peak."""
-    return drawdown.max_relative_drawdown(read_table(spark, data_dir, "raw_ticks"))
+    return drawdown.max_relative_drawdown(stored_ticks(spark, data_dir))
 
 
 MAX_DRAWDOWN_RATIO_SQL = f"""
@@ -27,7 +27,7 @@ FROM (FROM {sql.peak_shares("raw_ticks")} ORDER BY share DESC, {sql.ASCENDING} L
 
 def max_drawdown_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's largest fall, with the times and prices of its high and low."""
-    return drawdown.dated_max_drawdown(read_table(spark, data_dir, "raw_ticks"), PER_SERVER)
+    return drawdown.dated_max_drawdown(stored_ticks(spark, data_dir), PER_SERVER)
 
 
 MAX_DRAWDOWN_BY_SERVER_SQL = f"""
@@ -49,7 +49,7 @@ def daily_drawdown_and_runup(
     spark: SparkSession, data_dir: str, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """The largest fall and the largest rise within each local calendar day."""
-    return drawdown.daily_swings(read_table(spark, data_dir, "raw_ticks"), zone)
+    return drawdown.daily_swings(stored_ticks(spark, data_dir), zone)
 
 
 DAILY_DRAWDOWN_AND_RUNUP_SQL = f"""
@@ -64,7 +64,7 @@ GROUP BY ALL
 
 def rolling_day_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's maximum drawdown over the trailing 24 hours, at every whole hour."""
-    return drawdown.rolling_drawdown(read_table(spark, data_dir, "raw_ticks"), PER_SERVER)
+    return drawdown.rolling_drawdown(stored_ticks(spark, data_dir), PER_SERVER)
 
 
 ROLLING_DAY_DRAWDOWN_SQL = f"""
@@ -79,7 +79,7 @@ FROM {sql.falls("copies", by="server_name, window_end")} GROUP BY ALL
 
 def underwater_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the price stood below the highest earlier price, at every instant."""
-    return falls.underwater(read_table(spark, data_dir, "raw_ticks"))
+    return falls.underwater(stored_ticks(spark, data_dir))
 
 
 UNDERWATER_CURVE_SQL = f"""
@@ -118,7 +118,7 @@ FROM numbered GROUP BY server_name, run HAVING count(*) > 1
 
 def top_drawdown_pairs(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The largest falls from any second to any later one, ranked, with both times."""
-    return falls.largest_falls(read_table(spark, data_dir, "raw_ticks"), count)
+    return falls.largest_falls(stored_ticks(spark, data_dir), count)
 
 
 TOP_DRAWDOWN_PAIRS_SQL = f"""

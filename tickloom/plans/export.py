@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.envelopes import decode_changes, decode_ticks
 from tickloom.sources.feeds import FileFeed
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.tables import table_path
+from tickloom.sources.stored import TickTable
+from tickloom.sources.tables import read_table, table_path
+from tickloom.streaming.ingest import TICKS_FOLDER
 from tickloom.streaming.jobs import StreamJob
 
 # When the tick and source tables were exported, in UTC. Queries use it in place of the clock.
@@ -18,6 +20,12 @@ EXPORTED_AT = datetime(2024, 11, 4, 10, 5)
 PER_SERVER = ("server_name",)
 
 
+def stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported tick table or, if the folder is an ingest job's target, that job's."""
+    ingested = TickTable(spark, f"{data_dir}/{TICKS_FOLDER}")
+    return read_table(spark, data_dir, "raw_ticks") if ingested.is_new() else ingested.indexed()
+
+
 def wrapped_feed(data_dir: str) -> FileFeed:
     """The landed feed whose messages carry their envelope under ``payload``."""
     return FileFeed(table_path(data_dir, "change_feed"))

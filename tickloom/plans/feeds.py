@@ -12,7 +12,7 @@ from tickloom.operators import monitoring, offsets, snapshots
 from tickloom.operators.envelopes import ENVELOPE, decode_any_form
 from tickloom.operators.validation import field_inventory
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, feed_ticks
+from tickloom.plans.export import EXPORTED_AT, feed_ticks, stored_ticks
 from tickloom.sources.tables import read_table
 
 
@@ -50,7 +50,7 @@ def snapshot_feed(
     spark: SparkSession, data_dir: str, taken_at: datetime = EXPORTED_AT
 ) -> DataFrame:
     """The source table as snapshot-read messages, to seed a consumer that missed the history."""
-    ticks = read_table(spark, data_dir, "raw_ticks")
+    ticks = stored_ticks(spark, data_dir)
     settings = snapshots.capture_settings(read_table(spark, data_dir, "connectors"), ticks)
     holding = read_table(spark, data_dir, "holding")
     return snapshots.snapshot_messages(holding, settings, utc(taken_at))

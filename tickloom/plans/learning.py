@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.models.corrections import score_corrections
 from tickloom.models.ranges import forecast_ranges
 from tickloom.models.regimes import label_regimes
-from tickloom.plans.export import PER_SERVER
+from tickloom.plans.export import PER_SERVER, stored_ticks
 from tickloom.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2024, 11, 1)
@@ -31,4 +31,4 @@ def correction_risk(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Score how likely each new tick is to have its price corrected."""
-    return score_corrections(read_table(spark, data_dir, "raw_ticks"), PER_SERVER, train_before)
+    return score_corrections(stored_ticks(spark, data_dir), PER_SERVER, train_before)

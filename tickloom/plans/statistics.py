@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import averages, outliers, returns
 from tickloom.operators.trailing import with_trailing_extremes
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import PER_SERVER
+from tickloom.plans.export import PER_SERVER, stored_ticks
 from tickloom.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ WINDOW past_hour AS (PARTITION BY server_name ORDER BY datetime_created
 
 def top_hourly_moves(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each server's largest moves from one hourly close to the next."""
-    return returns.largest_hourly_moves(read_table(spark, data_dir, "raw_ticks"), PER_SERVER, count)
+    return returns.largest_hourly_moves(stored_ticks(spark, data_dir), PER_SERVER, count)
 
 
 TOP_HOURLY_MOVES_SQL = f"""
@@ -87,7 +87,7 @@ FROM moves QUALIFY move_rank <= 10
 
 def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's realised volatility per day, from five-minute closes."""
-    return returns.realised_volatility(read_table(spark, data_dir, "raw_ticks"), PER_SERVER)
+    return returns.realised_volatility(stored_ticks(spark, data_dir), PER_SERVER)
 
 
 DAILY_VOLATILITY_SQL = f"""
@@ -107,8 +107,7 @@ FROM steps GROUP BY ALL
 
 def smoothed_close(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
     """Each server's minute closes with their exponential moving average."""
-    ticks = read_table(spark, data_dir, "raw_ticks")
-    return returns.smoothed_minute_closes(ticks, PER_SERVER, weight)
+    return returns.smoothed_minute_closes(stored_ticks(spark, data_dir), PER_SERVER, weight)
 
 
 SMOOTHED_CLOSE_SQL = f"""
@@ -122,7 +121,7 @@ FROM (SELECT server_name, date_trunc('minute', datetime_created) AS minute_start
 
 def off_market_ticks(spark: SparkSession, data_dir: str, tolerance: float = 0.025) -> DataFrame:
     """Prices far from the median that all servers quoted in the same five minutes."""
-    return outliers.off_market(read_table(spark, data_dir, "raw_ticks"), PER_SERVER, tolerance)
+    return outliers.off_market(stored_ticks(spark, data_dir), PER_SERVER, tolerance)
 
 
 OFF_MARKET_TICKS_SQL = f"""
@@ -137,9 +136,9 @@ QUALIFY count(*) OVER same_period >= 3 AND median_price > 0
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each hour's 5th, 50th and 95th price percentile."""
-    return outliers.hourly_price_quantiles(read_table(spark, data_dir, "raw_ticks"))
+    return outliers.hourly_price_quantiles(stored_ticks(spark, data_dir))
 
 
 def clipped_hourly_range(spark: SparkSession, data_dir: str, deviations: int = 3) -> DataFrame:
     """Each hour's lowest, highest and mean price once no outlier is left to discard."""
-    return outliers.clipped_hourly_prices(read_table(spark, data_dir, "raw_ticks"), deviations)
+    return outliers.clipped_hourly_prices(stored_ticks(spark, data_dir), deviations)

@@ -10,7 +10,7 @@ from tickloom.functions.times import utc
 from tickloom.operators import upkeep
 from tickloom.operators.changes import apply_changes, undo_changes
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, feed_changes, feed_ticks, target_folder
+from tickloom.plans.export import EXPORTED_AT, feed_changes, feed_ticks, stored_ticks, target_folder
 from tickloom.sources.stored import TickTable, publish
 from tickloom.sources.tables import read_table
 
@@ -58,7 +58,7 @@ FROM holding ANTI JOIN undone USING (server_name, datetime_created)
 def backfill_ticks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay the feed into the tick table and return the ticks that it lacked."""
     table = TickTable(spark, target_folder(spark, target))
-    exported = read_table(spark, data_dir, "raw_ticks")
+    exported = stored_ticks(spark, data_dir)
     return upkeep.backfill(table, exported, feed_ticks(spark, data_dir))
 
 
@@ -79,7 +79,7 @@ def refresh_hourly_candles(
 ) -> DataFrame:
     """Upsert the feed's ticks into the stored hourly candles, and mark what changed."""
     table = upkeep.candle_table(spark, target_folder(spark, target))
-    exported = read_table(spark, data_dir, "raw_ticks")
+    exported = stored_ticks(spark, data_dir)
     return upkeep.refresh_candles(table, exported, feed_ticks(spark, data_dir))
 
 
@@ -98,7 +98,7 @@ FROM refreshed LEFT JOIN earlier ON refreshed.hour_start = earlier.hour_start
 def compact_tick_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the tick table by day and in time order without repeats, and report on each day."""
     table = TickTable(spark, target_folder(spark, target))
-    return upkeep.compact(table, read_table(spark, data_dir, "raw_ticks"))
+    return upkeep.compact(table, stored_ticks(spark, data_dir))
 
 
 COMPACT_TICK_TABLE_SQL = """
@@ -147,7 +147,7 @@ FROM judged
 
 def reconcile_ticks_with_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the tick table and the source table disagree, and how."""
-    ticks = read_table(spark, data_dir, "raw_ticks")
+    ticks = stored_ticks(spark, data_dir)
     return upkeep.disagreements(ticks, read_table(spark, data_dir, "holding"))
 
 

@@ -14,8 +14,7 @@ from tickloom.functions.times import MARKET_ZONE, SECOND
 from tickloom.operators import last_hour
 from tickloom.operators.ranges import price_ranges
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, drain, wrapped_feed
-from tickloom.sources.tables import read_table
+from tickloom.plans.export import EXPORTED_AT, drain, stored_ticks, wrapped_feed
 from tickloom.streaming.ingest import LivePriceViews
 
 _RECENT_TICKS = f"raw_ticks WHERE datetime_created >= TIMESTAMP '{EXPORTED_AT}' - INTERVAL 1 HOUR"
@@ -23,7 +22,7 @@ _SECOND = "date_trunc('second', datetime_created)"
 
 
 def _last_hour(spark: SparkSession, data_dir: str, now: datetime | None, zone: str) -> DataFrame:
-    return last_hour.last_hour_candles(read_table(spark, data_dir, "raw_ticks"), now, zone)
+    return last_hour.last_hour_candles(stored_ticks(spark, data_dir), now, zone)
 
 
 def min_max_price_last_hour(
@@ -68,7 +67,7 @@ FROM {_RECENT_TICKS} GROUP BY ALL
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest fall from a price to one in a later second, over all stored ticks."""
-    seconds = price_ranges(read_table(spark, data_dir, "raw_ticks"), SECOND)
+    seconds = price_ranges(stored_ticks(spark, data_dir), SECOND)
     return last_hour.publish_drawdown_view(seconds)
 
 
@@ -77,7 +76,7 @@ MAX_DRAWDOWN_SQL = f"SELECT max(fall) AS maxdrawdown FROM {sql.falls('raw_ticks'
 
 def last_hour_replay(spark: SparkSession, data_dir: str, zone: str = MARKET_ZONE) -> DataFrame:
     """What the last-hour views would have shown at every five-minute mark."""
-    return last_hour.replay_last_hour(read_table(spark, data_dir, "raw_ticks"), zone=zone)
+    return last_hour.replay_last_hour(stored_ticks(spark, data_dir), zone=zone)
 
 
 LAST_HOUR_REPLAY_SQL = f"""

@@ -22,8 +22,8 @@ from tickloom.sources.tables import MINUTE_INDEX, TICK_SCHEMA
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Small versions are rewritten as one whenever this many of equal rank have piled up, so that
-# frequent writes do not leave countless small files.
+# This many versions that each cover equally many writes are rewritten as one, so that frequent
+# writes do not leave countless small files.
 FOLD_AT = 8
 
 # Versions that together exceed this size stay as they are, which bounds the work of any write.
@@ -144,11 +144,12 @@ class StoredTable:
         }
         return list(self._finished.values())
 
-    @staticmethod
-    def _current(versions: list[_Version]) -> list[_Version]:
+    def _current(self, versions: list[_Version]) -> list[_Version]:
         """The versions that no other one covers, oldest first."""
         current: list[_Version] = []
         for version in sorted(versions, key=lambda each: (each.first, -each.last)):
+            if version.first > _next_write(current):
+                raise FileNotFoundError(f"write {_next_write(current)} of {self.path} is missing")
             if version.first == _next_write(current):
                 current.append(version)
         return current

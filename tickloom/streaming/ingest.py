@@ -18,6 +18,8 @@ from tickloom.sources.stored import StoredTable, TickTable
 from tickloom.streaming.batches import Batch, cached, each_batch
 from tickloom.streaming.jobs import StreamJob
 
+TICKS_FOLDER = "ticks"
+
 _BATCH_LOG_SCHEMA = (
     "batch_id bigint, records bigint, ticks bigint, malformed bigint, last_arrival timestamp_ntz"
 )
@@ -32,7 +34,7 @@ class TickIngest(StreamJob):
     """
 
     def __post_init__(self) -> None:
-        self.tick_table = TickTable(self.spark, f"{self.target}/ticks")
+        self.tick_table = TickTable(self.spark, f"{self.target}/{TICKS_FOLDER}")
         self.batch_log = StoredTable(self.spark, f"{self.target}/batches", _BATCH_LOG_SCHEMA)
 
     def prepare(self) -> None:

@@ -8,6 +8,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from tickloom.streaming.batches import upserts
 # The batch interval of a job that starts each batch as soon as the one before it is done.
 AT_ONCE = timedelta(0)
 
+# Keeps jobs that start in different threads from restoring each other's temporary setting.
+_SETTING_LOCK = Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -152,12 +156,13 @@ def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     topic, far too little for a number of partitions that suits shuffling ticks.
     """
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // 8))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _SETTING_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // 8))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def stop(queries: Sequence[StreamingQuery]) -> None:
