@@ -11,7 +11,7 @@ from tickloom import plans
 
 QUERIES = plans.catalog()
 STATED = [name for name in QUERIES if statement_of(name)]
-UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 @pytest.mark.parametrize("export", ["sample", "awkward", "empty"])

@@ -9,10 +9,12 @@ from statistics import fmean, mean, pvariance
 import pytest
 
 from tests import awkward
-from tests.support import INT_MAX, INT_MIN, assert_rows, at, frame, grouped, tick
+from tests.support import INT_MAX, INT_MIN, assert_rows, at, frame, grouped, rows_of, run_sql, tick
 from tickloom.functions.times import MINUTE
 from tickloom.operators import outliers, returns, trailing
 from tickloom.operators.ranges import price_ranges
+from tickloom.plans.sql_parts import HOUR_START
+from tickloom.plans.statistics import clipped_hourly_range
 
 BY = ["server_name"]
 
@@ -38,15 +40,28 @@ def clipped(prices: list[int | None]) -> tuple:
         kept = inside
 
 
-@pytest.mark.parametrize("prices_per_task", [outliers.MAX_PRICES_PER_TASK, 1])
-def test_clipping_repeats_until_nothing_is_discarded(spark, monkeypatch, prices_per_task):
-    monkeypatch.setattr(outliers, "MAX_PRICES_PER_TASK", prices_per_task)
-    hours = {at(60 * number): prices for number, prices in enumerate(HOURS_TO_CLIP.values())}
+def test_clipping_repeats_until_nothing_is_discarded(spark):
+    draw = random.Random(1)
+    near_the_limit = [
+        [level + step for step in draw.choices(range(-2, 3), [1, 2, 30, 2, 1], k=size)]
+        for level in (INT_MIN + 2, -1, 0, 1000, INT_MAX - 2)
+        for size in range(8, 60)
+    ]
+    cases = [*HOURS_TO_CLIP.values(), *near_the_limit]
+    hours = {at(60 * number): prices for number, prices in enumerate(cases)}
     ticks = [tick(hour, price) for hour, prices in hours.items() for price in prices]
     found = outliers.clipped_hourly_prices(frame(spark, [*ticks, tick(at(-1), None)]))
     assert_rows(found, [(hour, *clipped(prices)) for hour, prices in hours.items()])
 
 
+@pytest.mark.parametrize("export", ["sample", "awkward"])
+def test_clipping_of_an_export(spark, exports, export):
+    statement = f"SELECT {HOUR_START}, list(price) FROM raw_ticks WHERE price IS NOT NULL"
+    hours = rows_of(run_sql(f"{statement} GROUP BY ALL", exports[export]))
+    found = clipped_hourly_range(spark, exports[export])
+    assert_rows(found, [(hour, *clipped(prices)) for hour, prices in hours])
+
+
 def test_a_price_exactly_at_the_tolerance_is_on_the_market(spark):
     prices = [974, 975, 1000, 1025, 1026]
     ticks = [tick(at(0, second), price) for second, price in enumerate(prices)]

@@ -6,28 +6,24 @@ one row per period and distinct price.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import wide
 from tickloom.functions.times import FIVE_MINUTES, HOUR, period_start
 from tickloom.operators.lookups import lookup_table
+from tickloom.operators.ranges import extremes
 from tickloom.sources.folders import staged
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
-# The most distinct prices of one hour that are clipped in the memory of a single task.
-MAX_PRICES_PER_TASK = 200_000
-
-_LIMITS_SCHEMA = "low bigint, high bigint"
+# Clipping usually ends within a few passes, so this many share one shuffle and one check.
+PASSES_PER_CHECK = 6
 
 
 def price_histogram(ticks: DataFrame, period: Column) -> DataFrame:
@@ -97,76 +93,44 @@ def clipped_hourly_prices(ticks: DataFrame, deviations: int = 3) -> DataFrame:
     """Each UTC hour's price range and mean after discarding outliers until none is left.
 
     An outlier is strictly more than ``deviations`` standard deviations from the mean of the prices
-    still kept. Each hour's histogram is clipped to the end inside one task. An hour with too many
-    distinct prices for that is clipped by repeated distributed passes, with the same result.
+    still kept. The ticks are read once; all passes run over their histogram.
     """
-    hour = period_start("datetime_created", HOUR).alias("hour_start")
-    histogram = staged(price_histogram(ticks, hour))
-    crowded = histogram.groupBy("hour_start").count().where(F.col("count") > MAX_PRICES_PER_TASK)
-    if crowded.isEmpty():
-        limits = _clip_in_tasks(histogram, deviations)
-    else:
-        limits = _clip_in_tasks(histogram.join(crowded, "hour_start", "left_anti"), deviations)
-        rest = _clip_in_passes(histogram.join(crowded, "hour_start", "left_semi"), deviations)
-        limits = limits.unionByName(rest)
-
-    is_kept = F.col("price").between(F.col("low"), F.col("high"))
-    price, count = F.when(is_kept, F.col("price")), F.when(is_kept, F.col("ticks"))
-    total = F.sum(price.cast("decimal(10,0)") * count)
-    return (
-        histogram.join(limits, "hour_start")
-        .groupBy("hour_start")
-        .agg(
+    hour = Window.partitionBy("hour_start")
+    price, count = F.col("price").cast("decimal(10,0)"), F.col("ticks")
+    moments = {
+        "size": F.sum(count).over(hour),
+        "total": F.sum(price * count).over(hour),
+        "squares": F.sum(price * price * count).over(hour),
+    }
+    is_near_mean = _is_within(deviations, price, *map(F.col, moments))
+
+    kept = price_histogram(ticks, period_start("datetime_created", HOUR).alias("hour_start"))
+    kept = kept.withColumn("first_size", moments["size"])
+    while True:
+        for _ in range(PASSES_PER_CHECK):
+            kept = kept.withColumns(moments).where(is_near_mean)
+        kept = staged(kept)
+        hours = kept.groupBy("hour_start", "size").agg(
             F.sum(count).alias("kept_count"),
-            (F.sum("ticks") - F.sum(count)).alias("dropped_count"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-            (total.cast("double") / F.sum(count)).alias("mean_price"),
+            (F.max("first_size") - F.sum(count)).alias("dropped_count"),
+            *extremes("price", "price"),
+            (F.max("total").cast("double") / F.col("size")).alias("mean_price"),
         )
-    )
-
-
-def _clip_in_tasks(histogram: DataFrame, deviations: int) -> DataFrame:
-    """The final limits of each hour, from passes over its histogram in one task's memory."""
+        if hours.where("kept_count < size").isEmpty():
+            return hours.drop("size")
 
-    # Self-contained, so that executors need no copy of this package.
-    def clip(hour):
-        prices, counts = (np.array(hour[name].to_pylist(), object) for name in ("price", "ticks"))
-        while True:
-            # Scaled by the count and held as Python integers, the comparison is exact.
-            count, total = counts.sum(), counts @ prices
-            variance = count * (counts @ prices**2) - total**2
-            inside = (count * prices - total) ** 2 <= deviations**2 * variance
-            if inside.all():
-                limits = {"low": [prices.min()], "high": [prices.max()]}
-                return pa.table({"hour_start": hour["hour_start"][:1], **limits})
-            prices, counts = prices[inside], counts[inside]
 
-    schema = f"hour_start timestamp_ntz, {_LIMITS_SCHEMA}"
-    return histogram.groupBy("hour_start").applyInArrow(clip, schema)
+def _is_within(
+    deviations: int, price: Column, size: Column, total: Column, squares: Column
+) -> Column:
+    """Whether a price is within so many standard deviations of the mean, in exact arithmetic.
 
-
-def _clip_in_passes(histogram: DataFrame, deviations: int) -> DataFrame:
-    """The final limits of each hour, from one distributed aggregate per pass."""
-
-    # Called once per hour: the squared sums outgrow Spark's widest decimal.
-    @F.udf(returnType=_LIMITS_SCHEMA, useArrow=True)
-    def allowed(count, total, squares):
-        reach = math.isqrt(deviations**2 * (count * int(squares) - int(total) ** 2))
-        return -((reach - int(total)) // count), (int(total) + reach) // count
-
-    price, count = F.col("price").cast("decimal(10,0)"), F.col("ticks")
-    reach = allowed(F.sum(count), F.sum(price * count), F.sum(price * price * count))
-    kept, kept_before = histogram, None
-    while True:
-        narrowed = kept.groupBy("hour_start").agg(
-            F.greatest(reach["low"], F.min("price")).alias("low"),
-            F.least(reach["high"], F.max("price")).alias("high"),
-            F.sum(count).alias("kept"),
-        )
-        limits = staged(narrowed)
-        kept_now = limits.agg(F.sum("kept")).first()[0]
-        if kept_now == kept_before:
-            return limits.drop("kept")
-        kept = histogram.join(limits, "hour_start").where("price BETWEEN low AND high")
-        kept_before = kept_now
+    Of n prices that sum to T and whose squares sum to Q, a price p is within k deviations if
+    n p^2 - 2 p T + (1 + k^2) T^2 / n <= k^2 Q. As T^2 can outgrow Spark's widest decimal, T is
+    split into m n + r, which turns T^2 / n into m (T + r) + r^2 / n. All other terms are whole
+    numbers, so rounding that fraction up does not change the outcome.
+    """
+    whole, rest, factor = F.call_function("div", total, size), total % size, 1 + deviations**2
+    fraction = F.call_function("div", factor * rest * rest + size - 1, size)
+    mean_term = factor * (total + rest) * whole + fraction
+    return price * price * size - 2 * price * total + mean_term <= deviations**2 * squares

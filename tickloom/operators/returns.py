@@ -10,12 +10,14 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import last_price, wide
 from tickloom.functions.times import FIVE_MINUTES, HOUR, MINUTE, period_start
-from tickloom.operators.ordered import earlier_rows
+
+# Decayed to this share, even the largest 32-bit price is far below the last digit of any average.
+_NO_INFLUENCE = 1e-40
 
 
 def closes(ticks: DataFrame, width: timedelta, by: Sequence[str]) -> DataFrame:
@@ -73,31 +75,29 @@ def smoothed_minute_closes(ticks: DataFrame, by: Sequence[str], weight: float =
 
     The average starts at the first close and moves towards each later one by ``weight``.
 
-    Unrolled, it is a running sum of the closes, each scaled up by the decay it has yet to undergo.
-    The scale would overflow, so the sum is taken in blocks of rows, and each block adds the end of
-    the one before it. A block is so long that anything older has decayed by 250 powers of ten,
-    beyond the last digit of a double.
+    The closes are cut into short blocks, which are smoothed independently. Each gets its starting
+    value from all earlier closes whose influence a double can still hold.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
-    block_rows = int(-250 / math.log10(1 - weight))
-    number, decay = F.col("number"), F.col("decay")
-    place = number % block_rows
+    # A block has this many closes, and this many blocks hold all that still have any influence.
+    size = math.ceil(math.sqrt(math.log(_NO_INFLUENCE, 1 - weight)))
 
-    in_order = Window.partitionBy(*by).orderBy("period_start")
-    in_block = Window.partitionBy(*by, number - place).orderBy(number)
-    share = F.when(number == 0, 1.0).otherwise(weight)
-    block_end = F.when(place == block_rows - 1, F.col("own"))
-    handed_over = F.last(block_end, ignorenulls=True).over(earlier_rows(by, number))
-    return (
+    def step(average: Column, close: Column) -> Column:
+        return F.coalesce(weight * close + (1 - weight) * average, close)
+
+    series, prices = Window.partitionBy(*by), F.col("closes.close_price")
+    earlier = F.flatten(F.collect_list(prices).over(series.orderBy("block").rowsBetween(-size, -1)))
+    blocks = (
         closes(ticks, MINUTE, by)
-        .withColumn("number", F.row_number().over(in_order) - 1)
-        .withColumn("decay", F.pow(F.lit(1 - weight), place + 1))
-        .withColumn("own", decay * F.sum(share * F.col("close_price") / decay).over(in_block))
-        .select(
-            *by,
-            F.col("period_start").alias("minute_start"),
-            "close_price",
-            (F.col("own") + decay * F.zeroifnull(handed_over)).alias("smoothed"),
-        )
+        .withColumn("block", F.ceil(F.row_number().over(series.orderBy("period_start")) / size))
+        .groupBy(*by, "block")
+        .agg(F.sort_array(F.collect_list(F.struct("period_start", "close_price"))).alias("closes"))
+        .withColumn("start", F.aggregate(earlier, F.lit(None).cast("double"), step))
+    )
+    return blocks.select("*", F.posexplode("closes").alias("place", "minute")).select(
+        *by,
+        F.col("minute.period_start").alias("minute_start"),
+        "minute.close_price",
+        F.aggregate(F.slice(prices, 1, F.col("place") + 1), "start", step).alias("smoothed"),
     )
