@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from tests.support import assert_rows, at, frame, rows_of, run_sql, tick
-from tickloom.operators import upkeep
+from tickloom import upkeep
 from tickloom.operators.changes import apply_changes
 from tickloom.plans import upkeep as jobs
 from tickloom.plans.export import feed_changes

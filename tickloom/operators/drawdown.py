@@ -191,7 +191,11 @@ def max_relative_drawdown(ticks: DataFrame, marked: DataFrame | None = None) ->
     if marked is None:
         marked = staged(mark_for_relative_drawdown(price_ranges(ticks, MINUTE)))
     suspects = marked.where("is_suspect")
-    visits = _price_visits(within_periods(ticks, suspects, MINUTE))
+
+    # In a minute that sets no new high, only the ticks at its low matter.
+    needed = F.when(sets_new_high(), F.col("max_price")).otherwise(F.col("min_price"))
+    low_enough = ticks.where(F.col("price") <= suspects.agg(F.max(needed)).scalar())
+    visits = _price_visits(within_periods(low_enough, suspects, MINUTE))
     openings = suspects.select("period_start", F.col("peak").alias("price"))
     so_far = Window.partitionBy("period_start").orderBy("datetime_created", "position", "price")
     peaked = visits.unionByName(openings, allowMissingColumns=True)
@@ -213,7 +217,7 @@ def max_relative_drawdown(ticks: DataFrame, marked: DataFrame | None = None) ->
     )
 
 
-def _price_visits(ticks: DataFrame) -> DataFrame:
+def _price_visits(priced: DataFrame) -> DataFrame:
     """Thin out the ticks of each instant, of which one often updated row may have any number.
 
     The first tick at a positive price can raise the peak, and the last lies furthest below it;
@@ -222,8 +226,7 @@ def _price_visits(ticks: DataFrame) -> DataFrame:
     price, position = F.col("price"), F.struct("lsn")
     ends = F.array_distinct(F.array(F.min(position), F.max(position)))
     return (
-        ticks.where(price.isNotNull())
-        .groupBy("datetime_created", price, F.when(price <= 0, F.col("lsn")))
+        priced.groupBy("datetime_created", price, F.when(price <= 0, F.col("lsn")))
         .agg(ends.alias("ends"))
         .select("datetime_created", price, F.explode("ends").alias("position"))
         .withColumn("period_start", period_start("datetime_created", MINUTE))

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import upkeep
 from tickloom.functions.times import utc
-from tickloom.operators import upkeep
 from tickloom.operators.changes import apply_changes, undo_changes
+from tickloom.operators.source_rows import disagreements
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import EXPORTED_AT, feed_changes, feed_ticks, stored_ticks, target_folder
 from tickloom.sources.stored import TickTable, publish
@@ -147,8 +148,7 @@ FROM judged
 
 def reconcile_ticks_with_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the tick table and the source table disagree, and how."""
-    ticks = stored_ticks(spark, data_dir)
-    return upkeep.disagreements(ticks, read_table(spark, data_dir, "holding"))
+    return disagreements(stored_ticks(spark, data_dir), read_table(spark, data_dir, "holding"))
 
 
 RECONCILE_TICKS_WITH_HOLDING_SQL = """

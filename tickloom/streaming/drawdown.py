@@ -210,7 +210,7 @@ class FallAlerts(StreamJob):
         return {"alerts": each_batch(self.ticks().where(F.col("price") > 0), self.apply)}
 
     def apply(self, batch: Batch) -> None:
-        """Store a batch of ticks and judge the minutes that they can affect again."""
+        """Store a batch of ticks and check the minutes that they can affect again."""
         history, reach = self.history, steps_in(self.span, MINUTE)
         revised = history.add(batch.rows)
         touched = Coverage.of(revised, "period_start")
