@@ -1,4 +1,4 @@
-"""A small export in which the rare cases are common.
+"""Small exports and series in which the rare cases are common.
 
 All rows and messages are made up for the tests, including the deliberately damaged ones.
 """
@@ -15,6 +15,7 @@ from tickloom.functions.times import EPOCH, micros
 from tickloom.operators.ordered import POSITION_BLOCK_BITS
 
 BLOCK = 2**POSITION_BLOCK_BITS
+HOT_ROWS = 30_000
 
 ZONES = {
     "alpha": "America/New_York",
@@ -217,3 +218,27 @@ def crowded_tables() -> dict[str, list[tuple]]:
         for offset, event in enumerate(events)
     ]
     return {"raw_ticks": [tick(at(), price) for price in amounts], "change_feed": feed}
+
+
+def skewed_tables() -> dict[str, list[tuple]]:
+    """One server and partition, whose rows are a third each: copies, updates of a row, one hour.
+
+    All changes belong to one transaction, and each third arrives at a single moment.
+    """
+    draw, steps = random.Random(1), range(HOT_ROWS)
+    copies = [tick(at(-120), 900)] * HOT_ROWS
+    updates = [tick(at(-60), draw.randint(800, 1000), 2 + 10_000 * step) for step in steps]
+    rally = [tick(at(60 * step / HOT_ROWS), step // 50 + draw.randint(990, 1010)) for step in steps]
+
+    def delivery(offset: int, row: Tick) -> tuple:
+        event = envelope("u", image(row.time, row.price), image(row.time), row.lsn, txId=1)
+        event["transaction"] = {"data_collection_order": offset}
+        return record(offset, wrap(event), arrived=at(60 + offset // HOT_ROWS))
+
+    feed = [delivery(*numbered) for numbered in enumerate(rally + updates, HOT_ROWS)]
+    return {
+        "raw_ticks": copies + updates + rally,
+        "holding": [row[:4] for row in rally],
+        "change_feed": [delivery(0, copies[0])] * HOT_ROWS + feed,
+        "consumer_offsets": [("audit", "alpha", 0, HOT_ROWS + 100, at())],
+    }

@@ -19,7 +19,7 @@ from tickloom.session import LOCAL_JVM_OPTIONS, build_session
 from tickloom.sources import stored
 
 CORES = min(8, os.cpu_count())
-EXPORTS = {"sample_dir", "large_sample_dir", "awkward_dir", "crowded_dir", "empty_dir"}
+EXPORTS = ("sample", "large_sample", "awkward", "crowded", "skewed", "empty")
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
+        # The size of an uncompressed shuffle partition tells how many rows it has.
+        "spark.shuffle.compress": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Without isolation, the tests' sessions share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
@@ -67,6 +69,12 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("crowded"), awkward.crowded_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory) -> str:
+    """An export that consists of three hot groups."""
+    return write_export(tmp_path_factory.mktemp("skewed"), awkward.skewed_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """An export whose tables have no rows."""
@@ -75,8 +83,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def exports(request) -> dict[str, str]:
-    """The folder of each export, by the name of its fixture without ``_dir``."""
-    return {name.removesuffix("_dir"): request.getfixturevalue(name) for name in EXPORTS}
+    """The folder of each export by name."""
+    return {name: request.getfixturevalue(f"{name}_dir") for name in EXPORTS}
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -96,7 +104,7 @@ def _fixtures(test: pytest.Function) -> set[str]:
 
 
 def _runs_alone(test: pytest.Function) -> bool:
-    shareable = {"spark", "tmp_path", "exports", *EXPORTS}
+    shareable = {"spark", "tmp_path", "exports", *(f"{name}_dir" for name in EXPORTS)}
     return "side_by_side" not in test.fixturenames or not _fixtures(test) <= shareable
 
 

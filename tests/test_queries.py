@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_rows, physical_plan, run_sql, statement_of
 from tickloom import plans
+from tickloom.operators import lookups
 
 QUERIES = plans.catalog()
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -29,6 +30,12 @@ def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, na
     assert_rows(QUERIES[name](spark, empty_dir), [])
 
 
+@pytest.mark.parametrize("name", ["offset_gaps", "consumer_lag", "underwater_curve"])
+def test_the_result_is_the_same_if_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    assert_rows(QUERIES[name](spark, awkward_dir), run_sql(statement_of(name), awkward_dir))
+
+
 def test_hourly_candles_take_one_pruned_scan_and_one_shuffle(spark, sample_dir):
     plan = physical_plan(QUERIES["hourly_ohlc"](spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

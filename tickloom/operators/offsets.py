@@ -1,15 +1,31 @@
-"""Broker positions: what was committed, what is still unread and what is missing."""
+"""Broker positions: what was committed, what is still unread and what is missing.
+
+Records are summed up in *words* of 64 consecutive offsets. A bit mask counts a word's distinct
+records, so repeats are dropped without shuffling the records themselves.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.lookups import broadcast_if_small
+from tickloom.operators.lookups import broadcast_if_small, fits_broadcast
 from tickloom.operators.ordered import OFFSET_BLOCK_BITS, with_neighbour
 from tickloom.sources.folders import staged
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY
 
+_WORD_KEY = ("word", *PARTITION_KEY)
+
+
+def word_of(offset: str) -> Column:
+    """The number of the word that an offset lies in."""
+    return F.shiftright(offset, 6).alias("word")
+
+
+def distinct_records() -> Column:
+    """Aggregate over rows of one partition and word: how many distinct records they are."""
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")))
+
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each group's next_offset per partition: its latest commit, even if that wound it back."""
@@ -32,39 +48,19 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where("next_offset IS NULL OR msg_offset >= next_offset").select(*records.columns)
 
 
-def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Sum up the records in stretches of offsets that none of the positions cuts through.
-
-    A stretch is a word of 64 offsets, or a single offset of a word in which a position lies. Its
-    distinct records are counted in a bit mask, so they need not be shuffled to drop the repeats.
-    """
-    offset, word = F.col("msg_offset"), [*PARTITION_KEY, "word"]
-    cuts = positions.withColumn("word", F.shiftright("next_offset", 6)).select(*word).distinct()
-    present = F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))"))
-    return (
-        records.withColumn("word", F.shiftright(offset, 6))
-        .join(cuts.withColumn("is_cut", F.lit(True)), word, "left")
-        .groupBy(*word, F.when(F.col("is_cut"), offset))
-        .agg(
-            F.max(offset).alias("last"),
-            F.bit_count(present).alias("size"),
-            F.min("broker_ts").alias("since"),
-        )
-    )
-
-
 def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition: its position, the end, and what lies between."""
-    committed = staged(committed_positions(commits))
-    groups = committed.agg(F.collect_set("group_name")).scalar()
-    positions = broadcast_if_small(committed, committed.count())
+    positions = staged(committed_positions(commits))
+    count = positions.count()
+    cut_words = positions.select(*PARTITION_KEY, word_of("next_offset")).distinct()
+
     key, position = ["group_name", *PARTITION_KEY], F.col("next_offset")
     is_unread = position.isNull() | (F.col("last") >= position)
     return (
-        _stretches(records, positions)
-        .withColumn("groups", groups)
+        _stretches(records, cut_words, count)
+        .withColumn("groups", positions.agg(F.collect_set("group_name")).scalar())
         .withColumn("group_name", F.explode("groups"))
-        .join(positions, key, "left")
+        .join(broadcast_if_small(positions, count), key, "left")
         .groupBy(*key, position)
         .agg(
             (F.max("last") + 1).alias("end_offset"),
@@ -76,21 +72,53 @@ def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def missing_offsets(records: DataFrame) -> DataFrame:
     """Each run of absent offsets within a partition, with the arrival times on either side."""
-    offset, previous = F.col("msg_offset"), F.col("previous.msg_offset")
+    words = records.groupBy(word_of("msg_offset"), *PARTITION_KEY).agg(*_stretch_summary())
+    with_holes = staged(words.where("size <= last - first").select(*_WORD_KEY))
+
+    start, previous_end = F.col("first"), F.col("previous.last")
     after_gaps = with_neighbour(
-        records.select(*RECORD_KEY, "broker_ts").distinct(),
+        _stretches(records, with_holes, with_holes.count()),
         "previous",
-        ["msg_offset", "broker_ts"],
+        ["last", "last_arrival"],
         by=PARTITION_KEY,
-        position="msg_offset",
+        position="first",
         block_bits=OFFSET_BLOCK_BITS,
-        keep=offset > previous + 1,
+        keep=start > previous_end + 1,
     )
     return after_gaps.select(
         *PARTITION_KEY,
-        (previous + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - previous - 1).alias("missing_count"),
-        F.col("previous.broker_ts").alias("before_ts"),
-        F.col("broker_ts").alias("after_ts"),
+        (previous_end + 1).alias("first_missing"),
+        (start - 1).alias("last_missing"),
+        (start - previous_end - 1).alias("missing_count"),
+        F.col("previous.last_arrival").alias("before_ts"),
+        F.col("first_arrival").alias("after_ts"),
+    )
+
+
+def _stretch_summary() -> list[Column]:
+    """Aggregates over records of one word: their ends, distinct number and earliest arrival."""
+    offset = F.col("msg_offset")
+    return [
+        F.min(offset).alias("first"),
+        F.max(offset).alias("last"),
+        F.min_by("broker_ts", offset).alias("first_arrival"),
+        F.max_by("broker_ts", offset).alias("last_arrival"),
+        distinct_records().alias("size"),
+        F.min("broker_ts").alias("since"),
+    ]
+
+
+def _stretches(records: DataFrame, cut_words: DataFrame, most_cuts: int) -> DataFrame:
+    """A summary per word, but per offset in the ``cut_words``, which are ``most_cuts`` at most."""
+    records = records.select(*RECORD_KEY, "broker_ts", word_of("msg_offset"))
+    cuts = cut_words.withColumn("is_cut", F.lit(True))
+    if fits_broadcast(most_cuts):
+        cuts = F.broadcast(cuts)
+    else:
+        # The join then shuffles the records, and would bring all copies of one to a single task.
+        records = records.distinct()
+    return (
+        records.join(cuts, list(_WORD_KEY), "left")
+        .groupBy(*_WORD_KEY, F.when(F.col("is_cut"), F.col("msg_offset")).alias("single"))
+        .agg(*_stretch_summary())
     )

@@ -12,7 +12,8 @@ from tickloom.operators.envelopes import (
     with_envelope,
     with_json_object,
 )
-from tickloom.sources.tables import RECORD_KEY
+from tickloom.operators.offsets import distinct_records, word_of
+from tickloom.sources.tables import PARTITION_KEY
 
 _AMOUNTS = ("price", "volume")
 _SECTIONS = [name for name, members in ENVELOPE.items() if not isinstance(members, str)]
@@ -82,26 +83,24 @@ def field_inventory(records: DataFrame, wrapped: bool = True) -> DataFrame:
             F.transform(F.map_values(fields), _json_type).alias("json_type"),
         )
 
-    shapes = (
-        parsed.select(*RECORD_KEY, "broker_ts", F.array(*map(shape_of, _SECTIONS)).alias("shape"))
-        .distinct()
-        .groupBy("shape")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
+    shape = F.array(*map(shape_of, _SECTIONS)).alias("shape")
+    words = parsed.groupBy(word_of("msg_offset"), *PARTITION_KEY, shape).agg(
+        distinct_records().alias("record_count"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
     )
+    totals = [
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+    shapes = words.groupBy("shape").agg(*totals)
     fields = shapes.select("*", F.inline("shape")).select(
         "section",
         F.inline(F.array_distinct(F.arrays_zip("name", "json_type"))),
-        *("records", "first_seen", "last_seen"),
+        *("record_count", "first_seen", "last_seen"),
     )
     name = F.replace(F.substr("name", F.lit(2)), F.lit('" '), F.lit('"'))
     known = [f"{section}.{field}" for section in _SECTIONS for field in ENVELOPE[section]]
-    is_declared = F.concat_ws(".", "section", name).isin(known).alias("declared")
-    return fields.groupBy("section", name.alias("field_name"), "json_type", is_declared).agg(
-        F.sum("records").alias("record_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    declared = F.concat_ws(".", "section", name).isin(known).alias("declared")
+    return fields.groupBy("section", name.alias("field_name"), "json_type", declared).agg(*totals)

@@ -15,7 +15,7 @@ from tickloom.functions.prices import CANDLE_PARTS_SCHEMA
 from tickloom.functions.times import HOUR, utc
 from tickloom.operators.candles import candles, merge_candles, with_revision_status
 from tickloom.operators.changes import first_deliveries
-from tickloom.operators.lookups import absent_from
+from tickloom.operators.lookups import absent_from, lookup_table
 from tickloom.operators.source_rows import quote_outcomes
 from tickloom.sources.folders import staged
 from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
@@ -31,7 +31,11 @@ def backfill(table: TickTable, exported: DataFrame, feed_ticks: DataFrame) -> Da
         table.add(exported)
     named = feed_ticks.where(F.col("server_name").isNotNull())
     candidates = staged(first_deliveries(named, ["price", "volume"]))
-    missing = absent_from(candidates, table.indexed(), "datetime_created", ["server_name", "lsn"])
+
+    # However far back its ticks are dated, a feed covers only the recent end of each server's log.
+    oldest = lookup_table(candidates.groupBy("server_name").agg(F.min("lsn").alias("oldest_lsn")))
+    overlap = table.indexed().join(oldest, "server_name").where("lsn IS NULL OR lsn >= oldest_lsn")
+    missing = absent_from(candidates, overlap, "datetime_created", ["server_name", "lsn"])
     return table.add(missing).drop("tick_date")
 
 
