@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import Landing, assert_rows, at, quote
-from tickloom.cli import main
+from tickloom import plans
+from tickloom.cli import JOBS, main
 from tickloom.streaming.ingest import TickIngest
 
 
+def test_every_query_and_job_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in [*plans.catalog(), *JOBS] if f"`{name}`" not in guide] == []
+
+
 def test_a_query_takes_options_and_writes_its_result(spark, tmp_path, awkward_dir):
     output = str(tmp_path / "result")
     main(["query", "top_hourly_moves", awkward_dir, "--count", "1", "--output", output], spark)

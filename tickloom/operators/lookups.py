@@ -135,7 +135,7 @@ def possible_matches(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame
     """The stored rows that share their ``time`` with one of ``rows``, and perhaps some more.
 
     Nothing is shuffled, and stored rows of one time stay together. ``rows`` is measured at once
-    and read again, so it should be cached or staged.
+    and read again, so it should be cheap to read: a plain scan, cached or staged.
     """
     coverage = Coverage.of(rows, time)
     nearby = coverage.narrow(stored, time)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookups import possible_matches
 from tickloom.operators.ordered import salt
 from tickloom.sources.tables import ROW_KEY
 
@@ -28,11 +29,10 @@ def quote_outcomes(quotes: DataFrame, holding: DataFrame, load_time: Column) ->
     )
 
     # Retries and undated quotes pile up on one key, so the key is settled on one claim per salt.
-    # Stored rows take part as claims without a salt, and only from the quotes' span of time.
+    # Stored rows take part as claims without a salt.
     claims = prepared.where(~F.col("out_of_range")).groupBy(*ROW_KEY, "salt")
     claims = claims.agg(F.min("quote_id").alias("claim"))
-    earliest = prepared.agg(F.min("datetime_created")).scalar()
-    taken = holding.where(F.col("datetime_created") >= earliest).select(*ROW_KEY)
+    taken = possible_matches(holding, prepared, "datetime_created").select(*ROW_KEY)
     same_key = Window.partitionBy(*ROW_KEY)
     verdicts = claims.unionByName(taken, allowMissingColumns=True).select(
         *ROW_KEY,
