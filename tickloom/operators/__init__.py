@@ -8,4 +8,7 @@ Three row shapes recur:
 
 An argument named ``by`` lists the columns that tell one price series from another. Without any,
 all ticks form a single series.
+
+Operators that need an intermediate result more than once write it to shared storage when they are
+called (see :func:`tickloom.sources.folders.staged`), so calling one can already run Spark jobs.
 """

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import wide
 from tickloom.functions.times import elapsed, from_millis
 from tickloom.operators.envelopes import CREATE, DELETE, SNAPSHOT_READ, UPDATE
+from tickloom.operators.lookups import lookup_table
 from tickloom.operators.ordered import first_per, with_neighbour
+from tickloom.sources.folders import staged
 from tickloom.sources.tables import CHANGE_KEY, RECORD_KEY, ROW_KEY
 
 IMAGE_VALUES = ("price", "volume", "old_price", "old_volume")
@@ -50,18 +52,16 @@ def with_subject_values(changes: DataFrame) -> DataFrame:
 
 
 def _overlay(table: DataFrame, verdicts: DataFrame, removes: str) -> DataFrame:
-    """Put the verdicts' price and volume in place of the table's; the op ``removes`` drops a row.
+    """Put each verdict in place of the table's row with its key; the op ``removes`` drops the row.
 
-    Both sides have one row per key, so the join cannot be skewed.
+    Most verdicts concern rows newer than the whole table. If the others are few, the table is not
+    shuffled. If it is, both sides have one row per key, so the join cannot be skewed.
     """
-    stored = table.select(*ROW_KEY, F.struct("price", "volume").alias("stored"))
-    untouched = F.col("op").isNull()
-    values = {
-        name: F.when(untouched, F.col("stored")[name]).otherwise(F.col(name))
-        for name in ("price", "volume")
-    }
-    joined = stored.join(verdicts, list(ROW_KEY), "full")
-    return joined.where(untouched | (F.col("op") != removes)).withColumns(values)
+    verdicts, time = staged(verdicts), F.col("datetime_created")
+    stored = table.select(*ROW_KEY, "price", "volume")
+    keys = verdicts.where(time <= stored.agg(F.max(time)).scalar()).select(*ROW_KEY)
+    untouched = stored.join(lookup_table(keys), list(ROW_KEY), "left_anti")
+    return untouched.unionByName(verdicts.where(F.col("op") != removes), allowMissingColumns=True)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
