@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_rows, physical_plan, run_sql, statement_of
 from tickloom import plans
 from tickloom.operators import lookups
+from tickloom.plans.sql_parts import WRAPPED_TICKS
 
 QUERIES = plans.catalog()
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -30,6 +31,17 @@ def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, na
     assert_rows(QUERIES[name](spark, empty_dir), [])
 
 
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+def test_a_feed_that_is_waiting_whole_is_reported_as_one_batch(spark, exports, export):
+    statement = f"""
+        SELECT 0 AS batch_id, min(broker_ts) AS first_arrival, max(broker_ts) AS last_arrival,
+               count(*) AS tick_count, max(price) AS max_price, min(price) AS min_price,
+               (max_price::BIGINT - min_price) / max_price AS drawdown
+        FROM {WRAPPED_TICKS}"""
+    found = QUERIES["drawdown_per_batch"](spark, exports[export])
+    assert_rows(found, run_sql(statement, exports[export]))
+
+
 @pytest.mark.parametrize("name", ["offset_gaps", "consumer_lag", "underwater_curve"])
 def test_the_result_is_the_same_if_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)

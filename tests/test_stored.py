@@ -15,7 +15,7 @@ from tests.support import assert_rows, at, frame, tick
 from tickloom.functions.times import HOUR, utc
 from tickloom.operators import lookups
 from tickloom.sources import stored
-from tickloom.sources.folders import shared_folder, staged
+from tickloom.sources.folders import Location, shared_folder, staged
 from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
 
 PAIRS = "name string, amount int"
@@ -33,6 +33,16 @@ def rows_scanned(result: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+@pytest.mark.parametrize("names", [[], ["a"], ["a", "b,c", "d e", "v1-{2}"]], ids=len)
+def test_a_folder_is_listed_whatever_its_entries_are_called(spark, tmp_path, names):
+    folder = tmp_path / "one, two"
+    location = Location(spark, str(folder))
+    location.create()
+    for name in names:
+        (folder / name).mkdir()
+    assert sorted(location.names()) == names
+
+
 def test_a_table_without_writes_is_empty(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "absent"), PAIRS)
     assert table.is_new()

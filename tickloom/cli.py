@@ -92,12 +92,23 @@ def _add_job_arguments(parser: argparse.ArgumentParser, can_print: bool) -> None
     for form in ("", "bare-"):
         source.add_argument(f"--{form}files", metavar="PATH", help="landed Parquet records")
         source.add_argument(f"--{form}topics", nargs="+", metavar="TOPIC", help="Kafka topics")
-    source.add_argument("--files-per-batch", type=int, metavar="N")
-    source.add_argument("--brokers", metavar="HOST:PORT,...")
-    positions = get_args(StartingPosition)
-    source.add_argument("--starting-offsets", choices=positions, default="earliest")
-    source.add_argument(
-        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    source.add_argument("--files-per-batch", type=int, metavar="N", help="default: all waiting")
+
+    kafka = parser.add_argument_group("Kafka")
+    kafka.add_argument("--brokers", metavar="HOST:PORT,...", help="bootstrap servers")
+    kafka.add_argument(
+        "--starting-offsets",
+        choices=get_args(StartingPosition),
+        default="earliest",
+        help="where the first run starts; default: earliest",
+    )
+    kafka.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="any option of Spark's Kafka source; may be repeated",
     )
 
     output = parser.add_mutually_exclusive_group(required=True)
@@ -125,7 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, query in plans.catalog().items():
         command = _add_command(commands, name, query, _QUERY_BASICS)
         command.add_argument("data_dir", help="folder that holds the tables")
-        command.add_argument("--output", help="new folder to write the result to, as Parquet")
+        command.add_argument("--output", help="new Parquet folder; default: print the first rows")
 
     jobs = kinds.add_parser("stream", help="run a streaming job over a feed")
     commands = jobs.add_subparsers(required=True, metavar="JOB")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,8 +27,14 @@ class Location:
 
     def names(self) -> list[str]:
         """What lies in the folder; nothing if there is no folder."""
-        entries = self._files.globStatus(self._path.suffix("/*")) or []
-        return [entry.getPath().getName() for entry in entries]
+        if not self._files.exists(self._path):
+            return []
+        # Asking the JVM for each name in turn takes seconds in a folder of thousands, so all paths
+        # are fetched as one text of the form {scheme:/folder/a,scheme:/folder/b}.
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}$)", listing)
 
     def has(self, name: str) -> bool:
         """Whether something lies at this relative path."""
