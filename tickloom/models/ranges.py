@@ -15,8 +15,18 @@ from tickloom.functions.times import DAY, HOUR, micros, to_micros, utc
 from tickloom.operators.ranges import price_ranges
 from tickloom.sources.folders import staged
 
-# The series' range an hour ago, all series' mean range then, and its own mean over the week before.
-FEATURES = ("previous_range", "market_range", "usual_range")
+FEATURES = (
+    # The series' range in the hour before, its root (which stray prices move less), and how busy
+    # that hour was.
+    "previous_range",
+    "previous_root",
+    "previous_activity",
+    # The range over all series in that hour.
+    "market_mean",
+    "market_median",
+    # The series' mean range in the week before.
+    "usual_range",
+)
 
 
 def range_examples(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,22 +34,29 @@ def range_examples(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A range is the highest less the lowest positive price, as a share of the highest.
     """
-    hours = price_ranges(ticks.where(F.col("price") > 0), HOUR, by).select(
+    activity = F.log(F.count("*")).alias("activity")
+    hours = price_ranges(ticks.where(F.col("price") > 0), HOUR, by, [activity]).select(
         *by,
         F.col("period_start").alias("hour_start"),
         share_below("max_price", "min_price").alias("actual_range"),
+        "activity",
+    )
+    actual, market = F.col("actual_range"), Window.partitionBy("hour_start")
+    compared = hours.withColumns(
+        {"mean": F.avg(actual).over(market), "median": F.median(actual).over(market)}
     )
     series = Window.partitionBy(*by).orderBy(to_micros("hour_start"))
-    past_week = series.rangeBetween(-micros(7 * DAY), -1)
-    market = F.avg("actual_range").over(Window.partitionBy("hour_start"))
-    examples = hours.withColumn("market", market).select(
+    examples = compared.select(
         *by,
         "hour_start",
-        "actual_range",
+        actual,
         (F.lag("hour_start").over(series) == F.col("hour_start") - HOUR).alias("is_adjacent"),
-        F.lag("actual_range").over(series).alias("previous_range"),
-        F.lag("market").over(series).alias("market_range"),
-        F.avg("actual_range").over(past_week).alias("usual_range"),
+        F.lag(actual).over(series).alias("previous_range"),
+        F.lag(F.sqrt(actual)).over(series).alias("previous_root"),
+        F.lag("activity").over(series).alias("previous_activity"),
+        F.lag("mean").over(series).alias("market_mean"),
+        F.lag("median").over(series).alias("market_median"),
+        F.avg(actual).over(series.rangeBetween(-micros(7 * DAY), -1)).alias("usual_range"),
     )
     return examples.where("is_adjacent").drop("is_adjacent")
 

@@ -95,6 +95,8 @@ def clipped_hourly_prices(ticks: DataFrame, deviations: int = 3) -> DataFrame:
     An outlier is strictly more than ``deviations`` standard deviations from the mean of the prices
     still kept. The ticks are read once; all passes run over their histogram.
     """
+    if deviations < 1:
+        raise ValueError("with less than one deviation, all prices of an hour could be discarded")
     hour = Window.partitionBy("hour_start")
     price, count = F.col("price").cast("decimal(10,0)"), F.col("ticks")
     moments = {

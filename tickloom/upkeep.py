@@ -1,4 +1,4 @@
-"""Batch upkeep of stored tables: backfill, compaction, refresh, bulk loads and reconciliation.
+"""Batch upkeep of stored tables: backfill, compaction, candle refresh and bulk loads.
 
 Where a function takes both exported rows and a stored table, a new table first takes over the
 export. Later runs work on the table alone, and the export is never changed.
