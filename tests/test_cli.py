@@ -23,10 +23,19 @@ def test_a_query_takes_options_and_writes_its_result(spark, tmp_path, awkward_di
     assert_rows(spark.read.parquet(output).select("move_rank").distinct(), [(1,)])
 
 
-def test_the_time_of_a_view_can_be_the_present(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize(("option", "is_empty"), [([], True), (["--now", "2024-11-06"], False)])
+def test_a_view_looks_back_from_the_present_unless_told_otherwise(
+    spark, tmp_path, awkward_dir, option, is_empty
+):
     output = str(tmp_path / "result")
-    main(["query", "open_price_last_hour", awkward_dir, "--now", "now", "--output", output], spark)
-    assert_rows(spark.read.parquet(output), [])
+    main(["query", "open_price_last_hour", awkward_dir, *option, "--output", output], spark)
+    assert spark.read.parquet(output).isEmpty() == is_empty
+
+
+def test_a_rewind_must_be_given_its_moment(spark, capsys, awkward_dir):
+    with pytest.raises(SystemExit):
+        main(["query", "rewind_holding", awkward_dir], spark)
+    assert "--as-of" in capsys.readouterr().err
 
 
 def test_queries_run_over_what_an_ingest_job_has_stored(spark, tmp_path):

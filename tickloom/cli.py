@@ -54,17 +54,25 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _time_or_now(text: str) -> datetime | None:
-    return None if text == "now" else datetime.fromisoformat(text)
-
-
-_OPTION_FORMATS = {
-    int: {"type": int},
-    float: {"type": float},
-    timedelta: {"type": _minutes, "metavar": "MINUTES"},
-    datetime: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
-    datetime | None: {"type": _time_or_now, "metavar": "UTC_TIME|now"},
-}
+def _option_details(kind: object, default: object) -> dict[str, object]:
+    """How to parse the option for a parameter of this type and default."""
+    # The queries' default times belong to the sample export, so the command line never uses them.
+    time = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
+    if kind == datetime | None:
+        return {**time, "help": "default: now"}
+    if kind is datetime:
+        return {**time, "required": True}
+
+    details: dict[str, object] = {}
+    if kind is timedelta:
+        details = {"type": _minutes, "metavar": "MINUTES"}
+    elif kind in (int, float):
+        details = {"type": kind}
+    elif get_origin(kind) is Literal:
+        details = {"choices": get_args(kind)}
+    if default is inspect.Parameter.empty:
+        return {**details, "required": True}
+    return {**details, "default": default, "help": f"default: {default}"}
 
 
 def _add_command(commands, name: str, action: Callable, basics: Sequence[str]):
@@ -74,14 +82,7 @@ def _add_command(commands, name: str, action: Callable, basics: Sequence[str]):
     kinds, parameters = get_type_hints(action), inspect.signature(action).parameters
     options = [option for option in parameters if option not in basics]
     for option in options:
-        kind, default = kinds[option], parameters[option].default
-        details = dict(_OPTION_FORMATS.get(kind, {}))
-        if get_origin(kind) is Literal:
-            details["choices"] = get_args(kind)
-        if default is inspect.Parameter.empty:
-            details["required"] = True
-        else:
-            details.update(default=default, help=f"default: {default}")
+        details = _option_details(kinds[option], parameters[option].default)
         parser.add_argument(f"--{option.replace('_', '-')}", **details)
     parser.set_defaults(action=action, options=options, parser=parser)
     return parser

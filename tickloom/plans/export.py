@@ -14,7 +14,7 @@ from tickloom.sources.tables import read_table, table_path
 from tickloom.streaming.ingest import TICKS_FOLDER
 from tickloom.streaming.jobs import StreamJob
 
-# When the tick and source tables were exported, in UTC. Queries use it in place of the clock.
+# When the sample tables were exported, in UTC. Queries use it in place of the clock by default.
 EXPORTED_AT = datetime(2024, 11, 4, 10, 5)
 
 PER_SERVER = ("server_name",)

@@ -111,7 +111,10 @@ FROM (SELECT *, count(*) AS copies FROM raw_ticks GROUP BY ALL) GROUP BY ALL
 
 
 def load_pending_quotes(
-    spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = EXPORTED_AT
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime | None = EXPORTED_AT,
 ) -> DataFrame:
     """Insert the waiting quotes into the source table, and return what became of each."""
     folder = target_folder(spark, target)
