@@ -87,6 +87,19 @@ def test_a_table_that_has_lost_a_write_is_not_read_in_part(spark, tmp_path):
         StoredTable(spark, str(tmp_path), PAIRS).read()
 
 
+def test_a_rewrite_fails_rather_than_hide_rows_that_were_added_meanwhile(spark, tmp_path):
+    class Overtaken(StoredTable):
+        def _prepare(self, rows, number):
+            StoredTable(spark, self.path, PAIRS).add(pairs(spark, b=2))
+            return rows
+
+    StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=1))
+    table = Overtaken(spark, str(tmp_path), PAIRS)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.replace(table.read())
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_repeated_write_is_skipped_even_after_folding(spark, tmp_path):
     for number in [*range(stored.FOLD_AT), stored.FOLD_AT - 1]:
         StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=number), f"batch-{number}")

@@ -2,7 +2,7 @@
 
 Plain Parquet cannot be changed atomically, so every write goes to a new subfolder, a *version*,
 which counts only once Spark has marked it finished. A failed write is never seen, and nothing is
-overwritten. A table has one writer at a time.
+overwritten. A table has one writer at a time; a write that another has overtaken fails.
 """
 
 from __future__ import annotations
@@ -111,6 +111,7 @@ class StoredTable:
         current = self._current(versions)
         number = _next_write(current)
         added = self._write(self._prepare(rows, number), number, number, write_id)
+        self._withdraw_if_overtaken(added)
         self._retire(self._fold([*current, added]))
         return self._read([added])
 
@@ -118,6 +119,7 @@ class StoredTable:
         """Make ``rows`` the whole table, all at once, and return them as stored."""
         number = self.write_count()
         whole = self._write(self._prepare(rows, number), 0, number)
+        self._withdraw_if_overtaken(whole)
         self._retire([whole])
         return self._read([whole])
 
@@ -181,6 +183,12 @@ class StoredTable:
         self._written.append(folder)
         return _Version(first, last, write_id, folder.name)
 
+    def _withdraw_if_overtaken(self, written: _Version) -> None:
+        """Take back the version just written if it would hide another writer's, or be hidden."""
+        if any(each.last >= written.last and each != written for each in self._versions()):
+            self._written.pop().remove()
+            raise RuntimeError(f"another job wrote to {self.path} at the same time")
+
     def _fold(self, versions: list[_Version]) -> list[_Version]:
         newest = versions[-FOLD_AT:]
         if len(newest) < FOLD_AT or len({each.last - each.first for each in newest}) > 1:
