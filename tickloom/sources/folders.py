@@ -17,6 +17,10 @@ class Location:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address with its scheme, for code that does not go through Hadoop."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether a single file lies here."""
         return self._files.isFile(self._path)
@@ -62,6 +66,12 @@ class OwnFolder:
         """Delete the folder with its contents."""
         self._files.delete(self._path, True)
 
+    def publish_as(self, name: str) -> None:
+        """Give the finished folder its lasting name, which must still be free."""
+        target = self._path.getParent().suffix(f"/{name}")
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{target.toString()} exists already")
+
     def remove_at_exit(self) -> None:
         """Make the folder now and delete it when the application ends."""
         self._files.mkdirs(self._path)
