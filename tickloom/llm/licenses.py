@@ -15,8 +15,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +39,8 @@ _HELD_OUT_SHARE = 0.2
 # An n-gram in more than this share and number of ordinary paragraphs is no evidence.
 _COMMON_SHARE, _COMMON_COUNT = 0.02, 20
 
+_PENALTY, _LEARNING_RATE, _DESCENT_STEPS = 1e-4, 0.15, 150
+
 _TEMPERATURES = [0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
 
@@ -84,7 +85,7 @@ def fit_license_model(
     ordinary = _ordinary_paragraphs(documents, _templates(listed, ngrams), sample_paragraphs)
     vocabulary = ngrams - _common_ngrams(ordinary, ngrams)
     examples = _examples(known, ordinary, families)
-    weights, intercepts = _regress(examples.where("NOT held_out"), sorted(vocabulary))
+    weights, intercepts = _regress(examples.where("NOT held_out"), sorted(vocabulary), families)
     model = LicenseModel(families, weights, intercepts, _templates(listed, vocabulary))
     return _calibrated(model, examples.where("held_out"))
 
@@ -216,21 +217,40 @@ def _examples(known: DataFrame, ordinary: DataFrame, families: list[str]) -> Dat
     examples = invented.union(ordinary.select("example", "ngrams", F.lit(UNKNOWN), "example"))
     label = F.array_position(constant(families, "array<string>"), F.col("family")) - 1
     held_out = lottery("fold") < _HELD_OUT_SHARE
-    examples = examples.select("example", "ngrams", label.alias("label"), held_out.alias("held_out"))
-    # One sorted file of a few thousand rows makes the fit repeatable to the last digit.
-    return staged(examples.repartition(1).sortWithinPartitions("example"))
+    return staged(examples.withColumns({"label": label.cast("int"), "held_out": held_out}))
+
+
+def _regress(
+    examples: DataFrame, vocabulary: list[str], families: list[str]
+) -> tuple[DataFrame, list[float]]:
+    """Fit the weights and intercepts on the few thousand examples."""
+    present = F.array_intersect(constant(vocabulary, "array<string>"), "ngrams")
+    rows = sorted(examples.select("example", "label", present).collect())
+    columns = {ngram: column for column, ngram in enumerate(vocabulary)}
+    features = np.zeros((len(rows), len(vocabulary) + 1), np.float32)
+    for number, (*_, ngrams) in enumerate(rows):
+        features[number, [*map(columns.get, ngrams), -1]] = 1
+    targets = np.eye(len(families), dtype=np.float32)[[row["label"] for row in rows]]
+    *weights, intercepts = _softmax_regression(features, targets).astype(float).round(3).tolist()
+    table = constant_table(
+        examples.sparkSession,
+        [{"ngram": ngram, "weights": own} for ngram, own in zip(vocabulary, weights)],
+        "ngram:string,weights:array<double>",
+    )
+    return staged(table), intercepts
 
 
-def _regress(examples: DataFrame, vocabulary: list[str]) -> tuple[DataFrame, list[float]]:
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
-    regression = LogisticRegression(
-        family="multinomial", regParam=3e-4, standardization=False, maxIter=60, tol=1e-4
-    )
-    fitted = regression.fit(presence.transform(examples))
-    columns = fitted.coefficientMatrix.toArray().T.round(4).tolist()
-    rows = [{"ngram": ngram, "weights": weights} for ngram, weights in zip(vocabulary, columns)]
-    weights = constant_table(examples.sparkSession, rows, "ngram:string,weights:array<double>")
-    return staged(weights), fitted.interceptVector.toArray().tolist()
+def _softmax_regression(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Minimise the log loss plus a ridge penalty, by Adam with a falling learning rate."""
+    weights, drift, energy = np.zeros((3, features.shape[1], targets.shape[1]), np.float32)
+    for step in range(_DESCENT_STEPS):
+        logits = features @ weights
+        odds = np.exp(np.maximum(logits - logits.max(axis=1, keepdims=True), -30))
+        errors = odds / odds.sum(axis=1, keepdims=True) - targets
+        gradient = features.T @ errors / len(features) + _PENALTY * weights
+        drift, energy = 0.9 * drift + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
+        weights -= _LEARNING_RATE * (1 - step / _DESCENT_STEPS) * drift / (np.sqrt(energy) + 1e-8)
+    return weights
 
 
 def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -271,7 +291,7 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     settings = F.inline(constant(grid, "array<struct<temperature:double,unknown_offset:double>>"))
     trials = _logits(held_out.select("example", "label", "ngrams"), model).select("*", settings)
     trials = _with_probabilities(trials, F.col("temperature"), F.col("unknown_offset"))
-    loss = -F.avg(F.log(F.get("probabilities", F.col("label").cast("int"))))
+    loss = -F.avg(F.log(F.get("probabilities", "label")))
     losses = trials.groupBy("temperature", "unknown_offset").agg(loss.alias("loss"))
     best = losses.orderBy("loss", "temperature", "unknown_offset").drop("loss").first()
     return replace(model, **best.asDict())
