@@ -10,6 +10,7 @@ neighbours part gives the length of their common prefix.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,22 @@ class Merged(NamedTuple):
     common: np.ndarray
 
 
+class _Heads(NamedTuple):
+    """Each row's first ``depth`` symbols as one integer, and how many of them are bytes."""
+
+    depth: int
+    keys: np.ndarray
+    sizes: np.ndarray
+
+    def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many of these bytes pairs of rows have in common."""
+        difference = self.keys[left] ^ self.keys[right]
+        equal = np.zeros(len(left), np.int8)
+        for trailing in range(self.depth):
+            equal += difference < 1 << trailing * _SYMBOL_BITS
+        return np.minimum(equal, self.sizes[left])
+
+
 class _Level(NamedTuple):
     """Each row's block at some depth, and the row of its suffix without that many symbols."""
 
@@ -76,21 +93,16 @@ def merge(transforms: Sequence[np.ndarray], max_depth: int) -> Merged:
     Suffixes are told apart by their first ``max_depth`` bytes, and common prefixes are measured
     up to that length. A common prefix never runs over the end of a string.
     """
-    # Equal symbols keep their order between the last and the first column of a transform.
-    offsets = np.cumsum([0, *map(len, transforms)])
-    successor = np.concatenate(
-        [np.argsort(each, kind="stable") + offset for each, offset in zip(transforms, offsets)]
-    )
-    first_symbols = np.concatenate(transforms)[successor]
-
-    size = len(successor)
-    interleave, common = np.argsort(first_symbols, kind="stable"), np.zeros(size, np.int64)
-    leading = first_symbols[interleave]
-    opens = _changes(leading) | (leading == _END)
-    slots, rows = np.arange(size), interleave
-    blocks, last_compared = np.zeros(size, np.int32), np.arange(size)
-    depth, levels = 1, []
-    for step in _steps(max_depth):
+    depths = _depths(max_depth)
+    first_symbols, successor = _first_column(transforms)
+    heads, last_compared = _read_heads(first_symbols, successor, depths[0])
+
+    # Every block is one ascending run per shard, and NumPy's stable sort merges existing runs.
+    interleave = np.argsort(heads.keys, kind="stable")
+    common = np.concatenate([[0], heads.shared(interleave[:-1], interleave[1:])])
+    slots, rows, opens = np.arange(len(common)), interleave, common < depths[0]
+    blocks, levels = np.zeros(len(common), np.int32), []
+    for depth, deeper in pairwise(depths):
         starts = _block_starts(slots, opens)
         blocks = blocks.copy()
         blocks[rows] = starts
@@ -98,18 +110,17 @@ def merge(transforms: Sequence[np.ndarray], max_depth: int) -> Merged:
         slots, rows, opened = slots[tied], rows[tied], opens[tied]
 
         beyond = successor[last_compared]
-        ahead = beyond if step == depth else last_compared
+        ahead = beyond if deeper == 2 * depth else last_compared
         keys = starts[tied] << 32 | blocks[ahead[rows]]
-        # A block is one ascending run per shard, and NumPy's stable sort merges existing runs.
         merged = np.argsort(keys, kind="stable")
         interleave[slots] = rows = rows[merged]
         opens = _changes(keys[merged])
 
         parted = np.flatnonzero(opens & ~opened)
-        rest = _common_prefixes(ahead[rows[parted - 1]], ahead[rows[parted]], levels)
-        common[slots[parted]] = step + rest
+        rest = _common_prefixes(ahead[rows[parted - 1]], ahead[rows[parted]], levels, heads)
+        common[slots[parted]] = deeper - depth + rest
         levels.append(_Level(depth, blocks, beyond))
-        depth, last_compared = depth + step, last_compared[ahead]
+        last_compared = last_compared[ahead]
     common[slots[~opens]] = max_depth
     return Merged(interleave, common)
 
@@ -143,9 +154,36 @@ def repeated_starts(
     return strings[fits], places[fits]
 
 
-def _steps(depth: int) -> list[int]:
-    """Increments that lead from 1 to ``depth``, each the depth so far or one less."""
-    return [*_steps(depth - depth // 2), depth // 2] if depth > 1 else []
+def _depths(depth: int) -> list[int]:
+    """Depths from one that fits a key up to ``depth``, each twice the last or one less."""
+    return [*_depths(depth - depth // 2), depth] if depth > _SYMBOLS_PER_KEY else [depth]
+
+
+def _first_column(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first symbol, and the row of the suffix after it. An end mark follows itself."""
+    # Equal symbols keep their order between the last and the first column of a transform.
+    offsets = np.cumsum([0, *map(len, transforms)])
+    successor = np.concatenate(
+        [np.argsort(each, kind="stable") + offset for each, offset in zip(transforms, offsets)]
+    )
+    first_symbols = np.concatenate(transforms)[successor]
+    ends = np.flatnonzero(first_symbols == _END)
+    successor[ends] = ends
+    return first_symbols, successor
+
+
+def _read_heads(
+    first_symbols: np.ndarray, successor: np.ndarray, depth: int
+) -> tuple[_Heads, np.ndarray]:
+    """The first ``depth`` symbols of each row, and the row at which the last of them stands."""
+    keys, sizes = first_symbols.astype(np.int64), (first_symbols != _END).astype(np.int8)
+    rows = np.arange(len(successor))
+    for _ in range(depth - 1):
+        rows = successor[rows]
+        symbols = first_symbols[rows]
+        keys = keys << _SYMBOL_BITS | symbols
+        sizes += symbols != _END
+    return _Heads(depth, keys, sizes), rows
 
 
 def _changes(keys: np.ndarray) -> np.ndarray:
@@ -162,11 +200,13 @@ def _in_shared_block(opens: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~(opens & np.roll(opens, -1)))
 
 
-def _common_prefixes(left: np.ndarray, right: np.ndarray, levels: list[_Level]) -> np.ndarray:
+def _common_prefixes(
+    left: np.ndarray, right: np.ndarray, levels: list[_Level], heads: _Heads
+) -> np.ndarray:
     """What pairs of rows share, given that it is less than the depth after the last level."""
     lengths = np.zeros(len(left), np.int64)
     for depth, blocks, beyond in reversed(levels):
         agree = np.flatnonzero(blocks[left] == blocks[right])
         lengths[agree] += depth
         left[agree], right[agree] = beyond[left[agree]], beyond[right[agree]]
-    return lengths
+    return lengths + heads.shared(left, right)

@@ -168,8 +168,8 @@ def _cut(text: bytes, window: int, anchor_size: int) -> np.ndarray:
     digests = b"".join([hashlib.sha256(passage).digest()[:16] for passage in passages])
     starts, ends = np.array(runs).T
     # Two equal windows within a passage would hold its anchor twice.
-    ordered = np.sort(hashes)
     own = anchors[starts]
+    ordered = np.sort(hashes[hashes <= own.max()])
     counts = np.searchsorted(ordered, own, "right") - np.searchsorted(ordered, own)
     return np.column_stack(
         [
