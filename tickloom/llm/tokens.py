@@ -71,10 +71,11 @@ class Encoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if not words:
             return []
-        texts = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        text = b" ".join(words).decode(errors="replace")
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])
+        edges = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
         return [ids[start:end] for start, end in pairwise(edges.tolist())]
 
 
