@@ -145,8 +145,8 @@ def _summed_up(rows: DataFrame) -> DataFrame:
 def _with_ngrams(rows: DataFrame) -> DataFrame:
     """Add ``ngrams``: the ``words``, and each two neighbours joined by a space."""
     seconds = F.slice("words", 2, F.size("words"))
-    pairs = F.transform(seconds, lambda word, at: F.concat(F.get("words", at), F.lit(" "), word))
-    return rows.withColumn("ngrams", F.concat("words", pairs))
+    pairs = F.zip_with("words", seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+    return rows.withColumn("ngrams", F.concat("words", F.array_compact(pairs)))
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
@@ -262,7 +262,8 @@ def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     keys = paragraphs.drop("ngrams").columns
 
     def weighted(rows: DataFrame) -> DataFrame:
-        ngrams = rows.select(*keys, F.explode(or_empty("ngrams")).alias("ngram"))
+        # Before a plain explode, Spark would build the n-grams once more to filter on their number.
+        ngrams = rows.select(*keys, F.explode_outer("ngrams").alias("ngram"))
         return ngrams.join(F.broadcast(model.weights), "ngram")
 
     present = weighted(paragraphs).groupBy(*keys).agg(F.collect_set("ngram").alias("ngrams"))
