@@ -154,9 +154,11 @@ LOOKALIKES = (
 SURROUNDINGS = (
     "",
     "Copyright (c) 2020 The Authors.",
-    "Copyright 2019 Example Ltd. All rights reserved.",
     "See the LICENSE file for details.",
     "This software is provided as is, without warranty of any kind.",
     "Except where otherwise noted, the content of this site is",
     "This code is distributed under the",
 )
+
+# A licence beside this line overrides it. Beside anything else, the line stands.
+RESERVATION = "Copyright 2019 Example Ltd. All rights reserved."

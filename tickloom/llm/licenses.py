@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.license_texts import LOOKALIKES, SURROUNDINGS, TEMPLATES
+from tickloom.llm.license_texts import LOOKALIKES, RESERVATION, SURROUNDINGS, TEMPLATES
 from tickloom.llm.rows import ROW_KEY, constant, constant_table, lottery, row_key
 from tickloom.llm.text import or_empty, plain_words
 from tickloom.sources.folders import staged
@@ -33,13 +33,13 @@ MIN_SIMILARITY = 0.6
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
 # Each wording gives this many examples, which lose this share of their words.
-_VARIANTS, _DROPPED_SHARE = 42, 0.08
+_VARIANTS, _DROPPED_SHARE = 42, 0.05
 _HELD_OUT_SHARE = 0.2
 
 # An n-gram in more than this share and number of ordinary paragraphs is no evidence.
 _COMMON_SHARE, _COMMON_COUNT = 0.02, 20
 
-_PENALTY, _LEARNING_RATE, _DESCENT_STEPS = 1e-4, 0.15, 150
+_PENALTY, _LEARNING_RATE, _DESCENT_STEPS = 3e-5, 0.15, 150
 
 _TEMPERATURES = [0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
@@ -200,7 +200,8 @@ def _examples(known: DataFrame, ordinary: DataFrame, families: list[str]) -> Dat
     """Labelled ``ngrams``: damaged wordings amid other text, and the ordinary paragraphs."""
     variant = F.col("variant")
     damaged = F.filter("words", lambda _, at: lottery("text", variant, at) >= _DROPPED_SHARE)
-    beside = F.get(constant(SURROUNDINGS, "array<string>"), variant % len(SURROUNDINGS))
+    beside = F.get(constant(SURROUNDINGS, "array<string>"), variant % (len(SURROUNDINGS) + 1))
+    beside = F.coalesce(beside, F.when(F.col("family") != UNKNOWN, RESERVATION), F.lit(""))
     variants = known.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
     variants = _with_ngrams(variants.withColumn("words", F.concat(plain_words(beside), damaged)))
     prose = ordinary.groupBy(F.pmod("example", F.lit(_VARIANTS // 2)).alias("variant")).agg(
