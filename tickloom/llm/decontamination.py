@@ -12,21 +12,17 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.bloom import with_may_match
 from tickloom.llm.rows import ROW_KEY, keyed, row_key
 from tickloom.llm.text import merge_spans, or_empty, plain_words
 from tickloom.operators.lookups import lookup_table
 from tickloom.sources.folders import staged
 
-# The Bloom filter is a table of at most two to the power of this many 64-bit blocks.
-_FILTER_BLOCK_BITS = 21
-_BITS_PER_SEED = 4
-
 
 def _hashed_places(mask: str) -> list[int]:
     return [place for place, flag in enumerate(mask) if flag == "1"]
@@ -121,18 +117,6 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _passing_filter(seeds: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``seeds`` whose seed is among the ``known``, and a few others."""
-    block = F.shiftrightunsigned("seed", 64 - _FILTER_BLOCK_BITS)
-    bits = reduce(
-        Column.bitwiseOR,
-        (F.expr(f"shiftleft(1L, int(seed >> {6 * each} & 63))") for each in range(_BITS_PER_SEED)),
-    )
-    blocks = known.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (block == F.col("block")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
-    return seeds.join(F.broadcast(blocks), passes)
-
-
 def _leaked_windows(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
     """The verified windows by row key: ``start``, ``end`` and ``item_ids``, with repeats."""
     around = F.slice("words", F.col("position") + 1, family.margin + family.window)
@@ -145,7 +129,8 @@ def _leaked_windows(documents: DataFrame, benchmark: DataFrame, family: SeedFami
     )
     document_seeds = _seeds(documents.select(*row_key(), "text"), family)
     hits = (
-        _passing_filter(document_seeds, item_seeds)
+        with_may_match(document_seeds, item_seeds, "seed")
+        .where("may_match")
         .select(*ROW_KEY, "position", "seed", around.alias("found"))
         .join(item_seeds, "seed")
     )

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import bundles, tuples, utf8
+from tickloom.llm.bloom import with_may_match
 from tickloom.llm.bwt import repeated_starts
 from tickloom.llm.rows import ROW_KEY, row_key
 from tickloom.llm.text import merge_spans, or_empty
@@ -65,8 +66,14 @@ def remove_repeats(
     texts = documents.select(*row_key(), "doc_id", utf8("text").alias("data"))
     anchor_sizes = sorted({max(min_bytes // 5, 1), min_bytes - min_bytes // 25, min_bytes})
     weighted = texts.select(*ROW_KEY, F.lit(1).alias("copies"), "data")
-    spans = merge_spans(_repeated_spans(weighted, min_bytes, anchor_sizes, crowd_limit))
-    rows = texts.join(staged(spans), ROW_KEY, "left").select("doc_id", "data", or_empty("spans"))
+    spans = staged(merge_spans(_repeated_spans(weighted, min_bytes, anchor_sizes, crowd_limit)))
+    probed = with_may_match(texts, spans, "row_check")
+    rows = (
+        probed.where("may_match")
+        .join(spans, ROW_KEY, "left")
+        .unionByName(probed.where("NOT may_match"), allowMissingColumns=True)
+        .select("doc_id", "data", or_empty("spans"))
+    )
     n_bytes = F.length("data").cast("bigint")
     return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", _outside_spans().alias("kept"))
 
@@ -129,7 +136,8 @@ def _fetch_distinct(places: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(wanted).alias("wanted"))
     )
-    served = texts.join(requests, ROW_KEY).select("data", F.inline("wanted"))
+    sources = with_may_match(texts, distinct, "row_check").where("may_match")
+    served = sources.join(requests, ROW_KEY).select("data", F.inline("wanted"))
     data = F.substring("data", (F.col("start") + 1).cast("int"), F.col("size").cast("int"))
     return staged(served.select(*_DIGEST, "anchor", "copies", "crowd", data.alias("data")))
 
