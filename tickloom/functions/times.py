@@ -28,6 +28,9 @@ MARKET_ZONE = "Asia/Tehran"
 # Since this date every time zone has been a whole number of minutes away from UTC.
 WHOLE_MINUTE_ZONES_SINCE = datetime(1973, 1, 1)
 
+# A year inside the ends of what a timestamp can hold, as SQL literals.
+CALENDAR_START, CALENDAR_END = "TIMESTAMP_NTZ '-290306-01-01'", "TIMESTAMP_NTZ '+294246-01-01'"
+
 
 def _column(name: Column | str) -> Column:
     return F.col(name) if isinstance(name, str) else name
@@ -45,11 +48,16 @@ def steps_in(span: timedelta, step: timedelta) -> int:
     return span // step
 
 
-def utc(moment: datetime) -> Column:
-    """A literal UTC time. A moment without a zone is taken to be in UTC already."""
+def utc_literal(moment: datetime) -> str:
+    """A UTC time as SQL. A moment without a zone is taken to be in UTC already."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+    return f"TIMESTAMP_NTZ '{moment}'"
+
+
+def utc(moment: datetime) -> Column:
+    """The :func:`utc_literal` of a moment as a column."""
+    return F.expr(utc_literal(moment))
 
 
 def current_time() -> Column:
@@ -58,13 +66,18 @@ def current_time() -> Column:
 
 
 def from_micros(count: Column | str) -> Column:
-    """UTC time of epoch microseconds.
+    """UTC time of epoch microseconds. Every 64-bit count has one."""
+    return utc(EPOCH) + _column(count) * MICROSECOND
+
+
+def on_calendar(time: Column | str) -> Column:
+    """The time, or the calendar's nearest end if it lies beyond that.
 
-    Databases encode "infinity" near the ends of the 64-bit range, where adding an hour or taking
-    a difference overflows. Counts in the outer half of that range therefore give null.
+    Databases encode "infinity" within seconds of the ends of the 64-bit range, where a period
+    would have no start or end. Such a tick keeps its time, and counts towards the outermost period.
     """
-    count = _column(count)
-    return F.when(count.between(1 - 2**62, 2**62 - 1), utc(EPOCH) + count * MICROSECOND)
+    time, first, last = _column(time), F.expr(CALENDAR_START), F.expr(CALENDAR_END)
+    return F.when(time < first, first).when(time > last, last).otherwise(time)
 
 
 def from_millis(count: Column | str) -> Column:
@@ -74,7 +87,7 @@ def from_millis(count: Column | str) -> Column:
 
 def to_micros(time: Column | str) -> Column:
     """Epoch microseconds of a UTC time."""
-    return elapsed(utc(EPOCH), time)
+    return F.call_function("div", _column(time) - utc(EPOCH), F.lit(MICROSECOND))
 
 
 def micros_into_minute(time: Column | str) -> Column:
@@ -84,12 +97,13 @@ def micros_into_minute(time: Column | str) -> Column:
 
 def epoch_minute(time: Column | str) -> Column:
     """Whole minutes since 1970, rounded down also for earlier times."""
+    time = on_calendar(time)
     return F.call_function("div", to_micros(time) - micros_into_minute(time), F.lit(micros(MINUTE)))
 
 
 def to_instant(time: Column | str) -> Column:
     """The same moment as a zoned ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_micros(to_micros(time))
+    return F.timestamp_micros(to_micros(on_calendar(time)))
 
 
 def from_instant(instant: Column | str) -> Column:
@@ -98,8 +112,8 @@ def from_instant(instant: Column | str) -> Column:
 
 
 def elapsed(start: Column | str, end: Column | str, unit: timedelta = MICROSECOND) -> Column:
-    """Whole units from ``start`` to ``end``."""
-    return F.call_function("div", _column(end) - _column(start), F.lit(unit))
+    """Whole units from ``start`` to ``end``; null if the microseconds exceed 64 bits."""
+    return F.call_function("div", F.try_subtract(end, start), F.lit(unit))
 
 
 def period_start(time: Column | str, width: timedelta) -> Column:
@@ -108,7 +122,7 @@ def period_start(time: Column | str, width: timedelta) -> Column:
     This is a tumbling window, so Spark allows one per ``select`` or ``groupBy`` and drops rows
     whose time is null.
     """
-    return F.window(time, f"{micros(width)} microseconds")["start"]
+    return F.window(on_calendar(time), f"{micros(width)} microseconds")["start"]
 
 
 def clock_minute(time: Column | str) -> Column:
@@ -134,7 +148,7 @@ def past_the_hour(time: Column | str, zone: Column | str) -> Column:
 
 def clock_hour_start(time: Column | str, zone: Column | str) -> Column:
     """The UTC time at which the clock hour of ``zone`` that holds ``time`` began."""
-    return _column(time) - past_the_hour(time, zone)
+    return on_calendar(time) - past_the_hour(time, zone)
 
 
 @cache

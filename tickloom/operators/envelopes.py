@@ -5,6 +5,7 @@ Everything here works row by row, so it applies to batch and streaming DataFrame
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,9 @@ TICK_MEMBERS = ("after", "source.name", "source.lsn")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Follows each message while it is parsed. No sender knows it, so no message can end its own frame.
+_END_MARK = secrets.randbits(59)
+
 
 def struct_type(members: Members) -> str:
     """The Spark type of a JSON object with these members."""
@@ -78,15 +82,16 @@ def with_json_object(rows: DataFrame, name: str, message: Column, members: Membe
     A mistyped member is null and leaves its neighbours intact; unknown members are skipped.
     """
     # from_json ignores whatever follows the first value, and keeps what it read before a syntax
-    # error. Inside this frame, both faults keep it from reading the frame to its end.
+    # error. Either fault keeps it from reading the end mark as the second element of this frame.
     text = F.try_validate_utf8(message.cast("string"))
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
-    frame_type = f"_values array<{struct_type(members)}>, _complete boolean"
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"_end":{_END_MARK}}}]'))
+    element_type = struct_type({**members, "_end": "bigint"})
+    frame = F.from_json(framed, f"array<{element_type}>", _STRICT_JSON)
     # Filters cannot be pushed through a generator, where each would parse the message again.
-    parsed = rows.select("*", F.inline(F.array(F.from_json(framed, frame_type, _STRICT_JSON))))
-    is_whole = F.col("_complete") & (F.size("_values") == 1)
-    value = F.when(is_whole, F.get("_values", 0))
-    return parsed.withColumn(name, value).drop("_values", "_complete")
+    parsed = rows.withColumn("_frame", F.explode(F.array(frame)))
+    is_whole = (F.size("_frame") == 2) & (F.get("_frame", 1)["_end"] == _END_MARK)
+    value = F.when(is_whole, F.get("_frame", 0).dropFields("_end"))
+    return parsed.withColumn(name, value).drop("_frame")
 
 
 def with_envelope(records: DataFrame, *paths: str, wrapped: bool = True) -> DataFrame:
