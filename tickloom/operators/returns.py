@@ -10,14 +10,15 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import last_price, wide
 from tickloom.functions.times import FIVE_MINUTES, HOUR, MINUTE, period_start
+from tickloom.operators.ordered import earlier_rows
 
-# Decayed to this share, even the largest 32-bit price is far below the last digit of any average.
-_NO_INFLUENCE = 1e-40
+# A block of closes is at most this long, and short enough for its weights to fit in a double.
+_BLOCK_CLOSES, _LEAST_BLOCK_DECAY = 1024, 1e-250
 
 
 def closes(ticks: DataFrame, width: timedelta, by: Sequence[str]) -> DataFrame:
@@ -75,29 +76,34 @@ def smoothed_minute_closes(ticks: DataFrame, by: Sequence[str], weight: float =
 
     The average starts at the first close and moves towards each later one by ``weight``.
 
-    The closes are cut into short blocks, which are smoothed independently. Each gets its starting
-    value from all earlier closes whose influence a double can still hold.
+    The average is linear in the closes. So each block of them is smoothed on its own, as if from
+    zero, and adds what is left of the average that all earlier blocks hand on to it.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
-    # A block has this many closes, and this many blocks hold all that still have any influence.
-    size = math.ceil(math.sqrt(math.log(_NO_INFLUENCE, 1 - weight)))
-
-    def step(average: Column, close: Column) -> Column:
-        return F.coalesce(weight * close + (1 - weight) * average, close)
-
-    series, prices = Window.partitionBy(*by), F.col("closes.close_price")
-    earlier = F.flatten(F.collect_list(prices).over(series.orderBy("block").rowsBetween(-size, -1)))
+    decay, place = 1 - weight, F.col("place")
+    size = int(min(_BLOCK_CLOSES, math.log(_LEAST_BLOCK_DECAY) / math.log1p(-weight)))
+
+    number = F.row_number().over(Window.partitionBy(*by).orderBy("period_start")) - 1
+    placed = closes(ticks, MINUTE, by).withColumn("number", number)
+    placed = placed.selectExpr("*", f"number div {size} AS block", f"number % {size} AS place")
+    share = F.when(F.col("number") == 0, 1.0).otherwise(weight)
+    so_far = Window.partitionBy(*by, "block").orderBy("place")
+    own = decay**place * F.sum(share * F.col("close_price") / decay**place).over(so_far)
     blocks = (
-        closes(ticks, MINUTE, by)
-        .withColumn("block", F.ceil(F.row_number().over(series.orderBy("period_start")) / size))
+        placed.withColumn("own", own)
         .groupBy(*by, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("period_start", "close_price"))).alias("closes"))
-        .withColumn("start", F.aggregate(earlier, F.lit(None).cast("double"), step))
+        .agg(
+            F.collect_list(F.struct("period_start", "close_price", "place", "own")).alias("closes"),
+            F.max_by("own", "place").alias("contribution"),
+        )
     )
-    return blocks.select("*", F.posexplode("closes").alias("place", "minute")).select(
+    earlier = F.collect_list("contribution").over(earlier_rows(by, "block"))
+    inherited = F.aggregate("earlier", F.lit(0.0), lambda old, new: decay**size * old + new)
+    chained = blocks.withColumn("earlier", earlier).withColumn("inherited", inherited)
+    return chained.select(*by, "inherited", F.inline("closes")).select(
         *by,
-        F.col("minute.period_start").alias("minute_start"),
-        "minute.close_price",
-        F.aggregate(F.slice(prices, 1, F.col("place") + 1), "start", step).alias("smoothed"),
+        F.col("period_start").alias("minute_start"),
+        "close_price",
+        (F.col("own") + decay ** (place + 1) * F.col("inherited")).alias("smoothed"),
     )
