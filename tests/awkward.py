@@ -12,9 +12,9 @@ from decimal import Decimal
 
 from tests.support import INT_MAX, INT_MIN, Tick, at, envelope, image, record, tick, wrap
 from tickloom.functions.times import EPOCH, micros
-from tickloom.operators.ordered import POSITION_BLOCK_BITS
 
-BLOCK = 2**POSITION_BLOCK_BITS
+# Log positions and offsets cluster around multiples of this.
+BLOCK = 2**22
 HOT_ROWS = 30_000
 
 ZONES = {
@@ -220,14 +220,14 @@ def crowded_tables() -> dict[str, list[tuple]]:
     return {"raw_ticks": [tick(at(), price) for price in amounts], "change_feed": feed}
 
 
-def skewed_tables() -> dict[str, list[tuple]]:
+def skewed_tables(lsn_step: int = 10_000) -> dict[str, list[tuple]]:
     """One server and partition, whose rows are a third each: copies, updates of a row, one hour.
 
     All changes belong to one transaction, and each third arrives at a single moment.
     """
     draw, steps = random.Random(1), range(HOT_ROWS)
     copies = [tick(at(-120), 900)] * HOT_ROWS
-    updates = [tick(at(-60), draw.randint(800, 1000), 2 + 10_000 * step) for step in steps]
+    updates = [tick(at(-60), draw.randint(800, 1000), 2 + lsn_step * step) for step in steps]
     rally = [tick(at(60 * step / HOT_ROWS), step // 50 + draw.randint(990, 1010)) for step in steps]
 
     def delivery(offset: int, row: Tick) -> tuple:

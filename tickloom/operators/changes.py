@@ -121,15 +121,9 @@ def continuity_breaks(changes: DataFrame) -> DataFrame:
         .when(op == CREATE, "missed_delete")
         .when(~(continues("price") & continues("volume")), "missed_update"),
     )
-    breaks = with_neighbour(
-        once,
-        "previous",
-        ["lsn", "op", "price", "volume"],
-        by=ROW_KEY,
-        position="lsn",
-        keep=problem.isNotNull(),
-    )
-    return breaks.select(
+    remembered = ["lsn", "op", "price", "volume"]
+    linked = with_neighbour(once, "previous", remembered, by=ROW_KEY, position="lsn")
+    return linked.where(problem.isNotNull()).select(
         "server_name",
         "datetime_created",
         "lsn",

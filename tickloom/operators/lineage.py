@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.envelopes import CREATE, DELETE
-from tickloom.operators.ordered import POSITION_BLOCK_BITS, with_running
+from tickloom.operators.ordered import with_blocks, with_running
 from tickloom.sources.folders import staged
 
 
@@ -47,16 +47,16 @@ def _link_moves(deletes: DataFrame) -> DataFrame:
     """Each move as a chain of length one, with next_lsn: where its new time is next deleted."""
     departures = deletes.select("server_name", "lsn", F.col("old_time").alias("final_time"))
     arrivals = deletes.where("new_time IS NOT NULL").withColumn("final_time", F.col("new_time"))
-    backwards = F.bitwise_not("lsn")
+    key = ["server_name", "final_time"]
     linked = with_running(
-        arrivals.unionByName(departures, allowMissingColumns=True),
+        with_blocks(arrivals.unionByName(departures, allowMissingColumns=True), key, "lsn"),
         "next_lsn",
         F.min,
         F.when(F.col("new_time").isNull(), F.col("lsn")),
-        position=backwards.cast("decimal(20,0)"),
-        block=F.shiftright(backwards, POSITION_BLOCK_BITS),
-        by=["server_name", "final_time"],
-    )
+        position=-F.col("lsn").cast("decimal(20,0)"),
+        block=-F.col("_block"),
+        by=key,
+    ).drop("_block", "_on_border")
     return linked.where("new_time IS NOT NULL").withColumn("later_moves", F.lit(0))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, elapsed, micros, period_start, to_micros
+from tickloom.functions.times import HOUR, elapsed, micros, period_start, to_micros
 from tickloom.operators.changes import op_counts
 from tickloom.operators.envelopes import CREATE, DELETE, ROW_OPS, UPDATE, with_envelope
-from tickloom.operators.ordered import salt, with_running
+from tickloom.operators.ordered import earlier_rows, salt, with_blocks
 from tickloom.operators.outliers import QUANTILE_ACCURACY
 from tickloom.sources.folders import staged
 from tickloom.sources.tables import RECORD_KEY
@@ -40,21 +40,11 @@ def lateness_by_topic(ticks: DataFrame) -> DataFrame:
     one-hour watermark would already have closed.
     """
     time, front = F.col("datetime_created"), F.col("front")
-    # Very many records can share an arrival time, so the join on it is salted.
-    distinct = ticks.select(*RECORD_KEY, "broker_ts", time).distinct()
-    arrivals = staged(distinct.select("topic", "broker_ts", time, salt(*RECORD_KEY).alias("salt")))
-    fronts = with_running(
-        arrivals.groupBy("broker_ts", "salt").agg(F.max(time).alias("datetime_created")),
-        "front",
-        F.max,
-        time,
-        position=to_micros("broker_ts"),
-        block=period_start("broker_ts", MINUTE),
-        source=arrivals,
-    )
-    lateness = F.greatest(elapsed(time, front), F.lit(0))
+    arrivals = staged(ticks.select(*RECORD_KEY, "broker_ts", time).distinct())
+    behind = F.coalesce(elapsed(time, front), F.lit(2**63 - 1))
+    lateness = F.when(time < front, behind).otherwise(0)
     return (
-        arrivals.join(fronts.drop("datetime_created"), ["broker_ts", "salt"])
+        _with_front(arrivals)
         .withColumn("hour_end", period_start(time, HOUR) + HOUR)
         .groupBy("topic")
         .agg(
@@ -67,6 +57,28 @@ def lateness_by_topic(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _with_front(arrivals: DataFrame) -> DataFrame:
+    """Add the greatest tick time among strictly earlier arrivals, in one shuffle.
+
+    An instant at which many records arrived is all but sure to be a border. Borders get blocks of
+    their own, whose rows do not depend on each other and so can be spread freely.
+    """
+    newest, on_border = F.max("datetime_created"), F.col("_on_border")
+    placed = with_blocks(arrivals, [], "broker_ts").select(
+        "topic",
+        "datetime_created",
+        to_micros("broker_ts").alias("arrival"),
+        (2 * F.col("_block") + on_border.cast("int")).alias("block"),
+        F.when(on_border, salt(*RECORD_KEY)).alias("salt"),
+    )
+    blocks = placed.groupBy("block").agg(newest.alias("datetime_created"))
+    inherited = blocks.select("block", newest.over(earlier_rows([], "block")).alias("inherited"))
+    earlier = Window.partitionBy("block", "salt").orderBy("arrival")
+    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    front = F.greatest("inherited", newest.over(earlier))
+    return placed.join(F.broadcast(inherited), "block").withColumn("front", front)
+
+
 def capture_lags(records: DataFrame, wrapped: bool = True) -> DataFrame:
     """Per topic and day of arrival, the delay from commit to capture: median, p99 and maximum.
 

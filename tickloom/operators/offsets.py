@@ -6,11 +6,13 @@ records, so repeats are dropped without shuffling the records themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import broadcast_if_small, fits_broadcast
-from tickloom.operators.ordered import OFFSET_BLOCK_BITS, with_neighbour
+from tickloom.operators.ordered import with_neighbour
 from tickloom.sources.folders import staged
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY
 
@@ -33,6 +35,18 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_name", *PARTITION_KEY).agg(latest.alias("next_offset"))
 
 
+def consumed_ranges(commits: DataFrame, since: Column) -> DataFrame:
+    """What each group has read of each partition after ``since``, even if it was wound back.
+
+    A range goes from first_offset, which is null for the partition's beginning, up to end_offset.
+    """
+    in_time = F.when(F.col("committed_at") <= since, F.struct("committed_at", "next_offset"))
+    return commits.groupBy("group_name", *PARTITION_KEY).agg(
+        F.max(in_time)["next_offset"].alias("first_offset"),
+        F.max("next_offset").alias("end_offset"),
+    )
+
+
 def end_positions(records: DataFrame) -> DataFrame:
     """The next_offset of each partition for a reader that has read these records."""
     return records.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("next_offset"))
@@ -52,12 +66,11 @@ def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition: its position, the end, and what lies between."""
     positions = staged(committed_positions(commits))
     count = positions.count()
-    cut_words = positions.select(*PARTITION_KEY, word_of("next_offset")).distinct()
 
     key, position = ["group_name", *PARTITION_KEY], F.col("next_offset")
     is_unread = position.isNull() | (F.col("last") >= position)
     return (
-        _stretches(records, cut_words, count)
+        _between_positions(records, positions, count)
         .withColumn("groups", positions.agg(F.collect_set("group_name")).scalar())
         .withColumn("group_name", F.explode("groups"))
         .join(broadcast_if_small(positions, count), key, "left")
@@ -70,22 +83,35 @@ def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _between_positions(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
+    """A summary of each partition's records between one of the ``count`` positions and the next."""
+    cuts = positions.groupBy(*PARTITION_KEY).agg(F.collect_set("next_offset").alias("cuts"))
+    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
+    return (
+        _looked_up(records, cuts, PARTITION_KEY, count)
+        .groupBy(*_WORD_KEY, passed.alias("passed"))
+        .agg(*_stretch_summary())
+        .groupBy(*PARTITION_KEY, "passed")
+        .agg(
+            F.max("last").alias("last"), F.sum("size").alias("size"), F.min("since").alias("since")
+        )
+    )
+
+
 def missing_offsets(records: DataFrame) -> DataFrame:
     """Each run of absent offsets within a partition, with the arrival times on either side."""
     words = records.groupBy(word_of("msg_offset"), *PARTITION_KEY).agg(*_stretch_summary())
     with_holes = staged(words.where("size <= last - first").select(*_WORD_KEY))
 
     start, previous_end = F.col("first"), F.col("previous.last")
-    after_gaps = with_neighbour(
+    linked = with_neighbour(
         _stretches(records, with_holes, with_holes.count()),
         "previous",
         ["last", "last_arrival"],
         by=PARTITION_KEY,
         position="first",
-        block_bits=OFFSET_BLOCK_BITS,
-        keep=start > previous_end + 1,
     )
-    return after_gaps.select(
+    return linked.where(start > previous_end + 1).select(
         *PARTITION_KEY,
         (previous_end + 1).alias("first_missing"),
         (start - 1).alias("last_missing"),
@@ -110,15 +136,17 @@ def _stretch_summary() -> list[Column]:
 
 def _stretches(records: DataFrame, cut_words: DataFrame, most_cuts: int) -> DataFrame:
     """A summary per word, but per offset in the ``cut_words``, which are ``most_cuts`` at most."""
-    records = records.select(*RECORD_KEY, "broker_ts", word_of("msg_offset"))
-    cuts = cut_words.withColumn("is_cut", F.lit(True))
-    if fits_broadcast(most_cuts):
-        cuts = F.broadcast(cuts)
-    else:
-        # The join then shuffles the records, and would bring all copies of one to a single task.
-        records = records.distinct()
     return (
-        records.join(cuts, list(_WORD_KEY), "left")
+        _looked_up(records, cut_words.withColumn("is_cut", F.lit(True)), _WORD_KEY, most_cuts)
         .groupBy(*_WORD_KEY, F.when(F.col("is_cut"), F.col("msg_offset")).alias("single"))
         .agg(*_stretch_summary())
     )
+
+
+def _looked_up(records: DataFrame, lookup: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The records' positions, arrivals and words, joined with a ``lookup`` of a counted size."""
+    records = records.select(*RECORD_KEY, "broker_ts", word_of("msg_offset"))
+    if fits_broadcast(size):
+        return records.join(F.broadcast(lookup), list(key), "left")
+    # The join shuffles the records, and would bring all copies of one to a single task.
+    return records.distinct().join(lookup, list(key), "left")

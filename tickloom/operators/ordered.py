@@ -12,9 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A block holds 2**22 log positions, which count bytes, or 2**14 offsets, which count records.
-POSITION_BLOCK_BITS = 22
-OFFSET_BLOCK_BITS = 14
+from tickloom.sources.folders import staged
+
+# A block has about this many rows, or more if a table would otherwise get too many borders.
+_BLOCK_ROWS, _MAX_BORDERS = 512, 2**15
 
 # Into how many parts the rows of one key are split before a join on that key.
 SALTS = 1024
@@ -74,6 +75,32 @@ def with_running(
     )
 
 
+def with_blocks(rows: DataFrame, by: Sequence[str], position: str) -> DataFrame:
+    """Cut large groups into blocks of similar row count, however their positions are spread.
+
+    A hash sample of the rows gives the borders, so a small group has none. ``_block`` counts the
+    group's borders below a row's position, and ``_on_border`` says whether it lies on the next.
+    ``rows`` is read several times, so it should be staged. ``by`` must not hold nulls.
+    """
+    one_in = max(_BLOCK_ROWS, 2 * rows.count() // _MAX_BORDERS)
+    # The search starts at block 0. As part of the key, that gives even a single group a hash join.
+    start = F.when(F.col(position).isNotNull(), 0)
+    grouped, key = rows.withColumn("_block", start), [*by, "_block"]
+    drawn = grouped.where(F.xxhash64(*rows.columns) % one_in == 0).select(*key, position)
+    groups = drawn.limit(_MAX_BORDERS).groupBy(*key)
+    groups = groups.agg(F.sort_array(F.collect_list(position)).alias("_borders"))
+    borders = staged(groups.where(F.size("_borders") > 1))
+    most = borders.agg(F.max(F.size("_borders"))).first()[0] or 0
+
+    # A binary search in plain expressions reads the borders in place, without a copy for each row.
+    placed, block = grouped.join(F.broadcast(borders), key, "left"), F.col("_block")
+    for stride in (2**power for power in reversed(range(most.bit_length()))):
+        passed = F.get("_borders", block + (stride - 1)) < F.col(position)
+        placed = placed.withColumn("_block", F.when(passed, block + stride).otherwise(block))
+    on_border = F.get("_borders", block).eqNullSafe(F.col(position))
+    return placed.select(*rows.columns, block, on_border.alias("_on_border"))
+
+
 def with_neighbour(
     rows: DataFrame,
     name: str,
@@ -81,29 +108,17 @@ def with_neighbour(
     *,
     by: Sequence[str],
     position: str,
-    block_bits: int = POSITION_BLOCK_BITS,
     following: bool = False,
-    keep: Column | None = None,
 ) -> DataFrame:
     """Add the struct ``name`` with the ``values`` of the group's previous or following row.
 
-    ``position`` is a 64-bit counter that is unique within a group. ``keep`` filters the result;
-    passing it here lets most rows be dropped before the second shuffle.
+    ``position`` is unique within a group. A row on a border is also a guest in the block on its
+    other side, so a single window finds every neighbour.
     """
-    keep = F.lit(True) if keep is None else keep
+    shifts = F.explode(F.sequence(F.lit(0), F.col("_on_border").cast("int")))
+    placed = with_blocks(staged(rows), by, position).withColumn("_shift", shifts)
     order = F.desc(position) if following else F.asc(position)
-    block = F.shiftright(position, block_bits)
-    neighbour = F.lag(F.struct(*values))
-
-    inside = Window.partitionBy(*by, block).orderBy(order)
-    is_edge = F.lag(position).over(inside).isNull() | F.lead(position).over(inside).isNull()
-    blocks = rows.withColumns({name: neighbour.over(inside), "_is_edge": is_edge})
-
-    # The first and last rows of a group's blocks meet here; all others stay with their block.
-    across = Window.partitionBy(*by, F.when(~F.col("_is_edge"), block)).orderBy(order)
-    return (
-        blocks.where(F.col("_is_edge") | keep)
-        .withColumn(name, F.coalesce(name, neighbour.over(across)))
-        .where(keep)
-        .drop("_is_edge")
-    )
+    block = Window.partitionBy(*by, F.col("_block") + F.col("_shift")).orderBy(order)
+    is_guest = F.col("_on_border") & (F.col("_shift") == (0 if following else 1))
+    linked = placed.withColumn(name, F.lag(F.struct(*values)).over(block))
+    return linked.where(~is_guest).select(*rows.columns, name)
