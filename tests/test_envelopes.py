@@ -11,7 +11,9 @@ import pytest
 
 from tests.awkward import MISTYPED
 from tests.support import START, assert_rows, at, envelope, image, quote, records, wrap
+from tickloom.functions.times import to_micros
 from tickloom.operators import envelopes, validation
+from tickloom.operators.recovery import repaired_ticks
 
 GOOD = quote(START, 1000)
 NOT_ONE_OBJECT = [
@@ -23,6 +25,10 @@ NOT_ONE_OBJECT = [
     GOOD + b"}",
     GOOD + b" trailing",
     GOOD + GOOD,
+    GOOD + b'],"x":[1',
+    GOOD + b'],"_complete":true} junk',
+    GOOD + b',{"_end":0}] junk',
+    GOOD + b"]",
     GOOD + b"," + GOOD,
     GOOD.replace(b'"', b"'"),
     GOOD.replace(b"1000", b"NaN"),
@@ -39,11 +45,41 @@ def test_every_after_image_is_a_tick_whatever_the_operation(spark):
 def test_deletes_tombstones_and_damaged_messages_give_no_tick(spark):
     delete = wrap(envelope("d", before=image(START)))
     undated = wrap(envelope(after={"price": 1, "datetime_created": "today"}))
-    endless = wrap(envelope(after={"price": 1, "datetime_created": 2**63 - 1}))
-    messages = [delete, None, undated, endless, *NOT_ONE_OBJECT]
+    messages = [delete, None, undated, *NOT_ONE_OBJECT]
     assert_rows(envelopes.decode_ticks(records(spark, messages)), [])
 
 
+def test_every_64_bit_time_gives_a_tick(spark):
+    times = [-(2**63), -(2**62), 2**62, 2**63 - 1]
+    messages = [wrap(envelope(after={"datetime_created": time})) for time in times]
+    ticks = envelopes.decode_ticks(records(spark, messages))
+    assert_rows(ticks.select(to_micros("datetime_created")), zip(times))
+
+
+def test_only_the_four_faults_of_form_are_repaired(spark):
+    def sent(op="c", server="alpha", **after) -> bytes:
+        return wrap(envelope(op, after=image(START) | after, server=server))
+
+    repaired = {
+        json.dumps(envelope(after=image(START)) | {"payload": 5}).encode(): ("c", 1000, 1, START),
+        sent("U", price=None): ("u", None, 1, START),
+        sent(datetime_created="2024-11-04T10:00:00.000001"): ("c", 1000, 1, at(0, 0, 1)),
+        sent(price=-2.5, volume=1e3): ("c", -3, 1000, START),
+        sent(price="007", volume="2." + "4" + "9" * 50): ("c", 7, 2, START),
+        sent(price=2147483647.4): ("c", 2147483647, 1, START),
+        sent().replace(b"1000", b"15E-1"): ("c", 2, 1, START),
+    }
+    refused = [
+        *(GOOD, None, sent(price=None), sent("D"), sent("C", server=7), sent("C")[:-1]),
+        *(sent("C", price=bad) for bad in (2147483647.5, 2**31, True, [])),
+        *(sent("C", price=bad) for bad in ("1e3", "1.", " 1", "1\n")),
+        *(sent(datetime_created=bad) for bad in ("2024-02-30T10:00:00.000000", "2024-11-04", 1.5)),
+    ]
+    delivered = records(spark, [*repaired, *refused])
+    found = repaired_ticks(delivered.union(delivered))
+    assert_rows(found.select("op", "price", "volume", "datetime_created"), repaired.values())
+
+
 def test_a_mistyped_member_is_null_and_leaves_its_neighbours(spark):
     ticks = envelopes.decode_ticks(records(spark, [quote(START, price, 5) for price in MISTYPED]))
     found = ticks.select("price", "volume", "datetime_created", "lsn")
