@@ -98,7 +98,9 @@ def with_blocks(rows: DataFrame, by: Sequence[str], position: str) -> DataFrame:
         passed = F.get("_borders", block + (stride - 1)) < F.col(position)
         placed = placed.withColumn("_block", F.when(passed, block + stride).otherwise(block))
     on_border = F.get("_borders", block).eqNullSafe(F.col(position))
-    return placed.select(*rows.columns, block, on_border.alias("_on_border"))
+    # The generator stops filters on the block, which would triple in size at each step passed.
+    found = F.inline(F.array(F.struct(block, on_border.alias("_on_border"))))
+    return placed.select(*rows.columns, found)
 
 
 def with_neighbour(
