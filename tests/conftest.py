@@ -16,7 +16,6 @@ import pytest
 from tests import awkward
 from tests.support import write_export
 from tickloom.session import LOCAL_JVM_OPTIONS, build_session
-from tickloom.sources import stored
 
 CORES = min(8, os.cpu_count())
 EXPORTS = ("sample", "large_sample", "awkward", "crowded", "skewed", "empty")
@@ -87,14 +86,6 @@ def exports(request) -> dict[str, str]:
     return {name: request.getfixturevalue(f"{name}_dir") for name in EXPORTS}
 
 
-@pytest.fixture(scope="session", autouse=True)
-def early_folding():
-    """Fold versions after three writes, so that tests with few batches go through that too."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(stored, "FOLD_AT", 3)
-        yield
-
-
 def _parameters(test: pytest.Function) -> dict:
     return test.callspec.params if hasattr(test, "callspec") else {}
 
@@ -109,7 +100,7 @@ def _runs_alone(test: pytest.Function) -> bool:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def side_by_side(request, spark, tmp_path_factory, early_folding):
+def side_by_side(request, spark, tmp_path_factory):
     """Start all selected tests that can share the machine."""
 
     def value_of(fixture: str) -> object:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, frame, tick
 from tickloom.functions.times import HOUR, utc
 from tickloom.operators import lookups
-from tickloom.sources import stored
 from tickloom.sources.folders import Location, shared_folder, staged
 from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
 
@@ -70,9 +69,9 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert_rows(table.read(), [("b", 2)])
 
 
-def test_a_write_that_died_before_its_mark_is_done_again(spark, tmp_path):
+def test_a_write_that_died_before_its_rename_is_done_again(spark, tmp_path):
     StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=1), "batch-0")
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    next(tmp_path.iterdir()).rename(tmp_path / "_draft-1")
     table = StoredTable(spark, str(tmp_path), PAIRS)
     assert_rows(table.read(), [])
     table.add(pairs(spark, a=1), "batch-0")
@@ -82,50 +81,49 @@ def test_a_write_that_died_before_its_mark_is_done_again(spark, tmp_path):
 def test_a_table_that_has_lost_a_write_is_not_read_in_part(spark, tmp_path):
     for number in (0, 1):
         StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=number))
-    min(tmp_path.glob("*/_SUCCESS")).unlink()
+    min(tmp_path.iterdir()).rename(tmp_path / "_mislaid")
     with pytest.raises(FileNotFoundError, match="write 0"):
         StoredTable(spark, str(tmp_path), PAIRS).read()
 
 
-def test_a_rewrite_fails_rather_than_hide_rows_that_were_added_meanwhile(spark, tmp_path):
-    class Overtaken(StoredTable):
-        def _prepare(self, rows, number):
-            StoredTable(spark, self.path, PAIRS).add(pairs(spark, b=2))
-            return rows
+def test_a_compaction_keeps_rows_that_are_added_between_its_read_and_its_write(spark, tmp_path):
+    def overtaken(rows: DataFrame) -> DataFrame:
+        StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, b=2))
+        return rows
 
     StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=1))
-    table = Overtaken(spark, str(tmp_path), PAIRS)
-    with pytest.raises(RuntimeError, match="another job"):
-        table.replace(table.read())
+    table = StoredTable(spark, str(tmp_path), PAIRS)
+    assert_rows(table.compact(overtaken), [("a", 1)])
     assert_rows(table.read(), [("a", 1), ("b", 2)])
+    assert_rows(spark.read.parquet(table.path).drop("write"), [("a", 1), ("b", 2)])
 
 
-def test_a_repeated_write_is_skipped_even_after_folding(spark, tmp_path):
-    for number in [*range(stored.FOLD_AT), stored.FOLD_AT - 1]:
-        StoredTable(spark, str(tmp_path), PAIRS).add(pairs(spark, a=number), f"batch-{number}")
-    expected = [("a", number) for number in range(stored.FOLD_AT)]
-    assert_rows(StoredTable(spark, str(tmp_path), PAIRS).read(), expected)
+def test_a_repeated_write_is_skipped_even_after_compactions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS)
+    for number in (0, 1, 1, 1):
+        assert_rows(table.add(pairs(spark, a=number), f"batch-{number}"), [("a", number)])
+        table.compact()
+    assert_rows(table.read(), [("a", 0), ("a", 1)])
 
 
-def test_upserts_fold_into_few_versions_and_the_newest_row_wins(spark, tmp_path):
-    table, writes = KeyedTable(spark, str(tmp_path), PAIRS, ["name"]), stored.FOLD_AT**2
+def test_the_newest_row_of_a_key_wins_before_and_after_a_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.add(pairs(spark, a=0, b=0, c=0))
-    for number in range(1, writes):
+    for number in range(1, 9):
         table.add(pairs(spark, a=number))
+    table.compact()
     table.add(pairs(spark, b=None))
-    assert_rows(table.read(), [("a", writes - 1), ("b", None), ("c", 0)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_rows(table.read(), [("a", 8), ("b", None), ("c", 0)])
+    assert len(list(tmp_path.iterdir())) == 2
 
 
-def test_a_run_removes_only_superseded_versions_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "RETENTION_SECONDS", 0)
+def test_a_run_removes_only_replaced_writes_of_its_own(spark, tmp_path):
     StoredTable(spark, str(tmp_path), PAIRS).replace(pairs(spark, a=0))
-    (of_earlier_run,) = tmp_path.iterdir()
     table = StoredTable(spark, str(tmp_path), PAIRS)
     for number in (1, 2, 3, 4):
         table.replace(pairs(spark, a=number))
-    assert len(table.superseded()) == 2
-    assert str(of_earlier_run) in table.superseded()
+    kept = [pq.read_table(folder)["amount"].to_pylist() for folder in table.superseded()]
+    assert kept == [[0], [3]]
     assert_rows(table.read(), [("a", 4)])
 
 

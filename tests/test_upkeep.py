@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import assert_rows, at, frame, rows_of, run_sql, tick
 from tickloom import upkeep
+from tickloom.cli import main
 from tickloom.operators.changes import apply_changes
 from tickloom.plans import upkeep as jobs
 from tickloom.plans.export import feed_changes
@@ -40,7 +43,17 @@ def test_compaction_writes_a_folder_per_day_with_files_in_time_order(spark, tmp_
 
     table = TickTable(spark, str(tmp_path))
     unchanged = [(day, rows_out, rows_out, *rest) for day, _, rows_out, *rest in report]
-    assert_rows(upkeep.compact(table, table.read()), unchanged)
+    assert_rows(upkeep.compact(table), unchanged)
+    assert spark.read.parquet(table.path).count() == sum(day[2] for day in report)
+
+
+def test_compaction_keeps_a_batch_that_came_after_its_rows_were_read(spark, tmp_path):
+    table, ticks = TickTable(spark, str(tmp_path)), [tick(at(), 1), tick(at(1), None, None)]
+    table.add(frame(spark, ticks[:1] * 2))
+    read_earlier = table.read()
+    TickTable(spark, str(tmp_path)).add(frame(spark, ticks[1:] * 20_000))
+    upkeep.compact(table, read_earlier)
+    assert_rows(table.read().drop("tick_date"), ticks)
 
 
 def test_a_refresh_writes_only_the_hours_that_it_touches(spark, tmp_path):
@@ -73,11 +86,31 @@ def test_quotes_are_inserted_once_and_rejects_are_kept_as_sent(spark, tmp_path):
     rejects = upkeep.reject_table(spark, str(tmp_path / "rejects"))
     inputs = frame(spark, holding, HOLDING_SCHEMA), frame(spark, quotes, QUOTE_SCHEMA)
 
-    upkeep.load_quotes(table, rejects, *inputs, load_time=at(9))
-    assert_rows(
-        rejects.read(),
-        [(*quotes[0], "out_of_range"), (*quotes[2], "duplicate"), (*quotes[3], "exists")],
-    )
-    again = upkeep.load_quotes(table, rejects, *inputs, load_time=at(9))
-    assert_rows(again.where("status = 'inserted'"), [])
-    assert_rows(table.read(), holding + inserted)
+    rejected = [(*quotes[0], "out_of_range"), (*quotes[2], "duplicate"), (*quotes[3], "exists")]
+    for load_time, newly_inserted in [(at(9), 3), (at(9), 0), (at(10), 0)]:
+        outcomes = upkeep.load_quotes(table, rejects, *inputs, load_time=load_time)
+        assert outcomes.count() == len(quotes)
+        assert outcomes.where("status = 'inserted'").count() == newly_inserted
+        assert_rows(table.read(), holding + inserted)
+        assert_rows(rejects.read(), rejected)
+
+
+def test_a_load_that_fails_part_way_is_completed_at_its_own_time(spark, tmp_path):
+    table = upkeep.holding_table(spark, str(tmp_path / "holding"))
+    rejects = upkeep.reject_table(spark, str(tmp_path / "rejects"))
+    quotes = [(quote_id, "alpha", Decimal(7), 1, None) for quote_id in (1, 2)]
+    inputs = frame(spark, [], HOLDING_SCHEMA), frame(spark, quotes, QUOTE_SCHEMA)
+    with pytest.raises(OSError):
+        upkeep.load_quotes(table, Mock(add=Mock(side_effect=OSError)), *inputs, load_time=at())
+    upkeep.load_quotes(table, rejects, *inputs, load_time=at(5))
+    assert_rows(table.read(), [("alpha", 7, 1, at())])
+    assert_rows(rejects.read(), [(*quotes[1], "duplicate")])
+
+
+def test_a_second_load_from_the_command_line_writes_nothing(spark, tmp_path, awkward_dir):
+    target, listings = tmp_path / "target", []
+    for run in ("first", "second"):
+        options = ["--target", str(target), "--output", str(tmp_path / run)]
+        main(["query", "load_pending_quotes", awkward_dir, *options], spark)
+        listings.append(sorted(target.rglob("*")))
+    assert listings[0] == listings[1]

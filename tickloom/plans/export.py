@@ -23,7 +23,13 @@ PER_SERVER = ("server_name",)
 def stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported tick table or, if the folder is an ingest job's target, that job's."""
     ingested = TickTable(spark, f"{data_dir}/{TICKS_FOLDER}")
-    return read_table(spark, data_dir, "raw_ticks") if ingested.is_new() else ingested.indexed()
+    return ingested.indexed() if ingested.exists() else read_table(spark, data_dir, "raw_ticks")
+
+
+def stored_ticks_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the :func:`stored_ticks` lie."""
+    ingested = TickTable(spark, f"{data_dir}/{TICKS_FOLDER}")
+    return ingested.path if ingested.exists() else table_path(data_dir, "raw_ticks")
 
 
 def wrapped_feed(data_dir: str) -> FileFeed:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +10,17 @@ from tickloom import upkeep
 from tickloom.functions.times import utc
 from tickloom.operators.changes import apply_changes, undo_changes
 from tickloom.operators.source_rows import disagreements
+from tickloom.operators.standing import quote_deviations
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, feed_changes, feed_ticks, stored_ticks, target_folder
+from tickloom.plans.export import (
+    EXPORTED_AT,
+    feed_changes,
+    feed_ticks,
+    stored_ticks,
+    stored_ticks_path,
+    target_folder,
+)
+from tickloom.sources.folders import Location
 from tickloom.sources.stored import TickTable, publish
 from tickloom.sources.tables import read_table
 
@@ -99,7 +108,9 @@ FROM refreshed LEFT JOIN earlier ON refreshed.hour_start = earlier.hour_start
 def compact_tick_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the tick table by day and in time order without repeats, and report on each day."""
     table = TickTable(spark, target_folder(spark, target))
-    return upkeep.compact(table, stored_ticks(spark, data_dir))
+    source = stored_ticks_path(spark, data_dir)
+    in_place = Location(spark, source).uri() == Location(spark, table.path).uri()
+    return upkeep.compact(table, None if in_place else stored_ticks(spark, data_dir))
 
 
 COMPACT_TICK_TABLE_SQL = """
@@ -110,6 +121,26 @@ FROM (SELECT *, count(*) AS copies FROM raw_ticks GROUP BY ALL) GROUP BY ALL
 """
 
 
+def quote_price_check(
+    spark: SparkSession, data_dir: str, load_time: datetime | None = EXPORTED_AT
+) -> DataFrame:
+    """How far each waiting quote is from its server's price at the time, to check before a load."""
+    quotes, holding = (read_table(spark, data_dir, name) for name in ("pending_quotes", "holding"))
+    return quote_deviations(quotes, holding, utc(load_time or datetime.now(UTC)))
+
+
+QUOTE_PRICE_CHECK_SQL = f"""
+SELECT quote_id, quotes.server_name, quoted_at AS datetime_created, quotes.price,
+       priced.price AS server_price, priced.datetime_created AS server_time,
+       (quotes.price - priced.price)::DECIMAL(15, 2) AS difference,
+       if(server_price > 0, difference::DOUBLE / server_price, NULL) AS deviation
+FROM (SELECT *, coalesce(datetime_created, TIMESTAMP '{EXPORTED_AT}') AS quoted_at
+      FROM pending_quotes) AS quotes
+ASOF LEFT JOIN (FROM holding WHERE price IS NOT NULL) AS priced
+    ON quotes.server_name = priced.server_name AND quoted_at >= priced.datetime_created
+"""
+
+
 def load_pending_quotes(
     spark: SparkSession,
     data_dir: str,

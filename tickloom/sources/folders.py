@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -33,20 +32,20 @@ class Location:
         """What lies in the folder; nothing if there is no folder."""
         if not self._files.exists(self._path):
             return []
-        # Asking the JVM for each name in turn takes seconds in a folder of thousands, so all paths
-        # are fetched as one text of the form {scheme:/folder/a,scheme:/folder/b}.
+        # Asking the JVM for each name in turn would take seconds in a folder of thousands.
         entries = self._files.listStatus(self._path)
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}$)", listing)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def has(self, name: str) -> bool:
         """Whether something lies at this relative path."""
         return self._files.exists(self._path.suffix(f"/{name}"))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in all files below this relative path."""
-        return self._files.getContentSummary(self._path.suffix(f"/{name}")).getLength()
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder another name."""
+        if not self._files.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"{name} in {self._path.toString()} cannot be renamed")
 
     def new_folder(self, prefix: str) -> OwnFolder:
         """Name a subfolder that nobody else has."""
@@ -66,11 +65,12 @@ class OwnFolder:
         """Delete the folder with its contents."""
         self._files.delete(self._path, True)
 
-    def publish_as(self, name: str) -> None:
+    def publish_as(self, name: str) -> OwnFolder:
         """Give the finished folder its lasting name, which must still be free."""
         target = self._path.getParent().suffix(f"/{name}")
         if self._files.exists(target) or not self._files.rename(self._path, target):
             raise FileExistsError(f"{target.toString()} exists already")
+        return OwnFolder(self._files, target)
 
     def remove_at_exit(self) -> None:
         """Make the folder now and delete it when the application ends."""

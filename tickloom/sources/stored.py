@@ -1,14 +1,13 @@
-"""Parquet tables that jobs append to, upsert into and replace without disturbing readers.
+"""Parquet tables that jobs append to, upsert into and replace.
 
-Plain Parquet cannot be changed atomically, so every write goes to a new subfolder, a *version*,
-which counts only once Spark has marked it finished. A failed write is never seen, and nothing is
-overwritten. A table has one writer at a time; a write that another has overtaken fails.
+Every write goes to a hidden draft folder and then takes its place in one rename, as a partition
+``write=...`` of the table. A failed write is never seen, and nothing is overwritten. One job at a
+time appends to a table; a compaction may run beside it.
 """
 
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -22,31 +21,37 @@ from tickloom.sources.tables import MINUTE_INDEX, TICK_SCHEMA
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# This many versions that each cover equally many writes are rewritten as one, so that frequent
-# writes do not leave countless small files.
-FOLD_AT = 8
+_WRITE_NAME = re.compile(r"(write=|_replaced-)(\d+)-(\d+)-(.*)w")
 
-# Versions that together exceed this size stay as they are, which bounds the work of any write.
-FOLD_LIMIT_BYTES = 16 * 2**30
+# Holds a file without rows, from which any reader learns the columns of an empty table.
+_SCHEMA_FOLDER = "write=schema"
 
-# How long readers have to finish with a version after a newer one has taken its place.
-RETENTION_SECONDS = 3600
 
-# v<first write>-<last write>[-<write id>]-<unique suffix>
-_VERSION_NAME = re.compile(r"v(\d+)-(\d+)-?(.*)-\w+")
+class _Write(NamedTuple):
+    """A finished write, which takes the place of all writes with a number below ``covers``."""
 
+    number: int
+    covers: int
+    write_id: str
+    prefix: str = "write="
 
-class _Version(NamedTuple):
-    """A folder with the outcome of the table's writes number ``first`` to ``last``."""
+    @property
+    def name(self) -> str:
+        return f"{self.prefix}{self.number:08d}-{self.covers}-{self.write_id}w"
 
-    first: int
-    last: int
-    write_id: str
-    name: str
+
+def _next_number(writes: list[_Write]) -> int:
+    return writes[-1].number + 1 if writes else 0
 
 
-def _next_write(current: list[_Version]) -> int:
-    return current[-1].last + 1 if current else 0
+def _current(writes: list[_Write]) -> list[_Write]:
+    """The replacement that covers most, if there is one, and the appends beyond it."""
+    base = max(writes, key=lambda write: (write.covers, write.number), default=None)
+    return [
+        write
+        for write in writes
+        if write == base or (not write.covers and write.number >= base.covers)
+    ]
 
 
 class StoredTable:
@@ -72,139 +77,135 @@ class StoredTable:
         index = [StructField(MINUTE_INDEX, LongType())] if time_column else []
         self._file_schema = StructType([*self.schema, *index])
         self._location = Location(spark, path)
-        self._finished: dict[str, _Version] = {}
-        self._written: list[OwnFolder] = []
-        self._retired: list[tuple[float, OwnFolder]] = []
-
-    def create(self) -> None:
-        """Make the table's folder unless it exists."""
-        self._location.create()
+        self._own: dict[str, OwnFolder] = {}
 
     def write_count(self) -> int:
         """How many writes have finished."""
-        return _next_write(self._current(self._versions()))
+        return _next_number(self._writes())
+
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return self._location.has(_SCHEMA_FOLDER) or not self.is_new()
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return self.write_count() == 0
+        return not self._writes()
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the result.
+        """The table as it is now; later appends do not change the result.
 
         ``narrow`` picks the keys of interest from :meth:`indexed` before their rows are merged.
         """
-        return self._read(self._current(self._versions()), narrow)
+        return self._read(_current(self._writes()), narrow)
 
     def indexed(self) -> DataFrame:
         """The rows as they lie in the files: unmerged, and with the index that lookups use."""
-        return self._scan(self._current(self._versions()))
+        return self._scan(_current(self._writes()))
 
     def add(self, rows: DataFrame, write_id: str = "") -> DataFrame:
         """Store rows, at most one per key if the table merges, and return them as stored.
 
         A write whose ``write_id`` has been stored before is skipped, so it can be retried.
         """
-        versions = self._versions()
-        for version in versions:
-            if write_id and version.write_id == write_id:
-                return self._read([version])
-        current = self._current(versions)
-        number = _next_write(current)
-        added = self._write(self._prepare(rows, number), number, number, write_id)
-        self._withdraw_if_overtaken(added)
-        self._retire(self._fold([*current, added]))
-        return self._read([added])
+        writes = self._writes()
+        rows = self._prepare(rows, _next_number(writes))
+        if write_id and any(write.write_id == write_id for write in writes):
+            return rows.to(self.schema)
+        return self._read([self._write(rows, 0, write_id)])
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, all at once, and return them as stored."""
-        number = self.write_count()
-        whole = self._write(self._prepare(rows, number), 0, number)
-        self._withdraw_if_overtaken(whole)
-        self._retire([whole])
+        """Make ``rows`` the whole table, all at once, and return them as stored.
+
+        Readers can finish with the old rows until the next replacement. For rows that come from
+        the table itself, use :meth:`compact`, which keeps what is appended meanwhile.
+        """
+        count, long_replaced = self.write_count(), self._replaced()
+        whole = self._write(self._prepare(rows, count), count)
+        self._free(long_replaced)
         return self._read([whole])
 
-    def superseded(self) -> list[str]:
-        """Paths of versions that are no longer read.
+    def compact(self, rewrite: Transform | None = None) -> DataFrame:
+        """Put the merged rows, or their ``rewrite``, in the place of the writes that they are from.
 
-        A run removes only those that it wrote itself; the rest are for the table's owner.
+        Rows appended in the meantime stay. Returns the rewritten rows as stored.
         """
-        versions = self._versions()
-        unused = set(versions) - set(self._current(versions))
-        return sorted(f"{self.path}/{version.name}" for version in unused)
+        writes = _current(self._writes())
+        rows = self._read(writes)
+        if rewrite:
+            rows = self._prepare(rewrite(rows), _next_number(writes) - 1)
+        # A restarted stream repeats its last batch, so that one's id must not be forgotten.
+        in_order = sorted(writes, key=lambda write: not write.covers)
+        last_id = next((write.write_id for write in reversed(in_order) if write.write_id), "")
+        whole = self._write(rows, _next_number(writes), last_id)
+        self._free(self._replaced())
+        return self._read([whole])
+
+    def create(self) -> None:
+        """Make the folder readable as plain Parquet, also while it has no rows."""
+        self._free(self._replaced())
+        if not self._location.has(_SCHEMA_FOLDER):
+            draft = self._location.new_folder("_draft")
+            partition = "".join(f"/{name}=1970-01-01" for name in self.partition_columns)
+            self._scan([]).drop(*self.partition_columns).write.parquet(draft.path + partition)
+            draft.publish_as(_SCHEMA_FOLDER)
+
+    def superseded(self) -> list[str]:
+        """Paths of replaced writes that still take up space. They are for the owner to remove."""
+        return [f"{self.path}/{write.name}" for write in self._replaced()]
 
     def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
         """Add the columns that the table keeps for itself to the rows of write ``number``."""
         return rows
 
-    def _versions(self) -> list[_Version]:
-        """All finished versions. Only folders not seen finished before are looked into."""
-        listed = filter(None, map(_VERSION_NAME.fullmatch, self._location.names()))
-        self._finished = {
-            found[0]: _Version(int(found[1]), int(found[2]), found[3], found[0])
-            for found in listed
-            if found[0] in self._finished or self._location.has(f"{found[0]}/_SUCCESS")
-        }
-        return list(self._finished.values())
-
-    def _current(self, versions: list[_Version]) -> list[_Version]:
-        """The versions that no other one covers, oldest first."""
-        current: list[_Version] = []
-        for version in sorted(versions, key=lambda each: (each.first, -each.last)):
-            if version.first > _next_write(current):
-                raise FileNotFoundError(f"write {_next_write(current)} of {self.path} is missing")
-            if version.first == _next_write(current):
-                current.append(version)
-        return current
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
+    def _writes(self) -> list[_Write]:
+        listed = filter(None, map(_WRITE_NAME.fullmatch, self._location.names()))
+        writes = sorted(_Write(int(each[2]), int(each[3]), each[4], each[1]) for each in listed)
+        needed = range(max((write.covers for write in writes), default=0), _next_number(writes))
+        if missing := set(needed) - {write.number for write in writes}:
+            raise FileNotFoundError(f"write {min(missing)} of {self.path} is missing")
+        return writes
+
+    def _replaced(self) -> list[_Write]:
+        writes = self._writes()
+        return sorted(set(writes) - set(_current(writes)))
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        if not writes:
             blank_row = F.lit(None).cast(self._file_schema)
             return self.spark.range(0).select(F.inline(F.array(blank_row)))
-        # The option lets the partition folders of several versions make up one scan.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-        paths = [f"{self.path}/{version.name}" for version in versions]
-        return reader.schema(self._file_schema).parquet(*paths)
+        reader = self.spark.read.schema(self._file_schema).option("basePath", self.path)
+        files = reader.parquet(*(f"{self.path}/{write.name}" for write in writes))
+        return files.drop("write")
 
-    def _read(self, versions: list[_Version], narrow: Transform | None = None) -> DataFrame:
-        rows = self._scan(versions)
+    def _read(self, writes: list[_Write], narrow: Transform | None = None) -> DataFrame:
+        rows = self._scan(writes)
         if narrow:
             rows = narrow(rows)
         rows = rows.select(*self.schema.names)
-        return self.merge(rows).to(self.schema) if self.merge and len(versions) > 1 else rows
+        return self.merge(rows).to(self.schema) if self.merge and len(writes) > 1 else rows
 
-    def _write(self, rows: DataFrame, first: int, last: int, write_id: str = "") -> _Version:
-        folder = self._location.new_folder(f"v{first:08d}-{last:08d}-{write_id}".rstrip("-"))
-        rows = rows.to(self.schema)
+    def _write(self, rows: DataFrame, covers: int, write_id: str = "") -> _Write:
+        draft, rows = self._location.new_folder("_draft"), rows.to(self.schema)
         if self.time_column:
             rows = rows.sortWithinPartitions(*self.partition_columns, self.time_column)
             rows = rows.withColumn(MINUTE_INDEX, epoch_minute(self.time_column))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder.path, partitionBy=list(self.partition_columns) or None)
-        self._written.append(folder)
-        return _Version(first, last, write_id, folder.name)
-
-    def _withdraw_if_overtaken(self, written: _Version) -> None:
-        """Take back the version just written if it would hide another writer's, or be hidden."""
-        if any(each.last >= written.last and each != written for each in self._versions()):
-            self._written.pop().remove()
-            raise RuntimeError(f"another job wrote to {self.path} at the same time")
-
-    def _fold(self, versions: list[_Version]) -> list[_Version]:
-        newest = versions[-FOLD_AT:]
-        if len(newest) < FOLD_AT or len({each.last - each.first for each in newest}) > 1:
-            return versions
-        if sum(self._location.size_of(each.name) for each in newest) > FOLD_LIMIT_BYTES:
-            return versions
-        folded = self._write(self._read(newest), newest[0].first, newest[-1].last)
-        return self._fold([*versions[:-FOLD_AT], folded])
-
-    def _retire(self, current: list[_Version]) -> None:
-        """Remove this object's own versions once they have been out of use for long enough."""
-        now, in_use = time.monotonic(), {version.name for version in current}
-        while self._retired and now - self._retired[0][0] >= RETENTION_SECONDS:
-            self._retired.pop(0)[1].remove()
-        self._retired += [(now, folder) for folder in self._written if folder.name not in in_use]
-        self._written = [folder for folder in self._written if folder.name in in_use]
+        try:
+            rows.write.parquet(draft.path, partitionBy=list(self.partition_columns) or None)
+        except Exception:
+            draft.remove()
+            raise
+        write = _Write(self.write_count(), covers, write_id)
+        self._own[write.name] = draft.publish_as(write.name)
+        return write
+
+    def _free(self, writes: list[_Write]) -> None:
+        """Delete the writes that this run made. Those of other runs are kept, but hidden."""
+        for write in writes:
+            hidden = write._replace(prefix="_replaced-")
+            if write.name in self._own:
+                self._own.pop(write.name).remove()
+            elif write != hidden:
+                self._location.rename(write.name, hidden.name)
 
 
 class KeyedTable(StoredTable):
@@ -234,7 +235,10 @@ class KeyedTable(StoredTable):
 
 
 class TickTable(StoredTable):
-    """The append-only tick table: a folder per UTC day (``tick_date``), files in time order."""
+    """The append-only tick table: a folder per UTC day (``tick_date``), files in time order.
+
+    It is ordinary partitioned Parquet, which any reader can open at its path.
+    """
 
     partition_columns = ("tick_date",)
 
@@ -251,6 +255,6 @@ def ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the whole table at ``path`` and return them as stored."""
-    return StoredTable(rows.sparkSession, path, ddl(rows)).replace(rows)
+def publish(rows: DataFrame, path: str, time_column: str = "datetime_created") -> DataFrame:
+    """Make ``rows`` the whole table at ``path``, indexed by time, and return them as stored."""
+    return StoredTable(rows.sparkSession, path, ddl(rows), time_column=time_column).replace(rows)

@@ -15,12 +15,19 @@ from tickloom.functions.prices import CANDLE_PARTS_SCHEMA
 from tickloom.functions.times import HOUR, utc
 from tickloom.operators.candles import candles, merge_candles, with_revision_status
 from tickloom.operators.changes import first_deliveries
-from tickloom.operators.lookups import absent_from, lookup_table
+from tickloom.operators.lookups import absent_from, join_null_safe, lookup_table
 from tickloom.operators.source_rows import quote_outcomes
 from tickloom.sources.folders import staged
 from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
 from tickloom.sources.tables import CHANGE_KEY, HOLDING_SCHEMA, QUOTE_SCHEMA
 
+_SAMPLED_SHARE, _MOST_MASS_COPIES = 0.001, 10_000
+
+_OUTCOME_SCHEMA = (
+    "quote_id bigint, server_name string, datetime_created timestamp_ntz, price int, volume int, "
+    f"status string, sent struct<{QUOTE_SCHEMA}>, load_no bigint"
+)
+
 
 def backfill(table: TickTable, exported: DataFrame, feed_ticks: DataFrame) -> DataFrame:
     """Append the decoded ticks that the table lacks, and return them.
@@ -39,15 +46,27 @@ def backfill(table: TickTable, exported: DataFrame, feed_ticks: DataFrame) -> Da
     return table.add(missing).drop("tick_date")
 
 
-def compact(table: TickTable, ticks: DataFrame) -> DataFrame:
-    """Replace the table by the distinct ticks in time order, and report on each day.
+def compact(table: TickTable, ticks: DataFrame | None = None) -> DataFrame:
+    """Rewrite the table, with any further ``ticks``, distinct and in time order.
 
-    ``ticks`` may be the table's own rows. Files are cut by sampled ranges rather than by day, so
-    they are of even size however busy a day or an instant is.
+    Returns a report on each day, whose rows_in counts ``ticks`` or else the table's rows. Files
+    are cut by sampled ranges rather than by day, so they are of even size however busy a day or an
+    instant is. Ingestion may go on meanwhile.
     """
     time, columns = F.col("datetime_created"), [*CHANGE_KEY, "price", "volume"]
-    written = table.replace(ticks.select(*columns).distinct().repartitionByRange(*columns))
-    before = ticks.groupBy(time.cast("date").alias("tick_date")).agg(F.count("*").alias("rows_in"))
+    before = None
+
+    def rewrite(stored: DataFrame) -> DataFrame:
+        nonlocal before
+        days = (stored if ticks is None else ticks).groupBy(time.cast("date").alias("tick_date"))
+        before = staged(days.agg(F.count("*").alias("rows_in")))
+        rows = stored.select(*columns)
+        if ticks is not None:
+            rows = rows.union(ticks.select(*columns))
+        # Copies land in the same range, so removing them takes no second shuffle.
+        return _without_mass_copies(rows).repartitionByRange(*columns).distinct()
+
+    written = table.compact(rewrite)
     after = written.groupBy("tick_date").agg(
         F.count("*").alias("rows_out"),
         F.min(time).alias("first_time"),
@@ -57,6 +76,13 @@ def compact(table: TickTable, ticks: DataFrame) -> DataFrame:
     return before.join(after, "tick_date")
 
 
+def _without_mass_copies(rows: DataFrame) -> DataFrame:
+    """Reduce the rows that a sample shows to have thousands of copies to one each, in place."""
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(*rows.columns).count().where("count > 3")
+    massed = staged(counts.orderBy(F.desc("count")).limit(_MOST_MASS_COPIES).drop("count"))
+    return join_null_safe(rows, F.broadcast(massed), rows.columns, "left_anti").union(massed)
+
+
 def candle_table(spark: SparkSession, path: str) -> StoredTable:
     """A table of hourly candles into which further candles merge."""
     schema = f"period_start timestamp_ntz, {CANDLE_PARTS_SCHEMA}"
@@ -74,7 +100,7 @@ def refresh_candles(table: StoredTable, exported: DataFrame, new_ticks: DataFram
 
 def holding_table(spark: SparkSession, path: str) -> StoredTable:
     """A source table that quotes are loaded into."""
-    return StoredTable(spark, path, HOLDING_SCHEMA)
+    return StoredTable(spark, path, HOLDING_SCHEMA, time_column="datetime_created")
 
 
 def reject_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -91,13 +117,30 @@ def load_quotes(
 ) -> DataFrame:
     """Insert the acceptable quotes, set the others aside, and return every quote's outcome.
 
-    To repeat a load, pass its ``load_time`` again: it is the key of the undated quotes.
+    Each quote_id is settled once. Its outcome is recorded beside the table before anything else is
+    written, so a load that failed part way is completed by the next, at whatever ``load_time``.
+    A quote that an earlier load inserted is reported as existing, and nothing is written for it.
     """
     if table.is_new():
         table.add(exported)
-    outcomes = staged(quote_outcomes(quotes, table.read(), utc(load_time or datetime.now(UTC))))
-    inserted = F.col("status") == "inserted"
-    # Rejects go first: if the run then fails, its retry still reaches the same verdicts.
-    rejects.add(outcomes.where(~inserted).select("sent.*", "status"))
-    table.add(outcomes.where(inserted))
-    return outcomes.drop("sent")
+    journal = StoredTable(table.spark, f"{table.path}/_outcomes", _OUTCOME_SCHEMA)
+    load_no, inserted = journal.write_count(), F.col("status") == "inserted"
+
+    def carry_out(number: int) -> None:
+        outcomes = journal.read().where(F.col("load_no") == number)
+        rejects.add(outcomes.where(~inserted).select("sent.*", "status"), f"load.{number}")
+        table.add(outcomes.where(inserted), f"load.{number}")
+
+    settled, waiting = journal.read(), quotes
+    if load_no:
+        carry_out(load_no - 1)
+        waiting = staged(quotes.join(settled, "quote_id", "left_anti"))
+    status = F.when(inserted, "exists").otherwise(F.col("status"))
+    outcomes = settled.join(quotes, "quote_id", "left_semi").withColumns(
+        {"status": status, **dict.fromkeys(("price", "volume"), F.lit(None).cast("int"))}
+    )
+    if not waiting.isEmpty():
+        judged = quote_outcomes(waiting, table.indexed(), utc(load_time or datetime.now(UTC)))
+        outcomes = outcomes.union(journal.add(judged.withColumn("load_no", F.lit(load_no))))
+        carry_out(load_no)
+    return outcomes.drop("sent", "load_no")
