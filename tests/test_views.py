@@ -7,10 +7,12 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.support import assert_rows, at, frame, tick
+from tests.support import Landing, assert_rows, at, frame, quote, tick
 from tickloom.functions.times import HOUR, MINUTE
 from tickloom.operators import candles, last_hour
 from tickloom.sources.stored import TickTable
+from tickloom.streaming.ingest import LivePriceViews, TickIngest
+from tickloom.views import publish_tick_views
 
 
 def test_open_and_close_go_by_time_then_log_position_then_price(spark):
@@ -50,7 +52,7 @@ def test_the_four_views_can_be_queried_by_name(spark, tmp_path):
     table = TickTable(spark, str(tmp_path))
     table.add(frame(spark, [tick(*quoted) for quoted in prices.items()]))
     now = at(65).replace(tzinfo=UTC).astimezone(ZoneInfo("Asia/Tokyo"))
-    last_hour.publish_tick_views(table.indexed(), now)
+    publish_tick_views(spark, table.path, now)
 
     # Hours in the market's zone start at half past, and a tick dated after ``now`` counts.
     assert_rows(
@@ -68,8 +70,42 @@ def test_the_four_views_can_be_queried_by_name(spark, tmp_path):
     assert_rows(spark.sql("SELECT * FROM max_drawdown"), [(89,)])
 
 
-def test_the_last_hour_ends_at_the_current_time_by_default(spark):
+def test_the_last_hour_ends_at_the_current_time_by_default(spark, tmp_path):
     now = datetime.now(UTC).replace(tzinfo=None)
     ticks = [tick(now - 61 * MINUTE, 1), tick(now - 30 * MINUTE, 2)]
     hours = last_hour.last_hour_candles(frame(spark, ticks))
     assert_rows(hours.select("min_price", "max_price"), [(2, 2)])
+
+    TickTable(spark, str(tmp_path)).add(frame(spark, ticks))
+    publish_tick_views(spark, str(tmp_path))
+    assert_rows(spark.table("min_max_price_last_hour").drop("hour"), [(2, 2)])
+
+
+def test_another_session_sees_each_tick_once_through_batches_and_restarts(spark, tmp_path):
+    landing, reader = Landing(spark, tmp_path, files_per_batch=1), spark.newSession()
+    path = landing.drain(TickIngest).tick_table.path
+    publish_tick_views(reader, path, now=at(10))
+    assert_rows(reader.table("max_drawdown"), [(None,)])
+
+    prices = list(range(100, 0, -10))
+    for minute, price in enumerate(prices):
+        landing.send(quote(at(minute), price))
+        if minute in (4, 9):
+            job = landing.drain(TickIngest)
+            landing.lose_last_commit()
+            assert_rows(reader.read.parquet(path).select("price"), zip(prices[: minute + 1]))
+            assert_rows(reader.table("close_price_last_hour"), [(price, at(-30), at(minute))])
+            assert_rows(reader.table("max_drawdown"), [(100 - price,)])
+            job.compact()
+
+
+def test_views_over_a_live_jobs_summaries_follow_it_from_another_session(spark, tmp_path):
+    landing, reader = Landing(spark, tmp_path), spark.newSession()
+    job = landing.drain(LivePriceViews)
+    LivePriceViews(reader, job.feed, job.target, job.progress).publish_views()
+    for time, price, fall in [(at(), 100, None), (at(1), 40, 60), (at(-17 * 24 * 60), 130, 90)]:
+        landing.send(quote(time, price), arrived=at(2))
+        landing.drain(LivePriceViews)
+        assert_rows(reader.table("max_drawdown"), [(fall,)])
+    assert_rows(reader.table("min_max_price_last_hour"), [(40, 100, at(-30))])
+    assert all("/days/" in file for file in reader.table("max_drawdown").inputFiles())

@@ -5,7 +5,8 @@ The definition compares all pairs of ticks. It is computed in two steps that shu
 1. Ticks are reduced to the price range of each minute. The best fall that ends in a minute and
    starts before it is the earlier minutes' peak less that minute's low.
 2. A fall inside one minute can beat those only if the minute set a new high and its range is at
-   least the best fall of step 1. The ticks of those few minutes alone are read again.
+   least the best fall of step 1. A second scan keeps the ticks of those few minutes alone. It
+   skips the rest of a table that has a minute index, and has to read all of one that has none.
 
 A task thus holds either one row per minute of a series or the distinct instants of one minute,
 whatever the number of ticks. Null prices are ignored, and ticks of one instant never pair.
@@ -106,14 +107,22 @@ def chain_spans(spans: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return with_peak(spans, key, order).groupBy(*key).agg(best, *extremes())
 
 
+def _with_day(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("day", period_start("period_start", DAY))
+
+
+def day_spans(ranges: DataFrame) -> DataFrame:
+    """Each UTC ``day``'s extremes and maxdrawdown, when ticks of the same period do not pair."""
+    spans = _with_day(ranges).withColumn("maxdrawdown", F.lit(None))
+    return chain_spans(spans, ["day"], "period_start")
+
+
 def drawdown_between_periods(ranges: DataFrame) -> DataFrame:
     """The maxdrawdown of one series when ticks of the same period do not pair. Always one row.
 
     With one-second ``ranges`` this is the drawdown of a clock that shows whole seconds.
     """
-    spans = ranges.withColumn("day", period_start("period_start", DAY))
-    days = chain_spans(spans.withColumn("maxdrawdown", F.lit(None)), ["day"], "period_start")
-    return chain_spans(days, [], "day").select("maxdrawdown")
+    return chain_spans(day_spans(ranges), [], "day").select("maxdrawdown")
 
 
 def rolling_drawdown(ticks: DataFrame, by: Sequence[str] = (), span: timedelta = DAY) -> DataFrame:
@@ -168,17 +177,47 @@ def daily_swings(ticks: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
-def mark_for_relative_drawdown(minutes: DataFrame) -> DataFrame:
-    """Like :func:`mark_for_drawdown`, for the falls of one series as shares of their peak."""
+def _share_bounds() -> tuple[Column, Column]:
+    """The least and the most that the deepest relative fall in a range with a ``peak`` can be."""
     low, top = F.col("min_price"), F.greatest("peak", "max_price")
 
-    # A minute's low lies below a peak between the inherited one and the minute's own high. For
+    # A range's low lies below a peak between the inherited one and the range's own high. For
     # a negative low, the smaller the positive peak, the greater the share.
     inherited, own = share_below("peak", low), share_below(top, low)
-    at_most = F.when(low >= 0, own).otherwise(F.coalesce(inherited, F.lit(float("inf"))))
-    at_least = F.when(inherited.isNotNull(), F.least(inherited, own))
+    at_most = F.when(low >= 0, own).when(top > 0, F.coalesce(inherited, F.lit(float("inf"))))
+    return F.when(inherited.isNotNull(), F.least(inherited, own)), at_most
+
+
+def relative_day_spans(minutes: DataFrame) -> DataFrame:
+    """Per UTC day (period_start), its extremes and bounds on its own deepest relative fall."""
+    at_least, at_most = _share_bounds()
+    peaked = with_peak(_with_day(minutes), ["day"])
+    return peaked.groupBy(F.col("day").alias("period_start")).agg(
+        *extremes(), F.max(at_least).alias("at_least"), F.max(at_most).alias("at_most")
+    )
+
+
+def suspect_days(days: DataFrame) -> DataFrame:
+    """Those of all :func:`relative_day_spans` that can hold the deepest relative fall.
+
+    Each comes with the peak that it inherits (opening_peak), and with the ``bound`` that the
+    deepest fall is known to reach.
+    """
+    inherited, is_plain = share_below("peak", "min_price"), F.col("min_price") >= 0
+    at_least, at_most = (
+        F.when(is_plain, F.greatest(inherited, name)).otherwise(rough)
+        for name, rough in zip(("at_least", "at_most"), _share_bounds())
+    )
     bound = F.coalesce(F.max(at_least).over(Window.partitionBy()), F.lit(0))
-    return with_peak(minutes, []).withColumn("is_suspect", (top > 0) & (at_most >= bound))
+    suspects = with_peak(days, []).withColumn("bound", bound).where(at_most >= F.col("bound"))
+    return suspects.select("period_start", F.col("peak").alias("opening_peak"), "bound")
+
+
+def mark_for_relative_drawdown(minutes: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Like :func:`mark_for_drawdown`, for relative falls in the :func:`suspect_days`."""
+    opened = _with_day(minutes).join(suspects.withColumnRenamed("period_start", "day"), "day")
+    peaked = with_peak(opened, ["day"]).withColumn("peak", F.greatest("peak", "opening_peak"))
+    return peaked.withColumn("is_suspect", _share_bounds()[1] >= F.col("bound"))
 
 
 def max_relative_drawdown(ticks: DataFrame, marked: DataFrame | None = None) -> DataFrame:
@@ -189,7 +228,9 @@ def max_relative_drawdown(ticks: DataFrame, marked: DataFrame | None = None) ->
     far. ``marked`` is as for :func:`max_drawdown`, but from :func:`mark_for_relative_drawdown`.
     """
     if marked is None:
-        marked = staged(mark_for_relative_drawdown(price_ranges(ticks, MINUTE)))
+        minutes = staged(price_ranges(ticks, MINUTE))
+        days = suspect_days(relative_day_spans(minutes))
+        marked = staged(mark_for_relative_drawdown(minutes, days))
     suspects = marked.where("is_suspect")
 
     # In a minute that sets no new high, only the ticks at its low matter.

@@ -1,4 +1,4 @@
-"""Prices of the last sixty minutes by local clock hour, and the named views that show them.
+"""Prices of the last sixty minutes by local clock hour.
 
 Ticks are filtered first and grouped afterwards. Sixty minutes usually straddle two clock hours,
 so there are usually two rows, and the earlier one opens with the first tick inside the sixty
@@ -19,7 +19,6 @@ from tickloom.functions.times import (
     MARKET_ZONE,
     MICROSECOND,
     MINUTE,
-    SECOND,
     clock_hour_start,
     clock_minute,
     current_time,
@@ -28,14 +27,7 @@ from tickloom.functions.times import (
     utc,
 )
 from tickloom.operators.candles import merge_candles
-from tickloom.operators.drawdown import drawdown_between_periods
 from tickloom.operators.lookups import since
-from tickloom.operators.ranges import price_ranges
-
-MIN_MAX_VIEW = "min_max_price_last_hour"
-OPEN_VIEW = "open_price_last_hour"
-CLOSE_VIEW = "close_price_last_hour"
-DRAWDOWN_VIEW = "max_drawdown"
 
 
 def last_hour_candles(
@@ -57,51 +49,6 @@ def last_hour_from_seconds(seconds: DataFrame, now: datetime, zone: str = MARKET
     return merge_candles(recent, [clock_hour_start("period_start", zone).alias("hour")])
 
 
-def _publish(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
-def _price_and_second(hours: DataFrame, tick: str, name: str) -> DataFrame:
-    second = period_start(f"{tick}.datetime_created", SECOND).alias("datetime_created")
-    return hours.select(F.col(f"{tick}.price").alias(name), "hour", second)
-
-
-def publish_min_max_view(hours: DataFrame) -> DataFrame:
-    """Register and return the view of the last-hour candles' lowest and highest price."""
-    return _publish(MIN_MAX_VIEW, hours.select("min_price", "max_price", "hour"))
-
-
-def publish_open_view(hours: DataFrame) -> DataFrame:
-    """Register and return the view of the last-hour candles' first price and its second."""
-    return _publish(OPEN_VIEW, _price_and_second(hours, "first_tick", "open_price"))
-
-
-def publish_close_view(hours: DataFrame) -> DataFrame:
-    """Register and return the view of the last-hour candles' last price and its second."""
-    return _publish(CLOSE_VIEW, _price_and_second(hours, "last_tick", "close_price"))
-
-
-def publish_drawdown_view(seconds: DataFrame) -> DataFrame:
-    """Register and return the view of the maximum drawdown over one-second price ranges."""
-    return _publish(DRAWDOWN_VIEW, drawdown_between_periods(seconds))
-
-
-def publish_views(hours: DataFrame, seconds: DataFrame) -> None:
-    """Register the four views over last-hour candles and all history's one-second ranges."""
-    publish_min_max_view(hours)
-    publish_open_view(hours)
-    publish_close_view(hours)
-    publish_drawdown_view(seconds)
-
-
-def publish_tick_views(
-    ticks: DataFrame, now: datetime | None = None, zone: str = MARKET_ZONE
-) -> None:
-    """Register the four views over a tick table. Each is computed when it is read."""
-    publish_views(last_hour_candles(ticks, now, zone), price_ranges(ticks, SECOND))
-
-
 def replay_last_hour(
     ticks: DataFrame, step: timedelta = FIVE_MINUTES, zone: str = MARKET_ZONE
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import bare_feed, drain, wrapped_feed
-from tickloom.streaming import drawdown, prices
+from tickloom.streaming import drawdown, prices, revisions
 
 
 def stream_hourly_ohlc(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -122,6 +122,29 @@ FROM (SELECT {sql.HOUR_START}, {sql.OHLC} FROM ticks GROUP BY ALL)
 """
 
 
+def stream_candle_revisions(
+    spark: SparkSession, data_dir: str, target: str | None = None, console: bool = False
+) -> DataFrame:
+    """Log every candle as it stood after each hour of arrival, with that hour's drawdown."""
+    return drain(revisions.CandleRevisions, spark, wrapped_feed(data_dir), target, console=console)
+
+
+STREAM_CANDLE_REVISIONS_SQL = f"""
+WITH ticks AS (
+    SELECT datetime_created, lsn, price, date_trunc('hour', broker_ts) AS arrived, {sql.HOUR_START}
+    FROM {sql.WRAPPED_TICKS}),
+steps AS (
+    SELECT DISTINCT arrived AS arrival_hour, hour_start,
+           (dense_rank() OVER (PARTITION BY hour_start ORDER BY arrived))::INT AS revision,
+           max(price) OVER (PARTITION BY arrived) AS high,
+           min(price) OVER (PARTITION BY arrived) AS low
+    FROM ticks)
+SELECT arrival_hour, hour_start, revision, {sql.OHLC},
+       if(high > 0, (high::BIGINT - low) / high, NULL) AS arrival_mdd
+FROM steps JOIN ticks USING (hour_start) WHERE arrived <= arrival_hour GROUP BY ALL
+"""
+
+
 def drawdown_per_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Report how far each batch's lowest price lies below its highest, as a share of that."""
     return drain(drawdown.BatchDrawdown, spark, wrapped_feed(data_dir), target)

@@ -1,7 +1,7 @@
 """The four named price views, over the stored tick table and live from the feed.
 
 An export holds no recent ticks, so its queries look back from the time of the export. With
-``now=None``, as in :func:`~tickloom.operators.last_hour.publish_tick_views`, they follow the clock.
+``now=None``, as in :func:`~tickloom.views.publish_tick_views`, they follow the clock.
 """
 
 from __future__ import annotations
@@ -9,27 +9,37 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import MARKET_ZONE, SECOND
+from tickloom.functions.times import MARKET_ZONE
 from tickloom.operators import last_hour
-from tickloom.operators.ranges import price_ranges
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, drain, stored_ticks, wrapped_feed
-from tickloom.streaming.ingest import LivePriceViews
+from tickloom.plans.export import (
+    EXPORTED_AT,
+    drain,
+    stored_ticks,
+    stored_ticks_path,
+    target_folder,
+    wrapped_feed,
+)
+from tickloom.sources.folders import scratch_folder
+from tickloom.streaming.ingest import LivePriceViews, TickIngest
+from tickloom.views import CLOSE_VIEW, DRAWDOWN_VIEW, MIN_MAX_VIEW, OPEN_VIEW, publish_tick_views
 
 _RECENT_TICKS = f"raw_ticks WHERE datetime_created >= TIMESTAMP '{EXPORTED_AT}' - INTERVAL 1 HOUR"
 _SECOND = "date_trunc('second', datetime_created)"
 
 
-def _last_hour(spark: SparkSession, data_dir: str, now: datetime | None, zone: str) -> DataFrame:
-    return last_hour.last_hour_candles(stored_ticks(spark, data_dir), now, zone)
+def _view(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    publish_tick_views(spark, stored_ticks_path(spark, data_dir), names=(name,), **options)
+    return spark.table(name)
 
 
 def min_max_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """Lowest and highest price of the last sixty minutes, by local clock hour."""
-    return last_hour.publish_min_max_view(_last_hour(spark, data_dir, now, zone))
+    return _view(spark, data_dir, MIN_MAX_VIEW, now=now, zone=zone)
 
 
 MIN_MAX_PRICE_LAST_HOUR_SQL = f"""
@@ -42,7 +52,7 @@ def open_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """First price of the last sixty minutes and its time, by local clock hour."""
-    return last_hour.publish_open_view(_last_hour(spark, data_dir, now, zone))
+    return _view(spark, data_dir, OPEN_VIEW, now=now, zone=zone)
 
 
 OPEN_PRICE_LAST_HOUR_SQL = f"""
@@ -56,7 +66,7 @@ def close_price_last_hour(
     spark: SparkSession, data_dir: str, now: datetime | None = EXPORTED_AT, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """Last price of the last sixty minutes and its time, by local clock hour."""
-    return last_hour.publish_close_view(_last_hour(spark, data_dir, now, zone))
+    return _view(spark, data_dir, CLOSE_VIEW, now=now, zone=zone)
 
 
 CLOSE_PRICE_LAST_HOUR_SQL = f"""
@@ -67,8 +77,7 @@ FROM {_RECENT_TICKS} GROUP BY ALL
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest fall from a price to one in a later second, over all stored ticks."""
-    seconds = price_ranges(stored_ticks(spark, data_dir), SECOND)
-    return last_hour.publish_drawdown_view(seconds)
+    return _view(spark, data_dir, DRAWDOWN_VIEW)
 
 
 MAX_DRAWDOWN_SQL = f"SELECT max(fall) AS maxdrawdown FROM {sql.falls('raw_ticks', time=_SECOND)}"
@@ -105,3 +114,50 @@ FROM (SELECT {sql.clock_hour()} AS hour, {sql.OHLC}
           SELECT date_trunc('second', max(broker_ts)) FROM change_feed)
       GROUP BY ALL)
 """
+
+
+def shared_price_views(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    now: datetime | None = EXPORTED_AT,
+    zone: str = MARKET_ZONE,
+) -> DataFrame:
+    """What a second session's views show before and after the feed is appended to the ticks.
+
+    That session knows only the table's path, and publishes its views once.
+    """
+    folder, seen = target_folder(spark, target), scratch_folder(spark, "seen")
+    writer = TickIngest(spark, wrapped_feed(data_dir), f"{folder}/output", f"{folder}/progress")
+    writer.prepare()
+    if writer.tick_table.is_new():
+        writer.tick_table.add(stored_ticks(spark, data_dir))
+    reader, path = spark.newSession(), writer.tick_table.path
+    publish_tick_views(reader, path, now, zone)
+
+    _read_views(reader, path, "before").write.parquet(seen, mode="append")
+    writer.run(drain=True)
+    _read_views(reader, path, "after").write.parquet(seen, mode="append")
+    return spark.read.parquet(seen)
+
+
+def _read_views(reader: SparkSession, path: str, stage: str) -> DataFrame:
+    opens, closes, extremes = map(reader.table, (OPEN_VIEW, CLOSE_VIEW, MIN_MAX_VIEW))
+    hours = opens.join(closes, "hour").join(extremes, "hour")
+    return hours.select(
+        F.lit(stage).alias("stage"),
+        *("hour", "open_price", "close_price", "min_price", "max_price"),
+        reader.read.parquet(path).agg(F.count("*")).scalar().alias("table_rows"),
+        reader.table(DRAWDOWN_VIEW).scalar().alias("maxdrawdown"),
+    )
+
+
+SHARED_PRICE_VIEWS_SQL = f"""
+WITH ticks AS (
+    SELECT unnest(['before', 'after']) AS stage, price, datetime_created, lsn FROM raw_ticks
+    UNION ALL SELECT 'after', price, datetime_created, lsn FROM {sql.WRAPPED_TICKS})
+FROM (SELECT stage, {sql.clock_hour()} AS hour, {sql.OHLC}
+      FROM ticks WHERE datetime_created >= TIMESTAMP '{EXPORTED_AT}' - INTERVAL 1 HOUR GROUP BY ALL)
+JOIN (SELECT stage, count(*) AS table_rows, max(fall) AS maxdrawdown
+      FROM {sql.falls("ticks", by="stage", time=_SECOND)} GROUP BY stage) USING (stage)
+"""

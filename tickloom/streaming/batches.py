@@ -18,6 +18,9 @@ from tickloom.functions.times import period_start
 from tickloom.operators.lookups import absent_from, within_periods
 from tickloom.sources.stored import KeyedTable, StoredTable
 
+# The largest row count that Spark's printing accepts.
+ALL_ROWS = 2**31 - 1
+
 
 class Batch(NamedTuple):
     """One micro-batch: its rows, its number, and a name that no other batch of any stream has."""
@@ -42,6 +45,12 @@ def upserts(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return each_batch(aggregate, lambda batch: table.add(batch.rows)).outputMode("update")
 
 
+def print_rows(title: str, batch: Batch, rows: DataFrame) -> None:
+    """Print all the summary rows that a batch has produced."""
+    print(f"{title} of batch {batch.number}")
+    rows.drop("write_no").show(ALL_ROWS, truncate=False)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows for the length of a block, so that its messages are parsed once."""

@@ -22,8 +22,10 @@ from tickloom.operators.drawdown import (
     mark_for_relative_drawdown,
     max_drawdown,
     max_relative_drawdown,
+    relative_day_spans,
+    suspect_days,
 )
-from tickloom.operators.lookups import Coverage
+from tickloom.operators.lookups import Coverage, within_periods
 from tickloom.operators.ranges import RANGE_SCHEMA, merge_price_ranges, price_ranges
 from tickloom.operators.trailing import fall_alerts, suspect_minutes
 from tickloom.sources.stored import KeyedTable, StoredTable
@@ -32,8 +34,8 @@ from tickloom.streaming.batches import (
     add_unseen,
     cached,
     each_batch,
+    print_rows,
     recall_periods,
-    upserts,
 )
 from tickloom.streaming.jobs import StreamJob
 from tickloom.streaming.prices import watermarked_hourly_candles
@@ -41,6 +43,9 @@ from tickloom.streaming.prices import watermarked_hourly_candles
 _ALERT_SCHEMA = (
     "topic string, datetime_created timestamp_ntz, price int, high_price int, drawdown bigint"
 )
+_RELATIVE_DAY_SCHEMA = (
+    "period_start timestamp_ntz, min_price int, max_price int, at_least double, at_most double"
+)
 
 
 class PriceHistory:
@@ -69,8 +74,17 @@ class PriceHistory:
         return self.minutes.add(price_ranges(added, MINUTE, self.by))
 
 
+class HistoryJob(StreamJob):
+    """A job that keeps a :class:`PriceHistory` beside its own tables."""
+
+    history: PriceHistory
+
+    def tables(self) -> list[StoredTable]:
+        return [*super().tables(), self.history.ticks, self.history.minutes]
+
+
 @dataclass
-class MaxDrawdown(StreamJob):
+class MaxDrawdown(HistoryJob):
     """Publish the all-time maximum drawdown after every batch: per topic, and overall (null).
 
     A batch recomputes only the days that it touches. The rest of the history takes part as one
@@ -110,14 +124,18 @@ class MaxDrawdown(StreamJob):
 
 
 @dataclass
-class CandlesAndDrawdown(StreamJob):
+class CandlesAndDrawdown(HistoryJob):
     """Run two outputs side by side: hourly candles, and the deepest fall as a share of its peak.
 
     Candles accept ticks up to ``lateness`` behind the newest; the drawdown accepts all. Each
-    output keeps its own progress.
+    output keeps its own progress. With ``console``, both also print what each batch changes.
+
+    A batch renews the summaries of the days that it touches. Of the other days, only those that
+    can hold the deepest fall are opened.
     """
 
     lateness: timedelta = HOUR
+    console: bool = False
     keeps_state = True
 
     def __post_init__(self) -> None:
@@ -126,21 +144,36 @@ class CandlesAndDrawdown(StreamJob):
         report = "batch_id bigint, mdd double, peak_price int, low_price int, lowdate timestamp_ntz"
         self.candles = KeyedTable(spark, f"{target}/candles", candle, ["hour_start"])
         self.history = PriceHistory(spark, target, per_topic=False)
+        self.days = KeyedTable(spark, f"{target}/days", _RELATIVE_DAY_SCHEMA, ["period_start"])
         self.reports = KeyedTable(spark, f"{target}/drawdown", report, ["batch_id"])
 
     def outputs(self) -> dict[str, DataStreamWriter]:
         ticks = self.ticks()
+        candles = watermarked_hourly_candles(ticks, self.lateness)
         return {
             "drawdown": each_batch(ticks, self.apply),
-            "candles": upserts(watermarked_hourly_candles(ticks, self.lateness), self.candles),
+            "candles": each_batch(candles, self.apply_candles).outputMode("update"),
         }
 
+    def apply_candles(self, batch: Batch) -> None:
+        """Upsert the candles that a batch has changed."""
+        changed = self.candles.add(batch.rows)
+        if self.console:
+            print_rows("Candles", batch, changed)
+
     def apply(self, batch: Batch) -> None:
         """Add a batch of ticks to the history and report the drawdown as of this batch."""
-        self.history.add(batch.rows)
-        with cached(mark_for_relative_drawdown(self.history.minutes.read())) as marked:
-            found = max_relative_drawdown(self.history.ticks.indexed(), marked)
-            self.reports.add(found.withColumn("batch_id", F.lit(batch.number)))
+        minutes, added = self.history.minutes, self.history.add(batch.rows)
+        self.days.add(relative_day_spans(recall_periods(minutes, added, DAY)))
+        with cached(suspect_days(self.days.read())) as suspects:
+            opened = minutes.read(
+                lambda stored: within_periods(stored, suspects, DAY, time="period_start")
+            )
+            with cached(mark_for_relative_drawdown(opened, suspects)) as marked:
+                found = max_relative_drawdown(self.history.ticks.indexed(), marked)
+                report = self.reports.add(found.withColumn("batch_id", F.lit(batch.number)))
+        if self.console:
+            print_rows("Drawdown", batch, report)
 
     def result(self) -> DataFrame:
         latest = self.reports.read().agg(F.max_by("mdd", "batch_id"))
@@ -151,9 +184,12 @@ class CandlesAndDrawdown(StreamJob):
 class BatchDrawdown(StreamJob):
     """Report how far each batch's lowest price lies below its highest, as a share of the highest.
 
-    The order of the two is ignored, which makes this a cheap gauge of how wild a batch was.
+    The order of the two is ignored, which makes this a cheap gauge of how wild a batch was. With
+    ``console``, each report is also printed.
     """
 
+    console: bool = False
+
     def __post_init__(self) -> None:
         schema = (
             "batch_id bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz, "
@@ -175,14 +211,16 @@ class BatchDrawdown(StreamJob):
             F.min("price").alias("min_price"),
             share_below(F.max("price"), F.min("price")).alias("drawdown"),
         )
-        self.reports.add(report)
+        stored = self.reports.add(report)
+        if self.console:
+            print_rows("Drawdown", batch, stored)
 
     def result(self) -> DataFrame:
         return self.reports.read()
 
 
 @dataclass
-class FallAlerts(StreamJob):
+class FallAlerts(HistoryJob):
     """Raise an alert for each price at least ``percent`` below its topic's high of the last hour.
 
     A late tick can raise or deepen alerts for the ``span`` after it, but never cancels one.

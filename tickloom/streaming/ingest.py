@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom import views
 from tickloom.functions.prices import CANDLE_PARTS_SCHEMA, ohlc
-from tickloom.functions.times import EPOCH, MARKET_ZONE, SECOND, period_start
-from tickloom.operators import last_hour
+from tickloom.functions.times import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MARKET_ZONE,
+    MICROSECOND,
+    SECOND,
+    epoch_minute,
+    period_start,
+    to_micros,
+    utc,
+)
 from tickloom.operators.candles import candles, merge_candles
-from tickloom.operators.drawdown import drawdown_between_periods
+from tickloom.operators.drawdown import chain_spans, day_spans
 from tickloom.operators.envelopes import TICK_MEMBERS, tick_columns, with_envelope
+from tickloom.operators.last_hour import last_hour_from_seconds
+from tickloom.operators.lookups import since
+from tickloom.operators.ranges import extremes
 from tickloom.sources.stored import StoredTable, TickTable
-from tickloom.streaming.batches import Batch, cached, each_batch
-from tickloom.streaming.jobs import StreamJob
+from tickloom.sources.tables import MINUTE_INDEX
+from tickloom.streaming.batches import Batch, cached, each_batch, recall_periods
+from tickloom.streaming.jobs import AT_ONCE, StreamJob
 
 TICKS_FOLDER = "ticks"
 
@@ -45,68 +62,181 @@ class TickIngest(StreamJob):
         rows = decoded.select(*tick_columns(), "broker_ts", "is_malformed")
         return {"ticks": each_batch(rows, self.apply)}
 
-    def apply(self, batch: Batch) -> DataFrame:
-        """Store a batch of decoded records and return its ticks."""
-        has_tick = F.col("datetime_created").isNotNull()
+    def apply(self, batch: Batch) -> None:
+        """Handle a batch of decoded records."""
+        self.store(batch)
+
+    def store(self, batch: Batch) -> DataFrame:
+        """Append and log a batch of decoded records, and return its ticks."""
         with cached(batch.rows) as records:
-            ticks = self.tick_table.add(records.where(has_tick), batch.write_id)
-            counts = records.agg(
-                F.lit(batch.number).alias("batch_id"),
-                F.count("*").alias("records"),
-                F.count_if(has_tick).alias("ticks"),
-                F.count_if("is_malformed").alias("malformed"),
-                F.max("broker_ts").alias("last_arrival"),
-            )
-            self.batch_log.add(counts, batch.write_id)
+            ticks = self.tick_table.add(records.dropna(subset="datetime_created"), batch.write_id)
+            self.log_batch(batch)
         return ticks
 
+    def log_batch(self, batch: Batch) -> None:
+        """Count a batch of decoded records into the batch log."""
+        counts = batch.rows.agg(
+            F.lit(batch.number).alias("batch_id"),
+            F.count("*").alias("records"),
+            F.count("datetime_created").alias("ticks"),
+            F.count_if("is_malformed").alias("malformed"),
+            F.max("broker_ts").alias("last_arrival"),
+        )
+        self.batch_log.add(counts, batch.write_id)
+
+    def latest_arrival(self) -> datetime | None:
+        """When the broker got the newest record that the job has read."""
+        latest = self.batch_log.read().agg(to_micros(F.max("last_arrival"))).first()[0]
+        return None if latest is None else EPOCH + latest * MICROSECOND
+
     def result(self) -> DataFrame:
         second = period_start("datetime_created", SECOND).alias("created_second")
         ticks = self.tick_table.read()
         return ticks.select("server_name", "price", "volume", "datetime_created", second, "lsn")
 
 
+class PriceSummaries:
+    """A candle for each second of all history, and each day's extremes and drawdown.
+
+    A batch renews only the days that it touches, from their seconds. Ticks are never taken away,
+    so a day's figures only widen, and adding ticks twice does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.seconds = StoredTable(
+            spark,
+            f"{folder}/seconds",
+            f"period_start timestamp_ntz, {CANDLE_PARTS_SCHEMA}",
+            merge=merge_candles,
+            time_column="period_start",
+        )
+        day = "day timestamp_ntz, maxdrawdown bigint, min_price int, max_price int"
+        self.days = StoredTable(spark, f"{folder}/days", day, merge=self._widest)
+
+    @staticmethod
+    def _widest(days: DataFrame) -> DataFrame:
+        return days.groupBy("day").agg(F.max("maxdrawdown").alias("maxdrawdown"), *extremes())
+
+    def add(self, ticks: DataFrame) -> None:
+        """Take in ticks of any age."""
+        added = self.seconds.add(candles(ticks, SECOND))
+        self.days.add(day_spans(recall_periods(self.seconds, added, DAY)))
+
+    def drawdown(self) -> DataFrame:
+        """One row with the all-time maxdrawdown between ticks of different seconds."""
+        return chain_spans(self.days.read(), [], "day").select("maxdrawdown")
+
+
 @dataclass
 class LivePriceViews(TickIngest):
     """Ingest ticks and keep the four named price views current.
 
     The views' clock is the latest arrival time in the feed, so a replay gives the same answers
-    as the live run. They work in whole seconds, so a table of one-second candles is all they
-    need, and the cost of reading them does not grow with the number of ticks.
+    as the live run. They read the last hour's seconds and one row per day, and no ticks.
     """
 
     zone: str = MARKET_ZONE
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.seconds = StoredTable(
-            self.spark,
-            f"{self.target}/seconds",
-            f"period_start timestamp_ntz, {CANDLE_PARTS_SCHEMA}",
-            merge=merge_candles,
-            time_column="period_start",
-        )
+        self.summaries = PriceSummaries(self.spark, self.target)
+
+    def tables(self) -> list[StoredTable]:
+        return [*super().tables(), self.summaries.seconds, self.summaries.days]
 
     def prepare(self) -> None:
-        super().prepare()
+        for table in self.tables():
+            table.create()
         self.publish_views()
 
-    def apply(self, batch: Batch) -> DataFrame:
-        ticks = super().apply(batch)
-        self.seconds.add(candles(ticks, SECOND))
-        self.publish_views()
-        return ticks
+    def apply(self, batch: Batch) -> None:
+        self.summaries.add(self.store(batch))
 
     def publish_views(self) -> None:
-        """Point this session's views at the job's latest tables. Other sessions can call it too."""
-        last_hour.publish_views(self._last_hour(), self.seconds.read())
+        """Put this session's views over the job's tables. They follow the job from then on."""
+        tables = self.summaries.seconds, self.summaries.days, self.batch_log
+        views.publish_summary_views(self.spark, *(table.path for table in tables), self.zone)
+
+    def result(self) -> DataFrame:
+        now = self.latest_arrival() or EPOCH
+        hours = last_hour_from_seconds(self.summaries.seconds.indexed(), now, self.zone)
+        drawdown = self.summaries.drawdown().scalar()
+        return hours.select("hour", *ohlc(), drawdown.alias("maxdrawdown"))
+
+
+@dataclass
+class TickRetention(TickIngest):
+    """Keep only the ticks of the last ``retention``, and still the exact all-time drawdown.
+
+    The clock is the latest arrival time in the feed. Of older ticks, only a count per day and a
+    candle per second remain, which is enough to pair even a very late tick with them. The table
+    ``drawdown`` is renewed after every batch.
+
+    Removing ticks rewrites the table, so a running job waits until the oldest is ``purge_after``
+    overdue. A run that ends leaves none.
+    """
+
+    retention: timedelta = DAY
+    purge_after: timedelta = HOUR
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        spark, target = self.spark, self.target
+        self.summaries = PriceSummaries(spark, target)
+        self.counts = StoredTable(spark, f"{target}/counts", "tick_date date, seen bigint", _seen)
+        self.drawdown = StoredTable(spark, f"{target}/drawdown", "maxdrawdown bigint")
+
+    def tables(self) -> list[StoredTable]:
+        return [*super().tables(), self.summaries.seconds, self.summaries.days]
+
+    def apply(self, batch: Batch) -> None:
+        """Sum up a batch of decoded records, store its recent ticks, and purge overdue ones."""
+        time = F.col("datetime_created")
+        with cached(batch.rows) as records:
+            self.log_batch(batch)
+            ticks, cutoff = records.where(time.isNotNull()), self._cutoff()
+            days = ticks.select(time.cast("date").alias("tick_date"), F.lit(1).alias("seen"))
+            self.counts.add(_seen(days), batch.write_id)
+            self.summaries.add(ticks)
+            self.tick_table.add(ticks.where(time >= cutoff), batch.write_id)
+        self.drawdown.replace(self.summaries.drawdown())
+        self._purge(cutoff, if_before=cutoff - self.purge_after)
+
+    def run(self, drain: bool = False, every: timedelta = AT_ONCE) -> Self:
+        super().run(drain, every)
+        cutoff = self._cutoff()
+        self._purge(cutoff, if_before=cutoff)
+        return self
 
     def result(self) -> DataFrame:
-        drawdown = drawdown_between_periods(self.seconds.read()).scalar()
-        return self._last_hour().select("hour", *ohlc(), drawdown.alias("maxdrawdown"))
-
-    def _last_hour(self) -> DataFrame:
-        arrivals = self.batch_log.read().select("last_arrival").dropna()
-        latest = arrivals.orderBy(F.desc("last_arrival")).first()
-        now = latest["last_arrival"] if latest else EPOCH
-        return last_hour.last_hour_from_seconds(self.seconds.indexed(), now, self.zone)
+        kept = (
+            since(self.tick_table.indexed(), "datetime_created", self._cutoff())
+            .groupBy("tick_date")
+            .agg(
+                F.count("*").alias("kept"),
+                F.min("datetime_created").alias("first_kept"),
+                F.sum("price").alias("kept_price_sum"),
+            )
+        )
+        days = self.counts.read().join(kept, "tick_date", "left")
+        return days.select(
+            "tick_date",
+            (F.col("seen") - F.zeroifnull("kept")).alias("expired_ticks"),
+            F.zeroifnull("kept").alias("kept_ticks"),
+            "first_kept",
+            "kept_price_sum",
+            self.drawdown.read().scalar().alias("maxdrawdown"),
+        )
+
+    def _cutoff(self) -> Column:
+        return utc((self.latest_arrival() or EPOCH) - self.retention)
+
+    def _purge(self, cutoff: Column, if_before: Column) -> None:
+        time = F.col("datetime_created")
+        old = self.tick_table.indexed().where(F.col(MINUTE_INDEX) <= epoch_minute(if_before))
+        if not old.where(time < if_before).isEmpty():
+            self.tick_table.compact(lambda ticks: ticks.where(time >= cutoff))
+
+
+def _seen(days: DataFrame) -> DataFrame:
+    return days.groupBy("tick_date").agg(F.sum("seen").alias("seen"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
 from threading import Lock
@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.functions.times import micros
 from tickloom.operators.envelopes import decode_changes, decode_ticks
 from tickloom.sources.feeds import Feed
-from tickloom.sources.stored import KeyedTable, ddl
-from tickloom.streaming.batches import upserts
+from tickloom.sources.stored import KeyedTable, StoredTable, ddl
+from tickloom.streaming.batches import ALL_ROWS, upserts
 
 # The batch interval of a job that starts each batch as soon as the one before it is done.
 AT_ONCE = timedelta(0)
@@ -33,12 +33,17 @@ class StreamJob(ABC):
 
     ``progress`` holds its offsets and state. The two folders belong together: give a restarted
     job both again, and a new job two new ones.
+
+    A job that keeps an aggregate in Spark's state spreads it over ``state_partitions``, fixed on
+    its first run. Each writes files in every batch, and the state is only a row per period or
+    topic, so a few are enough. With 0, the session's number of shuffle partitions applies.
     """
 
     spark: SparkSession
     feed: Feed
     target: str
     progress: str
+    state_partitions: int = field(default=2, kw_only=True)
 
     # Whether the job keeps an aggregate in Spark's state store.
     keeps_state: ClassVar[bool] = False
@@ -67,6 +72,16 @@ class StreamJob(ABC):
         wait_for(self.start(drain, every))
         return self
 
+    def tables(self) -> list[StoredTable]:
+        """The stored tables that the job writes."""
+        return [part for part in vars(self).values() if isinstance(part, StoredTable)]
+
+    def compact(self) -> None:
+        """Rewrite each table's many small writes as one. Do this while the job is stopped."""
+        for table in self.tables():
+            if not table.is_new():
+                table.compact()
+
     def records(self) -> DataFrame:
         """The feed's records as a stream."""
         return self.feed.stream(self.spark)
@@ -85,8 +100,9 @@ class StreamJob(ABC):
         pause = f"{micros(every)} microseconds"
         trigger = {"availableNow": True} if drain else {"processingTime": pause}
         queries: list[StreamingQuery] = []
+        partitions = self.state_partitions if self.keeps_state else 0
         try:
-            with _few_state_partitions(self.spark) if self.keeps_state else nullcontext():
+            with _shuffle_partitions(self.spark, partitions) if partitions else nullcontext():
                 for name, writer in outputs.items():
                     writer = writer.option("checkpointLocation", f"{self.progress}/{name}")
                     queries.append(writer.trigger(**trigger).start())
@@ -109,10 +125,11 @@ class DeclaredJob(StreamJob):
     def _rows(self) -> DataFrame:
         return self.rows()
 
-    def show(self, drain: bool = False, every: timedelta = AT_ONCE) -> None:
-        """Run like :meth:`run`, but print each batch's first rows, unshortened, and store none."""
+    def show(self, drain: bool = False, every: timedelta = AT_ONCE, rows: int = ALL_ROWS) -> None:
+        """Run like :meth:`run`, but store nothing and print each batch, or its first ``rows``."""
         writer = self._rows.writeStream.format("console").outputMode(self.output_mode)
-        wait_for(self._launch({"console": writer.option("truncate", False)}, drain, every))
+        writer = writer.options(truncate=False, numRows=rows)
+        wait_for(self._launch({"console": writer}, drain, every))
 
 
 class AppendJob(DeclaredJob):
@@ -144,21 +161,20 @@ class UpdateJob(DeclaredJob):
     def outputs(self) -> dict[str, DataStreamWriter]:
         return {"rows": upserts(self._rows, self.table)}
 
+    def tables(self) -> list[StoredTable]:
+        return [self.table]
+
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 @contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started in this block spread their state over one partition per 8 cores.
-
-    Every state partition writes files in every batch. The jobs' state is a row per period or
-    topic, far too little for a number of partitions that suits shuffling ticks.
-    """
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Start streams with this many state partitions, which Spark takes only from the session."""
     setting = "spark.sql.shuffle.partitions"
     with _SETTING_LOCK:
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // 8))
+        spark.conf.set(setting, count)
         try:
             yield
         finally:
