@@ -5,6 +5,7 @@ All messages are made up for the tests, including the deliberately damaged ones.
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +22,7 @@ from tests.support import (
 )
 from tickloom.functions.times import SECOND
 from tickloom.sources.tables import table_path
-from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas
+from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas, revisions
 
 DAY = 24 * 60
 
@@ -33,7 +34,7 @@ def test_ingest_creates_its_table_counts_malformed_records_and_lays_out_by_day(s
 
     landing.send(quote(at(), 1), None, b"plain text", quote(at(-DAY), 2)[:-1], quote(at(-DAY), 2))
     assert_rows(landing.drain(ingest.TickIngest).batch_log.read(), [(0, 5, 2, 2, at())])
-    days = {folder.name for folder in tmp_path.glob("target/ticks/*/tick_date=*")}
+    days = {folder.name for folder in tmp_path.glob("target/ticks/write=0*/tick_date=*")}
     assert days == {"tick_date=2024-11-03", "tick_date=2024-11-04"}
 
 
@@ -118,6 +119,76 @@ def test_a_late_tick_pairs_with_the_ticks_on_both_sides(spark, tmp_path):
         assert_rows(found, [("alpha", expected), (None, expected)])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "summaries", "column", "expected"),
+    [
+        (ingest.LivePriceViews, "seconds", "maxdrawdown", 100),
+        (drawdown.CandlesAndDrawdown, "minutes", "mdd", 0.5),
+    ],
+)
+def test_a_late_batch_does_not_read_the_days_that_cannot_matter(
+    spark, tmp_path, job_type, summaries, column, expected
+):
+    landing = Landing(spark, tmp_path)
+    landing.send(*(quote(at(-9 * DAY + minute), 150 + minute % 2) for minute in range(100)))
+    landing.drain(job_type)
+    calm_day = list(tmp_path.glob(f"target/{summaries}/write=0*/*.parquet"))
+    landing.send(quote(at(-1), 160), quote(at(), 100))
+    landing.drain(job_type)
+
+    # With their pages wiped, these files can still be skipped by their footers, but not read.
+    for file in calm_day:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(b"PAR1".ljust(len(content) - footer, b"\0") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    landing.send(quote(at(-17 * DAY), 200))
+    assert calm_day
+    assert_rows(landing.drain(job_type).result().select(column).distinct(), [(expected,)])
+
+
+def test_expired_ticks_leave_the_files_but_still_pair_with_a_late_one(spark, tmp_path):
+    landing = Landing(spark, tmp_path, files_per_batch=1)
+    landing.send(quote(at(), 90), quote(at(2), 50), quote(at(3), 60), arrived=at(3))
+    landing.send(quote(at(DAY), 70), arrived=at(DAY + 3))
+    landing.send(quote(at(1), 120), arrived=at(DAY))
+    job = landing.drain(ingest.TickRetention)
+    assert_rows(
+        job.result(), [(at().date(), 3, 1, at(3), 60, 70), (at(DAY).date(), 0, 1, at(DAY), 70, 70)]
+    )
+    files = (tmp_path / "target" / "ticks").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 2
+
+
+def test_an_earlier_arrival_renumbers_the_revisions_and_all_are_printed(spark, tmp_path, capsys):
+    landing = Landing(spark, tmp_path)
+    landing.send(*(quote(at(-60 * hour), 40) for hour in range(30)), arrived=at(120))
+    landing.drain(revisions.CandleRevisions, console=True)
+    printed = capsys.readouterr().out
+    assert printed.count("2024-11-04 12:00:00") == 30 + 1 and "arrival_mdd" in printed
+
+    landing.send(quote(at(1), 100), quote(at(2), 75), arrived=at(2))
+    log = landing.drain(revisions.CandleRevisions).result()
+    assert_rows(
+        log.where(f"hour_start = '{at()}'"),
+        [(at(), at(), 1, 100, 75, 75, 100, 0.25), (at(120), at(), 2, 40, 75, 40, 100, 0.0)],
+    )
+
+
+def test_a_replay_seeks_each_groups_range_and_a_second_run_adds_nothing(spark, tmp_path):
+    moves = [("a", 1, -5), ("a", 2, 0), ("a", 4, 5), ("a", 3, 9), ("b", 3, -1), ("b", 5, 1)]
+    log = [(group, "alpha", 0, offset, at(minute)) for group, offset, minute in moves]
+    export = write_export(tmp_path / "export", {"consumer_offsets": log})
+    options = {"commits": table_path(export, "consumer_offsets"), "since": at()}
+    landing = Landing(spark, tmp_path)
+    landing.send(*(quote(at(), price) for price in range(4)), None, quote(at(), 5))
+    landing.land([record(0, quote(at(), 20), topic="beta")])
+
+    for _ in range(2):
+        found = landing.drain(followers.Replay, **options).result()
+        expected = [("a", 2, 2), ("a", 3, 3), ("b", 3, 3), ("b", 4, None)]
+        assert_rows(found.select("group_name", "msg_offset", "price"), expected)
+
+
 def test_each_batch_reports_its_own_range_once(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     for number, quoted in enumerate([[50, 200, None], [0, -4], [None]]):

@@ -7,12 +7,16 @@ import pytest
 from tests import awkward
 from tests.support import Landing, assert_rows, run_sql, statement_of
 from tickloom.plans.export import bare_feed
+from tickloom.plans.live_feeds import REPLAY_SINCE
 from tickloom.sources.tables import table_path
-from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas
+from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas, revisions
 
 WRAPPED_JOBS = {
     "ingest_ticks": ingest.TickIngest,
     "live_price_views": ingest.LivePriceViews,
+    "stream_tick_retention": ingest.TickRetention,
+    "stream_candle_revisions": revisions.CandleRevisions,
+    "replay_consumed_offsets": followers.Replay,
     "resume_from_offsets": followers.GroupTakeover,
     "stream_row_images": logs.RowImages,
     "quarantine_bad_records": logs.Quarantine,
@@ -37,6 +41,7 @@ def test_result_survives_disorder_restarts_and_a_repeated_batch(spark, tmp_path,
     commits = table_path(awkward_dir, "consumer_offsets")
     options = {
         "resume_from_offsets": {"commits": commits, "group": "tick-store"},
+        "replay_consumed_offsets": {"commits": commits, "since": REPLAY_SINCE},
         "stream_latest_price": {"other_feeds": [bare_feed(awkward_dir)]},
     }.get(name, {})
     wrapped = name in WRAPPED_JOBS
@@ -45,7 +50,7 @@ def test_result_survives_disorder_restarts_and_a_repeated_batch(spark, tmp_path,
 
     landing.land(shuffled[0::3])
     landing.land(shuffled[1::3])
-    landing.drain(JOBS[name], **options)
+    landing.drain(JOBS[name], **options).compact()
     landing.lose_last_commit()
     landing.land(shuffled[2::3])
     landing.drain(JOBS[name], **options)

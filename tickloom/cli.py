@@ -13,13 +13,16 @@ from pyspark.sql import SparkSession
 from tickloom import plans
 from tickloom.session import build_session
 from tickloom.sources.feeds import Feed, FileFeed, KafkaFeed, StartingPosition
-from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas
+from tickloom.streaming import drawdown, followers, ingest, logs, prices, replicas, revisions
+from tickloom.streaming.batches import ALL_ROWS
 from tickloom.streaming.jobs import AT_ONCE, DeclaredJob, StreamJob
 
 JOBS: dict[str, type[StreamJob]] = {
     "ingest": ingest.TickIngest,
     "live-views": ingest.LivePriceViews,
+    "retention": ingest.TickRetention,
     "takeover": followers.GroupTakeover,
+    "replay": followers.Replay,
     "tail": followers.Tail,
     "change-log": logs.ChangeLog,
     "row-images": logs.RowImages,
@@ -34,6 +37,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "max-drawdown": drawdown.MaxDrawdown,
     "candles-and-drawdown": drawdown.CandlesAndDrawdown,
     "batch-drawdown": drawdown.BatchDrawdown,
+    "candle-revisions": revisions.CandleRevisions,
     "fall-alerts": drawdown.FallAlerts,
     "replica": replicas.HoldingReplica,
     "distinct-changes": replicas.DistinctChanges,
@@ -62,6 +66,8 @@ def _option_details(kind: object, default: object) -> dict[str, object]:
         return {**time, "help": "default: now"}
     if kind is datetime:
         return {**time, "required": True}
+    if kind is bool:
+        return {"action": "store_true"}
 
     details: dict[str, object] = {}
     if kind is timedelta:
@@ -116,6 +122,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, can_print: bool) -> None
     output.add_argument("--target", help="folder for the job's tables")
     if can_print:
         output.add_argument("--console", action="store_true", help="print rows instead")
+        parser.add_argument(
+            "--rows", type=int, default=ALL_ROWS, metavar="N", help="most to print; default: all"
+        )
     parser.add_argument("--progress", required=True, help="folder for offsets and state")
 
     mode = parser.add_mutually_exclusive_group()
@@ -124,6 +133,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, can_print: bool) -> None
         "--every", type=_seconds, default=AT_ONCE, metavar="SECONDS", help="time between batches"
     )
     mode.add_argument("--result", action="store_true", help="only print what has been published")
+    mode.add_argument("--compact", action="store_true", help="only compact a stopped job's tables")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = kinds.add_parser("stream", help="run a streaming job over a feed")
     commands = jobs.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
-        command = _add_command(commands, name, job, _JOB_BASICS)
+        basics = _JOB_BASICS if job.keeps_state else (*_JOB_BASICS, "state_partitions")
+        command = _add_command(commands, name, job, basics)
         _add_job_arguments(command, can_print=issubclass(job, DeclaredJob))
     return parser
 
@@ -180,18 +191,20 @@ def _run_query(args: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def _run_job(args: argparse.Namespace, spark: SparkSession) -> None:
-    if args.result and not args.target:
-        args.parser.error("--result needs --target")
+    if (args.result or args.compact) and not args.target:
+        args.parser.error("--result and --compact need --target")
     (feed, *other_feeds), options = _feeds(args), _options(args)
     if other_feeds:
         options["other_feeds"] = other_feeds
     job = args.action(spark, feed, args.target, args.progress, **options)
     if args.result:
         job.result().show(truncate=False)
+    elif args.compact:
+        job.compact()
     elif args.target:
         job.run(args.drain, args.every)
     else:
-        job.show(args.drain, args.every)
+        job.show(args.drain, args.every, args.rows)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

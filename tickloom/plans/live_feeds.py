@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.times import DAY
 from tickloom.operators.envelopes import ENVELOPE
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import bare_feed, drain, wrapped_feed
 from tickloom.sources.feeds import StartingPosition
 from tickloom.sources.tables import table_path
-from tickloom.streaming.followers import GroupTakeover, Tail
-from tickloom.streaming.ingest import TickIngest
+from tickloom.streaming.followers import GroupTakeover, Replay, Tail
+from tickloom.streaming.ingest import TickIngest, TickRetention
 from tickloom.streaming.logs import ChangeLog, FeedHealth, Quarantine, RowImages
 
+REPLAY_SINCE = datetime(2024, 11, 5)
 TAIL_STARTED_AT = datetime(2024, 11, 6)
 
 
@@ -40,6 +42,26 @@ FROM {sql.WRAPPED_TICKS}
 """
 
 
+def stream_tick_retention(
+    spark: SparkSession, data_dir: str, target: str | None = None, retention: timedelta = DAY
+) -> DataFrame:
+    """Keep a tick table of bounded age, and report each day's kept and expired ticks."""
+    return drain(TickRetention, spark, wrapped_feed(data_dir), target, retention=retention)
+
+
+STREAM_TICK_RETENTION_SQL = f"""
+WITH ticks AS (
+    SELECT *, date_trunc('second', datetime_created) AS second,
+           datetime_created >= (SELECT max(broker_ts) - INTERVAL 1 DAY FROM change_feed) AS kept
+    FROM {sql.WRAPPED_TICKS})
+SELECT datetime_created::DATE AS tick_date, count(*) FILTER (NOT kept) AS expired_ticks,
+       count(*) FILTER (kept) AS kept_ticks, min(datetime_created) FILTER (kept) AS first_kept,
+       (sum(price) FILTER (kept))::BIGINT AS kept_price_sum,
+       (SELECT max(fall) FROM {sql.falls("ticks", time="second")}) AS maxdrawdown
+FROM ticks GROUP BY tick_date
+"""
+
+
 def stream_change_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flatten the unwrapped feed into a change log with a column per member of the envelope."""
     return drain(ChangeLog, spark, bare_feed(data_dir), target)
@@ -88,6 +110,26 @@ WHERE coalesce(msg_offset >= next_offset, true)
 """
 
 
+def replay_consumed_offsets(
+    spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = REPLAY_SINCE
+) -> DataFrame:
+    """Read again what each consumer group has consumed after a moment, to reprocess it."""
+    commits = table_path(data_dir, "consumer_offsets")
+    return drain(Replay, spark, wrapped_feed(data_dir), target, commits=commits, since=since)
+
+
+REPLAY_CONSUMED_OFFSETS_SQL = f"""
+WITH ranges AS (
+    SELECT group_name, topic, partition_no, max(next_offset) AS end_offset,
+           first(next_offset ORDER BY committed_at DESC, next_offset DESC)
+               FILTER (committed_at <= TIMESTAMP '{REPLAY_SINCE}') AS first_offset
+    FROM consumer_offsets GROUP BY ALL)
+SELECT DISTINCT group_name, topic, partition_no, msg_offset, op, price, volume, datetime_created
+FROM {sql.decoded("change_feed")} JOIN ranges USING (topic, partition_no)
+WHERE coalesce(msg_offset >= first_offset, true) AND msg_offset < end_offset
+"""
+
+
 def tail_from_latest(
     spark: SparkSession,
     data_dir: str,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,12 @@ from tickloom.sources.tables import RECORD_SCHEMA
 
 StartingPosition = Literal["earliest", "latest"]
 
+# The first offset to read, by topic and partition number.
+Positions = Mapping[tuple[str, int], int]
+
+# The most partitions whose position becomes a filter on landed files.
+_MAX_PUSHED_POSITIONS = 32
+
 
 class Feed(Protocol):
     """A source of broker records.
@@ -24,8 +32,11 @@ class Feed(Protocol):
 
     wrapped: bool
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records as they arrive."""
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        """The records as they arrive, without those before ``start`` that the source can skip.
+
+        Partitions that ``start`` does not list are read from their beginning.
+        """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records retained right now."""
@@ -39,7 +50,19 @@ class FileFeed:
     wrapped: bool = True
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        records = self._files(spark)
+        if not start:
+            return records
+        furthest = sorted(start, key=start.get, reverse=True)[:_MAX_PUSHED_POSITIONS]
+        tests = [
+            f"(msg_offset >= {start[topic, number]} OR partition_no != {number} "
+            f"OR topic != string(X'{topic.encode().hex()}'))"
+            for topic, number in furthest
+        ]
+        return records.where(" AND ".join(tests))
+
+    def _files(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -67,15 +90,47 @@ class KafkaFeed:
     starting: StartingPosition = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._source_options(spark, self.starting)
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        starting = self._starting_offsets(spark, start) if start else self.starting
+        options = self._source_options(spark, starting)
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self._source_options(spark, "earliest")
         return kafka_records(spark.read.format("kafka").options(**options).load())
 
-    def _source_options(self, spark: SparkSession, starting: StartingPosition) -> dict[str, str]:
+    def starting_at(self, moment: datetime | None) -> KafkaFeed:
+        """The feed from the records that the broker got at a UTC time, or from its latest."""
+        options = dict(self.options)
+        if moment is not None:
+            seconds = (moment if moment.tzinfo else moment.replace(tzinfo=UTC)).timestamp()
+            options["startingTimestamp"] = str(round(seconds * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        return replace(self, starting="latest", options=options)
+
+    def partition_counts(self, spark: SparkSession) -> dict[str, int]:
+        """How many partitions each topic has, as the broker says."""
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self._source_options(spark, self.starting).items()
+            if name.startswith("kafka.")
+        }
+        admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)
+        try:
+            described = admin.describeTopics(list(self.topics)).allTopicNames().get()
+            return {topic: len(described[topic].partitions()) for topic in self.topics}
+        finally:
+            admin.close()
+
+    def _starting_offsets(self, spark: SparkSession, start: Positions) -> str:
+        """The positions as Spark wants them: for every partition, with -2 for its beginning."""
+        offsets = {
+            topic: {number: start.get((topic, number), -2) for number in range(count)}
+            for topic, count in self.partition_counts(spark).items()
+        }
+        return json.dumps(offsets)
+
+    def _source_options(self, spark: SparkSession, starting: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": ",".join(self.topics),

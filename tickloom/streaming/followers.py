@@ -5,16 +5,22 @@ from __future__ import annotations
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
-from typing import get_args
+from typing import ClassVar, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.times import utc
 from tickloom.operators.envelopes import after_image, with_envelope
-from tickloom.operators.offsets import committed_positions, end_positions, from_positions
-from tickloom.sources.feeds import StartingPosition
+from tickloom.operators.lookups import broadcast_if_small
+from tickloom.operators.offsets import (
+    committed_positions,
+    consumed_ranges,
+    end_positions,
+    from_positions,
+)
+from tickloom.sources.feeds import KafkaFeed, StartingPosition
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import PARTITION_KEY, RECORD_KEY, SCHEMAS
 from tickloom.streaming.batches import Batch, add_unseen, cached, each_batch
@@ -25,6 +31,13 @@ _DECODED_SCHEMA = (
     "topic string, partition_no bigint, msg_offset bigint, broker_ts timestamp_ntz, op string, "
     "price int, volume int, datetime_created timestamp_ntz"
 )
+_RANGE_SCHEMA = (
+    "group_name string, topic string, partition_no bigint, first_offset bigint, end_offset bigint"
+)
+
+
+def _read_commits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["consumer_offsets"]).parquet(path)
 
 
 def _furthest(positions: DataFrame) -> DataFrame:
@@ -38,9 +51,11 @@ class Follower(StreamJob):
     The starting positions are fixed on the first run, so a restart never skips ahead.
     """
 
+    row_schema: ClassVar[str] = _DECODED_SCHEMA
+
     def __post_init__(self) -> None:
         spark, target = self.spark, self.target
-        self.table = StoredTable(spark, f"{target}/rows", _DECODED_SCHEMA, time_column="broker_ts")
+        self.table = StoredTable(spark, f"{target}/rows", self.row_schema, time_column="broker_ts")
         self.positions = StoredTable(spark, f"{target}/positions", _POSITION_SCHEMA, _furthest)
         self._start = StoredTable(spark, f"{self.progress}/start", _POSITION_SCHEMA)
 
@@ -52,11 +67,16 @@ class Follower(StreamJob):
         """Those of the decoded records that are to be stored."""
         return decoded
 
-    def outputs(self) -> dict[str, DataStreamWriter]:
+    def records(self) -> DataFrame:
+        """The records from the starting positions on, which the source is told to seek."""
         if self._start.is_new():
             self._start.replace(self.starting_positions())
-        taken = from_positions(self.records(), self._start.read())
-        decoded = with_envelope(taken, "op", "after", wrapped=self.feed.wrapped)
+        positions = self._start.read()
+        start = {(topic, number): offset for topic, number, offset in positions.collect()}
+        return from_positions(self.feed.stream(self.spark, start), positions)
+
+    def outputs(self) -> dict[str, DataStreamWriter]:
+        decoded = with_envelope(self.records(), "op", "after", wrapped=self.feed.wrapped)
         rows = decoded.select(*RECORD_KEY, "broker_ts", "envelope.op", *after_image())
         return {"rows": each_batch(rows, self.apply)}
 
@@ -78,7 +98,7 @@ class GroupTakeover(Follower):
     group: str
 
     def starting_positions(self) -> DataFrame:
-        log = self.spark.read.schema(SCHEMAS["consumer_offsets"]).parquet(self.commits)
+        log = _read_commits(self.spark, self.commits)
         return committed_positions(log.where(F.col("group_name") == self.group))
 
     def wanted(self, decoded: DataFrame) -> DataFrame:
@@ -88,6 +108,46 @@ class GroupTakeover(Follower):
         return self.table.read().drop("broker_ts", "op")
 
 
+@dataclass
+class Replay(Follower):
+    """Read again the records that each consumer group has consumed after a moment.
+
+    Use it to reprocess what a faulty release has seen. ``commits`` is the Parquet log of committed
+    offsets, which is only read. A record is stored once for each group that consumed it.
+    """
+
+    commits: str
+    since: datetime
+    row_schema = f"group_name string, {_DECODED_SCHEMA}"
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._ranges = StoredTable(self.spark, f"{self.progress}/ranges", _RANGE_SCHEMA)
+
+    def starting_positions(self) -> DataFrame:
+        log = _read_commits(self.spark, self.commits)
+        ranges = self._ranges.replace(consumed_ranges(log, utc(self.since)))
+        earliest = F.min(F.struct("first_offset"))["first_offset"]
+        return ranges.groupBy(*PARTITION_KEY).agg(earliest.alias("next_offset")).dropna()
+
+    def records(self) -> DataFrame:
+        return self._join_ranges(super().records(), "left_semi")
+
+    def wanted(self, decoded: DataFrame) -> DataFrame:
+        return self._join_ranges(decoded, "inner").select(*self.table.schema.names)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("broker_ts")
+
+    def _join_ranges(self, records: DataFrame, how: str) -> DataFrame:
+        ranges = self._ranges.read().withColumnsRenamed({key: f"of_{key}" for key in PARTITION_KEY})
+        inside = F.expr(
+            "topic = of_topic AND partition_no = of_partition_no AND msg_offset < end_offset "
+            "AND (first_offset IS NULL OR msg_offset >= first_offset)"
+        )
+        return records.join(broadcast_if_small(ranges, ranges.count()), inside, how)
+
+
 @dataclass
 class Tail(Follower):
     """Follow a feed from its latest or earliest offsets, keeping a row for every record.
@@ -101,13 +161,16 @@ class Tail(Follower):
     def __post_init__(self) -> None:
         if self.starting not in get_args(StartingPosition):
             raise ValueError(f"starting must be 'earliest' or 'latest', not {self.starting!r}")
+        if self.starting == "latest" and isinstance(self.feed, KafkaFeed):
+            self.feed = self.feed.starting_at(self.started_at)
         super().__post_init__()
 
     def starting_positions(self) -> DataFrame:
+        # A broker finds the offsets of a moment itself, without a scan of its backlog.
+        if self.starting == "earliest" or isinstance(self.feed, KafkaFeed):
+            return self._start.read()
         skipped = self.feed.read(self.spark)
-        if self.starting == "earliest":
-            skipped = skipped.limit(0)
-        elif self.started_at is not None:
+        if self.started_at is not None:
             skipped = skipped.where(F.col("broker_ts") < utc(self.started_at))
         return end_positions(skipped)
 
