@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from datetime import UTC
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import START, assert_rows, run_sql
+from tests.support import START, Landing, assert_rows, record, run_sql, statement_of
 from tickloom.operators.envelopes import decode_any_form, decode_changes
+from tickloom.operators.snapshots import SNAPSHOT_LSN
 from tickloom.plans.feeds import snapshot_feed
-from tickloom.sources.feeds import KafkaFeed
-from tickloom.sources.tables import RECORD_SCHEMA
+from tickloom.sources.feeds import FileFeed, KafkaFeed
+from tickloom.sources.tables import RECORD_KEY, RECORD_SCHEMA, table_path
+from tickloom.streaming.followers import Tail
+from tickloom.streaming.replicas import HoldingReplica
 
 KAFKA_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -39,15 +43,60 @@ def test_kafka_messages_are_read_as_records_from_the_chosen_position(spark):
         assert_rows(found, [("a", 3, 7, START, b"key", b"value")])
 
 
+def broker_session(spark) -> tuple[Mock, Mock]:
+    """A session whose made-up broker has three partitions of topic a, and its options call."""
+    session = Mock(sparkContext=Mock(defaultParallelism=1))
+    configure = session.readStream.format.return_value.options
+    configure.return_value.load.return_value = spark.createDataFrame([], KAFKA_SCHEMA)
+    admin = getattr(session._jvm, "org.apache.kafka.clients.admin.AdminClient").create.return_value
+    described = {"a": Mock(partitions=lambda: [0, 1, 2])}
+    admin.describeTopics.return_value.allTopicNames.return_value.get.return_value = described
+    return session, configure
+
+
+def test_kafka_is_given_a_starting_offset_for_every_partition(spark):
+    session, configure = broker_session(spark)
+    KafkaFeed("broker:9092", ["a"]).stream(session, {("a", 1): 70, ("gone", 0): 5})
+    assert json.loads(configure.call_args.kwargs["startingOffsets"]) == {
+        "a": {"0": -2, "1": 70, "2": -2}
+    }
+
+
+def test_a_tail_lets_kafka_find_its_starting_moment(spark, tmp_path):
+    session, configure = broker_session(spark)
+    folders = str(tmp_path / "target"), str(tmp_path / "progress")
+    job = Tail(spark, KafkaFeed("broker:9092", ["a"]), *folders, started_at=START)
+    assert_rows(job.starting_positions(), [])
+    job.feed.stream(session)
+    assert configure.call_args.kwargs["startingTimestamp"] == "1730714400000"
+
+
+def test_starting_positions_reach_the_scan_of_landed_files(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    landing.land([record(offset, None, topic="it's") for offset in range(100)])
+    landing.land([record(100, None, topic="it's"), record(0, None, topic="unlisted")])
+    writer = landing.feed.stream(spark, {("it's", 0): 100}).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 2
+
+
 @pytest.mark.parametrize("export", ["sample", "awkward"])
 def test_a_snapshot_decodes_to_the_source_table(spark, exports, export):
-    messages = snapshot_feed(spark, exports[export])
-    delivered = messages.withColumns({"partition_no": F.lit(0), "msg_offset": F.lit(0)})
-    expected = """
-        SELECT server_name || '.bank.holding' AS topic, holding.*, 'r' AS op,
-               coalesce((SELECT max(lsn) FROM raw_ticks
-                         WHERE server_name = holding.server_name), 0) AS lsn
-        FROM holding"""
+    delivered = snapshot_feed(spark, exports[export])
+    expected = "SELECT server_name || '.bank.holding' AS topic, *, 'r' AS op FROM holding"
     source_rows = run_sql(expected, exports[export])
     assert_rows(decode_changes(delivered).select(source_rows.column_names), source_rows)
     assert_rows(decode_any_form(delivered).where("key_time IS DISTINCT FROM datetime_created"), [])
+    assert delivered.select(*RECORD_KEY).dropna().distinct().count() == source_rows.num_rows
+
+
+@pytest.mark.parametrize("export", ["sample", "awkward"])
+def test_a_snapshot_and_the_feed_seed_a_replica(spark, tmp_path, exports, export):
+    snapshot_feed(spark, exports[export], str(tmp_path))
+    shutil.copy(table_path(exports[export], "change_feed"), tmp_path / "landed")
+    folders = str(tmp_path / "replica"), str(tmp_path / "progress")
+    replica = HoldingReplica(spark, FileFeed(str(tmp_path / "landed")), *folders).run(drain=True)
+    merged = run_sql(statement_of("merge_changes_into_holding"), exports[export])
+    rows = replica.result().where("NOT is_deleted").replace(SNAPSHOT_LSN, None, "lsn")
+    assert_rows(rows.select(merged.column_names), merged)

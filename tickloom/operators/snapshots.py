@@ -12,19 +12,18 @@ from tickloom.operators.lookups import lookup_table
 # Where each server keeps its source table. Its topic is <server>.<schema>.<table> by default.
 SOURCE_SCHEMA, SOURCE_TABLE = "bank", "holding"
 
+# Below every real log position, so that any change of a row overrules its snapshot.
+SNAPSHOT_LSN = -1
 
-def capture_settings(connectors: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each server's topic and db_name, and the log position (lsn) that its ticks have reached."""
-    positions = ticks.groupBy("server_name").agg(F.max("lsn").alias("lsn"))
-    settings = connectors.select("server_name", "topic", "db_name")
-    return lookup_table(settings.join(positions, "server_name", "full"))
+# Beyond a broker's partition numbers, so that no snapshot record shares its key with a real one.
+FIRST_SNAPSHOT_PARTITION = 2**31
 
 
-def snapshot_messages(holding: DataFrame, settings: DataFrame, taken_at: Column) -> DataFrame:
-    """A wrapped snapshot-read event per source row: topic, msg_key and msg_value.
+def snapshot_records(holding: DataFrame, connectors: DataFrame, taken_at: Column) -> DataFrame:
+    """A landed record with a wrapped snapshot-read event for each source row.
 
-    All rows of a server share the log position in its :func:`capture_settings`, or 0 if it has
-    none, so a consumer that also follows the feed lets every later change overrule them.
+    A consumer that reads these and the retained feed, in any order, ends up with the source table
+    as it stands after that feed. Each input split becomes a partition, so nothing is shuffled.
     """
     row_key = to_micros("datetime_created").alias("datetime_created")
     stamp = F.unix_millis(to_instant(taken_at)).alias("ts_ms")
@@ -36,7 +35,7 @@ def snapshot_messages(holding: DataFrame, settings: DataFrame, taken_at: Column)
         F.col("db_name").alias("db"),
         schema,
         table,
-        F.zeroifnull("lsn").alias("lsn"),
+        F.lit(SNAPSHOT_LSN).alias("lsn"),
     )
     value = _message(
         F.lit(None).alias("before"),
@@ -45,8 +44,12 @@ def snapshot_messages(holding: DataFrame, settings: DataFrame, taken_at: Column)
         F.lit(SNAPSHOT_READ).alias("op"),
         stamp,
     )
+    settings = lookup_table(connectors.select("server_name", "topic", "db_name"))
     return holding.join(settings, "server_name", "left").select(
         F.coalesce("topic", F.concat_ws(".", "server_name", schema, table)).alias("topic"),
+        (F.spark_partition_id() + FIRST_SNAPSHOT_PARTITION).alias("partition_no"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        taken_at.alias("broker_ts"),
         _message(row_key).alias("msg_key"),
         value.alias("msg_value"),
     )

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc
 from tickloom.operators import monitoring, offsets, snapshots
 from tickloom.operators.envelopes import ENVELOPE, decode_any_form
+from tickloom.operators.recovery import repaired_ticks
 from tickloom.operators.validation import field_inventory
 from tickloom.plans import sql_parts as sql
-from tickloom.plans.export import EXPORTED_AT, feed_ticks, stored_ticks
+from tickloom.plans.export import EXPORTED_AT, feed_ticks, target_folder
+from tickloom.sources.feeds import FileFeed
+from tickloom.sources.stored import StoredTable, ddl
 from tickloom.sources.tables import read_table
+from tickloom.streaming.batches import add_unseen
 
 
 def decode_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +51,60 @@ FROM formed
 
 
 def snapshot_feed(
-    spark: SparkSession, data_dir: str, taken_at: datetime = EXPORTED_AT
+    spark: SparkSession, data_dir: str, target: str | None = None, taken_at: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """The source table as snapshot-read messages, to seed a consumer that missed the history."""
-    ticks = stored_ticks(spark, data_dir)
-    settings = snapshots.capture_settings(read_table(spark, data_dir, "connectors"), ticks)
-    holding = read_table(spark, data_dir, "holding")
-    return snapshots.snapshot_messages(holding, settings, utc(taken_at))
+    """Land the source table as snapshot reads, to seed a consumer that missed the history.
+
+    The records go to the new folder ``landed`` below the target, where the feed can follow them.
+    """
+    holding, connectors = (read_table(spark, data_dir, name) for name in ("holding", "connectors"))
+    feed = FileFeed(f"{target_folder(spark, target)}/landed")
+    snapshots.snapshot_records(holding, connectors, utc(taken_at)).write.parquet(feed.path)
+    return feed.read(spark)
+
+
+def recover_rejected_ticks(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the ticks of records that fail validation only by their form, and return that table."""
+    ticks = repaired_ticks(read_table(spark, data_dir, "change_feed"))
+    folder = target_folder(spark, target)
+    table = StoredTable(spark, folder, ddl(ticks), time_column="datetime_created")
+    add_unseen(table, ticks)
+    return table.read()
+
+
+def _repaired_amount_sql(name: str) -> str:
+    text = sql.text(f"after.{name}")
+    return rf"""coalesce(json_type(envelope, '$.after.{name}'), 'NULL') AS {name}_type,
+           CASE WHEN {name}_type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  OR regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?')
+                THEN try_cast(round(try_cast({text} AS DOUBLE)) AS INT) END AS {name}"""
+
+
+RECOVER_REJECTED_TICKS_SQL = rf"""
+WITH opened AS (
+    SELECT *, json_type(message, '$.payload') IS DISTINCT FROM 'OBJECT' AS is_bare,
+           if(is_bare, message, json_extract(message, '$.payload')) AS envelope
+    FROM (SELECT *, {sql.json_object("msg_value")} AS message FROM change_feed)),
+repaired AS (
+    SELECT *, {sql.text("op")} AS sent_op, {sql.text("after.datetime_created")} AS sent_time,
+           CASE WHEN regexp_full_match(
+                    sent_time, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){{2}}\.\d{{6}}')
+                THEN try_cast(sent_time AS TIMESTAMP) END AS text_time,
+           coalesce(make_timestamp({sql.integer("after.datetime_created")}), text_time) AS time,
+           {_repaired_amount_sql("price")}, {_repaired_amount_sql("volume")}
+    FROM opened)
+SELECT DISTINCT topic, partition_no, msg_offset, lower(sent_op) AS op,
+       {sql.text("source.name")} AS server_name, price, volume, time AS datetime_created,
+       {sql.integer("source.lsn")} AS lsn
+FROM repaired
+WHERE op IN ('c', 'r', 'u') AND json_type(envelope, '$.source.name') = 'VARCHAR'
+  AND time IS NOT NULL AND (price IS NOT NULL OR price_type = 'NULL')
+  AND (volume IS NOT NULL OR volume_type = 'NULL')
+  AND (is_bare OR op <> sent_op OR text_time IS NOT NULL
+       OR price_type IN ('DOUBLE', 'VARCHAR') OR volume_type IN ('DOUBLE', 'VARCHAR'))
+"""
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

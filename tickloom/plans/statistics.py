@@ -4,13 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import averages, outliers, returns
+from tickloom.operators import averages, outliers, returns, standing
 from tickloom.operators.trailing import with_trailing_extremes
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.export import PER_SERVER, stored_ticks
 from tickloom.sources.tables import read_table
 
 
+def consolidated_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per minute from all servers' standing quotes, and the spread between them."""
+    return standing.consolidated_prices(read_table(spark, data_dir, "holding"))
+
+
+CONSOLIDATED_PRICE_SQL = """
+WITH standing AS (
+    SELECT as_of, server_name, arg_max(price, datetime_created) AS price
+    FROM (SELECT *, date_trunc('minute', datetime_created) + to_minutes(unnest(range(61))) AS as_of
+          FROM holding WHERE price IS NOT NULL)
+    WHERE datetime_created <= as_of AND as_of < datetime_created + INTERVAL 1 HOUR
+    GROUP BY ALL)
+SELECT as_of, count(*) AS server_count, median(price::DOUBLE) AS median_price,
+       min(price) AS low_price, first(server_name ORDER BY price, server_name) AS low_server,
+       max(price) AS high_price, first(server_name ORDER BY price DESC, server_name) AS high_server,
+       high_price::BIGINT - low_price AS spread
+FROM standing GROUP BY as_of
+"""
+
+
 def hourly_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume-weighted average price of each hour and of its day so far."""
     return averages.volume_weighted_prices(read_table(spark, data_dir, "holding"))
