@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
 
-from tests.support import assert_rows, physical_plan, run_sql, statement_of
+from tests.support import (
+    assert_rows,
+    at,
+    envelope,
+    physical_plan,
+    record,
+    run_sql,
+    statement_of,
+    wrap,
+    write_export,
+)
 from tickloom import plans
 from tickloom.operators import lookups
 from tickloom.plans.sql_parts import WRAPPED_TICKS
@@ -54,6 +65,27 @@ def test_hourly_candles_take_one_pruned_scan_and_one_shuffle(spark, sample_dir):
     assert "volume" not in plan and "server_name" not in plan
 
 
-@pytest.mark.parametrize("name", ["price_corrections", "before_image_breaks", "approx_capture_lag"])
+@pytest.mark.parametrize("name", ["price_corrections", "transaction_summary", "approx_capture_lag"])
 def test_messages_are_parsed_once(spark, sample_dir, name):
     assert physical_plan(QUERIES[name](spark, sample_dir)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["before_image_breaks", "late_tick_report"])
+def test_decoded_records_go_through_one_window_and_are_not_parsed_again(spark, sample_dir, name):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    assert "from_json(" not in plan and "SortMergeJoin" not in plan
+    assert len(re.findall(r"Sort .*\n.*Exchange hashpartitioning", plan)) == 1
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if "_feed" in statement_of(name)])
+def test_times_at_the_ends_of_the_range_stop_no_query_over_a_feed(spark, tmp_path, name):
+    times = [0, 2**63 - 1, -(2**63), 2**62, -(2**62), 0]
+    rows = [{"price": 100 - n, "volume": 1, "datetime_created": t} for n, t in enumerate(times)]
+    events = [envelope("u", row, row | {"price": 1}, lsn, ts_ms=1) for lsn, row in enumerate(rows)]
+    feeds = {
+        feed: [record(offset, encode(event), at(offset)) for offset, event in enumerate(events)]
+        for feed, encode in [("change_feed", wrap), ("bare_feed", lambda e: json.dumps(e).encode())]
+    }
+    found = QUERIES[name](spark, write_export(tmp_path, feeds)).toArrow()
+    if name == "ingest_ticks":
+        assert found["datetime_created"].cast("int64").sort().to_pylist() == sorted(times)

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 import pytest
 
-from tests.awkward import HOT_ROWS
-from tests.support import assert_rows, run_sql, statement_of
+from tests.awkward import HOT_ROWS, skewed_tables
+from tests.support import assert_rows, run_sql, statement_of, write_export
 from tickloom import plans
 from tickloom.sources.tables import read_table
 
@@ -23,6 +23,7 @@ ORDER_DEPENDENT = [
     "drawdown_episodes",
     "time_weighted_price",
     "trailing_hour_extremes",
+    "consolidated_price",
     "offset_gaps",
     "consumer_lag",
     "late_tick_report",
@@ -63,3 +64,14 @@ def test_hot_groups_are_reduced_or_split_before_a_shuffle(spark, skewed_dir, nam
     result = plans.catalog()[name](spark, skewed_dir)
     assert_rows(result, run_sql(statement_of(name), skewed_dir))
     assert not gathers_a_hot_group(result)
+
+
+@pytest.mark.parametrize("lsn_step", [1, 2**22])
+def test_a_hot_row_is_split_however_its_log_positions_are_spaced(spark, tmp_path, lsn_step):
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    export = write_export(tmp_path, skewed_tables(lsn_step))
+    result = plans.catalog()["before_image_breaks"](spark, export)
+    assert_rows(result, run_sql(statement_of("before_image_breaks"), export))
+    assert not gathers_a_hot_group(result)
+    history = plans.catalog()["holding_history"](spark, export)
+    assert_rows(history, run_sql(statement_of("holding_history"), export))
