@@ -25,7 +25,6 @@ TEMPLATES = {
     ),
     "BSD": (
         "BSD 3-Clause License",
-        "BSD 2-Clause License",
         "Distributed under the BSD License.",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Use of this source code is governed by a BSD-style license",
@@ -44,7 +43,6 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL, version 2.",
         "Licensed under the GPLv3.",
-        "Licensed under the GPLv2.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "SPDX-License-Identifier: GPL-2.0-only",
         "This program is free software: you can redistribute it and/or modify it under the terms "

@@ -78,7 +78,7 @@ def fit_license_model(
         for text in texts
     ]
     known = constant_table(documents.sparkSession, wordings, "family:string,text:string")
-    known = _with_ngrams(known.withColumn("words", plain_words("text")))
+    known = _with_ngrams(known.withColumn("words", _words("text")))
     listed = known.collect()
     ngrams = {ngram for wording in listed for ngram in wording["ngrams"]}
 
@@ -142,6 +142,11 @@ def _summed_up(rows: DataFrame) -> DataFrame:
     )
 
 
+def _words(text: Column | str) -> Column:
+    """The words of a text without its versions and years, which say nothing about the family."""
+    return plain_words(text, digits=False)
+
+
 def _with_ngrams(rows: DataFrame) -> DataFrame:
     """Add ``ngrams``: the ``words``, and each two neighbours joined by a space."""
     seconds = F.slice("words", 2, F.size("words"))
@@ -152,7 +157,7 @@ def _with_ngrams(rows: DataFrame) -> DataFrame:
 def _paragraphs(documents: DataFrame) -> DataFrame:
     parts = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     paragraphs = documents.select(*row_key(), "text").select(*ROW_KEY, parts)
-    return _with_ngrams(paragraphs.withColumn("words", plain_words("paragraph")))
+    return _with_ngrams(paragraphs.withColumn("words", _words("paragraph")))
 
 
 def _templates(wordings: Sequence, vocabulary: set[str]) -> list[dict]:
@@ -203,7 +208,7 @@ def _examples(known: DataFrame, ordinary: DataFrame, families: list[str]) -> Dat
     beside = F.get(constant(SURROUNDINGS, "array<string>"), variant % (len(SURROUNDINGS) + 1))
     beside = F.coalesce(beside, F.when(F.col("family") != UNKNOWN, RESERVATION), F.lit(""))
     variants = known.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
-    variants = _with_ngrams(variants.withColumn("words", F.concat(plain_words(beside), damaged)))
+    variants = _with_ngrams(variants.withColumn("words", F.concat(_words(beside), damaged)))
     prose = ordinary.groupBy(F.pmod("example", F.lit(_VARIANTS // 2)).alias("variant")).agg(
         F.min_by("ngrams", "example").alias("prose")
     )

@@ -10,9 +10,10 @@ from tickloom.llm.rows import ROW_KEY
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
 
-def plain_words(text: Column | str) -> Column:
-    """The runs of letters and digits in a text, in lower case."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+def plain_words(text: Column | str, digits: bool = True) -> Column:
+    """The runs of letters and, unless that is turned off, digits in a text, in lower case."""
+    separator = r"[^\p{L}\p{M}\p{N}]+" if digits else r"[^\p{L}\p{M}]+"
+    return F.array_remove(F.split(F.lower(text), separator), "")
 
 
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
