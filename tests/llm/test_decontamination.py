@@ -62,7 +62,7 @@ def test_leaks_equal_those_of_comparing_all_windows(spark):
             if (width := min(len(item), 13)) >= 7
             for at in range(len(words) - width + 1)
             for place in range(len(item) - width + 1)
-            if sum(a != b for a, b in zip(words[at : at + width], item[place:])) <= 2 * (width == 13)
+            if sum(map(str.__ne__, words[at : at + width], item[place:])) <= 2 * (width == 13)
         ]
         leaked = {word for _, window in hits for word in window}
         expected.append((doc_id, bool(hits), len(leaked), sorted({hit[0] for hit in hits})))

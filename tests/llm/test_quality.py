@@ -74,7 +74,7 @@ def test_calibration_recovers_the_odds(spark):
     draw = random.Random(1)
     scores = [draw.uniform(-2, 2) for _ in range(20_000)]
     rows = [(score, int(draw.random() < 1 / (1 + math.exp(1 - 3 * score)))) for score in scores]
-    examples = frame(spark, rows, "score double, label int").selectExpr("score", "label = 1 AS good")
+    examples = frame(spark, rows, "score double, y int").selectExpr("score", "y = 1 AS good")
     fitted = calibrate(examples)
     assert (fitted.slope, fitted.intercept) == pytest.approx((3, -1), abs=0.15)
     assert calibrate(examples.where("good")) == Calibration()

@@ -65,7 +65,8 @@ def test_a_repeat_needs_the_full_length_within_one_text(spark):
 
 def test_odd_rows_overlaps_and_cuts_inside_characters(spark):
     inner = prose("inner", 120)
-    texts = ["a" * 400, "b" * 401, "cd" * 150_000, f"{inner}|{inner}", f"é{inner}è", f"©{inner}ê"]
+    texts = ["a" * 400, "b" * 401, "cd" * 150_000, f"{inner}|{inner}"]
+    texts += [f"é{inner}è", f"©{inner}ê"]
     rows = [*ODD_DOCUMENTS, *(document(*row) for row in enumerate(texts))]
     assert_rows(remove_repeats(table(spark, "documents", rows)), by_counting_windows(rows, 400))
 
@@ -82,9 +83,10 @@ def test_splitting_crowded_anchors_loses_no_repeat(spark, size):
 
 
 def test_the_query_describes_what_is_left_of_the_sample(spark, sample_dir):
+    counted = by_counting_windows(read_rows(sample_dir, "documents"), 400)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_counting_windows(read_rows(sample_dir, "documents"), 400)
+        for doc_id, size, spans, kept in counted
     ]
     assert sum(row[3] for row in expected) > 50
     assert_rows(repeated_passages(spark, sample_dir), expected)

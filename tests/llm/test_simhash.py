@@ -103,7 +103,8 @@ def test_groups_follow_chains_of_ever_more_edited_copies(spark):
 def test_groups_of_odd_rows_and_short_texts(spark):
     texts = ["One", "one", "a  B", "A\tb", "a b c", "a b c d", "É", "é", "x y z " * 50]
     rows = [*ODD_DOCUMENTS, *(document(*row) for row in enumerate(texts))]
-    assert_rows(near_duplicate_groups(table(spark, "documents", rows)), by_comparing_all_pairs(rows))
+    found = near_duplicate_groups(table(spark, "documents", rows))
+    assert_rows(found, by_comparing_all_pairs(rows))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -47,7 +47,7 @@ _HASH_FACTOR = 0x9E3779B97F4A7C15
 
 # The first 128 bits of a passage's SHA-256.
 _DIGEST = ["digest_high", "digest_low"]
-_PASSAGE_COLUMNS = [*ROW_KEY, "copies", "start", "size", "anchor", *_DIGEST]
+_PASSAGE_COLUMNS = [*ROW_KEY, "copies", "start", "size", "anchor", *_DIGEST, "anchor_count"]
 _SPAN_COLUMNS = [*_DIGEST, "first", "last"]
 
 
@@ -89,7 +89,7 @@ def _outside_spans() -> Column:
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], crowd_limit: int
 ) -> DataFrame:
-    """Spans that cover the repeats in the ``data`` of each row key, which occurs ``copies`` times."""
+    """Spans that cover the repeats in each row key's ``data``, which occurs ``copies`` times."""
     places = _shared_passages(texts, window, anchor_sizes[0])
     passages = _fetch_distinct(places, texts)
     crowded = (F.col("crowd") > crowd_limit) & F.lit(len(anchor_sizes) > 1)
@@ -113,8 +113,8 @@ def _repeated_spans(
 def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """Where the passages lie whose anchor may belong to a repeat."""
     cut = partial(_cut_texts, window=window, anchor_size=anchor_size)
-    places = staged(texts.mapInArrow(cut, _integers([*_PASSAGE_COLUMNS, "anchor_count"])))
-    uses = places.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("anchor_count")).alias("uses"))
+    places = staged(texts.mapInArrow(cut, _integers(_PASSAGE_COLUMNS)))
+    uses = places.groupBy("anchor").agg(F.expr("sum(copies * anchor_count) AS uses"))
     shared = staged(uses.where("uses > 1").select("anchor"))
     return staged(places.join(shared, "anchor", "left_semi"))
 
@@ -161,7 +161,7 @@ def _chain_hashes(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray
 
 
 def _cut(text: bytes, window: int, anchor_size: int) -> np.ndarray:
-    """A row for each passage: start, size, anchor, digest, and the anchor's count in it."""
+    """A row for each passage: start, size, anchor, digest, and the anchor's count in the text."""
     choices = window - anchor_size + 1
     hashes = _slide(np.frombuffer(text, np.uint8).astype(np.uint64), anchor_size, _chain_hashes)
     anchors = _slide(hashes, choices, lambda left, right, _: np.minimum(left, right))
@@ -205,7 +205,7 @@ def _cut_texts(
         owners, passages = zip(*bundle)
         owner_rows = np.repeat(owners, [len(each) for each in passages], axis=0)
         columns = [*owner_rows.T, *np.concatenate(passages).T]
-        yield pa.record_batch(columns, names=[*_PASSAGE_COLUMNS, "anchor_count"])
+        yield pa.record_batch(columns, names=_PASSAGE_COLUMNS)
 
 
 def _search_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

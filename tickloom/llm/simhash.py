@@ -129,15 +129,15 @@ def covering_masks(fixed: int, radius: int) -> set[int]:
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's key, ``doc_id`` and ``fingerprint``, and the first two of its ``leader``."""
+    """Each row's key, ``doc_id`` and ``fingerprint``, and the key and id of its ``leader``."""
     prints = map_texts(partial(fingerprint, shingle_words=shingle_words), "bigint", "text")
     rows = staged(documents.select(*row_key(), "doc_id", prints.alias("fingerprint")))
     links = link_fingerprints(staged(rows.select("fingerprint").distinct()), radius)
     labels = connected_components(links)
     rows = staged(relabel(rows.withColumn("component", F.col("fingerprint")), "component", labels))
     itself = F.struct(*ROW_KEY, "doc_id")
-    groups = rows.groupBy("component").agg(F.min(itself).alias("leader"), F.count("*").alias("size"))
-    leaders = staged(groups.where("size > 1").drop("size"))
+    groups = rows.groupBy("component").agg(F.min(itself).alias("leader"), F.count("*").alias("n"))
+    leaders = staged(groups.where("n > 1").drop("n"))
     led = rows.join(leaders, "component", "left")
     return led.withColumn("leader", F.coalesce("leader", itself))
 

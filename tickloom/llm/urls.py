@@ -92,7 +92,9 @@ def fit_url_model(
     return UrlModel(weights, order, calibrate(held_out))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None
+) -> DataFrame:
     """Judge every row's URL. Without a ``model``, one is trained on the rules' own verdicts.
 
     Returns ``page_id``, ``host``, ``path`` and ``rule`` as :func:`apply_rules` does, and
@@ -133,7 +135,7 @@ def _ngrams(urls: DataFrame, order: int) -> DataFrame:
     ``end`` is the place of its last character. The empty n-gram is the shortest context, and so
     occurs once for each character to be predicted, which the start mark is not.
     """
-    unmarked = F.translate(_url(), _START + _END, "��")
+    unmarked = F.translate(_url(), _START + _END, "\ufffd\ufffd")
     characters = F.split(F.concat(F.lit(_START), unmarked, F.lit(_END)), "")
     end, length = F.col("end"), F.col("length")
     lengths = F.sequence((end == 0).cast("int"), F.least(end, F.lit(order)) + 1)
