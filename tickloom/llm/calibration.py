@@ -35,12 +35,13 @@ class Calibration:
 
 
 def calibrate(examples: DataFrame) -> Calibration:
-    """Fit to all held-out rows with a ``score`` and a boolean ``good``.
+    """Fit to all held-out rows with a ``score`` and a boolean ``good`` that is not null.
 
     There is no evidence if one of the classes is missing or good rows do not score higher.
     """
     clipped = F.greatest(F.least("score", F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT))
-    bins = sorted(examples.groupBy(F.round(clipped, _DECIMALS), "good").count().collect())
+    counted = examples.groupBy(F.round(clipped, _DECIMALS), "good").count().collect()
+    bins = sorted(each for each in counted if each["good"] is not None)
     if len({each[0] for each in bins}) < 2 or len({each[1] for each in bins}) < 2:
         return Calibration()
     slope, intercept = _fit_line(*map(np.array, zip(*bins)))

@@ -31,10 +31,8 @@ _SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_MEASURES = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, score double"
-)
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ", ".join([*(f"{name} bigint" for name in _BASE_COUNTS), "score double"])
 
 
 @dataclass(frozen=True)
@@ -54,23 +52,26 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, buckets: int = 2**16, held_out_share: float = 0.3
+    documents: DataFrame,
+    labels: DataFrame,
+    rules: BaseRules = BaseRules(),
+    buckets: int = 2**16,
+    held_out_share: float = 0.3,
 ) -> QualityModel:
     """Count both multinomials over all documents and place the threshold on held-out labels.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for a trusted document and 0 for a bad one. Null
     labels are ignored, and of conflicting ones the worst counts. ``held_out_share`` of them stay
-    out of the trusted counts; the threshold is the score at which these are as likely good as
-    bad. Without held-out documents of both kinds, the model rejects nothing.
+    out of the trusted counts; the threshold is the score at which one of these that passes the
+    ``rules`` is as likely good as bad. Without such documents of both kinds, no score rejects.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     verdicts = verdicts.withColumn("held_out", lottery("doc_id") < held_out_share)
     texts = documents.select("doc_id", "text").join(lookup_table(verdicts), "doc_id", "left")
     log_ratios = _count_log_ratios(texts, buckets)
-    shared = share(documents.sparkSession, log_ratios)
-    score = map_texts(lambda text: _score(text, shared.value), "double", "text")
-    held_out = texts.where("held_out").select(score.alias("score"), "good")
-    return QualityModel(log_ratios, calibrate(held_out))
+    held_out = _judged(texts.where("held_out"), QualityModel(log_ratios, Calibration()), rules)
+    good = F.when(~F.col("base_failed"), F.col("row.good")).alias("good")
+    return QualityModel(log_ratios, calibrate(held_out.select("measures.score", good)))
 
 
 def judge_quality(
@@ -91,7 +92,7 @@ def judge_quality(
     """
     return _judged(documents.select("doc_id", "text"), model, rules).select(
         "row.doc_id",
-        *(f"measures.{field.split()[0]}" for field in _MEASURES.split(", ")[:-1]),
+        *(f"measures.{name}" for name in _BASE_COUNTS),
         "base_failed",
         "kept",
         "measures.score",
