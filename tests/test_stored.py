@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, frame, tick
 from tickloom.functions.times import HOUR, utc
 from tickloom.operators import lookups
-from tickloom.sources.folders import Location, shared_folder, staged
+from tickloom.sources.folders import Location, Passes, shared_folder, staged
 from tickloom.sources.stored import KeyedTable, StoredTable, TickTable
 
 PAIRS = "name string, amount int"
@@ -152,6 +152,14 @@ def test_rows_are_staged_in_the_folder_that_the_session_names(spark):
     assert_rows(rows, [("a", 1)])
 
 
+def test_each_pass_of_an_iteration_frees_the_one_before(spark):
+    passes = Passes()
+    first = passes.stage(pairs(spark, a=1))
+    files = first.inputFiles()
+    assert_rows(passes.stage(first.union(first)), [("a", 1)] * 2)
+    assert files and not any(Location(spark, file).is_file() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

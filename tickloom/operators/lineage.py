@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.envelopes import CREATE, DELETE
 from tickloom.operators.ordered import with_blocks, with_running
-from tickloom.sources.folders import staged
+from tickloom.sources.folders import Passes, staged
 
 
 def moved_rows(changes: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def moved_rows(changes: DataFrame) -> DataFrame:
     Chains are followed by pointer jumping: each pass doubles the distance covered, so a chain of
     n moves takes about log2(n) passes over the moves alone.
     """
-    chains = staged(_link_moves(staged(_deleting_positions(changes))))
+    passes = Passes()
+    chains = passes.stage(_link_moves(staged(_deleting_positions(changes))))
     while not chains.where("next_lsn IS NOT NULL").isEmpty():
-        chains = staged(_jump(chains))
+        chains = passes.stage(_jump(chains))
     return chains.select("server_name", "lsn", "old_time", "new_time", "final_time", "later_moves")
 
 

@@ -17,7 +17,7 @@ from tickloom.functions.prices import wide
 from tickloom.functions.times import FIVE_MINUTES, HOUR, period_start
 from tickloom.operators.lookups import lookup_table
 from tickloom.operators.ranges import extremes
-from tickloom.sources.folders import staged
+from tickloom.sources.folders import Passes
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -108,10 +108,11 @@ def clipped_hourly_prices(ticks: DataFrame, deviations: int = 3) -> DataFrame:
 
     kept = price_histogram(ticks, period_start("datetime_created", HOUR).alias("hour_start"))
     kept = kept.withColumn("first_size", moments["size"])
+    passes = Passes()
     while True:
         for _ in range(PASSES_PER_CHECK):
             kept = kept.withColumns(moments).where(is_near_mean)
-        kept = staged(kept)
+        kept = passes.stage(kept)
         hours = kept.groupBy("hour_start", "size").agg(
             F.sum(count).alias("kept_count"),
             (F.max("first_size") - F.sum(count)).alias("dropped_count"),

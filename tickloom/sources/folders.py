@@ -93,11 +93,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
+def _new_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = Location(spark, shared_folder(spark)).new_folder(purpose)
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder on shared storage that lasts as long as the application."""
+    return _new_scratch(spark, purpose).path
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -106,7 +110,21 @@ def staged(rows: DataFrame) -> DataFrame:
     Use it for a result that several later steps read. The work is done once, the result outlives
     any executor, and Spark learns its size, so it broadcasts it only if it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'staged')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes().stage(rows)
+
+
+class Passes:
+    """Storage for the passes of an iteration, in which each takes the place of the one before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`staged`, and then free the previous pass, which must not be read again."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = _new_scratch(spark, "staged")
+        path = f"{self._folder.path}/rows"
+        rows.write.parquet(path)
+        if previous:
+            previous.remove()
+        return spark.read.schema(rows.schema).parquet(path)
