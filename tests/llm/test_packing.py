@@ -51,10 +51,15 @@ def test_remembering_words_changes_no_id(name):
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(1)
     encoder = Encoder(tokenizer.to_str())
     parts = [*" \t\n\v\x1c\x85\xa0\u2003\u0301\x00'sΣİé.1😀한", "the", "<|endoftext|>", "  "]
-    for _ in range(2000):
+    parts += ["Qx", "ZZ", ",", "..", "!", "&)", "<|ENDOFTEXT|>"]
+    for _ in range(5000):
         text = "".join(draw.choices(parts, k=draw.randrange(12)))
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text.encode()) == as_bytes(expected), repr(text)
+    letters = [*filter(str.isalpha, map(chr, range(0x600))), *" " * 300, *".," * 20]
+    text = "".join(draw.choices(letters, k=100_000))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text.encode()) == as_bytes(expected)
 
 
 @pytest.mark.parametrize("capacity, depth", [(1, 1), (7, 2), (64, 3), (200, 4)])

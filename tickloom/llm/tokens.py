@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -23,60 +22,91 @@ from tickloom.llm.batches import (
 
 # Token ids are stored as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
-_ID_TYPE = "<u4"
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # The most words whose ids a Python worker remembers, and the longest of them.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32
 
-# Shows whether a tokenizer drops white space and never looks across it.
-_PROBE = " Two  words,\tit's\n\n12 3 's (é)\r\v\fend. "
+# Latin, Greek and Cyrillic, whose letters never combine with each other when normalised.
+_ALPHABETS = range(0x500)
+_TRAILING_MARKS = b'.,;:!?")#$%&*'
+
+# Shows whether a tokenizer ignores white space and ends a word before punctuation.
+_PROBE = " Two  words,\tit's\n\n12 3 's (é)\r\v\fUnLikely... end. "
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer hands each letter to its model, for letters that leave a word whole."""
+    spellings = {}
+    if tokenizer.normalizer and tokenizer.pre_tokenizer:
+        for letter in filter(str.isalpha, map(chr, _ALPHABETS)):
+            normal = tokenizer.normalizer.normalize_str(f"a{letter}a")
+            match tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+                case [(word, _)] if word[0] == word[-1] == "a":
+                    spellings[letter] = word[1:-1]
+    return spellings
+
+
+class _WordIds(dict):
+    """The ids of each word, worked out when it is first asked for.
+
+    A word of plain letters goes straight to the tokenizer's model, at a third of the usual cost.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        spellings = _letter_spellings(tokenizer)
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._letters, self._spellings = frozenset(spellings), str.maketrans(spellings)
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem, is_worth_keeping = word.rstrip(_TRAILING_MARKS), len(word) <= _REMEMBERED_BYTES
+        letters = stem.decode(errors="replace")
+        if not letters or not self._letters.issuperset(letters):
+            ids = _encode_whole(self._tokenizer, word)
+        elif stem == word:
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = _packed([token.id for token in tokens])
+        else:
+            is_worth_keeping &= stem in self
+            ids = self[stem] + self[word[len(stem) :]]
+        if is_worth_keeping and len(self) < _REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 class Encoder:
     """A ``tokenizers`` definition that encodes most words only once, where that is exact.
 
     Encoding costs far more than a lookup, and most words of any text are common ones. A tokenizer
-    that keeps white space is given whole texts instead.
+    to which white space matters is given whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._words = _WordIds(tokenizer)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, *(f"a{chr(mark)}" for mark in _TRAILING_MARKS)]).encode()
+        self._by_word = self._words.encode(probe) == _encode_whole(tokenizer, probe)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text, without any special tokens added."""
-        if not self._by_word:
-            return self._whole(text.decode(errors="replace"))
-        return b"".join(chain.from_iterable(map(self._word_ids, stretches(text))))
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, _ID_TYPE).tobytes()
-
-    def _word_ids(self, stretch: bytes) -> list[bytes]:
-        words = stretch.split()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_BYTES:
-                self._known[words[place]] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
-        text = b" ".join(words).decode(errors="replace")
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-        word_starts = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])
-        edges = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
-        return [ids[start:end] for start, end in pairwise(edges.tolist())]
+        if self._by_word:
+            return b"".join(map(self._words.encode, stretches(text)))
+        return _encode_whole(self._tokenizer, text)
 
 
 def tokenize_pieces(
