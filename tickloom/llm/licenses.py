@@ -78,7 +78,7 @@ def fit_license_model(
         for text in texts
     ]
     known = constant_table(documents.sparkSession, wordings, "family:string,text:string")
-    known = _with_ngrams(known.withColumn("words", _words("text")))
+    known = _with_ngrams(known, _words("text"))
     listed = known.collect()
     ngrams = {ngram for wording in listed for ngram in wording["ngrams"]}
 
@@ -105,7 +105,7 @@ def scan_licenses(
 
     Null and empty texts have no findings. Rows may repeat, and ids may be null or shared.
     """
-    paragraphs = _paragraphs(documents).select(*ROW_KEY, "paragraph_no", "ngrams")
+    paragraphs = _with_ngrams(_paragraphs(documents), _words("paragraph")).drop("paragraph")
     scored = _with_probabilities(
         _logits(paragraphs, model), F.lit(model.temperature), F.lit(model.unknown_offset)
     ).withColumn("probability", F.array_max("probabilities"))
@@ -147,17 +147,17 @@ def _words(text: Column | str) -> Column:
     return plain_words(text, digits=False)
 
 
-def _with_ngrams(rows: DataFrame) -> DataFrame:
+def _with_ngrams(rows: DataFrame, words: Column) -> DataFrame:
     """Add ``ngrams``: the ``words``, and each two neighbours joined by a space."""
     seconds = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", seconds, lambda first, second: F.concat(first, F.lit(" "), second))
-    return rows.withColumn("ngrams", F.concat("words", F.array_compact(pairs)))
+    ngrams = F.concat("words", F.array_compact(pairs))
+    return rows.withColumn("words", words).withColumn("ngrams", ngrams).drop("words")
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
     parts = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    paragraphs = documents.select(*row_key(), "text").select(*ROW_KEY, parts)
-    return _with_ngrams(paragraphs.withColumn("words", _words("paragraph")))
+    return documents.select(*row_key(), "text").select(*ROW_KEY, parts)
 
 
 def _templates(wordings: Sequence, vocabulary: set[str]) -> list[dict]:
@@ -190,7 +190,8 @@ def _nearest(templates: Column) -> Column:
 def _ordinary_paragraphs(documents: DataFrame, templates: list[dict], limit: int) -> DataFrame:
     drawn = documents.where(lottery("doc_id", "text") * documents.count() < limit)
     example = F.xxhash64(*ROW_KEY, "paragraph_no").alias("example")
-    sample = staged(_paragraphs(drawn).select(example, "ngrams").orderBy("example").limit(limit))
+    chosen = _paragraphs(drawn).select(example, "paragraph").orderBy("example").limit(limit)
+    sample = staged(_with_ngrams(staged(chosen), _words("paragraph")).drop("paragraph"))
     return staged(sample.where(_nearest(_template_array(templates)).similarity < 0.5))
 
 
@@ -204,11 +205,11 @@ def _common_ngrams(ordinary: DataFrame, candidates: set[str]) -> set[str]:
 def _examples(known: DataFrame, ordinary: DataFrame, families: list[str]) -> DataFrame:
     """Labelled ``ngrams``: damaged wordings amid other text, and the ordinary paragraphs."""
     variant = F.col("variant")
-    damaged = F.filter("words", lambda _, at: lottery("text", variant, at) >= _DROPPED_SHARE)
+    damaged = F.filter(_words("text"), lambda _, at: lottery("text", variant, at) >= _DROPPED_SHARE)
     beside = F.get(constant(SURROUNDINGS, "array<string>"), variant % (len(SURROUNDINGS) + 1))
     beside = F.coalesce(beside, F.when(F.col("family") != UNKNOWN, RESERVATION), F.lit(""))
     variants = known.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
-    variants = _with_ngrams(variants.withColumn("words", F.concat(_words(beside), damaged)))
+    variants = _with_ngrams(variants, F.concat(_words(beside), damaged))
     prose = ordinary.groupBy(F.pmod("example", F.lit(_VARIANTS // 2)).alias("variant")).agg(
         F.min_by("ngrams", "example").alias("prose")
     )
