@@ -21,6 +21,7 @@ from tickloom.sources.tables import MINUTE_INDEX, TICK_SCHEMA
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# <prefix><number>-<covers>-<write id>w. The last letter keeps readers from taking it for a date.
 _WRITE_NAME = re.compile(r"(write=|_replaced-)(\d+)-(\d+)-(.*)w")
 
 # Holds a file without rows, from which any reader learns the columns of an empty table.

@@ -84,7 +84,7 @@ def _files(path: str) -> str:
 
 
 def _index_from(start: str) -> str:
-    return f"{MINUTE_INDEX} >= (SELECT timestampdiff(MINUTE, {_EPOCH}, {start}) - 1)"
+    return f"{MINUTE_INDEX} >= timestampdiff(MINUTE, {_EPOCH}, {start}) - 1"
 
 
 def _on_calendar(time: str) -> str:
