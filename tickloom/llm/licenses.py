@@ -280,13 +280,22 @@ def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _with_probabilities(rows: DataFrame, temperature: Column, unknown_offset: Column) -> DataFrame:
+    """Add the softmax of the ``logits``."""
+
     def odds(logit: Column, at: Column) -> Column:
-        shifted = logit + F.when(at == 0, unknown_offset).otherwise(0) - F.array_max("logits")
+        shifted = logit + F.when(at == 0, unknown_offset).otherwise(0) - F.col("top")
         return F.exp(shifted / temperature)
 
-    rows = rows.withColumn("odds", F.transform("logits", odds))
-    total = F.aggregate("odds", F.lit(0.0), operator.add)
-    return rows.withColumn("probabilities", F.transform("odds", lambda each: each / total))
+    steps = {
+        "top": F.array_max("logits"),
+        "odds": F.transform("logits", odds),
+        "total": F.aggregate("odds", F.lit(0.0), operator.add),
+        "probabilities": F.transform("odds", lambda each: each / F.col("total")),
+    }
+    # A generator computes a step once. As a plain column it would be copied into the next lambda.
+    for name, value in steps.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
