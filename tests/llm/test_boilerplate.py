@@ -6,6 +6,7 @@ from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
     document,
+    prose,
     run_sql,
     table,
     with_extras,
@@ -36,6 +37,23 @@ def test_sites_count_and_not_occurrences(spark):
     )
 
 
+def test_reprints_keep_their_body_and_lose_the_footer_that_other_texts_have(spark):
+    article = f"{prose('lead')}\n{prose('body')}"
+    bodies = [article, article, f"{article}\nthanks", prose("a"), prose("b"), prose("c")]
+    rows = [document(at, f"{body}\nfooter", source="abc"[at % 3]) for at, body in enumerate(bodies)]
+    docs = table(spark, "documents", rows)
+    spared = clean_lines(docs, min_sites=3, reprint_share=0.5)
+    assert_rows(spared.select("doc_id", "text"), list(enumerate(bodies)))
+    stripped = clean_lines(docs, min_sites=3)
+    assert_rows(stripped.select("doc_id", "text"), list(enumerate(["", "", "thanks", *bodies[3:]])))
+
+
+def test_neither_repeated_rows_nor_exactly_the_share_make_a_reprint(spark):
+    rows = [document(at, f"own{at}\nmenus", source=f"site {at}") for at in range(3)] * 4
+    found = clean_lines(table(spark, "documents", rows), min_sites=3, reprint_share=0.5)
+    assert_rows(found.select("text"), [(f"own{at}",) for at in range(3)] * 4)
+
+
 def test_coarse_sketches_are_corrected_near_the_threshold(spark):
     spreads = [5, *range(190, 211), 900]
     rows = [

@@ -4,11 +4,14 @@ A line that one site repeats may be that site's content, so what counts is the n
 sites. Every line gets a HyperLogLog sketch of its sites. Sketches merge before the shuffle, so a
 line on a third of all pages costs one small row per task. Only lines whose estimate is too near
 the threshold to trust are counted exactly.
+
+An article that many sites reprint is as widespread as a footer. What tells them apart is that the
+footer stands beside other text, so reprints can be left out of the count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.rows import ROW_KEY, keyed, row_key
@@ -45,6 +48,7 @@ def clean_lines(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    reprint_share: float | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, its ``text`` without boilerplate, and what was taken out.
 
@@ -52,11 +56,15 @@ def clean_lines(
     ``removed_lines``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around
-    them. Blank lines always stay. Boilerplate goes everywhere, so a text that is copied whole to
-    enough sites becomes empty. A null text stays null and has no lines. All rows without a site
+    them. Blank lines always stay. A null text stays null and has no lines. All rows without a site
     count as one site, and repeated rows add none. Ids may be null or repeated.
+
+    Boilerplate goes everywhere, so a text that is copied whole to enough sites becomes empty. To
+    spare it, give a ``reprint_share``: a text with more than that share of its bytes in widespread
+    lines is a reprint, and the sites are counted again without reprints. They then lose only the
+    lines that other texts show to be boilerplate.
     """
-    return _cleaned(documents, site, min_sites, sketch_bits).select(
+    return _cleaned(documents, site, min_sites, sketch_bits, reprint_share).select(
         "row.doc_id",
         "text",
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
@@ -70,20 +78,32 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    reprint_share: float | None = None,
 ) -> DataFrame:
     """All rows with all their columns, and the text that :func:`clean_lines` gives them."""
-    cleaned = _cleaned(documents, site, min_sites, sketch_bits)
+    cleaned = _cleaned(documents, site, min_sites, sketch_bits, reprint_share)
     rows = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
     return rows.select("row.*")
 
 
 def _line_index(documents: DataFrame, site: str) -> DataFrame:
     """A narrow row for each line that is not blank."""
-    texts = documents.select(*row_key(), F.xxhash64(site).alias("site"), "text")
-    hashes = F.transform(
-        F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+
+    def described(line: Column, line_no: Column) -> Column:
+        return F.struct(
+            line_no.alias("line_no"),
+            F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("line_hash"),
+            F.octet_length(line).alias("line_bytes"),
+        )
+
+    texts = documents.select(
+        *row_key(),
+        F.xxhash64(site).alias("site"),
+        F.octet_length("text").alias("text_bytes"),
+        "text",
     )
-    lines = texts.select(*ROW_KEY, "site", F.posexplode(hashes).alias("line_no", "line_hash"))
+    parts = F.inline(F.transform(F.split("text", "\n"), described))
+    lines = texts.select(*ROW_KEY, "site", "text_bytes", parts)
     return staged(lines.where(F.col("line_hash") != F.xxhash64(F.lit(""))))
 
 
@@ -102,14 +122,29 @@ def _widespread(index: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     return certain.withColumn("exact", F.lit(False)).union(counted.withColumn("exact", F.lit(True)))
 
 
-def _cleaned(documents: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
+def _entries_of(index: DataFrame, lines: DataFrame) -> DataFrame:
+    return index.join(staged(lines.select("line_hash")), "line_hash", "left_semi")
+
+
+def _without_reprints(entries: DataFrame, reprint_share: float) -> DataFrame:
+    """The entries of those texts in which they make up at most that share."""
+    sizes = entries.select(*ROW_KEY, "text_bytes", "line_no", "line_bytes").distinct()
+    shared = sizes.groupBy(*ROW_KEY, "text_bytes").agg(F.sum("line_bytes").alias("shared_bytes"))
+    reprints = shared.where(F.col("shared_bytes") > reprint_share * F.col("text_bytes"))
+    return staged(entries.join(reprints, ROW_KEY, "left_anti"))
+
+
+def _cleaned(
+    documents: DataFrame, site: str, min_sites: int, sketch_bits: int, reprint_share: float | None
+) -> DataFrame:
     index = _line_index(documents, site)
-    boilerplate = staged(_widespread(index, min_sites, sketch_bits).select("line_hash"))
-    removals = (
-        index.join(boilerplate, "line_hash", "left_semi")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    )
+    entries = _entries_of(index, _widespread(index, min_sites, sketch_bits))
+    if reprint_share is not None:
+        entries = staged(entries)
+        evidence = _without_reprints(entries, reprint_share)
+        entries = _entries_of(entries, _widespread(evidence, min_sites, sketch_bits))
+    removed_lines = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    removals = entries.groupBy(*ROW_KEY).agg(removed_lines)
     rows = keyed(documents).join(removals, ROW_KEY, "left")
     rows = rows.select("row", or_empty("removed_lines"), F.split("row.text", "\n").alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
