@@ -17,6 +17,9 @@ from tickloom.llm.queries import read_corpus_table, sequence_layout
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.sources.folders import staged
 
+# A text with more than this share of its bytes in widespread lines is taken for a reprint.
+REPRINT_SHARE = 0.5
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike the trusted ones.
@@ -31,9 +34,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date.
 
-    Every row stays, even if nothing is left of its text. A null text has a null length.
+    The body of a text that many sources reprint is spared, so that the next stage can keep one
+    copy of it. Every row stays, even if nothing is left of its text. A null text has a null length.
     """
-    return remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    cleaned = remove_boilerplate(docs, reprint_share=REPRINT_SHARE)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
