@@ -71,6 +71,16 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert set(by_id(corpus_pipeline.run(spark, folder))) == set(range(60))
 
 
+def test_one_whole_copy_of_a_widely_reprinted_text_stays(spark, tmp_path):
+    article = "\n".join(prose(("article", line), 30) for line in range(4))
+    copies = [document(at, article, source=f"site {at}") for at in range(12)]
+    folder = write_corpus(tmp_path, {"documents": copies})
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    for stage in corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group:
+        docs = staged(stage(spark, docs, folder))
+    assert_rows(docs, copies[:1])
+
+
 @pytest.mark.parametrize("stage, rows", zip(dict(corpus_pipeline.STAGES).values(), [7, 12, 8, 12]))
 def test_filtering_stages_take_odd_rows_and_keep_their_columns(spark, tmp_path, stage, rows):
     docs = table(spark, "documents", ODD_DOCUMENTS)
