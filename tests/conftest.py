@@ -32,9 +32,6 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         # The size of an uncompressed shuffle partition tells how many rows it has.
         "spark.shuffle.compress": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        # Without isolation, the tests' sessions share their generated code.
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         # On small tables, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",

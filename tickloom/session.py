@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more than the default 100 classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, each stream has its own class loader and shares no generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For a session that is one busy JVM: favour throughput, and take fresh memory in large pages.
