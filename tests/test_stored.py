@@ -1,4 +1,4 @@
-"""Stored tables: atomic and repeatable writes, folding, clean-up and lookups by time."""
+"""Stored tables: atomic and repeatable writes, compaction, clean-up and lookups by time."""
 
 from __future__ import annotations
 
@@ -42,6 +42,22 @@ def test_a_folder_is_listed_whatever_its_entries_are_called(spark, tmp_path, nam
     assert sorted(location.names()) == names
 
 
+@pytest.mark.parametrize(("task_size", "is_split"), [("64m", False), ("64k", True)])
+def test_a_late_day_gets_one_file_and_a_busy_day_several(spark, tmp_path, task_size, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size)
+    ticks = session.range(20_000, numPartitions=8).selectExpr(
+        "'east' AS server_name",
+        "int(id) AS price",
+        "1 AS volume",
+        f"timestamp_ntz'2024-11-04' - make_dt_interval(if(id % 1000 = 0, 3, 0)) AS {TIME}",
+        "id AS lsn",
+    )
+    assert TickTable(session, str(tmp_path)).add_by_day(ticks).count() == 20_000
+    late, busy = (list(tmp_path.glob(f"*/tick_date=2024-11-0{day}/*.parquet")) for day in (1, 4))
+    assert (len(late), len(busy) > 1) == (1, is_split)
+
+
 def test_a_table_without_writes_is_empty(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "absent"), PAIRS)
     assert table.is_new()

@@ -27,6 +27,9 @@ _WRITE_NAME = re.compile(r"(write=|_replaced-)(\d+)-(\d+)-(.*)w")
 # Holds a file without rows, from which any reader learns the columns of an empty table.
 _SCHEMA_FOLDER = "write=schema"
 
+# Days are hashed into this many buckets, so that a quiet one is rarely split along with a busy one.
+_DAY_BUCKETS = 1024
+
 
 class _Write(NamedTuple):
     """A finished write, which takes the place of all writes with a number below ``covers``."""
@@ -247,6 +250,14 @@ class TickTable(StoredTable):
         schema = f"{TICK_SCHEMA}, tick_date date"
         super().__init__(spark, path, schema, time_column="datetime_created")
 
+    def add_by_day(self, ticks: DataFrame, write_id: str = "") -> DataFrame:
+        """Like :meth:`add`, but gather each day's ticks first, so that a late day gets one file.
+
+        Adaptive execution splits a busy day over several tasks. Without it nothing is gathered.
+        """
+        gathered = self._prepare(ticks, 0).hint("rebalance", _DAY_BUCKETS, "tick_date")
+        return self.add(gathered, write_id)
+
     def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn("tick_date", F.col("datetime_created").cast("date"))
 

@@ -46,8 +46,9 @@ _BATCH_LOG_SCHEMA = (
 class TickIngest(StreamJob):
     """Append every after-image to the tick table exactly once, and count what could not be read.
 
-    Nothing is replaced: updates, snapshot reads and resent changes each add a tick. The ticks are
-    not shuffled. ``batch_log`` has a row per batch with its records, ticks and malformed records.
+    Nothing is replaced: updates, snapshot reads and resent changes each add a tick. Messages are
+    decoded where they are read, and only the short ticks are shuffled, into a few files per day.
+    ``batch_log`` has a row per batch with its records, ticks and malformed records.
     """
 
     def __post_init__(self) -> None:
@@ -69,9 +70,10 @@ class TickIngest(StreamJob):
     def store(self, batch: Batch) -> DataFrame:
         """Append and log a batch of decoded records, and return its ticks."""
         with cached(batch.rows) as records:
-            ticks = self.tick_table.add(records.dropna(subset="datetime_created"), batch.write_id)
+            ticks = records.dropna(subset="datetime_created")
+            stored = self.tick_table.add_by_day(ticks, batch.write_id)
             self.log_batch(batch)
-        return ticks
+        return stored
 
     def log_batch(self, batch: Batch) -> None:
         """Count a batch of decoded records into the batch log."""
@@ -198,7 +200,7 @@ class TickRetention(TickIngest):
             days = ticks.select(time.cast("date").alias("tick_date"), F.lit(1).alias("seen"))
             self.counts.add(_seen(days), batch.write_id)
             self.summaries.add(ticks)
-            self.tick_table.add(ticks.where(time >= cutoff), batch.write_id)
+            self.tick_table.add_by_day(ticks.where(time >= cutoff), batch.write_id)
         self.drawdown.replace(self.summaries.drawdown())
         self._purge(cutoff, if_before=cutoff - self.purge_after)
 
