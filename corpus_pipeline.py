@@ -7,6 +7,8 @@ last return the columns that they were given. No documents in means no rows out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.quality import drop_low_quality, fit_quality_model
 from tickloom.llm.queries import read_corpus_table, sequence_layout
 from tickloom.llm.simhash import drop_near_duplicates
-from tickloom.sources.folders import staged
+from tickloom.session import build_session
+from tickloom.sources.folders import Location, Passes
 
 # A text with more than this share of its bytes in widespread lines is taken for a reprint.
 REPRINT_SHARE = 0.5
@@ -69,8 +72,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with each result written to shared storage and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, with each result written to shared storage and reread.
+
+    A result is freed once the next is written, so at most two copies of the texts are stored.
+    """
+    docs, passes = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = passes.stage(stage(spark, docs, sf_dir))
+    return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under its name in the folder ``target``.
+
+    A result appears in one rename, and a stage that has one is skipped. A failed run is therefore
+    finished by running it again. Other input needs another target.
+    """
+    docs, location = read_corpus_table(spark, sf_dir, "documents"), Location(spark, target)
+    for name, stage in STAGES:
+        if not location.has(name):
+            draft = location.new_folder(f"_{name}")
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.publish_as(name)
+        docs = spark.read.parquet(f"{target}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line, and print how many rows each has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("data_dir", help="folder that holds the tables")
+    parser.add_argument("target", help="folder for the stages' results; name it again to resume")
+    args = parser.parse_args()
+    spark = build_session(args.local)
+    run_into(spark, args.data_dir, args.target)
+    for name, _ in STAGES:
+        result = spark.read.parquet(f"{args.target}/{name}")
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
