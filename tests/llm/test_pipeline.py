@@ -81,8 +81,25 @@ def test_one_whole_copy_of_a_widely_reprinted_text_stays(spark, tmp_path):
     assert_rows(docs, copies[:1])
 
 
-@pytest.mark.parametrize("stage, rows", zip(dict(corpus_pipeline.STAGES).values(), [7, 12, 8, 12]))
-def test_filtering_stages_take_odd_rows_and_keep_their_columns(spark, tmp_path, stage, rows):
-    docs = table(spark, "documents", ODD_DOCUMENTS)
+def test_a_failed_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, {"documents": [document(at, prose(at)) for at in range(3)]})
+    target = str(tmp_path / "stages")
+
+    def broken(spark, docs, sf_dir):
+        raise OSError("the storage is away")
+
+    def without(doc_id):
+        return lambda spark, docs, sf_dir: docs.where(docs.doc_id != doc_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(0)), ("second", broken)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run_into(spark, folder, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", broken), ("second", without(1))])
+    assert_rows(corpus_pipeline.run_into(spark, folder, target), [document(2, prose(2))])
+
+
+@pytest.mark.parametrize("number, rows", [(0, 7), (1, 12), (2, 8), (3, 12)])
+def test_filtering_stages_take_odd_rows_and_keep_their_columns(spark, tmp_path, number, rows):
+    (_, stage), docs = corpus_pipeline.STAGES[number], table(spark, "documents", ODD_DOCUMENTS)
     kept = stage(spark, docs, write_corpus(tmp_path, {}))
     assert (kept.dtypes, kept.toArrow().num_rows) == (docs.dtypes, rows)

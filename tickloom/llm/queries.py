@@ -158,7 +158,7 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The :func:`sequence_layout` of all documents."""
+    """Where each piece of every document goes in sequences of 4096 tokens."""
     return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
