@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpus import ODD_DOCUMENTS, document, prose, read_rows, table
+from tests.llm.corpus import ODD_DOCUMENTS, document, prose, read_rows, table, write_corpus
 from tests.support import assert_rows
 from tickloom.llm import bwt
 from tickloom.llm.queries import repeated_passages
@@ -33,6 +33,27 @@ def by_counting_windows(rows: list[tuple], size: int) -> list[tuple]:
     return results
 
 
+def by_comparing_words(rows: list[tuple], size: int) -> list[list[dict]]:
+    texts = [(row[1] or "").encode().split() for row in rows]
+    windows = [[hash((*t[at : at + size],)) for at in range(len(t) - size + 1)] for t in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    results = []
+    for text, own in zip(texts, windows):
+        marks = bytearray(len(text))
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                marks[at : at + size] = b"x" * size
+        runs = re.finditer(b"x+", marks)
+        results.append([{"start": run.start(), "end": run.end()} for run in runs])
+    return results
+
+
+def assert_repeats_and_shared_words(spark, rows: list[tuple], min_words: int) -> None:
+    expected = zip(by_counting_windows(rows, 400), by_comparing_words(rows, min_words))
+    found = remove_repeats(table(spark, "documents", rows), min_words=min_words)
+    assert_rows(found, [(*removed, shared) for removed, shared in expected])
+
+
 @pytest.mark.parametrize("depth", [1, 2, 7, 8, 13, 25, 100])
 def test_merged_transforms_order_all_suffixes_and_measure_their_common_prefixes(depth):
     draw = random.Random(depth)
@@ -63,6 +84,13 @@ def test_a_repeat_needs_the_full_length_within_one_text(spark):
     assert_rows(found.select("doc_id", "kept"), enumerate(kept))
 
 
+def test_copies_go_whole_and_still_reveal_a_passage_quoted_from_them(spark):
+    quoted, other = prose("quoted", 600), prose("other", 600)
+    texts = [quoted, quoted, f"<{quoted[1000:1400]}>", other, other, other]
+    found = remove_repeats(table(spark, "documents", [document(*row) for row in enumerate(texts)]))
+    assert_rows(found.select("doc_id", "kept"), enumerate([b"", b"", b"<>", b"", b"", b""]))
+
+
 def test_odd_rows_overlaps_and_cuts_inside_characters(spark):
     inner = prose("inner", 120)
     texts = ["a" * 400, "b" * 401, "cd" * 150_000, f"{inner}|{inner}"]
@@ -82,11 +110,44 @@ def test_splitting_crowded_anchors_loses_no_repeat(spark, size):
     assert_rows(found, by_counting_windows(rows, size))
 
 
+def test_a_shared_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    long, short, own = (prose(*each) for each in [("long", 51), ("short", 50), ("own", 51)])
+    texts = [f"a {long} b", long.replace(" ", "\r\n"), f"a {short} b", short, f"{own} | {own}"]
+    folder = write_corpus(tmp_path, {"documents": [document(*row) for row in enumerate(texts)]})
+    found = repeated_passages(spark, folder)
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_shared_words", "has_repeated_passage"),
+        [(0, 0, 51, True), (1, 0, 51, True), *((at, 0, 0, False) for at in (2, 3, 4))],
+    )
+
+
+def test_shared_words_in_odd_rows_and_in_long_and_periodic_texts(spark):
+    inner = prose("inner", 60)
+    texts = ["ab " * 200_000 + inner, f"\t{inner}\x0b\x0c", inner.replace(" ", "\u00a0")]
+    texts += ["ab " * 51, "ba " * 60, "cd " * 500]
+    rows = [*ODD_DOCUMENTS, *(document(*row) for row in enumerate(texts))]
+    assert_repeats_and_shared_words(spark, [*rows, document(None, inner), document(906, inner)], 51)
+
+
+@pytest.mark.parametrize("size", [1, 7, 51])
+def test_no_shared_words_are_missed_or_matched_across_texts(spark, size):
+    draw = random.Random(size)
+    base, rows = draw.choices(["ab", "ba", "c", "é"], k=6000), []
+    for at in range(150):
+        start = draw.randrange(len(base))
+        words = base[start : start + draw.randrange(160)]
+        words.insert(draw.randrange(160), f"own{at}")
+        rows.append(document(at, "".join(draw.choice([" ", " ", "\n\t"]) + each for each in words)))
+    assert_repeats_and_shared_words(spark, rows, size)
+
+
 def test_the_query_describes_what_is_left_of_the_sample(spark, sample_dir):
-    counted = by_counting_windows(read_rows(sample_dir, "documents"), 400)
+    rows = read_rows(sample_dir, "documents")
+    counted = by_counting_windows(rows, 400)
+    shared = [sum(run["end"] - run["start"] for run in own) for own in by_comparing_words(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in counted
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n, n > 0)
+        for (doc_id, size, spans, kept), n in zip(counted, shared)
     ]
     assert sum(row[3] for row in expected) > 50
     assert_rows(repeated_passages(spark, sample_dir), expected)

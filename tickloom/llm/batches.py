@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import DataType
 STRETCH_BYTES = 2**19
 
 _ROWS_AT_ONCE = 256
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 _SPACE = re.compile(rb"\s")
 
 
@@ -66,6 +68,21 @@ def words(text: bytes) -> Iterator[bytes]:
     return chain.from_iterable(map(bytes.split, stretches(text)))
 
 
+def slide(values: np.ndarray, width: int, combine) -> np.ndarray:
+    """Combine every ``width`` consecutive values, doubling the covered width in each pass."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:], covered)
+        covered += step
+    return values
+
+
+def chain_hashes(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of two runs in a row, of which the second covers ``width`` values."""
+    return left * np.uint64(pow(_HASH_FACTOR, width, 2**64)) + right
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, converted a few at a time."""
     for batch in batches:

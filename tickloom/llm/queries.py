@@ -18,6 +18,7 @@ from tickloom.llm.licenses import fit_license_model, scan_licenses
 from tickloom.llm.packing import pack_pieces
 from tickloom.llm.quality import fit_quality_model, judge_quality
 from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.shared_words import MIN_WORDS
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.tokens import tokenize_pieces
 from tickloom.llm.urls import ALLOW, BLOCK, Rule, filter_urls
@@ -135,13 +136,21 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte repeats, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400-byte repeats, and a digest of the rest.
+
+    The last two columns report passages of over 50 words that another document has too, whether
+    or not they are long enough to be cut.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    n_shared = F.aggregate("shared_spans", F.lit(0), lambda n, span: n + (span.end - span.start))
+    return remove_repeats(documents, min_words=MIN_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_shared.cast("bigint").alias("n_shared_words"),
+        (F.size("shared_spans") > 0).alias("has_repeated_passage"),
     )
 
 

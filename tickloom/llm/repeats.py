@@ -8,7 +8,8 @@ index of the whole corpus would fit no task, so the corpus is first dealt out by
 2. Passages whose anchor occurs only once can hold no repeat. Of the others, equal ones are fetched
    once with their number of copies, so that a large group of copies is one row.
 3. Tasks take the passages of some anchors at a time, transform them in shards, merge the
-   transforms and read off the repeated intervals.
+   transforms and read off the repeated intervals. An anchor whose passages all have copies needs
+   no index, as each of them is repeated from end to end.
 4. An anchor with too many distinct passages is dealt out again by longer substrings, at last by
    the whole window. That bounds every index and loses no repeat.
 """
@@ -26,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import bundles, tuples, utf8
+from tickloom.llm.batches import bundles, chain_hashes, slide, tuples, utf8
 from tickloom.llm.bloom import with_may_match
 from tickloom.llm.bwt import repeated_starts
 from tickloom.llm.rows import ROW_KEY, row_key
+from tickloom.llm.shared_words import shared_word_spans
 from tickloom.llm.text import merge_spans, or_empty
 from tickloom.sources.folders import staged
 
@@ -43,7 +45,6 @@ _INDEX_BYTES, _SHARDS = 2**15, 2
 
 _WINDOWS_AT_ONCE = 2**18
 _PASSAGES_PER_BATCH = 2**16
-_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 # The first 128 bits of a passage's SHA-256.
 _DIGEST = ["digest_high", "digest_low"]
@@ -52,7 +53,10 @@ _SPAN_COLUMNS = [*_DIGEST, "first", "last"]
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    crowd_limit: int = CROWD_LIMIT,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte in a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
@@ -62,20 +66,28 @@ def remove_repeats(
     Returns, for every row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets,
     and ``kept``, the other bytes. That is binary, because a cut may fall inside a character. A
     null text is empty. A repeated row is a second occurrence, and ids may be null or shared.
+
+    A copied paragraph of short words can stay under ``min_bytes``. With ``min_words``, the further
+    column ``shared_spans`` tells, in word numbers, where a text has that many consecutive words in
+    common with another. That changes nothing of what is cut.
     """
     texts = documents.select(*row_key(), "doc_id", utf8("text").alias("data"))
     anchor_sizes = sorted({max(min_bytes // 5, 1), min_bytes - min_bytes // 25, min_bytes})
     weighted = texts.select(*ROW_KEY, F.lit(1).alias("copies"), "data")
     spans = staged(merge_spans(_repeated_spans(weighted, min_bytes, anchor_sizes, crowd_limit)))
+    reports = []
+    if min_words is not None:
+        shared = shared_word_spans(texts, min_words).withColumnRenamed("spans", "shared_spans")
+        spans, reports = staged(spans.join(shared, ROW_KEY, "full")), ["shared_spans"]
     probed = with_may_match(texts, spans, "row_check")
     rows = (
         probed.where("may_match")
         .join(spans, ROW_KEY, "left")
         .unionByName(probed.where("NOT may_match"), allowMissingColumns=True)
-        .select("doc_id", "data", or_empty("spans"))
+        .select("doc_id", "data", or_empty("spans"), *map(or_empty, reports))
     )
-    n_bytes = F.length("data").cast("bigint")
-    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+    n_bytes = F.length("data").cast("bigint").alias("n_bytes")
+    return rows.select("doc_id", n_bytes, "spans", _outside_spans().alias("kept"), *reports)
 
 
 def _outside_spans() -> Column:
@@ -91,7 +103,9 @@ def _repeated_spans(
 ) -> DataFrame:
     """Spans that cover the repeats in each row key's ``data``, which occurs ``copies`` times."""
     places = _shared_passages(texts, window, anchor_sizes[0])
-    passages = _fetch_distinct(places, texts)
+    distinct = _distinct_passages(places)
+    whole = distinct.where("all_copied").select(*_DIGEST, F.lit(0), "size")
+    passages = _fetch(distinct.where("NOT all_copied"), texts)
     crowded = (F.col("crowd") > crowd_limit) & F.lit(len(anchor_sizes) > 1)
     found = (
         passages.where(~crowded)
@@ -103,7 +117,7 @@ def _repeated_spans(
     crowds = passages.where(crowded).select(*_DIGEST, "copies", "data").toDF(*texts.columns)
     if not crowds.isEmpty():
         found = found.union(_repeated_spans(crowds, window, anchor_sizes[1:], crowd_limit))
-    return places.join(staged(found), _DIGEST).select(
+    return places.join(staged(found.union(whole)), _DIGEST).select(
         *ROW_KEY,
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last")).alias("end"),
@@ -119,8 +133,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFra
     return staged(places.join(shared, "anchor", "left_semi"))
 
 
-def _fetch_distinct(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct passage's bytes and ``copies``, and the ``crowd`` of them at its anchor."""
+def _distinct_passages(places: DataFrame) -> DataFrame:
+    """One place of each distinct passage, its ``copies``, and the ``crowd`` at its anchor."""
     distinct = staged(
         places.groupBy(*_DIGEST, "anchor")
         .agg(
@@ -129,14 +143,17 @@ def _fetch_distinct(places: DataFrame, texts: DataFrame) -> DataFrame:
         )
         .select(*_DIGEST, "anchor", "copies", "place.*")
     )
-    crowds = staged(distinct.groupBy("anchor").agg(F.count("*").alias("crowd")))
-    wanted = F.struct(*_DIGEST, "anchor", "copies", "crowd", "start", "size")
-    requests = (
-        distinct.join(crowds, "anchor")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list(wanted).alias("wanted"))
+    crowds = distinct.groupBy("anchor").agg(
+        F.count("*").alias("crowd"), F.expr("min(copies) > 1 AS all_copied")
     )
-    sources = with_may_match(texts, distinct, "row_check").where("may_match")
+    return staged(distinct.join(staged(crowds), "anchor"))
+
+
+def _fetch(passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct passages with their bytes instead of their places."""
+    wanted = F.struct(*_DIGEST, "anchor", "copies", "crowd", "start", "size")
+    requests = passages.groupBy(*ROW_KEY).agg(F.collect_list(wanted).alias("wanted"))
+    sources = with_may_match(texts, passages, "row_check").where("may_match")
     served = sources.join(requests, ROW_KEY).select("data", F.inline("wanted"))
     data = F.substring("data", (F.col("start") + 1).cast("int"), F.col("size").cast("int"))
     return staged(served.select(*_DIGEST, "anchor", "copies", "crowd", data.alias("data")))
@@ -146,25 +163,11 @@ def _integers(names: Sequence[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the covered width in each pass."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:], covered)
-        covered += step
-    return values
-
-
-def _chain_hashes(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    return left * np.uint64(pow(_HASH_FACTOR, width, 2**64)) + right
-
-
 def _cut(text: bytes, window: int, anchor_size: int) -> np.ndarray:
     """A row for each passage: start, size, anchor, digest, and the anchor's count in the text."""
     choices = window - anchor_size + 1
-    hashes = _slide(np.frombuffer(text, np.uint8).astype(np.uint64), anchor_size, _chain_hashes)
-    anchors = _slide(hashes, choices, lambda left, right, _: np.minimum(left, right))
+    hashes = slide(np.frombuffer(text, np.uint8).astype(np.uint64), anchor_size, chain_hashes)
+    anchors = slide(hashes, choices, lambda left, right, _: np.minimum(left, right))
     edges = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
     # In periodic text an anchor comes round again and again, so long runs are cut to size.
     runs = [
