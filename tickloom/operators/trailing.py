Shuffle narrower rows in trailing_hour_extremes

Symptom: trailing_hour_extremes wrote and read 157 MB of shuffle for 17 MB of input (1.68M rows).
Evidence: The shuffle by server and minute made 133 MB of that. Seven of its 12 columns, the offset into the minute and six window inputs, can be derived after it.
Fix: Shuffle the ticks and minute summaries first and derive those columns afterwards. Keep the session's partition count, so that Spark does not merge the smaller partitions into larger sorts; a small input may therefore give more output files.
Effect: at 1 GB of input CPU 455 -> 418 s, shuffle 1.39 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 1333 -> 1368 s, shuffle 7.82 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 362 -> 408 s, shuffle 1.39 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 604 -> 101 MB.

@@ -39,7 +39,7 @@ def with_trailing_extremes(
         "max_price": F.greatest(*_over_span(F.max, F.coalesce("price", "_high"), by)),
         "tick_count": new_ticks + F.zeroifnull(old_ticks),
     }
-    parts = _span_parts(ticks, middles, span).withColumns(extremes)
+    parts = _shuffled_by_minute(_span_parts(ticks, middles, span), by).withColumns(extremes)
     return parts.where(_is_own_tick()).select(*ticks.columns, *extremes)
 
 
@@ -117,6 +117,20 @@ def _span_parts(ticks: DataFrame, middles: DataFrame, span: timedelta) -> DataFr
     return placed.unionByName(middles.withColumn("_is_old", F.lit(False)), allowMissingColumns=True)
 
 
+def _shuffled_by_minute(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle the :func:`_span_parts` for :func:`_over_span` while their rows are still narrow.
+
+    A window's own shuffle would also carry the offset and the input of each of its aggregates.
+    The session's number of partitions is stated because adaptive execution merges partitions by
+    their shuffled bytes, and would give each task more of the narrow rows to widen and sort.
+    """
+    settings = parts.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    shuffled = parts.drop("_offset").repartition(partitions, "_minute", *by)
+    return shuffled.withColumn("_offset", micros_into_minute("datetime_created"))
+
+
 def _is_own_tick() -> Column:
     """Whether one of the :func:`_span_parts` is a tick in its own minute."""
     return ~F.col("_is_old") & F.col("_offset").isNotNull()
